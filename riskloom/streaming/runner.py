@@ -1,5 +1,6 @@
 """What all streaming jobs share: the source, removal of repeated deliveries, and restartable sinks."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,16 @@ def once_per_request(stream: DataFrame, time_column: str, options: StreamOptions
 def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a query with its state in RocksDB, unless the session has chosen a state store itself."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    defaults = {name: value for name, value in _STATE_STORE.items() if spark.conf.get(name, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
+    # A query copies the session's settings as it starts, so they are changed only for that moment.
+    with _STARTING:
+        defaults = {name: value for name, value in _STATE_STORE.items() if spark.conf.get(name, None) is None}
+        for name, value in defaults.items():
+            spark.conf.set(name, value)
+        try:
+            return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
+        finally:
+            for name in defaults:
+                spark.conf.unset(name)
 
 
 def append_to_table(rows: DataFrame, path: str, partition_column: str, options: StreamOptions) -> StreamJob:
