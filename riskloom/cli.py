@@ -48,7 +48,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _preprocess(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    preprocess.preprocess(spark, _raw(args), args.project, settings)
+    preprocess.refresh_tables(spark, _raw(args), args.project, settings)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -151,12 +151,18 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("runs", type=Path, help="a TOML file with one table of overrides per run")
 
     command("versions", _versions, "list the registered versions", "project")
-    command("stage", _stage, "deploy, stage or archive a version", "project", "version").add_argument("stage", choices=STAGES)
+    command(
+        "stage", _stage, "deploy, stage or archive a version", "project", "version"
+    ).add_argument("stage", choices=STAGES)
 
-    with_model_choice(command("score-table", _score_table, "score transactions", "project", "transactions", "identity", "output"))
+    with_model_choice(
+        command("score-table", _score_table, "score transactions", "project", "transactions", "identity", "output")
+    )
     with_model_choice(command("score-requests", _score_requests, "score raw requests", "project", "requests", "output"))
 
-    job = command("score-stream", _score_stream, "score requests as they arrive", "project", "inbox", "output", "checkpoint")
+    job = command(
+        "score-stream", _score_stream, "score requests as they arrive", "project", "inbox", "output", "checkpoint"
+    )
     job.add_argument("--version", help="keep to this version instead of following deployments")
     job.add_argument("--interval", help="keep running with batches this far apart, such as '1 minute'")
     job.add_argument("--lateness", help="forget request ids after this long, such as '7 days'")

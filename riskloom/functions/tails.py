@@ -6,7 +6,8 @@ SMALLEST_P = 1e-12
 
 def _clamped(probability: str) -> str:
     """Bound a probability while evaluating its series only once."""
-    return f"transform(array({probability}), _p -> CASE WHEN _p < {SMALLEST_P}D THEN 0D WHEN _p > 1 THEN 1D ELSE _p END)[0]"
+    bounded = f"CASE WHEN _p < {SMALLEST_P}D THEN 0D WHEN _p > 1 THEN 1D ELSE _p END"
+    return f"transform(array({probability}), _p -> {bounded})[0]"
 
 
 def _log_gamma(a: str) -> str:

@@ -131,10 +131,14 @@ def _grow_pass(rows: DataFrame, n_trees: int, seed: int, settings: BoostingSetti
         hessian="sum(hessian)",
     ).collect()
     trees = [
-        _with_leaf_values(tree, {row.leaf: (row.residual, row.hessian) for row in per_leaf if row.tree == index}, settings)
+        _with_leaf_values(
+            tree, {row.leaf: (row.residual, row.hessian) for row in per_leaf if row.tree == index}, settings
+        )
         for index, tree in enumerate(read_splits(forest))
     ]
-    steps = (f"get(array({literals(t.value[leaf] for leaf in t.leaves)}), leaves[{index}])" for index, t in enumerate(trees))
+    steps = (
+        f"get(array({literals(t.value[leaf] for leaf in t.leaves)}), leaves[{index}])" for index, t in enumerate(trees)
+    )
     return trees, placed.selectExpr(LABEL, "weight", FEATURES, f"margin + {' + '.join(steps)} AS margin")
 
 
@@ -161,7 +165,9 @@ def _grow(rows: DataFrame, base_margin: float, settings: BoostingSettings) -> It
 
 def _latest_average_precisions(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_held_out: int) -> list[float]:
     staged = held_out.select(LABEL, model.staged_probabilities(n_stages).alias("staged"))
-    per_stage = measure(staged.selectExpr(LABEL, f"posexplode(staged) AS (stage, {SCORE})"), ["stage"], largest_group=n_held_out)
+    per_stage = measure(
+        staged.selectExpr(LABEL, f"posexplode(staged) AS (stage, {SCORE})"), ["stage"], largest_group=n_held_out
+    )
     return [score for _, score in sorted(per_stage.select("stage", "average_precision").collect())]
 
 

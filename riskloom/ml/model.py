@@ -46,6 +46,7 @@ class FraudModel:
         names = self.preparation.feature_names
         ranking = sorted(zip(names, self.trees.importances(len(names))), key=lambda pair: (-pair[1], pair[0]))
         records = (
-            {"feature": name, "importance": share, "importance_rank": rank} for rank, (name, share) in enumerate(ranking, 1)
+            {"feature": name, "importance": share, "importance_rank": rank}
+            for rank, (name, share) in enumerate(ranking, 1)
         )
         return from_records(spark, records, "feature string, importance double, importance_rank int")

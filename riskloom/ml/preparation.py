@@ -1,12 +1,12 @@
 """The fitted way from raw fields to model features, shared by training and scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sqltext import array, names, quote
+from riskloom.functions.sqltext import aliased, array, names
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
 from riskloom.operators.encode import FrequencyEncoder, LabelEncoder, frequency_table, label_dictionary
@@ -24,6 +24,10 @@ _DICTIONARY_SCHEMA = "column_name string, category string, code int, n_rows bigi
 _FREQUENCY_SCHEMA = "column_name string, field_value double, n_rows bigint"
 
 
+def _doubles(columns: Iterable[str]) -> str:
+    return f"CAST(array({names(columns)}) AS ARRAY<DOUBLE>)"
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Fill values, text codes and frequencies, all derived from one pass over the training rows.
@@ -58,7 +62,9 @@ class Preparation:
         switches: FeatureSettings | None = FeatureSettings(),
     ) -> "Preparation":
         """The same as ``fit`` on the joined tables, without shuffling the transactions to join them."""
-        types = input_types(transactions.drop(*cleaning.drop_columns)) | input_types(identity.drop(*cleaning.drop_columns))
+        types = input_types(transactions.drop(*cleaning.drop_columns)) | input_types(
+            identity.drop(*cleaning.drop_columns)
+        )
         return cls._from_counts(joined_value_counts(transactions, identity, types), types, cleaning, switches)
 
     @classmethod
@@ -107,26 +113,32 @@ class Preparation:
         Features are engineered after filling and before encoding. What is still missing becomes 0.
         """
         features = features_named(*self.engineered)
-        needed = dict.fromkeys([*self._text_inputs, *(name for feature in features for name in feature.inputs)])
-
-        # Runs of numeric fields are packed into arrays at once, so that the lookups work on narrow rows.
-        packed, pieces = [], []
-        for kind, run in groupby(self.input_types, self.input_types.get):
-            if kind == "string":
-                pieces.append(f"CAST(array({names(run)}) AS ARRAY<DOUBLE>)")
+        numbers = {name: self._as_number(name) for name in self.input_types}
+        joined = [name for name, sql in numbers.items() if sql is None]
+        needed = dict.fromkeys([*joined, *(name for feature in features for name in feature.inputs)])
+
+        # Whatever needs no join is packed into arrays at once, so that the joins work on narrow rows.
+        packed, pieces = {}, []
+        for needs_join, run in groupby(numbers, joined.__contains__):
+            if needs_join:
+                pieces.append(_doubles(run))
             else:
                 pieces.append(f"_run_{len(packed)}")
-                packed.append(f"{array(filled(name, self.fill_values[name] or 0.0) for name in run)} AS {pieces[-1]}")
-        pieces.append(f"CAST(array({names(self.engineered)}) AS ARRAY<DOUBLE>)")
+                packed[pieces[-1]] = array(numbers[name] for name in run)
 
         narrow = self._with_all_inputs(rows).selectExpr(
-            *(f"{quote(name)} AS _kept_{index}" for index, name in enumerate(keep)),
-            *(f"{filled(name, self.fill_values[name])} AS {quote(name)}" for name in needed),
-            *packed,
+            f"struct({names(keep)}) AS _kept",
+            *aliased({name: filled(name, self.fill_values[name]) for name in needed}),
+            *aliased(packed),
         )
-        encoded = self.codes.transform(add_features(narrow, features, self.frequencies), self._text_inputs)
-        kept = (f"_kept_{index} AS {quote(name)}" for index, name in enumerate(keep))
-        return encoded.selectExpr(*kept, f"concat({', '.join(pieces)}) AS {FEATURES}")
+        encoded = self.codes.transform(add_features(narrow, features, self.frequencies), joined)
+        return encoded.selectExpr("_kept.*", f"concat({', '.join(pieces)}, {_doubles(self.engineered)}) AS {FEATURES}")
+
+    def _as_number(self, name: str) -> str | None:
+        """A field filled and encoded, as SQL; None if its dictionary needs a join."""
+        if self.input_types[name] == "string":
+            return self.codes.expression(name, filled(name, self.fill_values[name]))
+        return filled(name, self.fill_values[name] or 0.0)
 
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession

@@ -101,4 +101,6 @@ def train_on_everything(transactions: DataFrame, identity: DataFrame, settings:
         [lambda: Preparation.fit_joined(transactions, identity, settings.cleaning, settings.features), join],
     )
     trees = boost(preparation.assemble(joined, [KEY, COPY, LABEL]), n_rows, settings.boosting)
-    return FraudModel(preparation, trees, settings, results={"n_features": len(preparation.feature_names), "train_size": n_rows})
+    return FraudModel(
+        preparation, trees, settings, results={"n_features": len(preparation.feature_names), "train_size": n_rows}
+    )

@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.matrices import to_matrix
+from riskloom.functions.sqltext import array, literal
 from riskloom.schema import FEATURES
 
 LEAF = -1
+MAX_SQL_NODES = 700
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
 
@@ -34,6 +36,12 @@ class Tree:
         """The leaf nodes from left to right, which is how MLlib numbers them."""
         return [node for node, feature in enumerate(self.feature) if feature == LEAF]
 
+    def sql(self, node: int = 0) -> str:
+        if self.feature[node] == LEAF:
+            return literal(self.value[node])
+        goes_left = f"{FEATURES}[{self.feature[node]}] <= {literal(self.threshold[node])}"
+        return f"if({goes_left}, {self.sql(node + 1)}, {self.sql(self.right[node])})"
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         feature, threshold, right = np.array(self.feature), np.array(self.threshold), np.array(self.right)
         node = np.zeros(len(rows), int)
@@ -63,6 +71,10 @@ def read_splits(forest: RandomForestRegressionModel) -> list[Tree]:
     return trees
 
 
+def _probability(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """The log-odds of fraud are ``base_margin`` plus one leaf value per tree."""
@@ -73,32 +85,36 @@ class BoostedTrees:
     def first(self, n_trees: int) -> "BoostedTrees":
         return BoostedTrees(self.base_margin, self.trees[:n_trees])
 
-    def _probabilities(self, features: pa.Array, n_stages: int) -> np.ndarray:
-        """One column for each of the last ``n_stages`` trees: the probability of the model cut after it."""
-        rows = to_matrix(features)
-        margin, stages = np.full(len(rows), self.base_margin), []
-        for remaining, tree in zip(range(len(self.trees), 0, -1), self.trees):
-            margin = margin + tree.predict(rows)
-            if remaining <= n_stages:
-                stages.append(margin)
-        return np.exp(-np.logaddexp(0, -np.column_stack(stages)))
+    def _margins(self, n_stages: int) -> Column:
+        """An array with the log-odds after each of the last ``n_stages`` trees.
 
-    def probability(self, features: str = FEATURES) -> Column:
-        @F.arrow_udf("double")
-        def fraud_probability(rows: pa.Array) -> pa.Array:
-            return pa.array(self._probabilities(rows, 1).ravel())
+        A small model is a SQL expression. A large one would take Catalyst too long to analyse and is
+        applied to Arrow batches instead. Both add the same numbers in the same order.
+        """
+        earlier, staged = self.trees[:-n_stages], self.trees[-n_stages:]
+        if sum(len(tree.feature) for tree in self.trees) <= MAX_SQL_NODES:
+            terms = array([literal(self.base_margin), *(tree.sql() for tree in earlier)])
+            start = f"aggregate({terms}, 0D, (a, b) -> a + b)"
+            extend = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
+            sums = f"aggregate({array(tree.sql() for tree in staged)}, array({start}), {extend})"
+            return F.expr(f"slice({sums}, 2, {n_stages})")
 
-        return fraud_probability(features)
+        @F.arrow_udf("array<double>")
+        def tree_margins(features: pa.Array) -> pa.Array:
+            rows = to_matrix(features)
+            start = sum((tree.predict(rows) for tree in earlier), np.full(len(rows), self.base_margin))
+            sums = np.column_stack([start, *(tree.predict(rows) for tree in staged)]).cumsum(axis=1)
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_stages, sums[:, 1:].ravel())
 
-    def staged_probabilities(self, n_stages: int, features: str = FEATURES) -> Column:
-        """An array with the probability after each of the last ``n_stages`` trees."""
+        return tree_margins(FEATURES)
 
-        @F.arrow_udf("array<double>")
-        def staged_probabilities(rows: pa.Array) -> pa.Array:
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * n_stages
-            return pa.ListArray.from_arrays(offsets, self._probabilities(rows, n_stages).ravel())
+    def probability(self) -> Column:
+        """The probability of fraud, from the column ``features``."""
+        return _probability(self._margins(1)[0])
 
-        return staged_probabilities(features)
+    def staged_probabilities(self, n_stages: int) -> Column:
+        """An array with the probability after each of the last ``n_stages`` trees."""
+        return F.transform(self._margins(n_stages), _probability)
 
     def importances(self, n_features: int) -> list[float]:
         """Each feature's share of the total split gain; all 0 if no tree has a split."""

@@ -66,9 +66,13 @@ def score_correlations(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = value_counts(scored, columns, [SCORE], usable_only=True)
     # A score's mean rank needs the rows before it and the rows tied with it. Two running totals give
     # both without a join on the score, which heavy ties would skew.
-    pairs = running_totals(pairs, ["column_name"], [SCORE, "number"], {"n": "n", "y": f"{SCORE} * n"}, largest_group=n_rows)
+    pairs = running_totals(
+        pairs, ["column_name"], [SCORE, "number"], {"n": "n", "y": f"{SCORE} * n"}, largest_group=n_rows
+    )
     pairs = running_totals(pairs, ["column_name", SCORE], ["number"], {"tied": "n"}, largest_group=n_rows)
-    centred = derive(pairs, y=f"{SCORE} - y_total / n_total", rank="n_running - tied_running + (tied_total - n_total) / 2")
+    centred = derive(
+        pairs, y=f"{SCORE} - y_total / n_total", rank="n_running - tied_running + (tied_total - n_total) / 2"
+    )
     per_value = aggregate(
         centred,
         VALUE,
@@ -95,7 +99,11 @@ def fraud_rate_by_bin(per_value: DataFrame, by: Sequence[str] = (), n_bins: int
 def fraud_rate_by_segment(rows: DataFrame, segments: Sequence[str], weight: str = "1L") -> DataFrame:
     """Volume, fraud rate and mean amount per segment. A row counts ``weight`` times."""
     totals = aggregate(
-        rows, segments, n_rows=f"sum({weight})", n_fraud=f"sum({weight} * {LABEL})", amount=f"sum({weight} * transactionamt)"
+        rows,
+        segments,
+        n_rows=f"sum({weight})",
+        n_fraud=f"sum({weight} * {LABEL})",
+        amount=f"sum({weight} * transactionamt)",
     )
     return totals.selectExpr(
         *map(quote, segments), "n_rows", "n_fraud", "n_fraud / n_rows AS fraud_rate", "amount / n_rows AS mean_amount"

@@ -7,6 +7,7 @@ most of a column costs one shuffled row per task.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -20,34 +21,40 @@ VALUE = ["column_name", "number", "text"]
 IS_PRESENT = "(number IS NOT NULL OR text IS NOT NULL)"
 IS_USABLE = f"({is_finite('number')} OR text IS NOT NULL)"
 
-# Spark gives up vectorised scans and whole-stage code generation above 100 columns. Columnar files
-# are therefore scanned in narrower groups, which reads no byte twice.
-_SCAN_WIDTH = 48
+# Spark gives up vectorised scans and whole-stage code generation above 100 columns.
+_MAX_SCAN_WIDTH = 90
+_GROUP_WIDTH = 56
 
 
-def _is_columnar(df: DataFrame) -> bool:
-    # DataFrame.inputFiles would copy every file name to Python, one call at a time.
-    paths = df._jdf.inputFiles()
-    return len(paths) > 0 and paths[0].endswith(".parquet")
+def column_groups(df: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
+    """The columns in groups that are narrow enough to scan quickly.
+
+    Only columnar files are divided, because only there no byte is read twice.
+    """
+    if len(columns) > _MAX_SCAN_WIDTH:
+        # DataFrame.inputFiles would copy every file name to Python, one call at a time.
+        paths = df._jdf.inputFiles()
+        if len(paths) and paths[0].endswith(".parquet"):
+            return list(batched(columns, _GROUP_WIDTH))
+    return [columns] if columns else []
 
 
 def cells(df: DataFrame, columns: Sequence[str], sql_type: str, keep: Iterable[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` expressions, the column's ``position`` in ``columns``, and its ``value``."""
-    keep = list(keep)
     types = dict(df.dtypes)
-    values = [quote(name) if types[name] == sql_type else f"CAST({quote(name)} AS {sql_type})" for name in columns]
-    if len(values) <= 2 * _SCAN_WIDTH or not _is_columnar(df):
-        return df.selectExpr(*keep, f"posexplode(CAST({array(values)} AS ARRAY<{sql_type}>)) AS (position, value)")
-
-    def scan(start: int) -> DataFrame:
-        group = values[start : start + _SCAN_WIDTH]
-        # A constant array, unlike an added offset, lets all groups share one generated class.
-        position = f"get({array(map(str, range(start, start + len(group))))}, _offset) AS position"
-        return df.selectExpr(*keep, f"posexplode({array(group)}) AS (_offset, value)").selectExpr(
-            "* EXCEPT (_offset)", position
-        )
+    values = (quote(name) if types[name] == sql_type else f"CAST({quote(name)} AS {sql_type})" for name in columns)
+    return df.selectExpr(*keep, f"posexplode(CAST({array(values)} AS ARRAY<{sql_type}>)) AS (position, value)")
+
 
-    return union_all(scan(start) for start in range(0, len(values), _SCAN_WIDTH))
+def mixed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of columns of any type, with ``position``, ``number`` and ``text``, in a single pass."""
+    numeric = set(numeric_columns(df))
+    numbers = array(f"CAST({quote(name) if name in numeric else 'NULL'} AS DOUBLE)" for name in columns)
+    texts = array(f"CAST({'NULL' if name in numeric else quote(name)} AS STRING)" for name in columns)
+    exploded = df.selectExpr(*keep, f"{numbers} AS numbers", f"{texts} AS texts").selectExpr(
+        *keep, "texts", "posexplode_outer(numbers) AS (position, number)"
+    )
+    return exploded.selectExpr(*keep, "position", f"{nan_to_null('number')} AS number", "get(texts, position) AS text")
 
 
 def name_at(columns: Sequence[str]) -> str:
@@ -73,7 +80,7 @@ def value_counts(
     other = [name for name in columns if name not in is_numeric]
     keys = [quote(name) for name in by]
 
-    def count(group: list[str], sql_type: str, usable: str, key: str, number: str, text: str) -> DataFrame:
+    def count(group: Sequence[str], sql_type: str, usable: str, key: str, number: str, text: str) -> DataFrame:
         rows = cells(df, group, sql_type, [*keys, f"{weight} AS _weight"])
         rows = rows.where(usable) if usable_only else rows
         rows = rows.selectExpr(*keys, "position", f"{key} AS value", "_weight")
@@ -85,13 +92,12 @@ def value_counts(
             "n",
         )
 
-    parts = []
-    if numeric:
-        # Missing numbers are grouped as NaN because Spark's fast hash map takes no null keys.
-        parts.append(count(numeric, "double", is_finite("value"), f"coalesce(value, {NAN})", nan_to_null("value"), "NULL"))
-    if other or not numeric:
-        parts.append(count(other, "string", "value IS NOT NULL", "value", "NULL", "value"))
-    return union_all(parts)
+    # Missing numbers are grouped as NaN because Spark's fast hash map takes no null keys.
+    as_numbers = "double", is_finite("value"), f"coalesce(value, {NAN})", nan_to_null("value"), "NULL"
+    as_texts = "string", "value IS NOT NULL", "value", "NULL", "value"
+    parts = [count(group, *as_numbers) for group in column_groups(df, numeric)]
+    parts += [count(group, *as_texts) for group in column_groups(df, other)]
+    return union_all(parts or [count([], *as_texts)])
 
 
 def most_frequent(value: str, condition: str = "TRUE") -> str:

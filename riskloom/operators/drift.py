@@ -184,10 +184,16 @@ def with_dataset_verdict(per_column: DataFrame, settings: DriftSettings = DriftS
 
 
 def drift_by_period(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], period: str, settings: DriftSettings = DriftSettings()
+    baseline: DataFrame,
+    current: DataFrame,
+    columns: Sequence[str],
+    period: str,
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Test each period of ``current`` against the whole baseline, which is read once. ``period`` is a date column."""
-    starts = sorted(start for (start,) in current.selectExpr(f"unix_date({quote(period)})").distinct().dropna().collect())
+    starts = sorted(
+        start for (start,) in current.selectExpr(f"unix_date({quote(period)})").distinct().dropna().collect()
+    )
     dates = f"CAST(array({', '.join(f'date_from_unix_date({start})' for start in starts)}) AS ARRAY<DATE>)"
     each_period = f"explode({dates}) AS {quote(period)}"
     baseline_counts = value_counts(baseline, columns, usable_only=True).selectExpr(each_period, "*")
@@ -197,7 +203,9 @@ def drift_by_period(
     return column_drift(complete_keys(drift_statistics(pairs, [period]), wanted, zeros=SIZES), settings, [period])
 
 
-def score_drift(baseline: DataFrame, current: DataFrame, by: Sequence[str], settings: DriftSettings = DriftSettings()) -> DataFrame:
+def score_drift(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str], settings: DriftSettings = DriftSettings()
+) -> DataFrame:
     """Drift of the fraud probability within each group."""
     statistics = drift_statistics(count_pairs(baseline, current, [SCORE], by), by)
     return with_verdict(statistics, settings).select(*by, *SIZES, "baseline_mean", "current_mean", *VERDICT)

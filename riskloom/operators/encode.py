@@ -33,8 +33,11 @@ class LabelEncoder(Lookup):
     def __init__(self, dictionary: DataFrame):
         super().__init__(dictionary, "category", "code")
 
+    def default(self, column: str) -> int:
+        return self.size(column)
+
     def transform(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
-        return self.apply(df, {name: name for name in columns}, self.size, "int")
+        return self.apply(df, {name: name for name in columns})
 
 
 class FrequencyEncoder(Lookup):
@@ -44,7 +47,7 @@ class FrequencyEncoder(Lookup):
         super().__init__(frequencies, "field_value", "n_rows")
 
     def transform(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
-        return self.apply(df, {f"{name}_freq": name for name in columns}, lambda _: 0, "bigint")
+        return self.apply(df, {f"{name}_freq": name for name in columns})
 
 
 def hash_encode(df: DataFrame, columns: Iterable[str], buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -9,7 +9,6 @@ from riskloom.functions import payment
 from riskloom.functions.sqltext import quote
 from riskloom.operators.counts import value_counts
 from riskloom.operators.encode import FrequencyEncoder, frequency_table
-from riskloom.operators.frames import derive
 from riskloom.runtime import snapshot
 from riskloom.settings import FeatureSettings
 

@@ -33,6 +33,16 @@ def evaluate_once(df: DataFrame, /, **expressions: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(struct({', '.join(aliased(expressions))})))")
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows that share ``key``, for tables in which such rows are copies.
+
+    Copies are thinned out before the shuffle. On wide rows this is faster than ``dropDuplicates``,
+    which aggregates every column.
+    """
+    numbered = derive(df, _copy=f"row_number() OVER (PARTITION BY {quote(key)} ORDER BY {quote(key)})")
+    return numbered.where("_copy = 1").drop("_copy")
+
+
 def stack_labelled(label: str, frames: dict[str, DataFrame]) -> DataFrame:
     """Union the frames, with a first column ``label`` that says where each row came from."""
     return union_all(df.selectExpr(f"{literal(name)} AS {quote(label)}", "*") for name, df in frames.items())

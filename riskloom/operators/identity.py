@@ -1,5 +1,6 @@
 """Joining payments to their device records."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,14 @@ from riskloom.functions.sqltext import names, quote
 from riskloom.operators.counts import value_counts
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.ordered import number_rows
-from riskloom.runtime import broadcast_if_small, max_group_rows, measured_snapshot, shuffle_width, snapshot, union_all
+from riskloom.runtime import broadcast_if_small, counted_snapshot, max_group_rows, shuffle_width, snapshot, union_all
 from riskloom.schema import COPY, KEY
 
-_BYTES_PER_KEY = 64
-
+JOIN_WEIGHT = "coalesce(_n_matches, 1L)"
 
-def _repeated_keys(identity: DataFrame) -> tuple[DataFrame, int, int]:
-    """The keys with several identity rows and their ``n_matches``; how many there are; the most matches."""
-    repeated = aggregate(identity, [KEY], n_matches="count(*)").where("n_matches > 1")
-    stored, size = measured_snapshot(repeated, n_keys="count(*)", most="coalesce(max(n_matches), 1)")
-    return stored, size["n_keys"], size["most"]
+_BYTES_PER_KEY = 64
+# A joined row costs a task about as much as this many narrow ones.
+_WIDE_ROW_COST = 20
 
 
 def _number_copies(identity: DataFrame, most_matches: int) -> DataFrame:
@@ -35,8 +33,8 @@ def _number_copies(identity: DataFrame, most_matches: int) -> DataFrame:
 def _salted_join(transactions: DataFrame, numbered: DataFrame, rows_per_salt: int) -> DataFrame:
     """The left join with each transaction repeated once per slice of its identity rows."""
     sliced = snapshot(derive(numbered, _salt=f"{COPY} DIV {rows_per_salt}"))
-    hot, size = measured_snapshot(aggregate(sliced.where("_salt > 0"), [KEY], _last="max(_salt)"), n_keys="count(*)")
-    salted = transactions.join(broadcast_if_small(hot, size["n_keys"] * _BYTES_PER_KEY), KEY, "left")
+    hot, n_keys = counted_snapshot(aggregate(sliced.where("_salt > 0"), [KEY], _last="max(_salt)"))
+    salted = transactions.join(broadcast_if_small(hot, n_keys * _BYTES_PER_KEY), KEY, "left")
     salted = salted.selectExpr("* EXCEPT (_last)", "explode(sequence(0L, coalesce(_last, 0L))) AS _salt")
     salted = salted.repartition(shuffle_width(transactions.sparkSession), KEY, "_salt")
     return salted.join(sliced, [KEY, "_salt"], "left").drop("_salt")
@@ -54,7 +52,7 @@ def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: b
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
         identity = identity.withColumnsRenamed({name: f"{name}_y" for name in shared})
 
-    limit = max_group_rows(identity.sparkSession)
+    limit = math.ceil(max_group_rows(identity.sparkSession) / _WIDE_ROW_COST)
     most_matches = identity.groupBy(KEY).count().agg(F.max("count")).collect()[0][0] or 1
     if most_matches > limit:
         joined = _salted_join(transactions, _number_copies(identity, most_matches), limit)
@@ -64,14 +62,16 @@ def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: b
 
 
 def with_join_weight(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """Add ``n_joined``, the number of rows that each transaction has after the join.
+    """Make ``JOIN_WEIGHT`` available: the number of rows that each transaction has after the join.
 
-    Statistics of the joined transaction fields need only this weight. Few keys repeat, so it is
+    Statistics of the joined transaction fields need only this weight. Few keys repeat, so they are
     usually broadcast and the wide table is not shuffled at all.
     """
-    repeated, n_keys, _ = _repeated_keys(identity)
-    weighted = transactions.join(broadcast_if_small(repeated, n_keys * _BYTES_PER_KEY), KEY, "left")
-    return weighted.selectExpr("* EXCEPT (n_matches)", "coalesce(n_matches, 1L) AS n_joined")
+    matches = aggregate(identity.selectExpr(f"{KEY} AS _repeated"), ["_repeated"], _n_matches="count(*)")
+    repeated, n_keys = counted_snapshot(matches.where("_n_matches > 1"))
+    return transactions.join(
+        broadcast_if_small(repeated, n_keys * _BYTES_PER_KEY), F.expr(f"{KEY} = _repeated"), "left"
+    )
 
 
 def joined_value_counts(
@@ -84,7 +84,7 @@ def joined_value_counts(
     parts = []
     if of_transactions:
         weighted = with_join_weight(transactions, identity)
-        parts.append(value_counts(weighted, of_transactions, weight="n_joined", usable_only=usable_only))
+        parts.append(value_counts(weighted, of_transactions, weight=JOIN_WEIGHT, usable_only=usable_only))
     if of_identity:
         # Adaptive execution can split a hot key on the left of a semi join.
         keys = transactions.select(KEY)

@@ -1,5 +1,6 @@
 """Filling missing values. Fitting yields one value per column; filling is a projection."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numbers import nan_to_null
 from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.columns import input_types
-from riskloom.operators.counts import VALUE, cells, most_frequent, name_at
+from riskloom.operators.counts import VALUE, column_groups, most_frequent
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.ordered import median, rank_numbers
+from riskloom.runtime import union_all
 from riskloom.schema import UNKNOWN
 from riskloom.settings import CleaningSettings
 
@@ -34,8 +36,13 @@ def modes(counts: DataFrame) -> DataFrame:
 
 def means(df: DataFrame, columns: Sequence[str]) -> FillValues:
     """Column means straight from the rows; null where there is no value or opposite infinities meet."""
-    per_column = aggregate(cells(df, columns, "double"), ["position"], mean=f"avg({nan_to_null('value')})")
-    return dict.fromkeys(columns) | dict(per_column.selectExpr(name_at(columns), nan_to_null("mean")).collect())
+
+    def of_group(group: Sequence[str]) -> DataFrame:
+        entries = (f"{literal(name)}, {nan_to_null(f'avg({nan_to_null(quote(name))})')}" for name in group)
+        return df.selectExpr(f"map({', '.join(entries)}) AS means")
+
+    found = ChainMap(*(row.means for row in union_all(map(of_group, column_groups(df, columns))).collect()))
+    return {name: found[name] for name in columns}
 
 
 def fit_fill_values(

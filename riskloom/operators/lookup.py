@@ -1,6 +1,6 @@
 """Applying fitted tables of any size, such as dictionaries and frequencies, to many columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -41,13 +41,16 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str, value: str):
         self.table = table
         self._entries = table.selectExpr("column_name", f"{key} AS _key", f"{value} AS _value", "n_rows")
-        self._key_type = dict(table.dtypes)[key]
+        self._key_type, self._value_type = (dict(table.dtypes)[name] for name in (key, value))
         self._columns = self._measure_columns()
 
     def _measure_columns(self) -> dict[str, _Entries]:
         as_text = "CAST(_key AS STRING)"
         sizes = aggregate(
-            self._entries, ["column_name"], size="count(*)", n_bytes=f"sum(octet_length({as_text}) + {_BYTES_PER_ENTRY})"
+            self._entries,
+            ["column_name"],
+            size="count(*)",
+            n_bytes=f"sum(octet_length({as_text}) + {_BYTES_PER_ENTRY})",
         )
         short = self._entries.where(f"octet_length({as_text}) <= {_INLINE_KEY_BYTES} AND is_valid_utf8({as_text})")
         ranked = derive(short, place="row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, _key)")
@@ -61,23 +64,33 @@ class Lookup:
     def size(self, column: str) -> int:
         return self._columns.get(column, _Entries()).count
 
-    def apply(self, df: DataFrame, outputs: Mapping[str, str], default: Callable[[str], int], sql_type: str) -> DataFrame:
-        """For each ``output: column`` pair, look up the column's values. Misses get ``default(column)``."""
+    def default(self, column: str) -> int:
+        """The value for a key that the table lacks."""
+        return 0
+
+    def expression(self, column: str, key: str) -> str | None:
+        """The lookup of the expression ``key`` as SQL, or None if the column's entries need a join."""
+        entries = self._columns.get(column, _Entries())
+        if len(entries.frequent) < entries.count:
+            return None
+        return self._or_default(entries.inline(f"CAST({key} AS {self._key_type})"), column)
+
+    def apply(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """For each ``output: column`` pair, look up the column's values."""
         results, helpers = {}, []
         for output, column in outputs.items():
-            entries = self._columns.get(column, _Entries())
-            key = f"CAST({quote(column)} AS {self._key_type})"
-            if len(entries.frequent) == entries.count:
-                found = entries.inline(key)
-            else:
-                found = f"_found_{len(helpers)}"
-                helpers.append(found)
-                df = self._join(df, column, key, found)
-            results[output] = f"CAST(coalesce({found}, {literal(default(column))}) AS {sql_type})"
-        return derive(df, **results).drop(*helpers)
-
-    def _join(self, df: DataFrame, column: str, key: str, found: str) -> DataFrame:
-        entries = self._columns[column]
+            results[output] = self.expression(column, quote(column))
+            if results[output] is None:
+                helpers.append(f"_found_{len(helpers)}")
+                df = self._join(df, column, helpers[-1])
+                results[output] = self._or_default(helpers[-1], column)
+        return derive(df, **results).drop(*helpers) if results else df
+
+    def _or_default(self, found: str, column: str) -> str:
+        return f"CAST(coalesce({found}, {literal(self.default(column))}) AS {self._value_type})"
+
+    def _join(self, df: DataFrame, column: str, found: str) -> DataFrame:
+        entries, key = self._columns[column], f"CAST({quote(column)} AS {self._key_type})"
         table = self._entries.where(f"column_name = {literal(column)}").selectExpr("_key", f"_value AS {found}")
         if entries.n_bytes <= max_broadcast_bytes(df.sparkSession):
             return df.join(F.broadcast(table), F.expr(f"{key} = _key"), "left").drop("_key")

@@ -53,9 +53,11 @@ def labelled(scored: DataFrame) -> DataFrame:
 
 
 def rank_scores(per_score: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
-    """Add the frauds and legit rows that score at least as high, ``tp_running`` and ``fp_running``, and their totals."""
+    """Add ``tp_running`` and ``fp_running``, the fraud and legit rows scoring at least as high, and their totals."""
     descending = derive(per_score, _descending=f"-{SCORE}")
-    return running_totals(descending, by, ["_descending"], {"tp": "n_fraud", "fp": "n_legit"}, largest_group=largest_group)
+    return running_totals(
+        descending, by, ["_descending"], {"tp": "n_fraud", "fp": "n_legit"}, largest_group=largest_group
+    )
 
 
 def _ranking(scored: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
@@ -117,10 +119,15 @@ def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
         "fraud": [*fraud, n_fraud],
         "accuracy": [*[ratio_or_zero("tp + tn", n_rows)] * 3, n_rows],
         "macro avg": [*(f"({a} + {b}) / 2" for a, b in zip(legit, fraud)), n_rows],
-        "weighted avg": [*(ratio_or_zero(f"{a} * {n_legit} + {b} * {n_fraud}", n_rows) for a, b in zip(legit, fraud)), n_rows],
+        "weighted avg": [
+            *(ratio_or_zero(f"{a} * {n_legit} + {b} * {n_fraud}", n_rows) for a, b in zip(legit, fraud)),
+            n_rows,
+        ],
     }
     values = ", ".join(f"{literal(entry)}, {', '.join(row)}" for entry, row in entries.items())
-    return outcomes.selectExpr(*map(quote, by), f"stack({len(entries)}, {values}) AS (entry, precision, recall, f1, support)")
+    return outcomes.selectExpr(
+        *map(quote, by), f"stack({len(entries)}, {values}) AS (entry, precision, recall, f1, support)"
+    )
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -134,7 +141,12 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     def total(count: str, comparison: str) -> str:
         return f"aggregate(steps, 0L, (sum, s) -> sum + if(s.threshold_pct {comparison} threshold_pct, s.{count}, 0))"
 
-    outcomes = {"tp": total("n_fraud", ">="), "fp": total("n_legit", ">="), "fn": total("n_fraud", "<"), "tn": total("n_legit", "<")}
+    outcomes = {
+        "tp": total("n_fraud", ">="),
+        "fp": total("n_legit", ">="),
+        "fn": total("n_fraud", "<"),
+        "tn": total("n_legit", "<"),
+    }
     sweep = histograms.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")
     return derive(sweep.selectExpr(*map(quote, by), "threshold_pct", *aliased(outcomes)), **precision_recall_f1())
 

@@ -16,9 +16,10 @@ from riskloom.runtime import counted_snapshot, max_group_rows, shuffle_width, sn
 
 def _windows(keys: Sequence[str], order: Sequence[str]) -> tuple[str, str, str]:
     """The window clauses for a whole group, for its order, and for the rows up to the current one."""
-    group = f"PARTITION BY {names(keys)}" if keys else ""
-    ordered = f"{group} ORDER BY {names(order)}"
-    return f"OVER ({group})", f"OVER ({ordered})", f"OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
+    # With the same order in all three, Spark evaluates them in one pass.
+    ordered = f"PARTITION BY {names(keys)} ORDER BY {names(order)}" if keys else f"ORDER BY {names(order)}"
+    frames = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING", "", "ROWS UNBOUNDED PRECEDING"
+    return tuple(f"OVER ({ordered} {frame})" for frame in frames)
 
 
 def _windowed(
@@ -70,10 +71,11 @@ def running_totals(
         return _windowed(df, keys, order, amounts, with_next)
 
     # Range bounds come from a sample. The snapshot fixes them for both readers and for retried tasks.
-    by_range = df.repartitionByRange(shuffle_width(spark), *map(quote, [*keys, *order]))
+    n_ranges = shuffle_width(spark)
+    by_range = df.repartitionByRange(n_ranges, *map(quote, [*keys, *order]))
     ranges = snapshot(derive(by_range, _range="spark_partition_id()"))
     offsets = _range_offsets(ranges, keys, order[0], amounts)
-    within = _windowed(ranges, [*keys, "_range"], order, amounts, with_next)
+    within = _windowed(ranges.repartitionById(n_ranges, "_range"), [*keys, "_range"], order, amounts, with_next)
     joined = derive(within, _place=f"struct({names([*keys, '_range'])})").join(F.broadcast(offsets), "_place", "left")
     corrected = {f"{name}_running": f"{name}_running + coalesce(_{name}_before, 0)" for name in amounts}
     corrected |= {f"{name}_total": f"coalesce(_{name}_group, {name}_total)" for name in amounts}

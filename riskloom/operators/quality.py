@@ -10,7 +10,7 @@ from riskloom.functions.numbers import NAN, is_finite, nan_to_null
 from riskloom.functions.sqltext import array, literal, quote
 from riskloom.operators.columns import floating_columns, numeric_columns, text_columns
 from riskloom.operators.counts import IS_PRESENT, most_frequent, name_at, value_counts
-from riskloom.operators.frames import aggregate, complete, derive, from_records, stack_labelled
+from riskloom.operators.frames import aggregate, complete, derive, evaluate_once, from_records, stack_labelled
 from riskloom.operators.ordered import quantile, rank_numbers, running_totals
 
 ALMOST_CONSTANT_PERCENT = 95
@@ -22,7 +22,9 @@ _FINITE = is_finite("number")
 def numeric_profile(counts: DataFrame, columns: Sequence[str], largest_group: int | None = None) -> DataFrame:
     """Exact statistics of the finite values of numeric ``columns``, from their value counts."""
     amounts = {"n": f"if({_FINITE}, n, 0)", "x": f"if({_FINITE}, number * n, 0)"}
-    ranked = running_totals(counts.where("text IS NULL"), ["column_name"], ["number"], amounts, largest_group=largest_group)
+    ranked = running_totals(
+        counts.where("text IS NULL"), ["column_name"], ["number"], amounts, largest_group=largest_group
+    )
     squares = f"sum(n * pow(number - try_divide(x_total, n_total), 2)) FILTER (WHERE {_FINITE})"
     profile = aggregate(
         ranked,
@@ -65,7 +67,7 @@ def categorical_profile(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_labelled("side", sides)
 
 
-def missing_flags(df: DataFrame, columns: Sequence[str]) -> str:
+def _missing_flags(df: DataFrame, columns: Sequence[str]) -> str:
     """An array that says for each column whether the cell is null or NaN."""
     floating = set(floating_columns(df))
     return array(f"{nan_to_null(quote(name)) if name in floating else quote(name)} IS NULL" for name in columns)
@@ -76,7 +78,7 @@ def missing_values(df: DataFrame) -> DataFrame:
     columns = df.columns
     # Two extra flags count the rows and the incomplete rows along with the cells.
     any_row, incomplete_row = len(columns), len(columns) + 1
-    flags = df.selectExpr(f"{missing_flags(df, columns)} AS flags").selectExpr(
+    flags = df.selectExpr(f"{_missing_flags(df, columns)} AS flags").selectExpr(
         "posexplode(concat(flags, array(TRUE, array_contains(flags, TRUE)))) AS (position, flag)"
     )
     totals = aggregate(flags.where("flag"), ["position"], n="count(*)")
@@ -113,13 +115,28 @@ def _count_duplicated_columns(df: DataFrame, facts: dict[str, Row]) -> int:
     return len(signatures) - len(set(signatures.values()))
 
 
-def table_summary(df: DataFrame) -> DataFrame:
+def _row_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """128 bits for each row's cells in ``columns``, and whether all of them are missing."""
+    floating = set(floating_columns(df))
+    numbers = f"CAST({array(quote(name) for name in columns if name in floating)} AS ARRAY<DOUBLE>)"
+    others = array(f"CAST({quote(name)} AS STRING)" for name in columns if name not in floating)
+    packed = df.selectExpr(f"{numbers} AS numbers", f"CAST({others} AS ARRAY<STRING>) AS others")
+    filled = evaluate_once(packed, cells=f"transform(numbers, x -> coalesce(x, {NAN}))", texts="to_json(others)")
+    return filled.selectExpr(
+        "xxhash64(1, cells, texts) AS high",
+        "xxhash64(2, cells, texts) AS low",
+        f"{nan_to_null('array_min(cells)')} IS NULL AND array_min(others) IS NULL AS is_empty",
+    )
+
+
+def table_summary(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row that counts empty, constant and duplicated columns, and empty and duplicated rows.
 
     Rows are compared by a 128-bit hash, so 16 bytes of each are shuffled instead of the whole table.
+    Pass the value ``counts`` of all columns if they are at hand.
     """
     per_column = aggregate(
-        value_counts(df, df.columns).where(IS_PRESENT),
+        (value_counts(df, df.columns) if counts is None else counts).where(IS_PRESENT),
         ["column_name"],
         is_constant="count(*) = 1",
         is_almost_constant=f"100 * max(n) >= {ALMOST_CONSTANT_PERCENT} * sum(n)",
@@ -127,10 +144,7 @@ def table_summary(df: DataFrame) -> DataFrame:
     )
     facts = {row.column_name: row for row in per_column.collect()}
 
-    # Empty columns are the same in every row.
-    cells = f"struct({', '.join(['0', *_comparable(df, list(facts)).values()])})"
-    is_empty = f"NOT array_contains({missing_flags(df, list(facts))}, FALSE)" if facts else "TRUE"
-    digests = df.selectExpr(f"xxhash64(1, {cells}) AS high", f"xxhash64(2, {cells}) AS low", f"{is_empty} AS is_empty")
+    digests = _row_digests(df, list(facts))
     return aggregate(
         aggregate(digests, digests.columns, n="count(*)"),
         [],
@@ -157,8 +171,12 @@ def outlier_counts(
     )
     numbers = current_counts.where("number IS NOT NULL").select("column_name", "number", "n")
     # A row of no weight keeps the fences of a column without current values.
-    placeholders = from_records(fences.sparkSession, ({"column_name": c, "n": 0} for c in columns), "column_name string, n bigint")
-    fenced = numbers.unionByName(placeholders, allowMissingColumns=True).join(F.broadcast(fences), "column_name", "left")
+    placeholders = from_records(
+        fences.sparkSession, ({"column_name": c, "n": 0} for c in columns), "column_name string, n bigint"
+    )
+    fenced = numbers.unionByName(placeholders, allowMissingColumns=True).join(
+        F.broadcast(fences), "column_name", "left"
+    )
     counts = aggregate(
         fenced,
         ["column_name", "lower_fence", "upper_fence"],
@@ -175,7 +193,12 @@ def schema_changes(baseline: DataFrame, current: DataFrame) -> DataFrame:
     comparable = set(numeric_columns(baseline)) & set(numeric_columns(current))
     comparable |= set(text_columns(baseline)) & set(text_columns(current))
     records = (
-        {"column_name": name, "baseline_type": before.get(name), "current_type": after.get(name), "comparable": name in comparable}
+        {
+            "column_name": name,
+            "baseline_type": before.get(name),
+            "current_type": after.get(name),
+            "comparable": name in comparable,
+        }
         for name in before | after
         if before.get(name) != after.get(name)
     )

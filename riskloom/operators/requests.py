@@ -55,7 +55,8 @@ def _member(record: str) -> str:
 
 def _read_record(record: str) -> str:
     """A record as a map from key to ``(kind, number, text)``. Numeric strings have a number as well as a text."""
-    typed = f"transform_values({_as_object(_member(record))}, (_, v) -> struct(v AS json, schema_of_variant(v) AS type))"
+    members = _as_object(_member(record))
+    typed = f"transform_values({members}, (_, v) -> struct(v AS json, schema_of_variant(v) AS type))"
     text = "CAST(v.json AS STRING)"
 
     def value(kind: str, number: str = "NULL", text: str = "NULL") -> str:
@@ -83,7 +84,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     function turns on. Unknown keys are allowed inside the records but not beside them.
     """
     parsed = evaluate_once(_with_envelope(requests), **{record: _read_record(record) for record in RECORDS})
-    is_sent = {record: f"({_member(record)} IS NOT NULL AND NOT is_variant_null({_member(record)}))" for record in RECORDS}
+    is_sent = {
+        record: f"({_member(record)} IS NOT NULL AND NOT is_variant_null({_member(record)}))" for record in RECORDS
+    }
     wrong_types = (
         f"if({quote(record)} IS NULL, {is_sent[record]},"
         f" exists(map_entries({quote(record)}), e -> {_is_mismatch('e.key', 'e.value', fields)}))"
@@ -112,8 +115,13 @@ def flatten(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,), fields: Seq
     # Zipping puts the declared keys first and in order, which saves a search per field.
     in_order = f"map_values(map_zip_with({declared}, {merged}, (_, unused, sent) -> sent))"
     aligned = parsed.where("accepted").selectExpr(*map(quote, keep), f"{in_order} AS _values")
-    split = aligned.selectExpr(*map(quote, keep), "inline(array(struct(_values.number AS _numbers, _values.text AS _texts)))")
-    columns = (f"get({'_texts' if name in TEXT_FIELDS else '_numbers'}, {place}) AS {name}" for place, name in enumerate(fields))
+    split = aligned.selectExpr(
+        *map(quote, keep), "inline(array(struct(_values.number AS _numbers, _values.text AS _texts)))"
+    )
+    columns = (
+        f"get({'_texts' if name in TEXT_FIELDS else '_numbers'}, {place}) AS {name}"
+        for place, name in enumerate(fields)
+    )
     return split.selectExpr(*map(quote, keep), *columns)
 
 
@@ -128,7 +136,9 @@ def coerce_values(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,)) -> Da
 def _sent_values(parsed: DataFrame) -> DataFrame:
     """One row per key directly inside a record, with whether that record declares it."""
     records = array(f"struct({literal(record)} AS record, {quote(record)} AS members)" for record in RECORDS)
-    declared = " ".join(f"WHEN {literal(record)} THEN key IN ({_spellings(fields)})" for record, fields in RECORDS.items())
+    declared = " ".join(
+        f"WHEN {literal(record)} THEN key IN ({_spellings(fields)})" for record, fields in RECORDS.items()
+    )
     sent = parsed.selectExpr(f"inline({records})").selectExpr("record", "explode(members) AS (key, value)")
     return derive(sent, is_declared=f"CASE record {declared} END")
 
@@ -163,5 +173,8 @@ def undeclared_keys(parsed: DataFrame) -> DataFrame:
     counts = aggregate(_sent_values(parsed).where("NOT is_declared"), ["record", "key"], n_requests="count(*)")
     normal_form = "replace(lower(trim(key)), '-', '_')"
     return counts.selectExpr(
-        "record", "key AS field_name", "n_requests", f"if({normal_form} IN ({literals(FIELDS)}), {normal_form}, NULL) AS resembles"
+        "record",
+        "key AS field_name",
+        "n_requests",
+        f"if({normal_form} IN ({literals(FIELDS)}), {normal_form}, NULL) AS resembles",
     )

@@ -90,7 +90,9 @@ class StratifiedSplit:
     last_rows: list[list | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, settings: SplitSettings = SplitSettings(), keys: Sequence[str] = (KEY,)) -> "StratifiedSplit":
+    def fit(
+        cls, df: DataFrame, settings: SplitSettings = SplitSettings(), keys: Sequence[str] = (KEY,)
+    ) -> "StratifiedSplit":
         require_columns(df, LABEL, *keys)
         stratum = f"if({LABEL} IN (0, 1), CAST({LABEL} AS INT), NULL)"
         selector = _Selector(df, stratum, _shuffled_order(keys, settings.seed, "split"))
@@ -153,7 +155,8 @@ def class_balance(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
         for label, size in enumerate(sizes)
     )
     weight = class_weight(settings.boosting.fraud_weight)
-    return from_records(df.sparkSession, records, f"stage string, {LABEL} int, n_rows bigint, stage_rows bigint").selectExpr(
+    counts = from_records(df.sparkSession, records, f"stage string, {LABEL} int, n_rows bigint, stage_rows bigint")
+    return counts.selectExpr(
         "* EXCEPT (stage_rows)",
         "try_divide(n_rows, stage_rows) AS class_share",
         f"{weight} AS weight",
@@ -161,7 +164,9 @@ def class_balance(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
     )
 
 
-def jitter(df: DataFrame, columns: Sequence[str], scale: float = 0.05, seed: int = 42, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def jitter(
+    df: DataFrame, columns: Sequence[str], scale: float = 0.05, seed: int = 42, keys: Sequence[str] = (KEY,)
+) -> DataFrame:
     """Add normal noise whose deviation is ``scale`` times that of the column's finite values."""
     spreads = {name: finite_or_zero(f"stddev_samp({finite_or_null(quote(name))})") for name in columns}
     deviations = aggregate(df, [], **spreads).collect()[0]

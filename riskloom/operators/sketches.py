@@ -2,104 +2,137 @@
 
 The exact operators shuffle every distinct value. These shuffle a summary of fixed size per column
 and task, which matters for columns such as times, amounts and scores, where most values are distinct.
+Quantiles come from KLL sketches (Karnin, Lang and Liberty, 2016), which are randomised: two runs
+may give different estimates within the bound.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.operators import metrics
-from riskloom.operators.counts import cells, name_at
-from riskloom.operators.drift import MIN_DEVIATION, SIZES, drift_statistics, pair_counts
+from riskloom.operators.counts import cells, column_groups, name_at
+from riskloom.operators.drift import SIZES, compare_counts, drift_statistics, is_drifted, pair_counts
 from riskloom.operators.frames import aggregate, complete, derive
-from riskloom.runtime import broadcast_if_small, concurrently, measured_snapshot, shuffle_width, snapshot
+from riskloom.runtime import broadcast_if_small, concurrently, measured_snapshot, shuffle_width, snapshot, union_all
 from riskloom.schema import SCORE
 from riskloom.settings import DriftSettings
 
 _CDF_POINTS = 500
-_GRID_STEP = 0.004
+_CDF_RANK_ERROR = 0.0015
+_KEPT_BITS = 10
+_NEGLIGIBLE = 1e-7
 _LOGIT_LIMIT = 20
 _BINS_PER_LOGIT = 2048
 
+_NO_TEXT = "CAST(NULL AS STRING) AS text"
 
-def _numbers(df: DataFrame, columns: Sequence[str], condition: str) -> DataFrame:
-    """The cells that meet ``condition``. Splits are merged, so the number of sketches follows the cluster's size."""
-    return cells(df.coalesce(4 * shuffle_width(df.sparkSession)), columns, "double").where(condition)
 
+def _rank_sketch(rank_error: float) -> tuple[str, str]:
+    """A sketch of size k is off by about 1/k in rank, so this size leaves a margin of many deviations."""
+    return f"kll_sketch_agg_double(value, {min(65535, math.ceil(8 / rank_error))})", "kll_merge_agg_double"
 
-def _named(per_position: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return per_position.selectExpr(f"{name_at(columns)} AS column_name", "* EXCEPT (position)")
+
+def _quantiles(shares: Sequence[float]) -> str:
+    return f"kll_sketch_get_quantile_double(ranks, array({literals(shares)}))"
+
+
+def _summarise(df: DataFrame, columns: Sequence[str], counted: str, **summaries: tuple[str, str]) -> DataFrame:
+    """One row of ``n_values`` and ``summaries`` for each column that has a ``value`` where ``counted`` holds.
+
+    A summary is an aggregate of ``value`` and the function that merges such aggregates. Splits are
+    coalesced and merged in two levels, so that no task receives a sketch from every split.
+    """
+    width = shuffle_width(df.sparkSession)
+    summaries = {"n_values": ("count(*)", "sum"), **summaries}
+
+    def summarise_group(group: Sequence[str]) -> DataFrame:
+        rows = df.selectExpr(*map(quote, group)).coalesce(2 * width)
+        values = cells(derive(rows, _lane=f"spark_partition_id() % {math.isqrt(width)}"), group, "double", ["_lane"])
+        partials = {name: partial for name, (partial, _) in summaries.items()}
+        return derive(aggregate(values.where(counted), ["_lane", "position"], **partials), column_name=name_at(group))
+
+    lanes = union_all(map(summarise_group, column_groups(df, columns)))
+    return aggregate(lanes, ["column_name"], **{name: f"{merge}({name})" for name, (_, merge) in summaries.items()})
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Medians whose rank is off by at most ``rank_error`` of the values. Infinities count as values."""
-    medians = aggregate(
-        _numbers(df, columns, "value IS NOT NULL AND NOT isnan(value)"),
-        ["position"],
-        n_values="count(*)",
-        median_value=f"percentile_approx(value, 0.5, {round(1 / rank_error)})",
-    )
-    return complete(_named(medians, columns), columns, zeros=["n_values"])
+    sketches = _summarise(df, columns, "value IS NOT NULL AND NOT isnan(value)", ranks=_rank_sketch(rank_error))
+    medians = sketches.selectExpr("column_name", "n_values", f"{_quantiles([0.5])}[0] AS median_value")
+    return complete(medians, columns, zeros=["n_values"])
 
 
 def approx_numeric_profile(df: DataFrame, columns: Sequence[str], rank_error: float = 0.002) -> DataFrame:
-    """Exact count and range of the finite values, quartiles within ``rank_error``, distinct values within about 1%."""
-    profile = aggregate(
-        _numbers(df, columns, is_finite("value")),
-        ["position"],
-        n_values="count(*)",
-        n_distinct="least(count(*), hll_sketch_estimate(hll_sketch_agg(xxhash64(value), 15)))",
-        min_value="min(value)",
-        quartiles=f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(1 / rank_error)})",
-        max_value="max(value)",
+    """Exact count and range of the finite values, quartiles within ``rank_error``, distinct values within 2%."""
+    sketches = _summarise(
+        df,
+        columns,
+        is_finite("value"),
+        ranks=_rank_sketch(rank_error),
+        hashes=("hll_sketch_agg(xxhash64(value), 16)", "hll_union_agg"),
+        min_value=("min(value)", "min"),
+        max_value=("max(value)", "max"),
     )
-    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(("p25", "p50", "p75")))
-    return complete(_named(profile, columns), columns, zeros=["n_values", "n_distinct"]).selectExpr(
-        "column_name", "n_values", "n_distinct", "min_value", *quartiles, "max_value"
+    profile = derive(sketches, quartiles=_quantiles([0.25, 0.5, 0.75])).selectExpr(
+        "column_name",
+        "n_values",
+        "least(n_values, hll_sketch_estimate(hashes)) AS n_distinct",
+        "min_value",
+        *(f"quartiles[{index}] AS {name}" for index, name in enumerate(("p25", "p50", "p75"))),
+        "max_value",
     )
+    return complete(profile, columns, zeros=["n_values", "n_distinct"])
+
+
+def _rounded_counts(df: DataFrame, columns: Sequence[str], centres: dict[str, float]) -> DataFrame:
+    """Value counts of each finite number's distance from its column's centre, cut to its leading bits."""
+    # Veltkamp's splitting. Only distances near the largest double overflow it; they stay as they are.
+    scaled = f"(distance * {literal(2.0 ** (53 - _KEPT_BITS) + 1)})"
+    rounded = f"if(abs(distance) < {literal(_NEGLIGIBLE)}, 0D, nanvl({scaled} - ({scaled} - distance), distance))"
+
+    def count_group(group: Sequence[str]) -> DataFrame:
+        centre = f"get(array({literals(centres.get(name, 0.0) for name in group)}), position)"
+        distances = derive(cells(df, group, "double").where(is_finite("value")), distance=f"value - {centre}")
+        counts = aggregate(derive(distances, number=rounded), ["position", "number"], n="count(*)")
+        return counts.selectExpr(f"{name_at(group)} AS column_name", "number", _NO_TEXT, "n")
+
+    return union_all(map(count_group, column_groups(df, columns)))
 
 
 def approx_drift(
     baseline: DataFrame, current: DataFrame, columns: Sequence[str], settings: DriftSettings = DriftSettings()
 ) -> DataFrame:
-    """The Kolmogorov-Smirnov statistic within 0.005, and the Wasserstein distance within 0.006 plus 0.2%.
+    """The Kolmogorov-Smirnov statistic within 0.005, and the Wasserstein distance within 0.004 plus 0.3%.
 
     The first depends on ranks, so each side is reduced to evenly spaced quantiles. The second depends
     on lengths and would lose the tails that way. For it, values are rounded to a grid that is fine
-    near the baseline's mean and widens in proportion far from it.
+    near the baseline's median and widens in proportion to the distance from it.
     """
-    sides = [_numbers(side, columns, is_finite("value")) for side in (baseline, current)]
-    shares = literals((point + 0.5) / _CDF_POINTS for point in range(_CDF_POINTS))
-    summary = {
-        "mean": "avg(value)",
-        "unit": f"greatest(stddev_pop(value), {literal(MIN_DEVIATION)})",
-        "quantiles": f"percentile_approx(value, array({shares}), {2 * _CDF_POINTS})",
-    }
-    summaries = concurrently(
-        baseline.sparkSession, [lambda side=side: snapshot(aggregate(side, ["position"], **summary)) for side in sides]
-    )
-    scales = F.broadcast(summaries[0].select("position", "mean", "unit"))
 
-    def as_counts(rows: DataFrame, number: str, n: str) -> DataFrame:
-        return rows.selectExpr(f"{name_at(columns)} AS column_name", f"{number} AS number", "CAST(NULL AS STRING) AS text", f"{n} AS n")
+    def quantiles(side: DataFrame) -> DataFrame:
+        sketches = _summarise(side, columns, is_finite("value"), ranks=_rank_sketch(_CDF_RANK_ERROR))
+        shares = [(point + 0.5) / _CDF_POINTS for point in range(_CDF_POINTS)]
+        return snapshot(sketches.selectExpr("column_name", f"{_quantiles(shares)} AS quantiles"))
 
-    def on_grid(side: DataFrame) -> DataFrame:
-        z = "coalesce((value - mean) / unit, 0)"
-        steps = derive(side.join(scales, "position", "left"), step=f"sign({z}) * rint(asinh(abs({z})) / {literal(_GRID_STEP)})")
-        return as_counts(aggregate(steps, ["position", "step"], n="count(*)"), f"sinh(step * {literal(_GRID_STEP)})", "n")
+    def as_counts(per_column: DataFrame) -> DataFrame:
+        return per_column.selectExpr("column_name", "explode(quantiles) AS number", _NO_TEXT, "1L AS n")
 
-    by_rank = pair_counts(*(as_counts(summary, "explode(quantiles)", "1L") for summary in summaries))
-    ranks = drift_statistics(by_rank, largest_group=2 * _CDF_POINTS).select("column_name", "ks_statistic")
-    lengths = drift_statistics(pair_counts(*map(on_grid, sides))).select("column_name", *SIZES, "area")
-    return complete(lengths.join(ranks, "column_name"), columns, zeros=SIZES).selectExpr(
+    sides = concurrently(baseline.sparkSession, [lambda: quantiles(baseline), lambda: quantiles(current)])
+    by_rank = drift_statistics(pair_counts(*map(as_counts, sides)), largest_group=2 * _CDF_POINTS)
+
+    centres = dict(sides[0].selectExpr("column_name", f"quantiles[{_CDF_POINTS // 2}]").collect())
+    rounded = pair_counts(*(_rounded_counts(side, columns, centres) for side in (baseline, current)))
+    by_length = compare_counts(rounded, columns).drop("ks_statistic")
+    return by_length.join(by_rank.select("column_name", "ks_statistic"), "column_name", "left").selectExpr(
         "column_name",
         *SIZES,
         "ks_statistic",
-        "area AS distance",
-        f"coalesce(area >= {literal(settings.min_distance)}, FALSE) AS drifted",
+        "wasserstein AS distance",
+        f"{is_drifted('wasserstein', settings)} AS drifted",
     )
 
 
@@ -133,4 +166,6 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str], tolerance: floa
         return close
     group = f"struct({', '.join(map(quote, by))})"
     rough = broadcast_if_small(estimates.where("is_rough").selectExpr(f"{group} AS _group"), found["n_rough"] * 256)
-    return close.union(metrics.measure(derive(scored, _group=group).join(rough, "_group", "left_semi"), by).select(*result))
+    return close.union(
+        metrics.measure(derive(scored, _group=group).join(rough, "_group", "left_semi"), by).select(*result)
+    )

@@ -28,6 +28,8 @@ def ingest_lines(lines: DataFrame, output: str, table: str = "train_transaction"
     return good, bad
 
 
-def ingest_files(spark: SparkSession, path: str, output: str, table: str = "train_transaction") -> tuple[DataFrame, DataFrame]:
+def ingest_files(
+    spark: SparkSession, path: str, output: str, table: str = "train_transaction"
+) -> tuple[DataFrame, DataFrame]:
     """``ingest_lines`` for the CSV files at ``path``."""
     return ingest_lines(read_lines(spark, path), output, table)

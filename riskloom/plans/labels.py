@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.calendar import week_of
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, one_per_key
 from riskloom.operators.labels import apply_reports, outdated_rows, winning_reports, with_label_source
 from riskloom.runtime import snapshot
 from riskloom.schema import REQUEST_KEY
@@ -21,7 +21,7 @@ class LabelledLog:
 
     def add(self, log: DataFrame) -> None:
         """Store the requests that are not stored yet. Stored ones keep the labels that they have received."""
-        rows = derive(with_label_source(log.dropDuplicates([REQUEST_KEY])), log_week=week_of("logged_at"))
+        rows = derive(with_label_source(one_per_key(log, REQUEST_KEY)), log_week=week_of("logged_at"))
         if not self._table.exists():
             self._table.create(rows)
             return

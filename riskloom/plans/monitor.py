@@ -1,6 +1,7 @@
 """The monitoring job: drift, data quality and target reports, written as Parquet tables."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -20,9 +21,16 @@ from riskloom.sources.tables import read_by_extension, write_parquet
 
 SIDES = ("baseline", "current")
 
+# Output names, and how to compute each table.
+Reports = dict[str, Callable[[], DataFrame]]
+
 _KNOWN_TYPES = {name: kind for table in TABLES.values() for name, kind in table.items()}
 
 
+def _per_side(report: Callable[[str], DataFrame]) -> DataFrame:
+    return stack_labelled("side", {side: report(side) for side in SIDES})
+
+
 @dataclass(frozen=True)
 class Comparison:
     """Two tables reduced to their shared columns, and the stored counts from which the reports follow.
@@ -37,7 +45,11 @@ class Comparison:
 
     @classmethod
     def of(
-        cls, baseline: DataFrame, current: DataFrame, settings: DriftSettings = DriftSettings(), max_columns: int | None = None
+        cls,
+        baseline: DataFrame,
+        current: DataFrame,
+        settings: DriftSettings = DriftSettings(),
+        max_columns: int | None = None,
     ) -> "Comparison":
         columns = drift.shared_columns(baseline, current, max_columns)
         if LABEL in drift.shared_columns(baseline, current) and LABEL not in columns:
@@ -46,13 +58,13 @@ class Comparison:
             raise ValueError("the baseline and the current data have no column to compare")
         tables = {side: table.selectExpr(*map(quote, columns)) for side, table in zip(SIDES, (baseline, current))}
         label = f"CAST({LABEL if LABEL in columns else 'NULL'} AS DOUBLE)"
-        per_side = {side: value_counts(derive(table, _label=label), columns, ["_label"]) for side, table in tables.items()}
+        counts = _per_side(lambda side: value_counts(derive(tables[side], _label=label), columns, ["_label"]))
         sums = {
             f"{name}_{side}": f"sum(if(side = '{side}' AND {condition}, n, 0))"
             for side in SIDES
             for name, condition in (("in", "TRUE"), ("legit", "_label = 0"), ("fraud", "_label = 1"))
         }
-        return cls(tables, *counted_snapshot(aggregate(stack_labelled("side", per_side), VALUE, **sums)), settings)
+        return cls(tables, *counted_snapshot(aggregate(counts, VALUE, **sums)), settings)
 
     @property
     def columns(self) -> list[str]:
@@ -69,50 +81,65 @@ class Comparison:
         statistics = drift.compare_counts(self.counts, self.columns, self.n_counts)
         return drift.with_dataset_verdict(drift.column_drift(statistics, self.settings), self.settings)
 
-    def quality_tables(self) -> dict[str, DataFrame]:
-        numeric, text = numeric_columns(self.tables["baseline"]), text_columns(self.tables["baseline"])
-        counts = {side: self._value_counts(side) for side in SIDES}
-        profiles = {side: quality.numeric_profile(counts[side], numeric, self.n_counts) for side in SIDES}
-        return {
-            "numeric_profile": stack_labelled("side", profiles),
-            "categorical_profile": quality.categorical_profile(self.counts, text),
-            "missing_values": stack_labelled("side", {side: quality.missing_values(self.tables[side]) for side in SIDES}),
-            "outliers": quality.outlier_counts(*counts.values(), [c for c in numeric if c != LABEL], self.n_counts),
-        }
+    def numeric_profile(self) -> DataFrame:
+        numeric = numeric_columns(self.tables["baseline"])
+        return _per_side(lambda side: quality.numeric_profile(self._value_counts(side), numeric, self.n_counts))
+
+    def categorical_profile(self) -> DataFrame:
+        return quality.categorical_profile(self.counts, text_columns(self.tables["baseline"]))
+
+    def missing_values(self) -> DataFrame:
+        return _per_side(lambda side: quality.missing_values(self.tables[side]))
+
+    def summary(self) -> DataFrame:
+        return _per_side(lambda side: quality.table_summary(self.tables[side], self._value_counts(side)))
+
+    def outliers(self) -> DataFrame:
+        inputs = [name for name in numeric_columns(self.tables["baseline"]) if name != LABEL]
+        return quality.outlier_counts(*map(self._value_counts, SIDES), inputs, self.n_counts)
 
     def target_drift(self) -> DataFrame:
         return drift.target_drift(self.counts, self.settings)
 
     def label_correlations(self) -> DataFrame:
         inputs = [name for name in self.columns if name != LABEL]
-        per_side = {side: association.label_correlations(self._label_counts(side), self.n_counts) for side in SIDES}
-        return stack_labelled("side", {side: complete(per_side[side], inputs, zeros=["n_pairs"]) for side in SIDES})
+
+        def correlate(side: str) -> DataFrame:
+            return complete(
+                association.label_correlations(self._label_counts(side), self.n_counts), inputs, ["n_pairs"]
+            )
+
+        return _per_side(correlate)
 
     def fraud_rate_by_bin(self) -> DataFrame:
-        return association.fraud_rate_by_bin(stack_labelled("side", {side: self._label_counts(side) for side in SIDES}), ["side"])
+        return association.fraud_rate_by_bin(_per_side(self._label_counts), ["side"])
 
 
-def _write_all(spark: SparkSession, tables: dict[str, DataFrame], output: str) -> list[DataFrame]:
-    writes = (partial(write_parquet, table, f"{output}/{name}") for name, table in tables.items())
-    return concurrently(spark, writes, width=len(tables))
+def _write_all(spark: SparkSession, reports: Reports, output: str) -> list[DataFrame]:
+    def write(name: str) -> DataFrame:
+        return write_parquet(reports[name](), f"{output}/{name}")
 
+    return concurrently(spark, (partial(write, name) for name in reports), width=len(reports))
 
-def _target_tables(comparison: Comparison) -> dict[str, DataFrame]:
-    """The target report under a name of its own, so that earlier ones remain as a history."""
+
+def _target_reports(comparison: Comparison) -> Reports:
+    """The target tables under a name of their own, so that earlier ones remain as a history."""
     run = f"target/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     return {
-        f"{run}/drift": comparison.target_drift(),
-        f"{run}/correlations": comparison.label_correlations(),
-        f"{run}/fraud_rate_by_bin": comparison.fraud_rate_by_bin(),
+        f"{run}/drift": comparison.target_drift,
+        f"{run}/correlations": comparison.label_correlations,
+        f"{run}/fraud_rate_by_bin": comparison.fraud_rate_by_bin,
     }
 
 
-def monitor_target(baseline: DataFrame, current: DataFrame, output: str, settings: DriftSettings = DriftSettings()) -> DataFrame:
+def monitor_target(
+    baseline: DataFrame, current: DataFrame, output: str, settings: DriftSettings = DriftSettings()
+) -> DataFrame:
     """Write the target report and return its drift row. Without a label column, nothing is written or returned."""
     comparison = Comparison.of(baseline, current, settings)
     if LABEL not in comparison.columns:
         return comparison.target_drift()
-    return _write_all(baseline.sparkSession, _target_tables(comparison), output)[0]
+    return _write_all(baseline.sparkSession, _target_reports(comparison), output)[0]
 
 
 def monitor(
@@ -134,8 +161,15 @@ def monitor(
     if baseline_rows:
         baseline, _ = sample_exactly(baseline, baseline_rows)
     comparison = Comparison.of(baseline, current, settings, max_columns)
-    tables = {"drift": comparison.drift(), "quality/schema_changes": quality.schema_changes(baseline, current)}
-    tables |= {f"quality/{name}": table for name, table in comparison.quality_tables().items()}
+    reports = {
+        "drift": comparison.drift,
+        "quality/numeric_profile": comparison.numeric_profile,
+        "quality/categorical_profile": comparison.categorical_profile,
+        "quality/missing_values": comparison.missing_values,
+        "quality/summary": comparison.summary,
+        "quality/outliers": comparison.outliers,
+        "quality/schema_changes": partial(quality.schema_changes, baseline, current),
+    }
     if LABEL in comparison.columns:
-        tables |= _target_tables(comparison)
-    return _write_all(spark, tables, output)[0]
+        reports |= _target_reports(comparison)
+    return _write_all(spark, reports, output)[0]

@@ -42,7 +42,9 @@ def rejections(parsed: DataFrame) -> DataFrame:
 def responses(log: DataFrame, refused: DataFrame) -> DataFrame:
     """One row per request from the log and the rejections. A rejected request has a null response."""
     accepted = log.selectExpr(REQUEST_KEY, "log_date", "TRUE AS accepted", *RESPONSE)
-    return accepted.unionByName(refused.selectExpr(REQUEST_KEY, "log_date", "FALSE AS accepted"), allowMissingColumns=True)
+    return accepted.unionByName(
+        refused.selectExpr(REQUEST_KEY, "log_date", "FALSE AS accepted"), allowMissingColumns=True
+    )
 
 
 def score_requests(

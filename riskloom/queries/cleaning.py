@@ -33,7 +33,9 @@ def _pack_identity(df: DataFrame, texts_as: str) -> DataFrame:
 
 def _filled_text_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     columns = text_fields(FIELDS)
-    return impute.fill_counts(joined_value_counts(*dataset(spark, data_dir, name), columns), dict.fromkeys(columns, UNKNOWN))
+    return impute.fill_counts(
+        joined_value_counts(*dataset(spark, data_dir, name), columns), dict.fromkeys(columns, UNKNOWN)
+    )
 
 
 def join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,9 @@ def identity_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed train and test tables: joined, filled and encoded with what was fitted on train."""
-    processed = preprocessing.preprocess(spark, RawTables.in_folder(data_dir), Project(scratch_folder(spark, "project")))
+    processed = preprocessing.preprocess(
+        spark, RawTables.in_folder(data_dir), Project(scratch_folder(spark, "project"))
+    )
     packed = {name: _pack_identity(table, "identity_codes") for name, table in processed.items()}
     packed["test"] = derive(packed["test"], **{LABEL: "CAST(NULL AS INT)"})
     return stack_labelled("dataset", packed)
@@ -88,7 +92,9 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of the identity rows, with each column's most frequent value where they are missing."""
     types = field_types(text_fields(IDENTITY_FIELDS))
     texts = read_table(spark, data_dir, "train_identity").selectExpr(KEY, *types)
-    return impute.fill(texts, impute.fit_fill_values(value_counts(texts, types), types, CleaningSettings(text_strategy="mode")))
+    return impute.fill(
+        texts, impute.fit_fill_values(value_counts(texts, types), types, CleaningSettings(text_strategy="mode"))
+    )
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +107,9 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of the joined new transactions as training codes; unseen text gets the next free one."""
     columns = text_fields(FIELDS)
     encoder = encode.LabelEncoder(snapshot(encode.label_dictionary(_filled_text_counts(spark, data_dir, "train"))))
-    return encoder.transform(impute.fill_constants(joined_dataset(spark, data_dir, "test").selectExpr(KEY, *columns)), columns)
+    return encoder.transform(
+        impute.fill_constants(joined_dataset(spark, data_dir, "test").selectExpr(KEY, *columns)), columns
+    )
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

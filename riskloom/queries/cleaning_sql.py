@@ -12,7 +12,15 @@ from riskloom.queries.common_sql import (
     cells,
     each,
 )
-from riskloom.schema import FIELDS, IDENTITY_FIELDS, PROCESSOR_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, numeric_fields, text_fields
+from riskloom.schema import (
+    FIELDS,
+    IDENTITY_FIELDS,
+    PROCESSOR_FIELDS,
+    TEXT_FIELDS,
+    TRANSACTION_FIELDS,
+    numeric_fields,
+    text_fields,
+)
 
 _OR_UNKNOWN = "coalesce({0}, 'unknown') AS {0}"
 
@@ -28,7 +36,9 @@ LABEL_DICTIONARY = f"""
     FROM {_categories(JOINED_TRAIN)}"""
 
 
-def cleaned(source: str, keep: str, fields: Sequence[str], statistic: str = "median", fitted_on: str = JOINED_TRAIN) -> str:
+def cleaned(
+    source: str, keep: str, fields: Sequence[str], statistic: str = "median", fitted_on: str = JOINED_TRAIN
+) -> str:
     """The ``keep`` columns of each row of ``source``, and its filled and encoded ``fields`` as the list ``cleaned``."""
     numbered = f"(SELECT row_number() OVER () AS row_place, * FROM {source})"
     placed = f"row_place, {keep}, unnest(range({len(fields)})) AS field_place"
@@ -62,7 +72,8 @@ def _audit(dataset: str) -> str:
                    AS n_joined_rows,
                count(matches) / nullif(count(*), 0) AS coverage
         FROM {dataset}_transaction
-        LEFT JOIN (SELECT transactionid, count(*) AS matches FROM {dataset}_identity GROUP BY 1) USING (transactionid)"""
+        LEFT JOIN (SELECT transactionid, count(*) AS matches FROM {dataset}_identity GROUP BY 1)
+            USING (transactionid)"""
 
 
 def _imputed(statistic: str) -> str:

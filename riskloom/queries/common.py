@@ -30,7 +30,10 @@ def joined_dataset(spark: SparkSession, data_dir: str, name: str, number_copies:
 
 
 def monitored_sides(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"baseline": read_table(spark, data_dir, "train_transaction"), "current": read_table(spark, data_dir, "prediction_log")}
+    return {
+        "baseline": read_table(spark, data_dir, "train_transaction"),
+        "current": read_table(spark, data_dir, "prediction_log"),
+    }
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

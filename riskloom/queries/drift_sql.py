@@ -36,7 +36,8 @@ def statistics(sides: str, keys: str = "column_name") -> str:
             FROM counts WINDOW whole AS (PARTITION BY {keys}), rising AS (PARTITION BY {keys} ORDER BY x, t)),
         sums AS (
             SELECT {keys}, sum(gap * width) AS area, max(gap) AS ks, count(*) AS n_values,
-                   sqrt(abs(sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))) / 2)) AS js,
+                   sqrt(abs(sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))) / 2))
+                       AS js,
                    min(p) = 0 AS has_new,
                    if(has_new, NULL, sum((c - p * nc) ** 2 / nullif(p * nc, 0))) AS chi,
                    max(p) FILTER (is_greatest) AS baseline_share, max(q) FILTER (is_greatest) AS current_share,
@@ -57,7 +58,8 @@ def statistics(sides: str, keys: str = "column_name") -> str:
                    (current_share - baseline_share) / if(pooled = 1, 1, sqrt(pooled * (1 - pooled) * spread)) AS z
             FROM sizes LEFT JOIN sums USING ({keys})),
         tails AS (
-            SELECT *, if(ks_t < 0.05, 1, 2 * list_sum([(-1) ** (k - 1) * exp(-2 * (k * ks_t) ** 2) FOR k IN range(1, 200)]))
+            SELECT *, if(ks_t < 0.05, 1, 2 * list_sum([(-1) ** (k - 1) * exp(-2 * (k * ks_t) ** 2) FOR k IN range(1,
+                   200)]))
                           AS ks_tail,
                    if(has_new, 0, {_chi_square_tail("chi", "(n_distinct - 1)")}) AS chi_tail,
                    {_chi_square_tail("(z * z)", "1")} AS z_tail
@@ -86,7 +88,8 @@ MONITOR_TARGET_DRIFT = f"""
 
 DRIFT_COLUMNS = f"""
     SELECT column_name,
-           row_number() OVER (ORDER BY list_position({list(PRIORITY_COLUMNS)}, column_name) NULLS LAST, column_name)::INT
+           row_number() OVER (ORDER BY list_position({list(PRIORITY_COLUMNS)}, column_name) NULLS LAST,
+           column_name)::INT
                AS ordinal,
            CASE WHEN column_name = 'isfraud' THEN 'target'
                 WHEN list_contains({text_fields(_SHARED)}, column_name) THEN 'categorical'
@@ -121,7 +124,10 @@ TRAIN_TEST_DRIFT = f"""
     SELECT {_VERDICT}, {_DATASET_VERDICT}
     FROM {statistics(both_sides(cells(JOINED_TRAIN, FIELDS), cells(JOINED_TEST, FIELDS)))}"""
 
-_FEATURE_CELLS = (cells(engineered(table, "train_transaction"), PRIORITY_FEATURES) for table in ("train_transaction", "prediction_log"))
+_FEATURE_CELLS = (
+    cells(engineered(table, "train_transaction"), PRIORITY_FEATURES)
+    for table in ("train_transaction", "prediction_log")
+)
 
 ENGINEERED_FEATURE_DRIFT = f"SELECT {_VERDICT} FROM {statistics(both_sides(*_FEATURE_CELLS))}"
 
@@ -135,7 +141,9 @@ _WEEKLY_CELLS = (cells(source, LOGGED_FIELDS, "week_start") for source in (_WEEK
 
 WEEKLY_DRIFT = f"SELECT week_start, {_VERDICT} FROM {statistics(both_sides(*_WEEKLY_CELLS), 'week_start, column_name')}"
 
-_SCORE_CELLS = (cells(table, ["fraud_probability"], "model_version") for table in ("validation_scores", "prediction_log"))
+_SCORE_CELLS = (
+    cells(table, ["fraud_probability"], "model_version") for table in ("validation_scores", "prediction_log")
+)
 
 PREDICTION_DRIFT = f"""
     SELECT model_version, n_baseline, n_current, baseline_mean, current_mean, method, score, drifted

@@ -18,7 +18,9 @@ def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each labelled request once. Repeated deliveries are equal in all columns."""
-    return metrics.labelled(read_table(spark, data_dir, "prediction_log")).select(REQUEST_KEY, LABEL, SCORE, *columns).distinct()
+    return metrics.labelled(read_table(spark, data_dir, "prediction_log")).select(
+        REQUEST_KEY, LABEL, SCORE, *columns
+    ).distinct()
 
 
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each version raised average precision enough over its predecessor to be deployed."""
-    return versions.promotion_gate(metrics.measure(_validation(spark, data_dir), [VERSION]), DecisionSettings().min_gain)
+    return versions.promotion_gate(
+        metrics.measure(_validation(spark, data_dir), [VERSION]), DecisionSettings().min_gain
+    )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,11 @@ CLASSIFICATION_REPORT = f"""
               UNION ALL SELECT model_version, 'legit', tn, fn, fp FROM {_PER_VERSION}))
     SELECT * EXCLUDE (tp) FROM classes
     UNION ALL
-    SELECT model_version, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY 1
+    SELECT model_version, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
+    GROUP BY 1
     UNION ALL
-    SELECT model_version, 'weighted avg', sum("precision" * support) / sum(support), sum(recall * support) / sum(support),
+    SELECT model_version, 'weighted avg', sum("precision" * support) / sum(support),
+           sum(recall * support) / sum(support),
            sum(f1 * support) / sum(support), sum(support)::BIGINT
     FROM classes GROUP BY 1
     UNION ALL
@@ -64,7 +66,8 @@ PROMOTION_GATE = f"""
 THRESHOLD_SWEEP = f"""
     SELECT *, {THRESHOLD_MEASURES}
     FROM (SELECT model_version, percentage::INT AS threshold_pct, {outcome_counts("percentage / 100")}
-          FROM (SELECT *, unnest(range(101)) AS percentage FROM validation_scores) GROUP BY model_version, percentage)"""
+          FROM (SELECT *, unnest(range(101)) AS percentage FROM validation_scores)
+          GROUP BY model_version, percentage)"""
 
 SCORE_CURVES = """
     SELECT DISTINCT model_version, fraud_probability AS score,

@@ -7,7 +7,7 @@ from riskloom.ml.preparation import Preparation
 from riskloom.operators import association, columns, features, impute
 from riskloom.operators.counts import value_counts
 from riskloom.operators.encode import FrequencyEncoder, frequency_table
-from riskloom.operators.identity import with_join_weight
+from riskloom.operators.identity import JOIN_WEIGHT, with_join_weight
 from riskloom.operators.versions import latest_active
 from riskloom.queries.common import dataset, joined_dataset
 from riskloom.runtime import concurrently, scratch_folder
@@ -29,7 +29,9 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = features.FREQUENCY_COLUMNS
     counts = frequency_table(value_counts(read_table(spark, data_dir, "train_transaction"), counted))
     encoder = FrequencyEncoder(write_parquet(counts, scratch_folder(spark, "frequencies")))
-    return encoder.transform(read_table(spark, data_dir, "test_transaction").select(KEY, *counted), counted).drop(*counted)
+    return encoder.transform(
+        read_table(spark, data_dir, "test_transaction").select(KEY, *counted), counted
+    ).drop(*counted)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions, identity = dataset(spark, data_dir, "train")
     columns.require_columns(transactions, LABEL)
     preparation, joined = concurrently(
-        spark, [lambda: Preparation.fit_joined(transactions, identity), lambda: joined_dataset(spark, data_dir, "train")]
+        spark,
+        [lambda: Preparation.fit_joined(transactions, identity), lambda: joined_dataset(spark, data_dir, "train")],
     )
     table = preparation.assemble(joined, [KEY, LABEL]).withColumnRenamed(LABEL, "label")
     return table.withMetadata(FEATURES, {"feature_names": preparation.feature_names})
@@ -55,8 +58,8 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud rate and mean amount of the joined, filled training rows by product, night and anonymous mail."""
-    rows = with_join_weight(*dataset(spark, data_dir, "train")).select(
-        LABEL, "n_joined", "productcd", "p_emaildomain", "transactiondt", "transactionamt"
+    rows = with_join_weight(*dataset(spark, data_dir, "train")).selectExpr(
+        LABEL, f"{JOIN_WEIGHT} AS n_joined", "productcd", "p_emaildomain", "transactiondt", "transactionamt"
     )
     types = field_types(["transactiondt", "transactionamt"])
     medians = impute.fit_fill_values(value_counts(rows, types, weight="n_joined"), types, CleaningSettings())

@@ -71,7 +71,8 @@ ENGINEER_FEATURES = f"""
     SELECT transactionid, {each("{0}", _ENGINEERED)} FROM {engineered("train_transaction", "train_transaction")}"""
 
 FREQUENCY_ENCODE = f"""
-    SELECT transactionid, card1_freq, addr1_freq, addr2_freq FROM {engineered("test_transaction", "train_transaction")}"""
+    SELECT transactionid, card1_freq, addr1_freq, addr2_freq
+    FROM {engineered("test_transaction", "train_transaction")}"""
 
 BUILD_TRAINING_TABLE = model_input(f"(SELECT *, isfraud AS label FROM {JOINED_TRAIN})", "transactionid, label")
 

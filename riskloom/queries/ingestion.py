@@ -34,6 +34,11 @@ def read_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log, stored as Parquet and as CSV and loaded from each by its suffix."""
     log = read_table(spark, data_dir, "prediction_log")
     stem = f"{scratch_folder(spark, 'formats')}/prediction_log"
-    concurrently(spark, [lambda: tables.write_parquet(log, f"{stem}.parquet"), lambda: tables.write_csv(spread(log), f"{stem}.csv")])
-    loaded = {suffix: tables.read_by_extension(spark, f"{stem}.{suffix}", dict(log.dtypes)) for suffix in ("parquet", "csv")}
+    concurrently(
+        spark,
+        [lambda: tables.write_parquet(log, f"{stem}.parquet"), lambda: tables.write_csv(spread(log), f"{stem}.csv")],
+    )
+    loaded = {
+        suffix: tables.read_by_extension(spark, f"{stem}.{suffix}", dict(log.dtypes)) for suffix in ("parquet", "csv")
+    }
     return stack_labelled("file_format", loaded)

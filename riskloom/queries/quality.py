@@ -12,7 +12,16 @@ from riskloom.operators.frames import complete, stack_labelled
 from riskloom.plans.monitor import Comparison
 from riskloom.queries.common import monitored_sides
 from riskloom.runtime import concurrently
-from riskloom.schema import KEY, LABEL, LOGGED_FIELDS, REQUEST_KEY, SCORE, TRANSACTION_FIELDS, numeric_fields, text_fields
+from riskloom.schema import (
+    KEY,
+    LABEL,
+    LOGGED_FIELDS,
+    REQUEST_KEY,
+    SCORE,
+    TRANSACTION_FIELDS,
+    numeric_fields,
+    text_fields,
+)
 from riskloom.sources.tables import read_table
 
 RAW_TABLES = ("train_transaction", "train_identity", "test_transaction", "test_identity", "prediction_log")
@@ -26,13 +35,17 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.numeric_profile(value_counts(side, columns), columns)
 
     sides = monitored_sides(spark, data_dir)
-    return stack_labelled("side", dict(zip(sides, concurrently(spark, (partial(profile, side) for side in sides.values())))))
+    return stack_labelled(
+        "side", dict(zip(sides, concurrently(spark, (partial(profile, side) for side in sides.values()))))
+    )
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every double column on both sides, with approximate quartiles and distinct counts, in one pass."""
     sides = monitored_sides(spark, data_dir).items()
-    return stack_labelled("side", {name: sketches.approx_numeric_profile(side, floating_columns(side)) for name, side in sides})
+    return stack_labelled(
+        "side", {name: sketches.approx_numeric_profile(side, floating_columns(side)) for name, side in sides}
+    )
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +62,9 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column on both sides, and the rows and columns that have any."""
-    return stack_labelled("side", {name: quality.missing_values(side) for name, side in monitored_sides(spark, data_dir).items()})
+    return stack_labelled(
+        "side", {name: quality.missing_values(side) for name, side in monitored_sides(spark, data_dir).items()}
+    )
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +80,9 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged values that lie outside the usual range of the training data."""
     columns = numeric_fields(LOGGED_FIELDS)
-    return quality.outlier_counts(*(value_counts(side, columns) for side in monitored_sides(spark, data_dir).values()), columns)
+    return quality.outlier_counts(
+        *(value_counts(side, columns) for side in monitored_sides(spark, data_dir).values()), columns
+    )
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +93,9 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: Comparison.of(baseline, log).label_correlations(),
-            lambda: stack_labelled("side", {"current": complete(association.score_correlations(log, numeric), numeric, ["n_pairs"])}),
+            lambda: stack_labelled(
+                "side", {"current": complete(association.score_correlations(log, numeric), numeric, ["n_pairs"])}
+            ),
         ],
     )
     both = stack_labelled("outcome", {LABEL: with_label, SCORE: with_score})

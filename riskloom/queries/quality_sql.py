@@ -1,6 +1,6 @@
 """The quality queries in DuckDB SQL."""
 
-from riskloom.queries.common_sql import PRESENT, both_sides, cells, monitored_cells
+from riskloom.queries.common_sql import PRESENT, both_sides, cells, each, monitored_cells
 from riskloom.schema import LOGGED_FIELDS, TABLES, numeric_fields, text_fields
 
 
@@ -11,13 +11,14 @@ def _double_cells(table: str) -> str:
 def _as_text(table: str, columns: list[str]) -> str:
     """Each row as a list of texts, with null for NaN and one spelling of zero."""
     normal = (PRESENT.format(f"{name} + 0") if TABLES[table][name] == "double" else name for name in columns)
-    return f"(SELECT row_number() OVER () AS place, [{', '.join(f'{sql}::VARCHAR' for sql in normal)}] AS texts FROM {table})"
+    return f"(SELECT row_number() OVER () AS place, [{each('{0}::VARCHAR', normal)}] AS texts FROM {table})"
 
 
 def _missing(table: str) -> str:
     columns = list(TABLES[table])
     return f"""(
-        SELECT column_name, count(*) - count(cell) AS n_missing, n_missing / count(*) AS missing_share, count(*) AS n_rows,
+        SELECT column_name, count(*) - count(cell) AS n_missing, n_missing / count(*) AS missing_share,
+               count(*) AS n_rows,
                count(*) FILTER (is_incomplete) AS n_rows_with_missing,
                sum(sign(count(*) - count(cell))) OVER ()::BIGINT AS n_columns_with_missing
         FROM (SELECT unnest({columns}) AS column_name, unnest(texts) AS cell, is_incomplete
@@ -51,12 +52,14 @@ def _correlations(pairs: str, outcome: str) -> str:
     return f"""(
         WITH all_pairs AS (SELECT side, column_name, x, t, {outcome} AS y FROM {pairs}),
         ranked AS (
-            SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank, (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank,
+            SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank,
+                   (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank,
                    count(*) OVER (PARTITION BY side, column_name, t, y)
                        / count(*) OVER (PARTITION BY side, column_name, t)
                        / count(*) OVER (PARTITION BY side, column_name, y) AS phi_part
             FROM all_pairs WHERE isfinite(y) AND (isfinite(x) OR t IS NOT NULL)
-            WINDOW by_x AS (PARTITION BY side, column_name ORDER BY x), by_y AS (PARTITION BY side, column_name ORDER BY y)),
+            WINDOW by_x AS (PARTITION BY side, column_name ORDER BY x),
+                   by_y AS (PARTITION BY side, column_name ORDER BY y)),
         measured AS (
             SELECT side, column_name, count(*) AS n,
                    if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS pearson,
@@ -103,7 +106,8 @@ OUTLIER_COUNTS = f"""
            if(lower_fence IS NULL, NULL, count(*) FILTER (x < lower_fence)) AS n_below,
            if(upper_fence IS NULL, NULL, count(*) FILTER (x > upper_fence)) AS n_above,
            (n_below + n_above) / nullif(n_current, 0) AS outlier_share
-    FROM fences LEFT JOIN {cells("prediction_log", numeric_fields(LOGGED_FIELDS))} USING (column_name) GROUP BY 1, 2, 3"""
+    FROM fences LEFT JOIN {cells("prediction_log", numeric_fields(LOGGED_FIELDS))} USING (column_name)
+    GROUP BY 1, 2, 3"""
 
 _SCORE_PAIRS = f"""(
     SELECT 'current' AS side, * FROM {cells("prediction_log", numeric_fields(LOGGED_FIELDS), "fraud_probability")})"""
@@ -118,5 +122,6 @@ TARGET_BY_FEATURE = f"""
         FROM {monitored_cells(LOGGED_FIELDS, "isfraud")} WHERE isfraud IS NOT NULL AND (isfinite(x) OR t IS NOT NULL))
     SELECT side, column_name,
            coalesce(t, if(hi = lo, 0, least(9, floor(10 * (x - lo) / nullif(hi - lo, 0))))::INT::VARCHAR) AS bin,
-           count(*) FILTER (isfraud = 0) AS n_legit, count(*) FILTER (isfraud = 1) AS n_fraud, avg(isfraud) AS fraud_rate
+           count(*) FILTER (isfraud = 0) AS n_legit, count(*) FILTER (isfraud = 1) AS n_fraud,
+           avg(isfraud) AS fraud_rate
     FROM spanned GROUP BY ALL"""

@@ -25,13 +25,15 @@ _PARSED = f"""
         QUALIFY row_number() OVER (PARTITION BY request_id, m.key ORDER BY m.id DESC) = 1),
     last_values AS (
         SELECT request_id, record, v.key, v.type, v.value ->> '$' AS written
-        FROM (FROM members WHERE type = 'OBJECT' AND record IN ('transaction', 'identity')) AS r, json_each(r.value) AS v
+        FROM (FROM members WHERE type = 'OBJECT' AND record IN ('transaction', 'identity')) AS r,
+            json_each(r.value) AS v
         QUALIFY row_number() OVER (PARTITION BY request_id, record, v.key ORDER BY v.id DESC) = 1),
     sent AS (
         SELECT *, if(type = 'VARCHAR', written, NULL) AS t,
                if(type IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR regexp_full_match(t, {DECIMAL_PATTERN}),
                   try_cast(written AS DOUBLE), NULL) AS x,
-               type <> 'NULL' AND CASE declared_type WHEN 'string' THEN t IS NULL WHEN 'double' THEN x IS NULL END AS misfit
+               type <> 'NULL' AND CASE declared_type WHEN 'string' THEN t IS NULL WHEN 'double' THEN x IS NULL END
+                   AS misfit
         FROM last_values LEFT JOIN declared USING (record, key)),
     faults AS (
         SELECT request_id, 'malformed' AS reason FROM requests WHERE envelope IS NULL

@@ -20,7 +20,9 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _labelled(spark, data_dir).selectExpr(KEY, LABEL, f"{finite_point(numeric_fields(TRANSACTION_FIELDS))} AS {FEATURES}")
+    return _labelled(spark, data_dir).selectExpr(
+        KEY, LABEL, f"{finite_point(numeric_fields(TRANSACTION_FIELDS))} AS {FEATURES}"
+    )
 
 
 def _fraud_neighbors(spark: SparkSession, data_dir: str, recall: float) -> DataFrame:

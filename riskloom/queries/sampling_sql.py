@@ -15,7 +15,8 @@ CLASS_BALANCE = """
     stages AS (
         SELECT isfraud, unnest(['all', 'validation', 'train', 'oversampled']) AS stage,
                unnest([size, quota, size - quota,
-                       greatest(size - quota, (SELECT size - quota FROM quotas WHERE isfraud = 0) // 10)])::BIGINT AS n_rows
+                       greatest(size - quota, (SELECT size - quota FROM quotas WHERE isfraud = 0) // 10)])::BIGINT
+                           AS n_rows
         FROM quotas)
     SELECT stage, isfraud, n_rows, n_rows / nullif(sum(n_rows) OVER (PARTITION BY stage), 0) AS class_share,
            if(isfraud = 1, 10, 1)::DOUBLE AS weight, n_rows * weight AS weighted_rows
@@ -29,6 +30,7 @@ MINORITY_KNN = f"""
     pairs AS (
         SELECT a.transactionid, b.transactionid AS neighbor_id, list_distance(a.point, b.point) AS distance
         FROM frauds AS a JOIN frauds AS b ON a.transactionid <> b.transactionid)
-    SELECT transactionid, row_number() OVER (PARTITION BY transactionid ORDER BY distance, neighbor_id)::INT AS neighbor_rank,
+    SELECT transactionid, row_number() OVER (PARTITION BY transactionid ORDER BY distance, neighbor_id)::INT
+           AS neighbor_rank,
            neighbor_id, distance
     FROM pairs QUALIFY neighbor_rank <= 5"""

@@ -15,13 +15,17 @@ from riskloom.sources.tables import read_table
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw requests and score the accepted ones with a newly registered model."""
     requests = read_table(spark, data_dir, "predict_requests")
-    return score.score_requests(requests, registry_with_model(spark, data_dir), scratch_folder(spark, "scores")).drop("log_date")
+    return score.score_requests(
+        requests, registry_with_model(spark, data_dir), scratch_folder(spark, "scores")
+    ).drop("log_date")
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all unlabelled transactions in bulk with a newly registered model."""
     registry = registry_with_model(spark, data_dir)
-    return score.score_transactions(*dataset(spark, data_dir, "test"), registry, scratch_folder(spark, "scores")).drop("threshold")
+    return score.score_transactions(
+        *dataset(spark, data_dir, "test"), registry, scratch_folder(spark, "scores")
+    ).drop("threshold")
 
 
 def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,9 @@ def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, _ = concurrently(
         spark,
         [
-            lambda: score.score_transactions(*dataset(spark, data_dir, "train"), registry, f"{folder}/baseline", version),
+            lambda: score.score_transactions(
+                *dataset(spark, data_dir, "train"), registry, f"{folder}/baseline", version
+            ),
             lambda: score.score_requests(read_table(spark, data_dir, "predict_requests"), registry, folder, version),
         ],
     )

@@ -8,6 +8,7 @@ THRESHOLD_DECISION = """
 
 MERGE_LATE_LABELS = f"""
     SELECT request_id, coalesce(reported, isfraud) AS isfraud,
-           CASE WHEN reported IS NOT NULL THEN 'report' WHEN isfraud IS NOT NULL THEN 'log' ELSE 'none' END AS label_source,
+           CASE WHEN reported IS NOT NULL THEN 'report' WHEN isfraud IS NOT NULL THEN 'log'
+               ELSE 'none' END AS label_source,
            reported_at
     FROM {DISTINCT_LOG} LEFT JOIN {REPORTED_LABELS} USING (request_id)"""

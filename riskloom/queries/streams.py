@@ -42,7 +42,11 @@ def stream_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving requests into the prediction log, with a stop and a restart halfway."""
     registry, (replay, requests) = concurrently(
-        spark, [lambda: registry_with_model(spark, data_dir), lambda: _replay(spark, data_dir, "predict_requests", "received_at")]
+        spark,
+        [
+            lambda: registry_with_model(spark, data_dir),
+            lambda: _replay(spark, data_dir, "predict_requests", "received_at"),
+        ],
     )
     destination = _new_destination(spark)
     for _ in replay:
@@ -52,7 +56,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One running stream that scores the earlier requests with version 1 and, once it is registered, the later ones with 2."""
+    """One running stream that scores with version 1 and moves to version 2, which is registered halfway."""
     deeper = LIGHT_MODEL.override(boosting={"max_depth": 5})
     registry, successor, (replay, requests) = concurrently(
         spark,
@@ -63,7 +67,9 @@ def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     output, options = _new_destination(spark)
-    job = scoring.score_stream_with_rollout(requests, registry, output, StreamOptions(options.checkpoint, "200 milliseconds"))
+    job = scoring.score_stream_with_rollout(
+        requests, registry, output, StreamOptions(options.checkpoint, "200 milliseconds")
+    )
     try:
         for period in replay:
             job.query.processAllAvailable()
@@ -95,7 +101,9 @@ def stream_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily drift of each monitored input, over bins frozen from the training data."""
-    bins = monitors.FrozenBins.load_or_freeze(read_table(spark, data_dir, "train_transaction"), scratch_folder(spark, "bins"))
+    bins = monitors.FrozenBins.load_or_freeze(
+        read_table(spark, data_dir, "train_transaction"), scratch_folder(spark, "bins")
+    )
     return monitors.monitor_drift(_stream(spark, data_dir, "prediction_log"), bins, *_new_destination(spark)).finish()
 
 

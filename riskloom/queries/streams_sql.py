@@ -23,7 +23,8 @@ STREAM_VALIDATE_REQUESTS = f"""
 
 STREAM_FRAUD_RATE = f"""
     SELECT *, fraud_rate - baseline_rate AS rate_shift
-    FROM (SELECT logged_at::DATE AS log_date, count(*) AS n_requests, count(*) FILTER (fraud_probability >= 0.5) AS n_flagged,
+    FROM (SELECT logged_at::DATE AS log_date, count(*) AS n_requests,
+                 count(*) FILTER (fraud_probability >= 0.5) AS n_flagged,
                  count(isfraud) AS n_labelled, count(*) FILTER (isfraud = 1) AS n_fraud,
                  n_flagged / n_requests AS flagged_rate, avg(isfraud) AS fraud_rate,
                  (SELECT avg(isfraud) FROM train_transaction) AS baseline_rate
@@ -44,17 +45,20 @@ STREAM_DRIFT = f"""
     frozen AS (
         SELECT column_name, list_distinct([numbers[ceil(k * len(numbers) / 10)::BIGINT] FOR k IN range(1, 10)]) AS cuts
         FROM (SELECT column_name, list(x ORDER BY x) AS numbers FROM baseline GROUP BY 1)),
-    expected AS (SELECT column_name, {_BIN} AS bin, count(*) AS b FROM baseline JOIN frozen USING (column_name) GROUP BY 1, 2),
+    expected AS (SELECT column_name, {_BIN} AS bin, count(*) AS b FROM baseline JOIN frozen USING (column_name)
+    GROUP BY 1, 2),
     observed AS (
         SELECT log_date, column_name, {_BIN} AS bin, count(*) AS c
         FROM {_DAILY_CELLS} JOIN frozen USING (column_name) WHERE isfinite(x) OR t IS NOT NULL GROUP BY 1, 2, 3),
     shares AS (
-        SELECT log_date, column_name, c, coalesce(b, 0) / sum(b) OVER daily AS p, coalesce(c, 0) / sum(c) OVER daily AS q
+        SELECT log_date, column_name, c, coalesce(b, 0) / sum(b) OVER daily AS p,
+               coalesce(c, 0) / sum(c) OVER daily AS q
         FROM (FROM expected JOIN (SELECT DISTINCT log_date, column_name FROM observed) USING (column_name))
         FULL JOIN observed USING (log_date, column_name, bin)
         WINDOW daily AS (PARTITION BY log_date, column_name))
     SELECT log_date, column_name, sum(c)::BIGINT AS n_current,
-           sqrt(abs(sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))) / 2)) AS distance,
+           sqrt(abs(sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))) / 2))
+               AS distance,
            distance >= 0.1 AS drifted
     FROM shares GROUP BY 1, 2"""
 

@@ -8,23 +8,31 @@ Two session settings bound what may meet in one place:
     The largest measured table that is broadcast. Larger ones are joined by shuffle.
 """
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources import files
+
 MAX_GROUP_ROWS = "spark.riskloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def max_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -39,18 +47,24 @@ def shuffle_width(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave it unset; it then gets a temporary folder.
+    Only a session on one machine may leave it unset. It then gets a temporary folder, which is
+    removed when Python exits.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    with _CHOOSING_FOLDER:
+        named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if named:
+            folder = files.qualified(spark, named)
+            if not (in_use and files.qualified(spark, in_use).startswith(f"{folder}/")):
+                context.setCheckpointDir(folder)
+            return folder
+        if not in_use:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            temporary = tempfile.mkdtemp(prefix="riskloom-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -84,14 +98,23 @@ def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work.
 
-    A scan with more splits than there are cores already fills the cluster and is not shuffled.
+    A scan that keeps most cores busy by itself is not shuffled. Parquet is read in whole row groups,
+    so some of a few splits may be empty; counting the others reads no column.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
+    splits = scan.select(F.spark_partition_id())
+    n_splits = splits.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= cores:
+        n_splits = splits.distinct().count()
+    return scan if n_splits > cores / 2 else scan.repartition(cores, *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """Union by name, in pairs: every union analyses its whole plan again, which a long chain makes slow."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [reduce(DataFrame.unionByName, pair) for pair in batched(frames, 2)]
+    return frames[0]
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]], width: int = 4) -> list[Any]:

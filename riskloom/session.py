@@ -8,8 +8,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Wide tables compile many classes; the default cache of 100 would evict them between stages.
+    # Wide tables compile many classes. Keep them cached, and let equal stages share one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

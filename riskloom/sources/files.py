@@ -12,6 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -80,7 +85,7 @@ def publish_record(spark: SparkSession, path: str, record: dict[str, Any]) -> No
 
 
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that the library deletes."""
+    """A new, uniquely named folder, which is therefore safe to delete again."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark

@@ -52,13 +52,15 @@ def read_csv(
     Files without line breaks inside values can be split between tasks if ``multiline`` is off.
     """
     raw = _lower_case_names(spark.read.options(**_CSV_DIALECT, multiLine=multiline).csv(path))
-    text = raw.selectExpr(*aliased({name: token_to_null(quote(name)) for name in raw.columns}))
+
+    def cells_of(columns: list[str]) -> DataFrame:
+        return raw.selectExpr(f"transform(array({names(columns)}), c -> {token_to_null('c')}) AS cells")
+
     types = dict(types or {})
-    undeclared = [name for name in raw.columns if name not in types]
-    if undeclared:
-        inferred = infer_types(text.selectExpr(f"array({names(undeclared)}) AS cells"), undeclared)
-        types.update(inferred.select("column_name", "inferred_type").collect())
-    return text.selectExpr(*aliased({name: _from_text(quote(name), types[name]) for name in raw.columns}))
+    if undeclared := [name for name in raw.columns if name not in types]:
+        types.update(infer_types(cells_of(undeclared), undeclared).select("column_name", "inferred_type").collect())
+    typed = {name: _from_text(f"get(cells, {place})", types[name]) for place, name in enumerate(raw.columns)}
+    return cells_of(raw.columns).selectExpr(*aliased(typed))
 
 
 def _read_by_suffix(spark: SparkSession, path: str, types: Mapping[str, str] | None) -> DataFrame:

@@ -18,7 +18,9 @@ _BUCKETS = 16
 def _counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values of a table or a stream with a single aggregation."""
     values = array(f"CAST({quote(name)} AS DOUBLE)" for name in columns)
-    cells = rows.selectExpr(f"posexplode({values}) AS (position, value)").where("value IS NOT NULL AND NOT isnan(value)")
+    cells = rows.selectExpr(f"posexplode({values}) AS (position, value)").where(
+        "value IS NOT NULL AND NOT isnan(value)"
+    )
     # Adding zero turns -0.0 into 0.0; stream state compares its keys by their bytes.
     return aggregate(derive(cells, value="value + 0D"), ["position", "value"], n="count(*)").selectExpr(
         f"{name_at(columns)} AS column_name", "value AS field_value", f"pmod(hash(value), {_BUCKETS}) AS bucket", "n"

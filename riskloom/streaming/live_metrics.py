@@ -55,7 +55,9 @@ def _update_block(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
     removed, added = _outcomes(before), _outcomes(after)
     kinds, kind = np.unique(np.vstack([removed, added]), axis=0, return_inverse=True)
-    change = np.bincount(kind[len(removed) :], minlength=len(kinds)) - np.bincount(kind[: len(removed)], minlength=len(kinds))
+    change = np.bincount(kind[len(removed) :], minlength=len(kinds)) - np.bincount(
+        kind[: len(removed)], minlength=len(kinds)
+    )
     yield pd.DataFrame(np.column_stack([kinds, change])[change != 0], columns=_CHANGES)
 
 
@@ -65,7 +67,11 @@ def track_live_metrics(
     """Keep outcome counts, precision, recall and F1 per model version current as either stream advances."""
     unknown = literal(_UNKNOWN)
     from_log = log.selectExpr(
-        REQUEST_KEY, f"CAST({VERSION} AS BIGINT)", f"if({is_flagged(threshold)}, 1L, 0L)", f"coalesce({LABEL}, {unknown})", unknown
+        REQUEST_KEY,
+        f"CAST({VERSION} AS BIGINT)",
+        f"if({is_flagged(threshold)}, 1L, 0L)",
+        f"coalesce({LABEL}, {unknown})",
+        unknown,
     )
     from_reports = reports.where(f"{LABEL} IS NOT NULL").selectExpr(
         REQUEST_KEY, unknown, unknown, unknown, f"2 * {microseconds('reported_at')} + {LABEL}"
@@ -81,6 +87,9 @@ def track_live_metrics(
         [VERSION],
         n_requests="sum(n)",
         n_labelled="sum(if(label >= 0, n, 0))",
-        **{name: f"sum(if(flagged = {flagged} AND label = {label}, n, 0))" for name, (flagged, label) in outcomes.items()},
+        **{
+            name: f"sum(if(flagged = {flagged} AND label = {label}, n, 0))"
+            for name, (flagged, label) in outcomes.items()
+        },
     )
     return keep_current(derive(totals, **precision_recall_f1()), path, VERSION, options)

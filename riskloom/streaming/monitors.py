@@ -1,23 +1,23 @@
 """Daily monitors of the incoming prediction log. Each keeps one table current, open days included."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import day_of, month_of
-from riskloom.functions.numbers import INFINITY, is_finite
+from riskloom.functions.numbers import INFINITY
 from riskloom.functions.sqltext import array, literal, literals, quote
-from riskloom.operators.columns import floating_columns, numeric_columns
-from riskloom.operators.counts import name_at, value_counts
+from riskloom.operators.columns import numeric_columns
+from riskloom.operators.counts import IS_PRESENT, IS_USABLE, mixed_cells, name_at, value_counts
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.metrics import is_flagged
 from riskloom.operators.ordered import rank_numbers, value_at
-from riskloom.operators.quality import missing_flags, missing_values
+from riskloom.operators.quality import missing_values
 from riskloom.runtime import broadcast_if_small
-from riskloom.schema import LABEL, LOGGED_FIELDS
+from riskloom.schema import LABEL, LOGGED_FIELDS, REQUEST_KEY, SCORE
 from riskloom.settings import DriftSettings
 from riskloom.sources import files
 from riskloom.sources.tables import write_parquet
@@ -26,8 +26,9 @@ from riskloom.streaming.runner import StreamJob, StreamOptions, keep_current, on
 _BY_MONTH = month_of("log_date")
 
 
-def _daily_requests(log: DataFrame, options: StreamOptions) -> DataFrame:
-    return derive(once_per_request(log, "logged_at", options), log_date=day_of("logged_at"))
+def _daily_requests(log: DataFrame, columns: Iterable[str], options: StreamOptions) -> DataFrame:
+    needed = log.selectExpr(REQUEST_KEY, "logged_at", *map(quote, columns))
+    return derive(once_per_request(needed, "logged_at", options), log_date=day_of("logged_at"))
 
 
 def monitor_fraud_rate(
@@ -36,7 +37,7 @@ def monitor_fraud_rate(
     """Per day: volume, flagged rate, fraud rate among labelled requests, and its shift from the baseline's."""
     baseline_rate = aggregate(baseline, [], rate=f"avg({LABEL})").collect()[0].rate
     counts = aggregate(
-        _daily_requests(log, options),
+        _daily_requests(log, [SCORE, LABEL], options),
         ["log_date"],
         n_requests="count(*)",
         n_flagged=f"count_if({is_flagged(threshold)})",
@@ -56,18 +57,15 @@ def monitor_missing_values(
     log: DataFrame, baseline: DataFrame, path: str, options: StreamOptions, columns: Sequence[str] = LOGGED_FIELDS
 ) -> StreamJob:
     """Per day and column: missing and infinite values, next to the column's missing share in the baseline."""
-    shares = dict(missing_values(baseline.select(*map(quote, columns))).select("column_name", "missing_share").collect())
-    floating = floating_columns(log)
-    infinite = array(f"abs({quote(name)}) = {INFINITY}" if name in floating else "FALSE" for name in columns)
-    flags = _daily_requests(log, options).selectExpr(
-        "log_date", f"{missing_flags(log, columns)} AS missing", f"{infinite} AS infinite"
+    shares = dict(
+        missing_values(baseline.select(*map(quote, columns))).select("column_name", "missing_share").collect()
     )
     counts = aggregate(
-        flags.selectExpr("log_date", "posexplode(arrays_zip(missing, infinite)) AS (position, cell)"),
+        mixed_cells(_daily_requests(log, columns, options), columns, ["log_date"]),
         ["log_date", "position"],
         n_requests="count(*)",
-        n_missing="count_if(cell.missing)",
-        n_infinite="count_if(cell.infinite)",
+        n_missing=f"count_if(NOT {IS_PRESENT})",
+        n_infinite=f"count_if(abs(number) = {INFINITY})",
     )
     report = counts.selectExpr(
         "log_date",
@@ -81,16 +79,13 @@ def monitor_missing_values(
 
 def _binned(rows: DataFrame, cuts: dict[str, list[float] | None], *keep: str) -> DataFrame:
     """Count the rows per column ``position`` and ``bin``. Text is its own bin; a number's is the cuts below it."""
-
-    def bin_of(name: str) -> str:
-        if cuts[name] is None:
-            return quote(name)
-        below = " + ".join(["0", *(f"if({quote(name)} > {literal(cut)}, 1, 0)" for cut in cuts[name])])
-        return f"if({is_finite(quote(name))}, CAST({below} AS STRING), NULL)"
-
-    bins = rows.selectExpr(*keep, f"{array(map(bin_of, cuts))} AS bins")
-    cells = bins.selectExpr(*keep, "posexplode_outer(bins) AS (position, bin)").where("bin IS NOT NULL")
-    return aggregate(cells, [*keep, "position", "bin"], n="count(*)")
+    n_cuts = max(len(points or ()) for points in cuts.values())
+    padded = ([*(points or ()), *[math.inf] * n_cuts][:n_cuts] for points in cuts.values())
+    below = " + ".join(["0", *(f"if(number > get(array({literals(nth)}), position), 1, 0)" for nth in zip(*padded))])
+    usable = mixed_cells(rows, list(cuts), keep).where(IS_USABLE)
+    return aggregate(
+        derive(usable, bin=f"coalesce(text, CAST({below} AS STRING))"), [*keep, "position", "bin"], n="count(*)"
+    )
 
 
 @dataclass(frozen=True)
@@ -159,5 +154,5 @@ def monitor_drift(
     log: DataFrame, bins: FrozenBins, path: str, options: StreamOptions, settings: DriftSettings = DriftSettings()
 ) -> StreamJob:
     """Per day and column: the drift of the day's values over the frozen bins."""
-    counts = _binned(_daily_requests(log, options), bins.cuts, "log_date")
+    counts = _binned(_daily_requests(log, bins.cuts, options), bins.cuts, "log_date")
     return keep_current(counts, path, _BY_MONTH, options, lambda daily: bins.distances(daily, settings))

@@ -1,20 +1,24 @@
 """What all streaming jobs share: the source, removal of repeated deliveries, and restartable sinks."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, from_records
 from riskloom.schema import REQUEST_KEY, TABLES, ddl
 from riskloom.sources import files
 from riskloom.sources.partitioned import overwrite_partitions
 
 # State has an entry per request, so it lives on disk and only its changes are checkpointed.
 _STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
@@ -56,10 +60,24 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first_rows = pc.index_in(pc.unique(batch[REQUEST_KEY]), batch[REQUEST_KEY])
+        yield batch if len(first_rows) == len(batch) else batch.take(first_rows)
+
+
 def once_per_request(stream: DataFrame, time_column: str, options: StreamOptions) -> DataFrame:
+    """Drop repeated deliveries. Select the needed columns first, since all of them are shuffled.
+
+    Spark's streaming deduplication does nothing before its shuffle, so a client that repeats one
+    request without end would flood one task. Copies are therefore first dropped where they are read.
+    """
+    stream = stream.mapInArrow(_without_copies, stream.schema)
     if options.lateness is None:
         return stream.dropDuplicates([REQUEST_KEY])
-    timed = derive(stream, _event_time=f"CAST({time_column} AS TIMESTAMP_LTZ)").withWatermark("_event_time", options.lateness)
+    timed = derive(stream, _event_time=f"CAST({time_column} AS TIMESTAMP_LTZ)").withWatermark(
+        "_event_time", options.lateness
+    )
     return timed.dropDuplicates([REQUEST_KEY, "_event_time"]).drop("_event_time")
 
 
@@ -98,7 +116,7 @@ def keep_current(
     is divided by the expression ``partition`` and stays readable while a batch is computed.
     """
     spark = totals.sparkSession
-    schema = report(spark.createDataFrame([], totals.schema)).schema
+    schema = report(from_records(spark, [], totals.schema.toDDL())).schema
 
     def refresh(batch: DataFrame, _: int) -> None:
         batch.persist()

@@ -23,7 +23,9 @@ from riskloom.streaming.runner import StreamJob, StreamOptions, append_to_table,
 _ROWS_PER_FILE = 250_000
 _TASKS_PER_DAILY_FILE = 8
 _VERDICTS = f"{REQUEST_KEY} bigint, received_at timestamp_ntz, reasons string, body string, accepted boolean"
-_RESPONSES = f"{REQUEST_KEY} bigint, log_date date, {SCORE} double, is_fraud boolean, threshold double, {VERSION} string"
+_RESPONSES = (
+    f"{REQUEST_KEY} bigint, log_date date, {SCORE} double, is_fraud boolean, threshold double, {VERSION} string"
+)
 
 
 def _by_day(rows: DataFrame, files_per_day: int) -> DataFrame:
@@ -80,7 +82,10 @@ def _score_batches(
         model = model_for(batch_id)
         try:
             if n_requests := batch.persist().count():
-                concurrently(spark, [lambda: write(log_entries(batch, model), paths[0]), lambda: write(rejections(batch), paths[1])])
+                concurrently(
+                    spark,
+                    [lambda: write(log_entries(batch, model), paths[0]), lambda: write(rejections(batch), paths[1])],
+                )
         finally:
             batch.unpersist()
 
@@ -102,7 +107,9 @@ def score_stream(
     return _score_batches(requests, lambda _: model, output, options)
 
 
-def score_stream_with_rollout(requests: DataFrame, registry: Registry, output: str, options: StreamOptions) -> StreamJob:
+def score_stream_with_rollout(
+    requests: DataFrame, registry: Registry, output: str, options: StreamOptions
+) -> StreamJob:
     """Like ``score_stream``, but each batch uses the version in production, or the latest if there is none.
 
     Deploying or rolling back therefore needs no restart. A batch's version is noted before it is

@@ -34,7 +34,11 @@ ODD_BODIES = [
 
 
 def _damage_fields(rows, schema, generator):
-    fields = [f for f in schema if f.name not in ("model_version", "fraud_probability") and f.type in (pa.float64(), pa.string())]
+    fields = [
+        f
+        for f in schema
+        if f.name not in ("model_version", "fraud_probability") and f.type in (pa.float64(), pa.string())
+    ]
     for row in rows:
         for field in generator.sample(fields, len(fields) // 12):
             row[field.name] = generator.choice(ODD_TEXTS if field.type == pa.string() else ODD_NUMBERS)
@@ -64,7 +68,9 @@ def _log(rows, schema, generator):
     for row in rows[::3]:
         row["fraud_probability"] = generator.choice([0.0, 0.07, 0.5, 1.0])
     # The second time does not exist in New York, where clocks skip that hour.
-    rows[1]["logged_at"], rows[2]["logged_at"] = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2018, 3, 11, 2, 30)
+    rows[1]["logged_at"], rows[2]["logged_at"] = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(
+        2018, 3, 11, 2, 30
+    )
     rows += [rows[5]] * 150
 
 
@@ -82,7 +88,9 @@ def _reports(rows, schema, generator):
 
 def _scores(rows, schema, generator):
     scores = [0.0, 0.07, 0.29, 0.57, 0.58, 0.5, 0.49999999999999994, 1.0]
-    rows += [row | {"fraud_probability": generator.choice(scores), "isfraud": generator.randrange(2)} for row in rows[::4]]
+    rows += [
+        row | {"fraud_probability": generator.choice(scores), "isfraud": generator.randrange(2)} for row in rows[::4]
+    ]
     rows.append(rows[0] | {"model_version": "100", "isfraud": 1})
 
 

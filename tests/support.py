@@ -13,7 +13,7 @@ from riskloom.settings import Settings
 QUICK = Settings().override(boosting={"n_estimators": 5, "max_depth": 4, "learning_rate": 0.1})
 
 # Limits so low that small tables take the paths meant for very large ones: ranges, salts and shuffled lookups.
-AS_IF_HUGE = {MAX_GROUP_ROWS: "7", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {MAX_GROUP_ROWS: "21", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -74,10 +74,14 @@ def _plain_type(arrow_type):
 
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns, types and rows, in any row order and up to rounding."""
-    assert [(f.name, _plain_type(f.type)) for f in actual.schema] == [(f.name, _plain_type(f.type)) for f in expected.schema]
+    assert [(f.name, _plain_type(f.type)) for f in actual.schema] == [
+        (f.name, _plain_type(f.type)) for f in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    sides = (sorted(zip(*(table[name].to_pylist() for name in exact_first)), key=_sort_key) for table in (actual, expected))
+    sides = (
+        sorted(zip(*(table[name].to_pylist() for name in exact_first)), key=_sort_key) for table in (actual, expected)
+    )
     for row, wanted in zip(*sides):
         differences = {name: (a, b) for name, a, b in zip(exact_first, row, wanted) if not _same(a, b)}
         assert not differences, f"{differences} in the row {row}"

@@ -10,6 +10,7 @@ from riskloom.ml.boosting import best_rounds, boost, boost_until_stalled
 from riskloom.ml.trees import read_splits
 from riskloom.operators.metrics import measure
 from riskloom.settings import BoostingSettings
+from tests.support import physical_plan
 
 
 def sample(spark, seed, n_rows=1200):
@@ -18,16 +19,22 @@ def sample(spark, seed, n_rows=1200):
     points = np.column_stack([generator.uniform(size=(n_rows, 3)), np.ones(n_rows)])
     points[:2, 2] = [np.inf, -np.inf]
     labels = generator.uniform(size=n_rows) < np.where((points[:, :2] > 0.7).all(axis=1), 0.8, 0.01)
-    return points, labels, spark.createDataFrame(pa.table({"isfraud": labels.astype("int32"), "features": points.tolist()}))
+    return points, labels, spark.createDataFrame(
+        pa.table({"isfraud": labels.astype("int32"), "features": points.tolist()})
+    )
 
 
 def test_read_splits_route_rows_as_mllib_does(spark):
     points, _, rows = sample(spark, 0)
     rows = rows.where("abs(features[2]) <= 1").withColumn("vector", array_to_vector("features"))
-    forest = RandomForestRegressor(featuresCol="vector", labelCol="isfraud", leafCol="leaves", numTrees=3, seed=1).fit(rows)
+    forest = RandomForestRegressor(
+        featuresCol="vector", labelCol="isfraud", leafCol="leaves", numTrees=3, seed=1
+    ).fit(rows)
     routed = forest.transform(rows).collect()
     for index, tree in enumerate(read_splits(forest)):
-        reached = replace(tree, value=list(range(len(tree.feature)))).predict(np.array([row.features for row in routed]))
+        reached = replace(tree, value=list(range(len(tree.feature)))).predict(
+            np.array([row.features for row in routed])
+        )
         assert reached.tolist() == [tree.leaves[int(row.leaves[index])] for row in routed]
 
 
@@ -41,13 +48,28 @@ def test_leaves_take_penalised_newton_steps(spark):
     for tree in model.trees:
         p, steps = 1 / (1 + np.exp(-margin)), tree.predict(points)
         for step in set(steps):
-            residual, hessian = (weights * (labels - p))[steps == step].sum(), (weights * p * (1 - p))[steps == step].sum()
+            residual, hessian = (weights * (labels - p))[steps == step].sum(), (weights * p * (1 - p))[
+                steps == step
+            ].sum()
             assert step == pytest.approx(0.3 * np.sign(residual) * max(abs(residual) - 0.5, 0) / (hessian + 2))
             assert hessian >= settings.min_leaf_weight
         margin += steps
     assert rows.select(model.probability()).toPandas().iloc[:, 0].tolist() == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_sql_and_arrow_scoring_agree_exactly(spark, monkeypatch):
+    points, _, rows = sample(spark, 6)
+    model = boost(rows, len(points), BoostingSettings(n_estimators=6, max_depth=3))
+
+    def scores():
+        return rows.select(model.probability().alias("last"), model.staged_probabilities(4).alias("staged"))
+
+    in_sql = scores()
+    monkeypatch.setattr("riskloom.ml.trees.MAX_SQL_NODES", 0)
+    assert "Python" not in physical_plan(in_sql) and "ArrowEvalPython" in physical_plan(scores())
+    assert in_sql.collect() == scores().collect()
+
+
 def test_training_does_not_depend_on_row_order(spark):
     points, _, rows = sample(spark, 2)
     settings = BoostingSettings(n_estimators=4, max_depth=2, learning_rate=0.25)

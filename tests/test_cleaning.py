@@ -21,13 +21,18 @@ def payments(spark):
         (4, 0, 20.0, "C", None, None, None),
         (5, 1, None, "H", 90.0, None, None),
     ]
-    schema = "transactionid long, isfraud int, transactionamt double, productcd string, card1 double, dist1 double, m1 string"
-    return spark.createDataFrame(rows, schema).checkpoint()
+    fields = "transactionamt double, productcd string, card1 double, dist1 double, m1 string"
+    return spark.createDataFrame(rows, f"transactionid long, isfraud int, {fields}").checkpoint()
 
 
 @pytest.fixture(scope="module")
 def devices(spark):
-    rows = [(1, -1.0, "mobile"), (9, 0.0, "orphan"), *[(3, 2.0, "desktop")] * 20, *((3, float(n), None) for n in range(5))]
+    rows = [
+        (1, -1.0, "mobile"),
+        (9, 0.0, "orphan"),
+        *[(3, 2.0, "desktop")] * 20,
+        *((3, float(n), None) for n in range(5)),
+    ]
     return spark.createDataFrame(rows, "transactionid long, id_01 double, devicetype string").checkpoint()
 
 
@@ -41,7 +46,9 @@ def test_join_keeps_every_transaction_and_multiplies_repeated_keys(payments, dev
 def test_copies_are_numbered_uniquely_and_whatever_the_row_order(payments, devices, at_any_size):
     def numbered(identity):
         joined = join_identity(payments, identity, number_copies=True)
-        return keyed(joined.select("transactionid", "identity_copy", "id_01", "devicetype"), "transactionid", "identity_copy")
+        return keyed(
+            joined.select("transactionid", "identity_copy", "id_01", "devicetype"), "transactionid", "identity_copy"
+        )
 
     rows = numbered(devices)
     assert set(rows) == {(1, 0), (2, 0), (4, 0), (5, 0), *((3, copy) for copy in range(25))}
@@ -151,4 +158,8 @@ def test_alignment_gives_zero_for_all_but_exactly_named_numeric_fields(payments)
 def test_coercion_gives_zero_for_whatever_is_no_number(spark):
     rows = [(1, " 1.5e1 ", True, NAN), (2, "1f", None, 2.0), (3, "NaN", False, None)]
     mixed = spark.createDataFrame(rows, "transactionid long, a string, b boolean, c double")
-    assert sorted(map(tuple, columns.coerce_numeric(mixed, "abc").collect())) == [(1, 15, 1, 0), (2, 0, 0, 2), (3, 0, 0, 0)]
+    assert sorted(map(tuple, columns.coerce_numeric(mixed, "abc").collect())) == [
+        (1, 15, 1, 0),
+        (2, 0, 0, 2),
+        (3, 0, 0, 0),
+    ]

@@ -15,31 +15,49 @@ def table(spark, **columns):
 
 
 def compare(spark, baseline, current):
-    return drift.with_verdict(drift.compare_columns(table(spark, x=baseline), table(spark, x=current), ["x"])).collect()[0]
+    return drift.with_verdict(
+        drift.compare_columns(table(spark, x=baseline), table(spark, x=current), ["x"])
+    ).collect()[0]
 
 
 def test_a_shift_moves_the_distribution_by_its_size(spark, at_any_size):
     found = compare(spark, [0.0, 1, 2, 3, math.nan, math.inf, None], [1.0, 2, 3, 4])
-    assert (found.n_baseline, found.area, found.wasserstein, found.ks_statistic) == pytest.approx((4, 1, 0.894427, 0.25))
+    assert (
+        found.n_baseline, found.area, found.wasserstein, found.ks_statistic
+    ) == pytest.approx((4, 1, 0.894427, 0.25))
 
 
 def test_two_categories(spark):
     found = compare(spark, ["a"] * 50 + ["b"] * 50, ["a"] * 80 + ["b"] * 20)
     assert (found.jensen_shannon, found.z) == pytest.approx((0.225104, -4.447496), abs=1e-6)
-    assert (found.method, found.score, found.drifted) == ("z_test", pytest.approx(math.erfc(-found.z / math.sqrt(2))), True)
+    assert (found.method, found.score, found.drifted) == (
+        "z_test",
+        pytest.approx(math.erfc(-found.z / math.sqrt(2))),
+        True,
+    )
 
 
 def test_goodness_of_fit(spark):
     baseline = ["a"] * 50 + ["b"] * 30 + ["c"] * 20
     found = compare(spark, baseline, ["a"] * 40 + ["b"] * 30 + ["c"] * 30)
-    assert (found.method, found.chi_square, found.score) == ("chi_square", pytest.approx(7), pytest.approx(math.exp(-3.5)))
+    assert (found.method, found.chi_square, found.score) == (
+        "chi_square",
+        pytest.approx(7),
+        pytest.approx(math.exp(-3.5)),
+    )
     unseen = compare(spark, baseline, ["a", "new"])
     assert (unseen.chi_square, unseen.score, unseen.drifted) == (None, 0, True)
 
 
 @pytest.mark.parametrize(
     "n_rows, n_distinct, method, score",
-    [(1000, 6, "ks", 1), (1000, 5, "chi_square", 1), (1000, 1, "z_test", 1), (1001, 6, "wasserstein", 0), (1001, 5, "jensen_shannon", 0)],
+    [
+        (1000, 6, "ks", 1),
+        (1000, 5, "chi_square", 1),
+        (1000, 1, "z_test", 1),
+        (1001, 6, "wasserstein", 0),
+        (1001, 5, "jensen_shannon", 0),
+    ],
 )
 def test_a_table_does_not_drift_from_itself(spark, n_rows, n_distinct, method, score):
     values = np.arange(n_rows) % n_distinct
@@ -50,13 +68,17 @@ def test_a_table_does_not_drift_from_itself(spark, n_rows, n_distinct, method, s
 @pytest.mark.parametrize("baseline", [[1.0], [math.nan]])
 def test_a_side_without_values_gives_no_verdict(spark, baseline):
     found = compare(spark, baseline, [math.inf])
-    assert (found.n_current, found.method, found.score, found.wasserstein, found.drifted) == (0, None, None, None, False)
+    assert (
+        found.n_current, found.method, found.score, found.wasserstein, found.drifted
+    ) == (0, None, None, None, False)
 
 
 def test_tail_probabilities_equal_their_closed_forms(spark):
     def exact_tail(statistic, degrees):
         half = statistic / 2
-        terms = (math.exp(k / 2 * math.log(half) - half - math.lgamma(k / 2 + 1)) for k in range(degrees % 2, degrees, 2))
+        terms = (
+            math.exp(k / 2 * math.log(half) - half - math.lgamma(k / 2 + 1)) for k in range(degrees % 2, degrees, 2)
+        )
         return math.fsum(terms) + degrees % 2 * math.erfc(math.sqrt(half))
 
     cases = [
@@ -67,17 +89,25 @@ def test_tail_probabilities_equal_their_closed_forms(spark):
     rows = from_records(spark, cases, "statistic double, degrees bigint")
     for row in rows.selectExpr("*", f"{tails.chi_square_tail('statistic', 'degrees')} AS p").collect():
         assert row.p == pytest.approx(exact_tail(row.statistic, row.degrees), rel=1e-8, abs=tails.SMALLEST_P)
-    for row in spark.range(1, 50).selectExpr("id / 10 AS t").selectExpr("t", f"{tails.kolmogorov_tail('t')} AS p").collect():
+    for row in spark.range(1, 50).selectExpr("id / 10 AS t").selectExpr(
+        "t", f"{tails.kolmogorov_tail('t')} AS p"
+    ).collect():
         series = 2 * math.fsum((-1) ** (k - 1) * math.exp(-2 * (k * row.t) ** 2) for k in range(1, 500))
         assert row.p == pytest.approx(series, rel=1e-10, abs=tails.SMALLEST_P)
 
 
 def test_shared_columns_put_priority_first_and_skip_keys_and_changed_kinds(spark):
-    baseline = table(spark, transactionid=[1], zeta=[1.0], alpha=["x"], card1=[1.0], transactionamt=[1.0], kind=[1], gone=[1])
+    baseline = table(
+        spark, transactionid=[1], zeta=[1.0], alpha=["x"], card1=[1.0], transactionamt=[1.0], kind=[1], gone=[1]
+    )
     current = baseline.selectExpr("* EXCEPT (kind, gone, zeta)", "string(kind) AS kind", "int(zeta) AS zeta")
     assert drift.shared_columns(baseline, current) == ["transactionamt", "card1", "alpha", "zeta"]
     changes = {tuple(row) for row in quality.schema_changes(baseline, current).collect()}
-    assert changes == {("zeta", "double", "int", True), ("kind", "bigint", "string", False), ("gone", "bigint", None, False)}
+    assert changes == {
+        ("zeta", "double", "int", True),
+        ("kind", "bigint", "string", False),
+        ("gone", "bigint", None, False),
+    }
 
 
 def test_equal_counts_do_not_make_columns_or_rows_duplicates(spark):
@@ -127,7 +157,9 @@ def test_approximate_quantiles_and_distinct_counts_keep_their_bounds(spark, hard
     for name, values in columns.items():
         found = profile[name]
         assert rank_error(values, medians[name].median_value, 0.5) <= 0.0005 + 1 / len(values)
-        assert max(rank_error(values, found[f"p{percent}"], percent / 100) for percent in (25, 50, 75)) <= 0.002 + 1 / len(values)
+        assert max(
+            rank_error(values, found[f"p{percent}"], percent / 100) for percent in (25, 50, 75)
+        ) <= 0.002 + 1 / len(values)
         assert (found.n_values, found.min_value, found.max_value) == (len(values), values.min(), values.max())
         assert found.n_distinct == pytest.approx(len(set(values)), rel=0.02)
     assert medians["empty"][1:] == (0, None) and profile["empty"][1:4] == (0, 0, None)

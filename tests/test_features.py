@@ -69,7 +69,9 @@ def test_cards_and_their_frequency(spark):
     check(spark, "card1 double, card2 double, card5 double, transactionamt double", outputs, cases)
 
 
-@pytest.mark.parametrize("switches, count", [({}, 21), ({"time": False}, 15), ({"email": False}, 16), ({"card": False}, 17)])
+@pytest.mark.parametrize(
+    "switches, count", [({}, 21), ({"time": False}, 15), ({"email": False}, 16), ({"card": False}, 17)]
+)
 def test_switches(switches, count):
     assert len(available_features(TRANSACTION_FIELDS, FeatureSettings(**switches))) == count
 

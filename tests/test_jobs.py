@@ -20,7 +20,9 @@ from riskloom.settings import Settings
 from riskloom.sources.tables import read_table, write_csv
 from tests.support import QUICK, duck, keyed
 
-QUICK_ARGUMENTS = [f"--set=boosting.{name}={getattr(QUICK.boosting, name)}" for name in ("n_estimators", "max_depth", "learning_rate")]
+QUICK_ARGUMENTS = [
+    f"--set=boosting.{name}={getattr(QUICK.boosting, name)}" for name in ("n_estimators", "max_depth", "learning_rate")
+]
 
 
 @pytest.fixture
@@ -44,7 +46,10 @@ def test_training_registers_a_useful_model_with_its_reports(spark, trained_proje
     assert sorted(row["feature"] for row in ranking) == sorted(model.preparation.feature_names)
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
     (best,) = learning_curve(spark, model).where("is_best").collect()
-    assert (best.boosting_round, best.average_precision) == (record["best_round"], pytest.approx(record["average_precision"]))
+    assert (best.boosting_round, best.average_precision) == (
+        record["best_round"],
+        pytest.approx(record["average_precision"]),
+    )
 
 
 def test_held_out_rows_do_not_shape_the_fitted_state(spark, trained_project):
@@ -98,7 +103,9 @@ def test_versions_compare_as_numbers_and_keep_their_stages(spark, trained_projec
 
 
 @pytest.mark.parametrize("min_gain, deployed", [(0.005, "1"), (0.0, "2")])
-def test_a_release_resumes_and_deploys_only_past_the_gate(spark, narrow_tables, project, monkeypatch, min_gain, deployed):
+def test_a_release_resumes_and_deploys_only_past_the_gate(
+    spark, narrow_tables, project, monkeypatch, min_gain, deployed
+):
     def die(*_, **__):
         raise InterruptedError
 
@@ -110,7 +117,7 @@ def test_a_release_resumes_and_deploys_only_past_the_gate(spark, narrow_tables,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(release, "evaluate_model", die)
         run()
-    monkeypatch.setattr(release, "preprocess", die)
+    monkeypatch.setattr(release, "refresh_tables", die)
     monkeypatch.setattr(release, "train_model", die)
     outcome = run()
     assert (outcome.current_version, outcome.previous_version, outcome.delta) == ("2", "1", 0)
@@ -122,31 +129,48 @@ def test_preprocessing_reads_csv_and_takes_its_settings(spark, narrow_tables, tm
     for name in ("train_transaction", "train_identity", "test_transaction", "test_identity"):
         write_csv(read_table(spark, narrow_tables, name), f"{tmp_path}/{name}.csv")
     (tmp_path / "settings.toml").write_text('[cleaning]\ndrop_columns = ["Card2", "absent", "TransactionID"]')
-    arguments = ["preprocess", f"{tmp_path}/project", f"--raw={tmp_path}", "--format=csv", f"--settings={tmp_path}/settings.toml"]
+    arguments = [
+        "preprocess",
+        f"{tmp_path}/project",
+        f"--raw={tmp_path}",
+        "--format=csv",
+        f"--settings={tmp_path}/settings.toml",
+    ]
     assert main([*arguments, "--set=cleaning.numeric_strategy=zero"], spark) == 0
     processed = spark.read.parquet(Project(f"{tmp_path}/project").processed("test")).toPandas()
     assert "card2" not in processed and "transactionid" in processed
-    assert processed.notna().all().all() and processed.select_dtypes(exclude="number").empty and processed.id_01.median() == 0
+    assert processed.notna().all().all() and processed.select_dtypes(
+        exclude="number"
+    ).empty and processed.id_01.median() == 0
 
 
 def test_a_request_scores_like_the_row_with_its_values(spark, trained_project, tmp_path):
     registry = trained_project.registry(spark)
-    rows = spark.read.parquet(trained_project.prepared).where("identity_copy = 0 AND transactionamt >= 0").replace(float("nan"), None)
+    rows = spark.read.parquet(trained_project.prepared).where("identity_copy = 0 AND transactionamt >= 0").replace(
+        float("nan"), None
+    )
 
     def record(fields):
         return "struct(" + ", ".join(f"{name} AS {SPELLING[name]}" for name in fields if name in rows.columns) + ")"
 
-    body = f"to_json(struct({record(TRANSACTION_FIELDS)} AS transaction, {record(IDENTITY_FIELDS)} AS identity)) AS body"
+    records = f"{record(TRANSACTION_FIELDS)} AS transaction, {record(IDENTITY_FIELDS)} AS identity"
+    body = f"to_json(struct({records})) AS body"
     requests = rows.selectExpr("transactionid AS request_id", "TIMESTAMP_NTZ '2019-01-01' AS received_at", body)
     broken = requests.limit(1).selectExpr("-1L", "received_at", "'{}'")
-    responses = keyed(score.score_requests(requests.union(requests).union(broken), registry, str(tmp_path)), "request_id")
+    responses = keyed(
+        score.score_requests(requests.union(requests).union(broken), registry, str(tmp_path)), "request_id"
+    )
 
     assert responses.pop(-1)[2:] == (False, None, None, None, None)
-    assert read_table(spark, str(tmp_path), "rejected").select("body", "reasons").collect() == [("{}", "missing_transaction")]
+    assert read_table(spark, str(tmp_path), "rejected").select("body", "reasons").collect() == [
+        ("{}", "missing_transaction")
+    ]
     expected = dict(registry.load().probabilities(rows, ["transactionid"]).collect())
     assert {key: row.fraud_probability for key, row in responses.items()} == expected
     assert len(set(expected.values())) > 1
-    assert all(row.is_fraud == (row.fraud_probability >= 0.5) and row.model_version == "1" for row in responses.values())
+    assert all(
+        row.is_fraud == (row.fraud_probability >= 0.5) and row.model_version == "1" for row in responses.values()
+    )
 
 
 def test_a_sweep_varies_settings_on_one_split(spark, trained_project, tmp_path):
@@ -155,7 +179,9 @@ def test_a_sweep_varies_settings_on_one_split(spark, trained_project, tmp_path):
     runs = keyed(experiments.parameter_sweep(labelled, overrides, str(tmp_path), QUICK), "setting")
     assert runs["same"].average_precision == trained_project.registry(spark).load().results["average_precision"]
     assert runs["more fraud"].train_size > runs["same"].train_size and runs["stumps"].max_depth == 1
-    assert [run.average_precision for run in runs.values() if run.is_best] == [max(run.average_precision for run in runs.values())]
+    assert [run.average_precision for run in runs.values() if run.is_best] == [
+        max(run.average_precision for run in runs.values())
+    ]
     with pytest.raises(ValueError, match="cannot vary split"):
         experiments.parameter_sweep(labelled, {"other rows": {"split": {"seed": 1}}}, str(tmp_path))
 
@@ -168,16 +194,22 @@ def test_leaving_out_a_feature_group_equals_preparing_without_it(spark, trained_
 
 
 def test_monitoring_writes_the_target_report_only_with_labels(spark, small_tables, tmp_path):
-    log = read_table(spark, small_tables, "prediction_log").select("request_id", "isfraud", "transactionamt", "productcd", "card1")
+    log = read_table(spark, small_tables, "prediction_log").select(
+        "request_id", "isfraud", "transactionamt", "productcd", "card1"
+    )
     write_csv(log.drop("isfraud"), f"{tmp_path}/log.csv")
     paths = f"{small_tables}/train_transaction.parquet", f"{tmp_path}/log.csv", f"{tmp_path}/report"
     drift = keyed(monitor(spark, *paths, max_columns=2, baseline_rows=100), "column_name")
     assert set(drift) == {"transactionamt", "productcd"} and 90 < drift["productcd"].n_baseline <= 100
-    assert drift["productcd"].n_current == duck("SELECT count(productcd) FROM prediction_log", small_tables)[0][0].as_py()
+    assert drift["productcd"].n_current == duck(
+        "SELECT count(productcd) FROM prediction_log", small_tables
+    )[0][0].as_py()
     assert {path.name for path in (tmp_path / "report").iterdir()} == {"drift", "quality"}
 
     baseline = read_table(spark, small_tables, "train_transaction")
-    reports = [monitor_target(baseline, current, f"{tmp_path}/report").count() for current in (log.drop("isfraud"), log, log)]
+    reports = [
+        monitor_target(baseline, current, f"{tmp_path}/report").count() for current in (log.drop("isfraud"), log, log)
+    ]
     assert reports == [0, 1, 1] and len(list((tmp_path / "report" / "target").iterdir())) == 2
 
 

@@ -7,7 +7,9 @@ from tests.support import keyed
 
 
 def scored(spark, labels, scores, group="a"):
-    table = pa.table({"isfraud": pa.array(labels).cast(pa.int32()), "fraud_probability": scores, "group": [group] * len(scores)})
+    table = pa.table(
+        {"isfraud": pa.array(labels).cast(pa.int32()), "fraud_probability": scores, "group": [group] * len(scores)}
+    )
     return spark.createDataFrame(table)
 
 
@@ -32,7 +34,9 @@ def test_ranking_measures_equal_their_definitions(spark, at_any_size):
     labels = generator.uniform(size=400) < scores**2
     found = metrics.measure(scored(spark, labels, scores)).collect()[0]
     assert found.roc_auc == pytest.approx((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
-    assert found.average_precision == pytest.approx(np.mean([labels[scores >= score].mean() for score in scores[labels]]))
+    assert found.average_precision == pytest.approx(
+        np.mean([labels[scores >= score].mean() for score in scores[labels]])
+    )
 
 
 def test_estimates_keep_their_tolerance_even_for_crowded_scores(spark):
@@ -43,7 +47,9 @@ def test_estimates_keep_their_tolerance_even_for_crowded_scores(spark):
     rows = scored(spark, labels, shapes.pop("spread"), "spread")
     for name, scores in shapes.items():
         rows = rows.union(scored(spark, labels, scores, name))
-    exact, estimated = keyed(metrics.measure(rows, ["group"]), "group"), keyed(sketches.approx_ranking_metrics(rows, ["group"]), "group")
+    exact, estimated = keyed(metrics.measure(rows, ["group"]), "group"), keyed(
+        sketches.approx_ranking_metrics(rows, ["group"]), "group"
+    )
     assert exact.keys() == estimated.keys()
     for name, row in estimated.items():
         assert row[1:] == pytest.approx(tuple(exact[name][column] for column in row.__fields__[1:]), abs=0.001)
@@ -55,7 +61,9 @@ def test_the_gate_is_absolute_and_unrounded(spark):
 
 
 def test_the_latest_active_version_goes_by_number(spark):
-    listed = spark.createDataFrame([("9", "Production"), ("10", "None"), ("11", "Archived")], "model_version string, stage string")
+    listed = spark.createDataFrame(
+        [("9", "Production"), ("10", "None"), ("11", "Archived")], "model_version string, stage string"
+    )
     assert versions.latest_active(listed).model_version == "10"
     with pytest.raises(LookupError):
         versions.latest_active(listed.where("stage = 'Archived'"))

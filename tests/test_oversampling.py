@@ -9,7 +9,9 @@ from riskloom.settings import OversamplingSettings
 
 
 def as_points(spark, points):
-    return spark.createDataFrame(pa.table({"id": np.arange(len(points)), "point": pa.array(points.tolist(), pa.list_(pa.float64()))}))
+    return spark.createDataFrame(
+        pa.table({"id": np.arange(len(points)), "point": pa.array(points.tolist(), pa.list_(pa.float64()))})
+    )
 
 
 def brute_force(points, k=5):
@@ -73,7 +75,9 @@ def test_approximate_neighbors_reach_their_recall_with_true_distances(spark):
 def labelled_points(spark, n_rows, n_fraud):
     points = np.random.default_rng(5).integers(0, 50, (n_rows, 3)).astype(float)
     labels = pa.array(np.arange(n_rows) < n_fraud).cast(pa.int32())
-    return points, spark.createDataFrame(pa.table({"transactionid": np.arange(n_rows), "isfraud": labels, "features": points.tolist()}))
+    return points, spark.createDataFrame(
+        pa.table({"transactionid": np.arange(n_rows), "isfraud": labels, "features": points.tolist()})
+    )
 
 
 def test_synthetic_rows_lie_between_neighboring_frauds(spark, at_any_size):
@@ -81,7 +85,9 @@ def test_synthetic_rows_lie_between_neighboring_frauds(spark, at_any_size):
     result = smote(rows).collect()
     synthetic = [row for row in result if row.is_synthetic]
     assert len(synthetic) == 61
-    assert sorted((row.source_id, row.features) for row in result if not row.is_synthetic) == list(enumerate(points.tolist()))
+    assert sorted(
+        (row.source_id, row.features) for row in result if not row.is_synthetic
+    ) == list(enumerate(points.tolist()))
 
     near = {(source, neighbor) for source, _, neighbor, _ in brute_force(points[:35])}
     for row in synthetic:

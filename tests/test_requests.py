@@ -51,7 +51,10 @@ def test_verdict(verdicts, body):
 def test_every_field_reaches_its_column_whatever_the_key_order(spark):
     values = {name: f"text {place}" if name in TEXT_FIELDS else place + 0.1 for place, name in enumerate(FIELDS)}
     records = {"identity": IDENTITY_FIELDS, "transaction": TRANSACTION_FIELDS}
-    body = {record: {SPELLING[name]: values[name] for name in reversed(fields)} | {"AAA": 1} for record, fields in records.items()}
+    body = {
+        record: {SPELLING[name]: values[name] for name in reversed(fields)} | {"AAA": 1}
+        for record, fields in records.items()
+    }
     assert flatten(parsed(spark, json.dumps(body))).collect()[0].asDict() == {"request_id": 0, **values}
 
 

@@ -21,7 +21,13 @@ def held_out(rows, settings=SplitSettings()):
 
 @pytest.mark.parametrize(
     "sizes, share, quotas",
-    [([965, 35], 0.2, [193, 7]), ([1, 1], 0.2, [0, 1]), ([8, 3], 0.2, [2, 1]), ([100, 0], 0.07, [7, 0]), ([0, 0], 0.2, [0, 0])],
+    [
+        ([965, 35], 0.2, [193, 7]),
+        ([1, 1], 0.2, [0, 1]),
+        ([8, 3], 0.2, [2, 1]),
+        ([100, 0], 0.07, [7, 0]),
+        ([0, 0], 0.2, [0, 0]),
+    ],
 )
 def test_quotas_go_by_largest_remainder(sizes, share, quotas):
     assert validation_quotas(sizes, share) == quotas

@@ -12,7 +12,15 @@ from tests.support import keyed
 
 def test_delivered_files_are_typed_and_bad_lines_explained(spark, tmp_path):
     # A made-up delivery of identity rows, most of them broken on purpose.
-    lines = ["TransactionID,id_01", "", "1,NA, 2.5 " + "," * 38 + '"a, ""b"""', "2,1", "x" + "," * 40, "3,one" + "," * 39, '4,"open']
+    lines = [
+        "TransactionID,id_01",
+        "",
+        "1,NA, 2.5 " + "," * 38 + '"a, ""b"""',
+        "2,1",
+        "x" + "," * 40,
+        "3,one" + "," * 39,
+        '4,"open',
+    ]
     (tmp_path / "delivery.csv").write_text("\r\n".join(lines))
     good, bad = ingest_files(spark, str(tmp_path / "delivery.csv"), str(tmp_path / "out"), "train_identity")
     assert good.select("transactionid", "id_01", "id_02", "deviceinfo").collect() == [(1, None, 2.5, 'a, "b"')]
@@ -65,9 +73,13 @@ def test_late_labels_merge_in_any_order_and_rewrite_only_changed_weeks(spark, tm
         return dt.datetime(2019, 1, number)
 
     log_schema = "request_id long, logged_at timestamp_ntz, isfraud int, note string"
-    log = spark.createDataFrame([(1, day(1), 1, "a"), (2, day(2), None, "b"), (2, day(2), None, "b"), (3, day(9), 0, "c")], log_schema)
+    log = spark.createDataFrame(
+        [(1, day(1), 1, "a"), (2, day(2), None, "b"), (2, day(2), None, "b"), (3, day(9), 0, "c")], log_schema
+    )
     report_schema = "request_id long, reported_at timestamp_ntz, isfraud int"
-    later = spark.createDataFrame([(1, day(20), 0), (2, day(15), 0), (3, day(21), None), (99, day(20), 1)], report_schema)
+    later = spark.createDataFrame(
+        [(1, day(20), 0), (2, day(15), 0), (3, day(21), None), (99, day(20), 1)], report_schema
+    )
     earlier = spark.createDataFrame([(1, day(10), 1), (2, day(15), 1)], report_schema)
 
     stored = LabelledLog(spark, str(tmp_path))

@@ -98,7 +98,10 @@ def test_drift_keeps_its_bins_across_restarts(feed, baseline):
     log, folder = feed.stream("prediction_log"), str(feed.folder / "bins")
     monitors.FrozenBins.load_or_freeze(baseline, folder)
     bins = monitors.FrozenBins.load_or_freeze(baseline.limit(1), folder)
-    feed.check(feed.run(lambda *to: monitors.monitor_drift(log, bins, *to), *halves("prediction_log")), streams_sql.STREAM_DRIFT)
+    feed.check(
+        feed.run(lambda *to: monitors.monitor_drift(log, bins, *to), *halves("prediction_log")),
+        streams_sql.STREAM_DRIFT,
+    )
 
 
 def test_frequency_counts(feed, baseline):
@@ -110,14 +113,16 @@ def test_frequency_counts(feed, baseline):
 def test_live_metrics_take_reports_before_and_after_their_requests(feed):
     log, reports = feed.stream("prediction_log"), feed.stream("label_reports")
     deliveries = [("label_reports", 0), ("prediction_log", 0), ("label_reports", 1), ("prediction_log", 1)]
-    feed.check(feed.run(lambda *to: track_live_metrics(log, reports, *to), *deliveries), streams_sql.STREAM_LIVE_METRICS)
+    feed.check(
+        feed.run(lambda *to: track_live_metrics(log, reports, *to), *deliveries), streams_sql.STREAM_LIVE_METRICS
+    )
 
 
 def test_rejected_requests_are_quarantined_with_their_bodies(feed):
     requests = feed.stream("predict_requests")
     table = feed.run(lambda *to: scoring.validate_stream(requests, *to), *halves("predict_requests"))
-    expected = f"SELECT DISTINCT request_id, body, reasons FROM {streams_sql.VERDICTS} JOIN predict_requests USING (request_id)"
-    feed.check(table.where("NOT accepted"), f"{expected} WHERE NOT accepted")
+    rejected = f"FROM {streams_sql.VERDICTS} JOIN predict_requests USING (request_id) WHERE NOT accepted"
+    feed.check(table.where("NOT accepted"), f"SELECT DISTINCT request_id, body, reasons {rejected}")
 
 
 def test_stream_scores_equal_batch_scores_and_feed_monitoring(spark, feed, baseline, trained_project):
@@ -125,12 +130,16 @@ def test_stream_scores_equal_batch_scores_and_feed_monitoring(spark, feed, basel
     streamed = feed.run(lambda *to: scoring.score_stream(requests, registry, *to), *halves("predict_requests"))
     at_once = score_requests(read_table(spark, feed.source, "predict_requests"), registry, str(feed.folder / "batch"))
     assert keyed(streamed, "request_id") == keyed(at_once, "request_id")
-    assert Comparison.of(baseline, read_by_extension(spark, f"{feed.output}/prediction_log.parquet")).drift().count() == 51
+    assert Comparison.of(
+        baseline, read_by_extension(spark, f"{feed.output}/prediction_log.parquet")
+    ).drift().count() == 51
 
 
 def test_scoring_does_not_start_without_a_model(spark, feed):
     with pytest.raises(LookupError):
-        scoring.score_stream(feed.stream("predict_requests"), Registry(spark, str(feed.folder)), feed.output, feed.options)
+        scoring.score_stream(
+            feed.stream("predict_requests"), Registry(spark, str(feed.folder)), feed.output, feed.options
+        )
 
 
 def test_a_running_stream_follows_a_deployment_and_repeats_a_batch_unchanged(spark, feed, trained_project):
@@ -140,7 +149,9 @@ def test_a_running_stream_follows_a_deployment_and_repeats_a_batch_unchanged(spa
     registry.register(replace(first, trees=replace(first.trees, base_margin=9.0)))
     requests = feed.stream("predict_requests")
 
-    job = scoring.score_stream_with_rollout(requests, registry, feed.output, replace(feed.options, interval="200 milliseconds"))
+    job = scoring.score_stream_with_rollout(
+        requests, registry, feed.output, replace(feed.options, interval="200 milliseconds")
+    )
     try:
         for half, version in enumerate("12"):
             registry.set_stage(version, "Production")
@@ -149,8 +160,12 @@ def test_a_running_stream_follows_a_deployment_and_repeats_a_batch_unchanged(spa
     finally:
         job.query.stop()
     decisions = keyed(job.table(), "request_id")
-    assert {(row.model_version, row.fraud_probability > 0.99) for row in decisions.values() if row.accepted} == {("1", False), ("2", True)}
+    assert {
+        (row.model_version, row.fraud_probability > 0.99) for row in decisions.values() if row.accepted
+    } == {("1", False), ("2", True)}
 
     registry.set_stage("1", "Production")
     feed.forget_last_commit()
-    assert keyed(scoring.score_stream_with_rollout(requests, registry, feed.output, feed.options).finish(), "request_id") == decisions
+    assert keyed(
+        scoring.score_stream_with_rollout(requests, registry, feed.output, feed.options).finish(), "request_id"
+    ) == decisions
