@@ -1,8 +1,9 @@
 """Command line for the jobs. Run ``python -m riskloom --help``, or hand ``__main__.py`` to ``spark-submit``."""
 
 import argparse
+import os
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from riskloom.ml.registry import STAGES
 from riskloom.plans import evaluate, experiments, ingest, monitor, preprocess, release, score, train
 from riskloom.plans.labels import LabelledLog
 from riskloom.plans.project import Project, RawTables
-from riskloom.session import build_session
+from riskloom.session import build_session, local_session
 from riskloom.settings import Settings
 from riskloom.sources.tables import read_raw
-from riskloom.streaming import scoring
+from riskloom.streaming import monitors, scoring
+from riskloom.streaming.live_metrics import track_live_metrics
 from riskloom.streaming.runner import StreamOptions, read_stream
 
 _RAW_TABLES = ("train_transaction", "train_identity", "test_transaction", "test_identity")
@@ -83,8 +85,9 @@ def _stage(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _score_table(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    tables = read_raw(spark, args.transactions, "test_transaction"), read_raw(spark, args.identity, "test_identity")
-    score.score_transactions(*tables, args.project.registry(spark), args.output, args.version, args.threshold)
+    tables = read_raw(spark, args.transactions, "train_transaction"), read_raw(spark, args.identity, "train_identity")
+    registry = args.project.registry(spark)
+    score.score_transactions(*tables, registry, args.output, args.version, args.threshold, args.with_inputs)
 
 
 def _score_requests(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -102,6 +105,27 @@ def _score_stream(spark: SparkSession, args: argparse.Namespace, settings: Setti
     job.query.awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    log = read_stream(spark, args.inbox, "prediction_log")
+    baseline = read_raw(spark, args.baseline, "train_transaction")
+    options = StreamOptions(args.checkpoint, args.interval, args.lateness)
+    if args.report == "drift":
+        bins = monitors.FrozenBins.load_or_freeze(baseline, f"{args.checkpoint}/bins")
+        job = monitors.monitor_drift(log, bins, args.output, options, settings.drift)
+    elif args.report == "fraud-rate":
+        job = monitors.monitor_fraud_rate(log, baseline, args.output, options, settings.decision.threshold)
+    else:
+        job = monitors.monitor_missing_values(log, baseline, args.output, options)
+    job.query.awaitTermination()
+
+
+def _live_metrics(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    log = read_stream(spark, args.log_inbox, "prediction_log")
+    reports = read_stream(spark, args.label_inbox, "label_reports")
+    options = StreamOptions(args.checkpoint, args.interval)
+    track_live_metrics(log, reports, args.output, options, settings.decision.threshold).query.awaitTermination()
+
+
 def _merge_labels(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     stored = LabelledLog(spark, args.stored_log)
     if args.log:
@@ -119,12 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Fraud-risk jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run, purpose: str, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, positionals: str) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=purpose, description=purpose)
         job.set_defaults(run=run)
         job.add_argument("--settings", type=Path, help="a TOML file that overrides the default settings")
         job.add_argument("--set", action="append", default=[], metavar="SECTION.NAME=VALUE", help="one more override")
-        for positional in positionals:
+        for positional in positionals.split():
             job.add_argument(positional, type=Project if positional == "project" else str)
         return job
 
@@ -137,46 +161,62 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--threshold", type=float, help="by default the one that the model was trained with")
         return job
 
-    job = command("ingest", _ingest, "turn delivered CSV files into a typed table", "files", "output")
+    def with_stream_options(job: argparse.ArgumentParser, forgets: bool = True) -> None:
+        job.add_argument("checkpoint")
+        job.add_argument("--interval", help="keep running with batches this far apart, such as '1 minute'")
+        if forgets:
+            job.add_argument("--lateness", help="forget request ids after this long, such as '7 days'")
+
+    job = command("ingest", _ingest, "turn delivered CSV files into a typed table", "files output")
     job.add_argument("--table", choices=_RAW_TABLES, default=_RAW_TABLES[0])
 
     with_raw(command("preprocess", _preprocess, "join, fill and encode the raw tables", "project"))
     with_raw(command("train", _train, "train and register a model version", "project"), required=False)
-    with_raw(command("release", _release, "train, and deploy if better; exits with 1 if not", "project", "name"))
+    with_raw(command("release", _release, "train, and deploy if better; exits with 1 if not", "project name"))
 
     job = with_model_choice(command("evaluate", _evaluate, "measure a version on its held-out rows", "project"))
     job.add_argument("--previous", help="an earlier metrics record; exits with 1 unless this version beats it")
 
-    job = command("sweep", _sweep, "compare training runs on one split", "project", "output")
+    job = command("sweep", _sweep, "compare training runs on one split", "project output")
     job.add_argument("runs", type=Path, help="a TOML file with one table of overrides per run")
 
     command("versions", _versions, "list the registered versions", "project")
-    command(
-        "stage", _stage, "deploy, stage or archive a version", "project", "version"
-    ).add_argument("stage", choices=STAGES)
-
-    with_model_choice(
-        command("score-table", _score_table, "score transactions", "project", "transactions", "identity", "output")
-    )
-    with_model_choice(command("score-requests", _score_requests, "score raw requests", "project", "requests", "output"))
-
-    job = command(
-        "score-stream", _score_stream, "score requests as they arrive", "project", "inbox", "output", "checkpoint"
-    )
+
+    job = command("stage", _stage, "deploy, stage or archive a version", "project version")
+    job.add_argument("stage", choices=STAGES)
+
+    job = command("score-table", _score_table, "score transactions", "project transactions identity output")
+    with_model_choice(job)
+    job.add_argument("--with-inputs", action="store_true", help="keep the monitored fields, to serve as a baseline")
+
+    with_model_choice(command("score-requests", _score_requests, "score raw requests", "project requests output"))
+
+    job = command("score-stream", _score_stream, "score requests as they arrive", "project inbox output")
+    with_stream_options(job)
     job.add_argument("--version", help="keep to this version instead of following deployments")
-    job.add_argument("--interval", help="keep running with batches this far apart, such as '1 minute'")
-    job.add_argument("--lateness", help="forget request ids after this long, such as '7 days'")
 
-    job = command("merge-labels", _merge_labels, "upsert late labels into the stored log", "stored_log", "reports")
+    job = command("watch", _watch, "keep a daily report on the arriving log current", "baseline inbox output")
+    with_stream_options(job)
+    job.add_argument("--report", choices=("drift", "fraud-rate", "missing-values"), default="drift")
+
+    job = command("live-metrics", _live_metrics, "keep precision and recall current", "log_inbox label_inbox output")
+    with_stream_options(job, forgets=False)
+
+    job = command("merge-labels", _merge_labels, "upsert late labels into the stored log", "stored_log reports")
     job.add_argument("--log", help="prediction log rows to store first")
 
-    job = command("monitor", _monitor, "write the drift, quality and target reports", "baseline", "current", "output")
+    job = command("monitor", _monitor, "write the drift, quality and target reports", "baseline current output")
     job.add_argument("--max-columns", type=int, help="cover only this many columns, priority ones first")
     job.add_argument("--baseline-rows", type=int, help="compare with a sample of the baseline")
     return parser
 
 
+def _session() -> SparkSession:
+    """Under ``spark-submit``, which passes on its JVM's port, the submitted session; otherwise a local one."""
+    return build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session(os.cpu_count())
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
     settings = _settings(args)
-    return args.run(spark or build_session(), args, settings) or 0
+    return args.run(spark or _session(), args, settings) or 0

@@ -25,7 +25,7 @@ def literal(value: str | float | int | bool | None) -> str:
         return str(value).upper()
     if isinstance(value, int):
         return f"{value}L"
-    return f"{value!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def names(columns: Iterable[str]) -> str:

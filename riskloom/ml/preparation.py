@@ -85,7 +85,7 @@ class Preparation:
             values = fill_values_of("string")
             return values, LabelEncoder(snapshot(label_dictionary(fill_counts(counts, values), n_counts)))
 
-        (numbers, frequencies), (texts, codes) = concurrently(counts.sparkSession, [fit_numbers, fit_texts])
+        (numbers, frequencies), (texts, codes) = concurrently(counts.sparkSession, fit_numbers, fit_texts)
         engineered = [feature.name for feature in available_features(types, switches)] if switches else []
         return cls(types, numbers | texts, codes, frequencies, engineered)
 
@@ -142,8 +142,11 @@ class Preparation:
 
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession
-        tables = {"dictionary": self.codes.table, "frequencies": self.frequencies.table}
-        concurrently(spark, [lambda name=name: write_parquet(tables[name], f"{folder}/{name}") for name in tables])
+        concurrently(
+            spark,
+            lambda: write_parquet(self.codes.table, f"{folder}/dictionary"),
+            lambda: write_parquet(self.frequencies.table, f"{folder}/frequencies"),
+        )
         record = {"input_types": self.input_types, "fill_values": self.fill_values, "engineered": self.engineered}
         files.write_record(spark, f"{folder}/preparation.json", record)
 
@@ -152,9 +155,7 @@ class Preparation:
         record = files.read_record(spark, f"{folder}/preparation.json")
         codes, frequencies = concurrently(
             spark,
-            [
-                lambda: LabelEncoder(spark.read.schema(_DICTIONARY_SCHEMA).parquet(f"{folder}/dictionary")),
-                lambda: FrequencyEncoder(spark.read.schema(_FREQUENCY_SCHEMA).parquet(f"{folder}/frequencies")),
-            ],
+            lambda: LabelEncoder(spark.read.schema(_DICTIONARY_SCHEMA).parquet(f"{folder}/dictionary")),
+            lambda: FrequencyEncoder(spark.read.schema(_FREQUENCY_SCHEMA).parquet(f"{folder}/frequencies")),
         )
         return cls(codes=codes, frequencies=frequencies, **record)

@@ -8,14 +8,14 @@ from riskloom.functions.sqltext import array
 from riskloom.ml.boosting import boost, boost_until_stalled
 from riskloom.ml.model import FraudModel
 from riskloom.ml.preparation import Preparation
-from riskloom.operators.columns import require_columns
+from riskloom.operators.columns import require_columns, row_keys
 from riskloom.operators.features import available_features
 from riskloom.operators.frames import derive
 from riskloom.operators.identity import join_identity
 from riskloom.operators.metrics import MEASURES, measure
 from riskloom.operators.oversample import FraudNeighborhood
 from riskloom.operators.sampling import StratifiedSplit, fraud_target
-from riskloom.runtime import concurrently, snapshot, spread
+from riskloom.runtime import cached, concurrently, snapshot, spread
 from riskloom.schema import COPY, FEATURES, KEY, LABEL, SCORE
 from riskloom.settings import FeatureSettings, OversamplingSettings, Settings
 
@@ -30,11 +30,12 @@ class Holdout:
 
     @classmethod
     def of(cls, labelled: DataFrame, settings: Settings, engineer: bool = True) -> "Holdout":
-        keys = [KEY, COPY] if COPY in labelled.columns else [KEY]
+        """``labelled`` is read several times, so it should be a stored table."""
+        keys = row_keys(labelled)
         split = StratifiedSplit.fit(labelled, settings.split, keys)
         training = labelled.where(f"NOT {split.is_validation}")
         preparation = Preparation.fit(training, settings.cleaning, settings.features if engineer else None)
-        rows = derive(preparation.assemble(labelled, [*keys, LABEL]), is_validation=split.is_validation)
+        rows = derive(preparation.assemble(spread(labelled, *keys), [*keys, LABEL]), is_validation=split.is_validation)
         return cls(split, preparation, snapshot(rows))
 
     @property
@@ -57,25 +58,22 @@ class Holdout:
         n_legit, n_fraud = self.split.training_sizes
         return max(0, fraud_target(n_legit, settings.ratio) - n_fraud)
 
-    def neighborhood(self, settings: OversamplingSettings) -> FraudNeighborhood:
-        return FraudNeighborhood.fit(self.training, settings.neighbors, self.split.keys)
+    def neighborhood(self, k: int) -> FraudNeighborhood:
+        return FraudNeighborhood.fit(self.training, k, self.split.keys)
 
 
 def train(holdout: Holdout, settings: Settings, neighborhood: FraudNeighborhood | None = None) -> FraudModel:
     """Oversample the training rows, boost until the held-out rows stop improving, and measure the result."""
     rows = holdout.training
     if n_synthetic := holdout.synthetic_rows_needed(settings.oversampling):
-        neighborhood = neighborhood or holdout.neighborhood(settings.oversampling)
+        neighborhood = neighborhood or holdout.neighborhood(settings.oversampling.neighbors)
         rows = rows.unionByName(neighborhood.draw(n_synthetic, settings.oversampling.seed), allowMissingColumns=True)
     train_size, val_size = sum(holdout.split.training_sizes) + n_synthetic, sum(holdout.split.quotas)
 
-    held_out = holdout.validation.select(LABEL, FEATURES).persist()
-    try:
+    with cached(holdout.validation.select(LABEL, FEATURES)) as held_out:
         trees, history = boost_until_stalled(rows, train_size, held_out, val_size, settings.boosting)
         scored = held_out.withColumn(SCORE, trees.probability())
         quality = measure(scored, threshold=settings.decision.threshold, largest_group=val_size).collect()[0]
-    finally:
-        held_out.unpersist()
 
     results = {
         "n_features": len(holdout.preparation.feature_names),
@@ -98,7 +96,8 @@ def train_on_everything(transactions: DataFrame, identity: DataFrame, settings:
 
     preparation, (joined, n_rows) = concurrently(
         transactions.sparkSession,
-        [lambda: Preparation.fit_joined(transactions, identity, settings.cleaning, settings.features), join],
+        lambda: Preparation.fit_joined(transactions, identity, settings.cleaning, settings.features),
+        join,
     )
     trees = boost(preparation.assemble(joined, [KEY, COPY, LABEL]), n_rows, settings.boosting)
     return FraudModel(

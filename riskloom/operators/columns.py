@@ -32,6 +32,11 @@ def input_types(df: DataFrame) -> dict[str, str]:
     return {name: types[name] for name in df.columns if name in types and name not in BOOKKEEPING}
 
 
+def row_keys(df: DataFrame) -> list[str]:
+    """The columns that together identify a row of this table."""
+    return [name for name in (KEY, COPY, REQUEST_KEY) if name in df.columns]
+
+
 def require_columns(df: DataFrame, *columns: str) -> None:
     absent = [name for name in columns if name not in df.columns]
     if absent:
@@ -72,5 +77,5 @@ def split_features_target(df: DataFrame, target: str = LABEL) -> tuple[DataFrame
     """A numeric table as keys, ``label`` and ``features``, and the names of those features."""
     require_columns(df, target)
     feature_names = [name for name, kind in input_types(df).items() if kind == "double" and name != target]
-    keys = [name for name in (KEY, COPY, REQUEST_KEY) if name in df.columns]
-    return align_features(df, feature_names, [*keys, target]).withColumnRenamed(target, "label"), feature_names
+    table = align_features(df, feature_names, [*row_keys(df), target])
+    return table.withColumnRenamed(target, "label"), feature_names

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.numbers import is_finite
 from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
 from riskloom.operators.columns import numeric_columns, text_columns
-from riskloom.operators.counts import IS_USABLE, VALUE, value_counts
+from riskloom.operators.counts import IS_USABLE, VALUE, cells, value_counts
 from riskloom.operators.frames import aggregate, complete, complete_keys, derive
 from riskloom.operators.ordered import running_totals
 from riskloom.schema import COPY, KEY, LABEL, REQUEST_KEY, SCORE
@@ -149,6 +150,23 @@ def is_continuous(settings: DriftSettings = DriftSettings()) -> str:
     return f"(n_distinct > {settings.max_categories} AND is_numeric)"
 
 
+def compare_categories(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], settings: DriftSettings = DriftSettings()
+) -> DataFrame:
+    """``drift_statistics`` for those of ``columns`` that are not continuous.
+
+    A sketch of the current data first rules out the plainly continuous ones, whose distinct values
+    would be nearly all of the shuffle. The exact counts decide about the rest.
+    """
+    numeric = [name for name in numeric_columns(current) if name in columns]
+    numbers = cells(current, numeric, "double").where(is_finite("value"))
+    spreads = aggregate(numbers, ["position"], estimate="hll_sketch_estimate(hll_sketch_agg(xxhash64(value)))")
+    many_valued = spreads.where(f"estimate > {2 * settings.max_categories}").collect()
+    ruled_out = {numeric[row.position] for row in many_valued}
+    statistics = compare_columns(baseline, current, [name for name in columns if name not in ruled_out])
+    return statistics.where(f"NOT {is_continuous(settings)}")
+
+
 def is_drifted(method: str, settings: DriftSettings = DriftSettings()) -> str:
     """Whether one method finds drift, over the columns of ``drift_statistics``."""
     if method in DISTANCES:

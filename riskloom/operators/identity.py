@@ -10,14 +10,20 @@ from riskloom.functions.sqltext import names, quote
 from riskloom.operators.counts import value_counts
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.ordered import number_rows
-from riskloom.runtime import broadcast_if_small, counted_snapshot, max_group_rows, shuffle_width, snapshot, union_all
+from riskloom.runtime import (
+    WIDE_ROW_COST,
+    broadcast_if_small,
+    counted_snapshot,
+    max_group_rows,
+    shuffle_width,
+    snapshot,
+    union_all,
+)
 from riskloom.schema import COPY, KEY
 
 JOIN_WEIGHT = "coalesce(_n_matches, 1L)"
 
 _BYTES_PER_KEY = 64
-# A joined row costs a task about as much as this many narrow ones.
-_WIDE_ROW_COST = 20
 
 
 def _number_copies(identity: DataFrame, most_matches: int) -> DataFrame:
@@ -52,7 +58,7 @@ def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: b
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
         identity = identity.withColumnsRenamed({name: f"{name}_y" for name in shared})
 
-    limit = math.ceil(max_group_rows(identity.sparkSession) / _WIDE_ROW_COST)
+    limit = math.ceil(max_group_rows(identity.sparkSession) / WIDE_ROW_COST)
     most_matches = identity.groupBy(KEY).count().agg(F.max("count")).collect()[0][0] or 1
     if most_matches > limit:
         joined = _salted_join(transactions, _number_copies(identity, most_matches), limit)

@@ -1,7 +1,7 @@
 """Exact, repeatable splits and samples, class weights and noise."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.draws import draw, draw_normal
 from riskloom.functions.numbers import finite_or_null, finite_or_zero, nan_to_null
-from riskloom.functions.sqltext import literal, quote
+from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.operators.columns import require_columns
 from riskloom.operators.frames import aggregate, derive, from_records
-from riskloom.operators.ordered import number_rows
+from riskloom.operators.ordered import number_rows, running_totals
+from riskloom.runtime import measured_snapshot
 from riskloom.schema import KEY, LABEL
 from riskloom.settings import Settings, SplitSettings
 
@@ -25,6 +26,8 @@ def _tuple(expressions: Sequence[str]) -> str:
 
 def _shuffled_order(keys: Sequence[str], seed: int, purpose: str) -> list[str]:
     """A random order of the rows that keeps rows with the same first key together."""
+    if not keys:
+        raise ValueError("a repeatable sample needs a column that identifies the rows")
     return [draw(seed, purpose, quote(keys[0])), *map(quote, keys)]
 
 
@@ -39,30 +42,31 @@ class _Selector:
     stratum in which the n-th row lies. Both read nothing but keys and strata.
     """
 
-    def __init__(self, df: DataFrame, stratum: str, order: Sequence[str]):
+    def __init__(self, df: DataFrame, stratum: str, n_strata: int, order: Sequence[str]):
         bucket = f"shiftright({order[0]}, {64 - _BUCKET_BITS})"
         self._rows = df.selectExpr(f"{stratum} AS stratum", f"{bucket} AS bucket", f"{_tuple(order)} AS place")
-        histogram = aggregate(self._rows, ["stratum", "bucket"], n="count(*)").toArrow().to_pandas()
-        if histogram.stratum.isna().any():
-            raise ValueError("every row needs a label of 0 or 1")
-        self._histograms = {int(name): part.sort_values("bucket") for name, part in histogram.groupby("stratum")}
-        self.sizes = {name: int(part.n.sum()) for name, part in self._histograms.items()}
-
-    def last_rows(self, quotas: Mapping[int, int]) -> dict[int, list]:
-        """For each stratum with a quota, the place in the order of its last chosen row."""
-        buckets, wanted, largest = [], [], 0
-        for stratum, quota in quotas.items():
-            if quota:
-                histogram = self._histograms[stratum]
-                before = histogram.n.cumsum() - histogram.n
-                at = before.index[before < quota][-1]
-                buckets.append(f"(stratum = {stratum} AND bucket = {histogram.bucket[at]})")
-                wanted.append(f"(stratum = {stratum} AND position = {quota - 1 - before[at]})")
-                largest = max(largest, int(histogram.n[at]))
-        if not buckets:
-            return {}
-        numbered = number_rows(self._rows.where(" OR ".join(buckets)), ["stratum"], ["place"], "position", largest)
-        return {row.stratum: list(row.place) for row in numbered.where(" OR ".join(wanted)).collect()}
+        sizes = {f"size_{number}": f"coalesce(sum(if(stratum = {number}, n, 0)), 0)" for number in range(n_strata)}
+        self._histogram, totals = measured_snapshot(
+            aggregate(self._rows, ["stratum", "bucket"], n="count(*)"), n_rows="coalesce(sum(n), 0)", **sizes
+        )
+        self.n_rows = totals["n_rows"]
+        self.sizes = [totals[name] for name in sizes]
+
+    def last_rows(self, quotas: Sequence[int]) -> list[list | None]:
+        """For each stratum, the place in the order of the last row within its quota; None for a quota of 0."""
+        if not any(quotas):
+            return [None] * len(quotas)
+        running = running_totals(self._histogram, ["stratum"], ["bucket"], {"n": "n"}, largest_group=2**_BUCKET_BITS)
+        position = f"get(array({literals(quotas)}), stratum) - 1 - (n_running - n)"
+        buckets = derive(running, position=position).where("position BETWEEN 0 AND n - 1").collect()
+
+        def matching(column: str) -> str:
+            return " OR ".join(f"(stratum = {bucket.stratum} AND {column} = {bucket[column]})" for bucket in buckets)
+
+        largest = max(bucket.n for bucket in buckets)
+        numbered = number_rows(self._rows.where(matching("bucket")), ["stratum"], ["place"], "position", largest)
+        places = {row.stratum: list(row.place) for row in numbered.where(matching("position")).collect()}
+        return [places.get(stratum) for stratum in range(len(quotas))]
 
 
 def validation_quotas(class_sizes: Sequence[int], share: float) -> list[int]:
@@ -95,11 +99,11 @@ class StratifiedSplit:
     ) -> "StratifiedSplit":
         require_columns(df, LABEL, *keys)
         stratum = f"if({LABEL} IN (0, 1), CAST({LABEL} AS INT), NULL)"
-        selector = _Selector(df, stratum, _shuffled_order(keys, settings.seed, "split"))
-        class_sizes = [selector.sizes.get(label, 0) for label in (0, 1)]
-        quotas = validation_quotas(class_sizes, settings.validation_share)
-        last_rows = selector.last_rows(dict(enumerate(quotas)))
-        return cls(list(keys), settings.seed, class_sizes, quotas, [last_rows.get(label) for label in (0, 1)])
+        selector = _Selector(df, stratum, 2, _shuffled_order(keys, settings.seed, "split"))
+        if sum(selector.sizes) < selector.n_rows:
+            raise ValueError("every row needs a label of 0 or 1")
+        quotas = validation_quotas(selector.sizes, settings.validation_share)
+        return cls(list(keys), settings.seed, selector.sizes, quotas, selector.last_rows(quotas))
 
     @property
     def training_sizes(self) -> list[int]:
@@ -120,11 +124,10 @@ class StratifiedSplit:
 def sample_exactly(df: DataFrame, n_rows: int, seed: int = 42, keys: Sequence[str] = (KEY,)) -> tuple[DataFrame, int]:
     """A uniform sample of ``n_rows`` rows, or all if there are fewer, and its size. ``keys`` must identify a row."""
     order = _shuffled_order(keys, seed, "sample")
-    selector = _Selector(df, "0", order)
-    available = selector.sizes.get(0, 0)
-    if available <= n_rows:
-        return df, available
-    return df.where(_up_to(order, selector.last_rows({0: n_rows}).get(0))), n_rows
+    selector = _Selector(df, "0", 1, order)
+    if selector.n_rows <= n_rows:
+        return df, selector.n_rows
+    return df.where(_up_to(order, selector.last_rows([n_rows])[0])), n_rows
 
 
 def fraud_target(n_legit: int, ratio: float) -> int:

@@ -17,7 +17,7 @@ from riskloom.operators import metrics
 from riskloom.operators.counts import cells, column_groups, name_at
 from riskloom.operators.drift import SIZES, compare_counts, drift_statistics, is_drifted, pair_counts
 from riskloom.operators.frames import aggregate, complete, derive
-from riskloom.runtime import broadcast_if_small, concurrently, measured_snapshot, shuffle_width, snapshot, union_all
+from riskloom.runtime import broadcast_if_small, map_concurrently, measured_snapshot, shuffle_width, snapshot, union_all
 from riskloom.schema import SCORE
 from riskloom.settings import DriftSettings
 
@@ -121,7 +121,7 @@ def approx_drift(
     def as_counts(per_column: DataFrame) -> DataFrame:
         return per_column.selectExpr("column_name", "explode(quantiles) AS number", _NO_TEXT, "1L AS n")
 
-    sides = concurrently(baseline.sparkSession, [lambda: quantiles(baseline), lambda: quantiles(current)])
+    sides = map_concurrently(baseline.sparkSession, quantiles, (baseline, current))
     by_rank = drift_statistics(pair_counts(*map(as_counts, sides)), largest_group=2 * _CDF_POINTS)
 
     centres = dict(sides[0].selectExpr("column_name", f"quantiles[{_CDF_POINTS // 2}]").collect())

@@ -25,11 +25,11 @@ class LabelledLog:
         if not self._table.exists():
             self._table.create(rows)
             return
-        new = snapshot(rows.join(self._table.read_partitions_of(rows), REQUEST_KEY, "left_anti"))
-        self._table.replace_partitions(self._table.read_partitions_of(new).unionByName(new))
+        new = snapshot(rows.join(self._table.partitions_to_update(rows), REQUEST_KEY, "left_anti"))
+        self._table.replace_partitions(self._table.partitions_to_update(new).unionByName(new))
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Upsert reported labels. Batches may come in any order, and repeating one changes nothing."""
         winners = snapshot(winning_reports(reports))
-        changing_weeks = self._table.read_partitions_of(outdated_rows(self.read(), winners))
+        changing_weeks = self._table.partitions_to_update(outdated_rows(self._table.read_for_update(), winners))
         self._table.replace_partitions(apply_reports(changing_weeks, winners))

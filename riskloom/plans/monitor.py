@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sqltext import quote
 from riskloom.operators import association, drift, quality
-from riskloom.operators.columns import numeric_columns, text_columns
+from riskloom.operators.columns import numeric_columns, row_keys, text_columns
 from riskloom.operators.counts import IS_USABLE, VALUE, value_counts
 from riskloom.operators.frames import aggregate, complete, derive, stack_labelled
 from riskloom.operators.sampling import sample_exactly
-from riskloom.runtime import concurrently, counted_snapshot
+from riskloom.runtime import counted_snapshot, map_concurrently
 from riskloom.schema import LABEL, TABLES
 from riskloom.settings import DriftSettings
 from riskloom.sources.tables import read_by_extension, write_parquet
@@ -119,7 +119,7 @@ def _write_all(spark: SparkSession, reports: Reports, output: str) -> list[DataF
     def write(name: str) -> DataFrame:
         return write_parquet(reports[name](), f"{output}/{name}")
 
-    return concurrently(spark, (partial(write, name) for name in reports), width=len(reports))
+    return map_concurrently(spark, write, reports)
 
 
 def _target_reports(comparison: Comparison) -> Reports:
@@ -159,7 +159,7 @@ def monitor(
     """
     baseline, current = (read_by_extension(spark, path, _KNOWN_TYPES) for path in (baseline_path, current_path))
     if baseline_rows:
-        baseline, _ = sample_exactly(baseline, baseline_rows)
+        baseline, _ = sample_exactly(baseline, baseline_rows, keys=row_keys(baseline))
     comparison = Comparison.of(baseline, current, settings, max_columns)
     reports = {
         "drift": comparison.drift,

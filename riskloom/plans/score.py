@@ -9,7 +9,7 @@ from riskloom.operators.frames import derive
 from riskloom.operators.identity import join_identity
 from riskloom.operators.requests import RECORDS, flatten, parse_requests, rejected
 from riskloom.runtime import concurrently, snapshot, spread
-from riskloom.schema import KEY, LOGGED_FIELDS, REQUEST_KEY, SCORE, VERSION
+from riskloom.schema import KEY, LABEL, LOGGED_INPUTS, REQUEST_KEY, SCORE, VERSION
 from riskloom.sources.tables import table_path, write_parquet
 
 RESPONSE = (SCORE, "is_fraud", "threshold", VERSION)
@@ -31,7 +31,7 @@ def log_entries(parsed: DataFrame, model: FraudModel, threshold: float | None =
     """The accepted requests as rows of the prediction log: body, monitored fields as sent, and response."""
     request = [REQUEST_KEY, "logged_at", "body"]
     flat = flatten(parsed.withColumnRenamed("received_at", "logged_at"), request)
-    scored = model.score(flat, [*request, *LOGGED_FIELDS, "devicetype", "deviceinfo"], threshold)
+    scored = model.score(flat, [*request, *LOGGED_INPUTS], threshold)
     return derive(scored, log_date=day_of("logged_at"))
 
 
@@ -59,10 +59,8 @@ def score_requests(
     parsed = snapshot(parse_requests(distinct_requests(requests)))
     log, refused = concurrently(
         requests.sparkSession,
-        [
-            lambda: write_parquet(log_entries(parsed, model, threshold), table_path(output, "prediction_log")),
-            lambda: write_parquet(rejections(parsed), table_path(output, "rejected")),
-        ],
+        lambda: write_parquet(log_entries(parsed, model, threshold), table_path(output, "prediction_log")),
+        lambda: write_parquet(rejections(parsed), table_path(output, "rejected")),
     )
     return responses(log, refused)
 
@@ -74,7 +72,14 @@ def score_transactions(
     output: str,
     version: str | None = None,
     threshold: float | None = None,
+    with_inputs: bool = False,
 ) -> DataFrame:
-    """Score every row of the joined tables with a registered model and overwrite the table at ``output``."""
+    """Score every row of the joined tables with a registered model and overwrite the table at ``output``.
+
+    ``with_inputs`` keeps the label and the monitored fields. The table can then serve as a baseline
+    against which monitoring tests the score as well as the inputs.
+    """
     model = registry.load(version)
-    return write_parquet(model.score(join_identity(spread(transactions, KEY), identity), [KEY], threshold), output)
+    joined = join_identity(spread(transactions, KEY), identity)
+    inputs = [name for name in (LABEL, *LOGGED_INPUTS) if with_inputs and name in joined.columns]
+    return write_parquet(model.score(joined, [KEY, *inputs], threshold), output)

@@ -9,7 +9,7 @@ from riskloom.operators.identity import join_audit, joined_value_counts
 from riskloom.plans import preprocess as preprocessing
 from riskloom.plans.project import Project, RawTables
 from riskloom.queries.common import dataset, joined_dataset, pack
-from riskloom.runtime import concurrently, scratch_folder, snapshot
+from riskloom.runtime import map_concurrently, scratch_folder, snapshot
 from riskloom.schema import (
     FIELDS,
     IDENTITY_FIELDS,
@@ -114,8 +114,8 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of new data that the training dictionaries have no code for."""
-    counts = (lambda name=name: _filled_text_counts(spark, data_dir, name) for name in ("train", "test"))
-    return encode.unseen_categories(*concurrently(spark, counts))
+    known, new = map_concurrently(spark, lambda name: _filled_text_counts(spark, data_dir, name), ("train", "test"))
+    return encode.unseen_categories(known, new)
 
 
 def hash_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from riskloom.functions.sqltext import literal
 from riskloom.ml.preparation import Preparation
 from riskloom.operators import association, columns, features, impute
 from riskloom.operators.counts import value_counts
-from riskloom.operators.encode import FrequencyEncoder, frequency_table
+from riskloom.operators.encode import FrequencyEncoder, frequency_table, hash_encode
 from riskloom.operators.identity import JOIN_WEIGHT, with_join_weight
 from riskloom.operators.versions import latest_active
 from riskloom.queries.common import dataset, joined_dataset
@@ -43,12 +43,20 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     columns.require_columns(transactions, LABEL)
     preparation, joined = concurrently(
         spark,
-        [lambda: Preparation.fit_joined(transactions, identity), lambda: joined_dataset(spark, data_dir, "train")],
+        lambda: Preparation.fit_joined(transactions, identity),
+        lambda: joined_dataset(spark, data_dir, "train"),
     )
     table = preparation.assemble(joined, [KEY, LABEL]).withColumnRenamed(LABEL, "label")
     return table.withMetadata(FEATURES, {"feature_names": preparation.feature_names})
 
 
+def split_features_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input that needs no fitting: the label, and every field with text hashed and missing values as 0."""
+    joined = joined_dataset(spark, data_dir, "train")
+    table, feature_names = columns.split_features_target(hash_encode(joined, columns.text_columns(joined)))
+    return table.withMetadata(FEATURES, {"feature_names": feature_names})
+
+
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the inputs of the latest active model, in its order, for every new transaction."""
     model = latest_active(read_table(spark, data_dir, "model_versions"))

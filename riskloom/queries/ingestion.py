@@ -36,9 +36,9 @@ def read_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     stem = f"{scratch_folder(spark, 'formats')}/prediction_log"
     concurrently(
         spark,
-        [lambda: tables.write_parquet(log, f"{stem}.parquet"), lambda: tables.write_csv(spread(log), f"{stem}.csv")],
+        lambda: tables.write_parquet(log, f"{stem}.parquet"),
+        lambda: tables.write_csv(spread(log), f"{stem}.csv"),
     )
-    loaded = {
-        suffix: tables.read_by_extension(spark, f"{stem}.{suffix}", dict(log.dtypes)) for suffix in ("parquet", "csv")
-    }
+    types = dict(log.dtypes)
+    loaded = {suffix: tables.read_by_extension(spark, f"{stem}.{suffix}", types) for suffix in ("parquet", "csv")}
     return stack_labelled("file_format", loaded)

@@ -1,7 +1,5 @@
 """Profiles of the training data and of the prediction log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import association, quality, sketches
@@ -11,7 +9,7 @@ from riskloom.operators.drift import pair_counts
 from riskloom.operators.frames import complete, stack_labelled
 from riskloom.plans.monitor import Comparison
 from riskloom.queries.common import monitored_sides
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, map_concurrently
 from riskloom.schema import (
     KEY,
     LABEL,
@@ -35,9 +33,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.numeric_profile(value_counts(side, columns), columns)
 
     sides = monitored_sides(spark, data_dir)
-    return stack_labelled(
-        "side", dict(zip(sides, concurrently(spark, (partial(profile, side) for side in sides.values()))))
-    )
+    return stack_labelled("side", dict(zip(sides, map_concurrently(spark, profile, sides.values()))))
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +69,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def summarise(name: str) -> DataFrame:
         return quality.table_summary(read_table(spark, data_dir, name).drop(KEY, REQUEST_KEY))
 
-    summaries = concurrently(spark, (partial(summarise, name) for name in RAW_TABLES), width=len(RAW_TABLES))
+    summaries = map_concurrently(spark, summarise, RAW_TABLES)
     return stack_labelled("table_name", dict(zip(RAW_TABLES, summaries)))
 
 
@@ -89,14 +85,13 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each monitored input goes with the label on both sides, and with the logged score."""
     baseline, log = monitored_sides(spark, data_dir).values()
     numeric = numeric_fields(LOGGED_FIELDS)
+
+    def score_correlations() -> DataFrame:
+        per_column = complete(association.score_correlations(log, numeric), numeric, zeros=["n_pairs"])
+        return stack_labelled("side", {"current": per_column})
+
     with_label, with_score = concurrently(
-        spark,
-        [
-            lambda: Comparison.of(baseline, log).label_correlations(),
-            lambda: stack_labelled(
-                "side", {"current": complete(association.score_correlations(log, numeric), numeric, ["n_pairs"])}
-            ),
-        ],
+        spark, lambda: Comparison.of(baseline, log).label_correlations(), score_correlations
     )
     both = stack_labelled("outcome", {LABEL: with_label, SCORE: with_score})
     return both.select("side", "outcome", "column_name", *association.MEASURES)

@@ -13,9 +13,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import batched
 from typing import Any
 
@@ -28,6 +29,10 @@ from riskloom.sources import files
 MAX_GROUP_ROWS = "spark.riskloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 
+# A row with all its fields costs a task about as much as this many narrow ones.
+WIDE_ROW_COST = 20
+
+_MAX_CONCURRENT_ACTIONS = 6
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -90,6 +95,15 @@ def counted_snapshot(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["n_rows"]
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     """Hint a broadcast if the measured size allows it; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if n_bytes <= max_broadcast_bytes(df.sparkSession) else df
@@ -117,8 +131,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]], width: int = 4) -> list[Any]:
+def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(width) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
+
+
+def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    return concurrently(spark, *(partial(action, item) for item in items))

@@ -56,6 +56,7 @@ LOGGED_FIELDS = (
     + _numbered("m{}", range(1, 10))
     + _numbered("v{}", (53, 54, 61, 62, 75, 76, 82, 83, 87, 169, 201, 257, 258))
 )
+LOGGED_INPUTS = (*LOGGED_FIELDS, "devicetype", "deviceinfo")
 
 
 def numeric_fields(fields: Iterable[str]) -> list[str]:
@@ -87,7 +88,7 @@ TABLES = {
         VERSION: "string",
         SCORE: "double",
         LABEL: "int",
-        **field_types(LOGGED_FIELDS + ("devicetype", "deviceinfo")),
+        **field_types(LOGGED_INPUTS),
     },
     "label_reports": {REQUEST_KEY: "bigint", "reported_at": "timestamp_ntz", LABEL: "int"},
 }

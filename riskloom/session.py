@@ -14,6 +14,15 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A JVM set up for throughput and for many generated classes. Huge pages exist on Linux only.
+_LOCAL_JVM = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=768m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources come from ``spark-submit`` or from ``options``."""
@@ -25,7 +34,7 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": " ".join([*_LOCAL_JVM, f"-Xms{memory}"]),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -84,6 +85,13 @@ def publish_record(spark: SparkSession, path: str, record: dict[str, Any]) -> No
     move(spark, draft, path)
 
 
+def settle_record(spark: SparkSession, path: str, compute: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+    """The record at ``path``. It is computed only if it does not exist, so a restarted job sees the same one."""
+    if not exists(spark, path):
+        publish_record(spark, path, compute())
+    return read_record(spark, path)
+
+
 class OwnFolder:
     """A new, uniquely named folder, which is therefore safe to delete again."""
 

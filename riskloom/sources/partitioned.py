@@ -20,7 +20,7 @@ class UpdatableTable:
     """A plain Parquet table with one writer, whose new partitions are computed from its old ones.
 
     Spark swaps partitions one by one, so an application that dies in the middle could lose one. The
-    new partitions are therefore staged in full first. Whoever opens the table next finishes the swap.
+    new partitions are therefore staged in full first. The next writer finishes the swap.
     """
 
     spark: SparkSession
@@ -39,22 +39,25 @@ class UpdatableTable:
         return files.exists(self.spark, self._schema_file)
 
     def create(self, rows: DataFrame) -> None:
-        clustered = rows.hint("rebalance", self.partition_column)
-        clustered.write.mode("overwrite").partitionBy(self.partition_column).parquet(self.path)
+        overwrite_partitions(rows.hint("rebalance", self.partition_column), self.path, self.partition_column)
         files.publish_record(self.spark, self._schema_file, {"ddl": rows.schema.toNullable().toDDL()})
 
     def read(self) -> DataFrame:
+        return self._scan(self.path)
+
+    def read_for_update(self) -> DataFrame:
+        """The table, after finishing any update that an earlier writer left halfway."""
         for name in files.list_names(self.spark, self._staging):
             staged = f"{self._staging}/{name}"
             if files.is_complete(self.spark, staged) and not files.exists(self.spark, f"{staged}/_APPLIED"):
                 self._apply(staged)
                 files.write_text(self.spark, f"{staged}/_APPLIED", "")
-        return self._scan(self.path)
+        return self.read()
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+    def partitions_to_update(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` has data for. Only partition names are collected."""
         touched = [value for (value,) in rows.select(self.partition_column).distinct().collect()]
-        return self.read().where(F.col(self.partition_column).isin(touched))
+        return self.read_for_update().where(F.col(self.partition_column).isin(touched))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         staged = files.OwnFolder(self.spark, self._staging)

@@ -8,6 +8,7 @@ from riskloom.functions.sqltext import array, quote
 from riskloom.operators.counts import name_at
 from riskloom.operators.features import FREQUENCY_COLUMNS
 from riskloom.operators.frames import aggregate, derive
+from riskloom.runtime import cached
 from riskloom.sources.partitioned import UpdatableTable
 from riskloom.streaming.runner import StreamJob, StreamOptions, start
 
@@ -44,13 +45,10 @@ def track_frequencies(
         table.create(_counts(training, columns).selectExpr(*_KEY, "n AS n_initial", "0L AS n_added", "n AS n_total"))
 
     def upsert(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        try:
-            both = table.read_partitions_of(changed).unionByName(changed, allowMissingColumns=True)
+        with cached(changed):
+            both = table.partitions_to_update(changed).unionByName(changed, allowMissingColumns=True)
             merged = aggregate(both, _KEY, n_initial="coalesce(max(n_initial), 0)", n_added="max(n_added)")
             table.replace_partitions(derive(merged, n_total="n_initial + n_added"))
-        finally:
-            changed.unpersist()
 
     added = _counts(transactions, columns).withColumnRenamed("n", "n_added")
     query = start(spark, added.writeStream.outputMode("update").foreachBatch(upsert), options)

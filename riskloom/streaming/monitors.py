@@ -103,20 +103,21 @@ class FrozenBins:
     ) -> "FrozenBins":
         """The bins stored in ``folder``. Only the first call derives them, so a restart cannot shift them."""
         spark = baseline.sparkSession
-        manifest, table = f"{folder}/bins.json", f"{folder}/counts"
-        if not files.exists(spark, manifest):
+        table = f"{folder}/counts"
+
+        def freeze() -> dict:
             cuts = cls._quantile_cuts(baseline, columns, n_bins)
             stored = write_parquet(_binned(baseline, cuts), table)
             sizes = aggregate(stored, ["position"], n="sum(n)", n_bytes="sum(octet_length(bin) + 64)").collect()
             totals = {size.position: size.n for size in sizes}
-            record = {
+            return {
                 "cuts": cuts,
                 "totals": [totals.get(position, 0) for position in range(len(cuts))],
                 "n_bytes": sum(size.n_bytes for size in sizes),
             }
-            files.publish_record(spark, manifest, record)
-        counts = spark.read.schema("position int, bin string, n bigint").parquet(table)
-        return cls(counts=counts, **files.read_record(spark, manifest))
+
+        frozen = files.settle_record(spark, f"{folder}/bins.json", freeze)
+        return cls(counts=spark.read.schema("position int, bin string, n bigint").parquet(table), **frozen)
 
     @staticmethod
     def _quantile_cuts(baseline: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str, list[float] | None]:

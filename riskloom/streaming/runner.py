@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.operators.frames import derive, from_records
+from riskloom.runtime import cached
 from riskloom.schema import REQUEST_KEY, TABLES, ddl
 from riskloom.sources import files
 from riskloom.sources.partitioned import overwrite_partitions
@@ -48,6 +49,12 @@ class StreamJob:
     query: StreamingQuery
     table: Callable[[], DataFrame]
 
+    def catch_up(self) -> None:
+        """Wait until everything that has arrived by now is processed. The stream keeps running."""
+        # The first wait can be ended by a trigger that had listed the files just before the call.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
+
     def finish(self) -> DataFrame:
         """Wait until the stream stops, and read its table."""
         self.query.awaitTermination()
@@ -119,11 +126,8 @@ def keep_current(
     schema = report(from_records(spark, [], totals.schema.toDDL())).schema
 
     def refresh(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             overwrite_partitions(derive(report(batch), part=partition).repartition("part"), path, "part")
-        finally:
-            batch.unpersist()
 
     files.make_folder(spark, path)
     query = start(spark, totals.writeStream.outputMode("complete").foreachBatch(refresh), options)

@@ -1,6 +1,7 @@
 """Validating, scoring and logging requests as they arrive."""
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.metrics import decide
 from riskloom.operators.requests import REASONS, parse_requests
 from riskloom.plans.score import log_entries, rejections, responses
-from riskloom.runtime import concurrently, shuffle_width
+from riskloom.runtime import cached, concurrently, shuffle_width
 from riskloom.schema import REQUEST_KEY, SCORE, VERSION
 from riskloom.sources import files
 from riskloom.sources.partitioned import overwrite_partitions
@@ -71,23 +72,23 @@ def _score_batches(
     requests: DataFrame, model_for: Callable[[int], FraudModel], output: str, options: StreamOptions
 ) -> StreamJob:
     spark = requests.sparkSession
-    paths = [table_path(output, name) for name in ("prediction_log", "rejected")]
+    log_path, rejected_path = paths = [table_path(output, name) for name in ("prediction_log", "rejected")]
+    stream_id = files.settle_record(spark, f"{options.checkpoint}/stream.json", lambda: {"id": uuid.uuid4().hex})["id"]
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch owns its partitions, so repeating it after a failure replaces what it had written.
-        def write(rows: DataFrame, path: str) -> None:
-            owned = derive(_by_day(rows, math.ceil(n_requests / _ROWS_PER_FILE)), batch_id=literal(batch_id))
-            overwrite_partitions(owned, path, "log_date", "batch_id")
+        # A batch owns its partitions, so repeating it after a failure replaces only what it had written.
+        def write(rows: DataFrame, path: str, n_requests: int) -> None:
+            gathered = _by_day(rows, math.ceil(n_requests / _ROWS_PER_FILE))
+            overwrite_partitions(derive(gathered, batch=literal(f"{stream_id}-{batch_id}")), path, "log_date", "batch")
 
         model = model_for(batch_id)
-        try:
-            if n_requests := batch.persist().count():
+        with cached(batch):
+            if n_requests := batch.count():
                 concurrently(
                     spark,
-                    [lambda: write(log_entries(batch, model), paths[0]), lambda: write(rejections(batch), paths[1])],
+                    lambda: write(log_entries(batch, model), log_path, n_requests),
+                    lambda: write(rejections(batch), rejected_path, n_requests),
                 )
-        finally:
-            batch.unpersist()
 
     for path in paths:
         files.make_folder(spark, path)
@@ -123,9 +124,7 @@ def score_stream_with_rollout(
     def model_for(batch_id: int) -> FraudModel:
         nonlocal model
         note = f"{options.checkpoint}/model_versions/{batch_id}.json"
-        if not files.exists(spark, note):
-            files.publish_record(spark, note, {VERSION: serving_version()})
-        version = files.read_record(spark, note)[VERSION]
+        version = files.settle_record(spark, note, lambda: {VERSION: serving_version()})[VERSION]
         if version != model.version:
             model = registry.load(version)
         return model

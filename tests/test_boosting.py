@@ -76,6 +76,18 @@ def test_training_does_not_depend_on_row_order(spark):
     assert boost(rows, len(points), settings) == boost(rows.repartition(3), len(points), settings)
 
 
+def test_training_survives_the_loss_of_cached_rows(spark, monkeypatch):
+    def lose_cache_then_read(forest):
+        spark.catalog.clearCache()
+        return read_splits(forest)
+
+    points, _, rows = sample(spark, 7, n_rows=3000)
+    settings = BoostingSettings(n_estimators=4, max_depth=2, learning_rate=0.25)
+    undisturbed = boost(rows, len(points), settings)
+    monkeypatch.setattr("riskloom.ml.boosting.read_splits", lose_cache_then_read)
+    assert boost(rows, len(points), settings) == undisturbed
+
+
 def test_boosting_stops_when_held_out_precision_stalls(spark):
     (_, _, rows), (_, labels, held_out) = sample(spark, 3), sample(spark, 4)
     settings = BoostingSettings(max_depth=3, learning_rate=0.1, patience=6)

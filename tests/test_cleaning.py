@@ -6,8 +6,11 @@ from riskloom.ml.preparation import Preparation
 from riskloom.operators import columns, encode, impute
 from riskloom.operators.counts import value_counts
 from riskloom.operators.identity import join_identity, joined_value_counts
+from riskloom.queries import cleaning, features
+from riskloom.queries.common_sql import JOINED_TRAIN
+from riskloom.schema import FIELDS, TEXT_FIELDS
 from riskloom.settings import CleaningSettings, FeatureSettings
-from tests.support import column, keyed, physical_plan
+from tests.support import column, duck, keyed, physical_plan
 
 NAN, INF = math.nan, math.inf
 
@@ -149,6 +152,30 @@ def test_features_and_target_are_split(payments):
         columns.split_features_target(payments.drop("isfraud"))
 
 
+def test_unfitted_model_input_holds_every_field_of_every_joined_row(spark, awkward_tables):
+    table = features.split_features_target(spark, awkward_tables)
+    assert table.schema["features"].metadata["feature_names"] == list(FIELDS)
+
+    joined = duck(f"FROM {JOINED_TRAIN}", awkward_tables).to_pylist()
+    texts = {row[name] for row in joined for name in TEXT_FIELDS}
+    pairs = spark.createDataFrame([(text, text) for text in texts], "text string, code string")
+    buckets = dict(encode.hash_encode(pairs, ["code"]).collect())
+
+    def number(value):
+        return buckets[value] if isinstance(value, str) else 0 if value is None or math.isnan(value) else value
+
+    expected = ((row["transactionid"], row["isfraud"], [number(row[name]) for name in FIELDS]) for row in joined)
+    assert sorted(table.collect()) == sorted(expected)
+
+
+def test_hashing_keeps_every_text_of_every_row(spark, awkward_tables):
+    hashed = cleaning.hash_encode(spark, awkward_tables).collect()
+    rows = duck("FROM test_identity", awkward_tables).to_pylist()
+    expected = [(row["transactionid"], *cell) for row in rows for cell in row.items() if isinstance(cell[1], str)]
+    assert sorted(row[:3] for row in hashed) == sorted(expected)
+    assert len({row[2:] for row in hashed}) == len({row.category for row in hashed})
+
+
 def test_alignment_gives_zero_for_all_but_exactly_named_numeric_fields(payments):
     aligned = columns.align_features(payments, ["card1", "Card1", "productcd", "transactionid", "absent", "card1"])
     assert column(aligned, "features")[0] == [40.0, 0.0, 0.0, 0.0, 0.0, 40.0]

@@ -50,7 +50,7 @@ def test_a_published_record_is_never_replaced(spark, tmp_path):
     assert files.read_record(spark, path) == {"text": "café"}
 
 
-def test_an_interrupted_update_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_an_interrupted_update_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch):
     table = UpdatableTable(spark, str(tmp_path / "table"), "part")
     table.create(spark.range(4).selectExpr("id", "int(id % 2) AS part"))
     overwrite = partitioned.overwrite_partitions
@@ -62,7 +62,7 @@ def test_an_interrupted_update_is_finished_by_the_next_reader(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(partitioned, "overwrite_partitions", die_halfway)
         table.replace_partitions(table.read().selectExpr("id + 10 AS id", "part"))
-    assert set(keyed(table.read(), "id")) == {10, 11, 12, 13}
+    assert set(keyed(table.read_for_update(), "id")) == {10, 11, 12, 13}
 
     table.replace_partitions(table.read().where("part = 1").selectExpr("id + 10 AS id", "part"))
     assert set(keyed(table.read(), "id")) == {10, 21, 12, 23}

@@ -156,7 +156,7 @@ def test_a_running_stream_follows_a_deployment_and_repeats_a_batch_unchanged(spa
         for half, version in enumerate("12"):
             registry.set_stage(version, "Production")
             feed.deliver("predict_requests", half)
-            job.query.processAllAvailable()
+            job.catch_up()
     finally:
         job.query.stop()
     decisions = keyed(job.table(), "request_id")
