@@ -1,6 +1,7 @@
 """Command line for the jobs. Run ``python -m riskloom --help``, or hand ``__main__.py`` to ``spark-submit``."""
 
 import argparse
+import logging
 import os
 import tomllib
 from collections.abc import Callable, Sequence
@@ -219,4 +220,6 @@ def _session() -> SparkSession:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
     settings = _settings(args)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     return args.run(spark or _session(), args, settings) or 0

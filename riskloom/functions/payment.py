@@ -6,9 +6,17 @@ from riskloom.functions.sqltext import literals
 # Transaction times are seconds since the start of this day.
 TIME_ORIGIN = "2017-12-01"
 
-# The most used mail providers. Anonymised data has ".example" in place of ".com".
-TOP_MAIL_PROVIDERS = ("gmail", "yahoo", "hotmail", "outlook", "live", "icloud", "anonymous", "protonmail")
-TOP_MAIL_SUFFIXES = (".com", ".example")
+# The most used mail domains. Anonymised data has ".example" in place of ".com".
+TOP_MAIL_DOMAINS = (
+    "gmail.com",
+    "yahoo.com",
+    "hotmail.com",
+    "outlook.com",
+    "live.com",
+    "icloud.com",
+    "anonymous.com",
+    "protonmail.com",
+)
 
 _DAY_SECONDS = 86_400
 _CALENDAR_SECONDS = 9e12
@@ -71,8 +79,8 @@ def is_whole(amount: str) -> str:
 
 
 def is_top_domain(domain: str) -> str:
-    domains = (provider + suffix for provider in TOP_MAIL_PROVIDERS for suffix in TOP_MAIL_SUFFIXES)
-    return flag(f"lower({domain}) IN ({literals(domains)})")
+    anonymised = (name.replace(".com", ".example") for name in TOP_MAIL_DOMAINS)
+    return flag(f"lower({domain}) IN ({literals([*TOP_MAIL_DOMAINS, *anonymised])})")
 
 
 def is_anonymous_domain(domain: str) -> str:

@@ -10,6 +10,7 @@ Growing a tree takes one pass over the data per level. Gradients barely move bet
 learning rate, so several differently sampled trees share the gradients and the passes.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -30,6 +31,8 @@ from riskloom.runtime import measured_snapshot, snapshot
 from riskloom.schema import FEATURES, LABEL, SCORE
 from riskloom.settings import BoostingSettings
 
+_log = logging.getLogger(__name__)
+
 # The trees of one pass together take at most this much of a full Newton step.
 _MAX_JOINT_STEP = 0.5
 _PASSES_PER_SNAPSHOT = 5
@@ -47,7 +50,7 @@ def trees_per_pass(settings: BoostingSettings) -> int:
 
 
 def best_rounds(history: Sequence[float]) -> list[int]:
-    """For each boosting round, the earliest one so far with the highest score. Both count from 1."""
+    """After each tree, the smallest number of trees that has had the highest score so far."""
     best: list[int] = []
     for number, score in enumerate(history, 1):
         best.append(number if not best or score > history[best[-1] - 1] else best[-1])
@@ -125,20 +128,17 @@ def _grow_pass(rows: DataFrame, n_trees: int, seed: int, settings: BoostingSetti
 
     placed = forest.transform(gradients).withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
     per_leaf = aggregate(
-        placed.selectExpr("posexplode(leaves) AS (tree, leaf)", "residual", "hessian"),
+        placed.selectExpr("posexplode_outer(leaves) AS (tree, leaf)", "residual", "hessian"),
         ["tree", "leaf"],
         residual="sum(residual)",
         hessian="sum(hessian)",
     ).collect()
-    trees = [
-        _with_leaf_values(
-            tree, {row.leaf: (row.residual, row.hessian) for row in per_leaf if row.tree == index}, settings
-        )
-        for index, tree in enumerate(read_splits(forest))
-    ]
-    steps = (
-        f"get(array({literals(t.value[leaf] for leaf in t.leaves)}), leaves[{index}])" for index, t in enumerate(trees)
-    )
+    trees, steps = [], []
+    for index, splits in enumerate(read_splits(forest)):
+        leaf_sums = {row.leaf: (row.residual, row.hessian) for row in per_leaf if row.tree == index}
+        tree = _with_leaf_values(splits, leaf_sums, settings)
+        trees.append(tree)
+        steps.append(f"get(array({literals(tree.value[leaf] for leaf in tree.leaves)}), leaves[{index}])")
     return trees, placed.selectExpr(LABEL, "weight", FEATURES, f"margin + {' + '.join(steps)} AS margin")
 
 
@@ -158,6 +158,7 @@ def _grow(rows: DataFrame, base_margin: float, settings: BoostingSettings) -> It
             seed = int(np.random.default_rng([abs(settings.seed), index]).integers(2**62))
             new_trees, rows = _grow_pass(rows, min(per_pass, settings.n_estimators - grown), seed, settings)
             trees = trees + new_trees
+            _log.info("grew %d of at most %d trees", len(trees), settings.n_estimators)
             yield BoostedTrees(base_margin, trees)
     finally:
         cached.unpersist()
@@ -165,9 +166,8 @@ def _grow(rows: DataFrame, base_margin: float, settings: BoostingSettings) -> It
 
 def _latest_average_precisions(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_held_out: int) -> list[float]:
     staged = held_out.select(LABEL, model.staged_probabilities(n_stages).alias("staged"))
-    per_stage = measure(
-        staged.selectExpr(LABEL, f"posexplode(staged) AS (stage, {SCORE})"), ["stage"], largest_group=n_held_out
-    )
+    scored = staged.selectExpr(LABEL, f"posexplode_outer(staged) AS (stage, {SCORE})")
+    per_stage = measure(scored, ["stage"], largest_group=n_held_out)
     return [score for _, score in sorted(per_stage.select("stage", "average_precision").collect())]
 
 
@@ -194,6 +194,7 @@ def boost_until_stalled(
             history += _latest_average_precisions(model, len(model.trees) - len(history), held_out, n_held_out)
             if not history or history[0] is None:
                 raise ValueError("early stopping needs fraud among the held-out rows")
+            _log.info("held-out average precision is %.4f, and at best %.4f", history[-1], max(history))
             for number, best in enumerate(best_rounds(history), 1):
                 if number - best >= settings.patience:
                     return model.first(best), history[:number]

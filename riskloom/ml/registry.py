@@ -9,6 +9,7 @@
     The stages of the versions after the n-th change, which doubles as an audit trail.
 """
 
+import logging
 import re
 import uuid
 from dataclasses import asdict, dataclass, replace
@@ -27,6 +28,8 @@ from riskloom.schema import VERSION
 from riskloom.settings import Settings
 from riskloom.sources import files
 
+_log = logging.getLogger(__name__)
+
 NO_STAGE, PRODUCTION, ARCHIVED = "None", "Production", "Archived"
 STAGES = (*ACTIVE_STAGES, ARCHIVED)
 
@@ -79,7 +82,9 @@ class Registry:
             raise LookupError(f"the registry {self.root} has no version {version}")
         if stages[version] != stage:
             displaced = {other: ARCHIVED for other in stages if stages[other] == stage == PRODUCTION}
-            files.publish_record(self.spark, f"{self.root}/stages/{change}.json", stages | displaced | {version: stage})
+            changed = stages | displaced | {version: stage}
+            files.publish_record(self.spark, f"{self.root}/stages/{change}.json", changed)
+            _log.info("moved version %s to the stage %s", version, stage)
 
     def register(self, model: FraudModel, version: int | None = None, tag: str | None = None) -> FraudModel:
         """Save a model under the given or the next version, and return it with that version."""
@@ -99,6 +104,7 @@ class Registry:
         }
         number = version or max(self._numbers("versions"), default=0) + 1
         files.publish_record(self.spark, f"{self.root}/versions/{number}.json", manifest)
+        _log.info("registered version %d in %s", number, self.root)
         return replace(model, version=str(number))
 
     def load(self, version: str | int | None = None) -> FraudModel:

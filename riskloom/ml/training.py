@@ -1,5 +1,6 @@
 """From labelled rows to a measured model."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from riskloom.runtime import cached, concurrently, snapshot, spread
 from riskloom.schema import COPY, FEATURES, KEY, LABEL, SCORE
 from riskloom.settings import FeatureSettings, OversamplingSettings, Settings
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -69,6 +72,7 @@ def train(holdout: Holdout, settings: Settings, neighborhood: FraudNeighborhood
         neighborhood = neighborhood or holdout.neighborhood(settings.oversampling.neighbors)
         rows = rows.unionByName(neighborhood.draw(n_synthetic, settings.oversampling.seed), allowMissingColumns=True)
     train_size, val_size = sum(holdout.split.training_sizes) + n_synthetic, sum(holdout.split.quotas)
+    _log.info("training on %d rows, %d of them synthetic; %d are held out", train_size, n_synthetic, val_size)
 
     with cached(holdout.validation.select(LABEL, FEATURES)) as held_out:
         trees, history = boost_until_stalled(rows, train_size, held_out, val_size, settings.boosting)

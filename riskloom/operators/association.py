@@ -89,6 +89,7 @@ def score_correlations(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fraud_rate_by_bin(per_value: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
     """Sum ``n_legit`` and ``n_fraud`` per category or per equal-width range. All groups share the same ranges."""
+    # One row per column, whatever the size of the data.
     spans = aggregate(per_value, ["column_name"], low="min(number)", high="max(number)")
     place = f"least({n_bins - 1}, floor(coalesce(try_divide({n_bins} * (number - low), high - low), 0)))"
     binned = derive(per_value.join(F.broadcast(spans), "column_name"), bin=f"coalesce(text, CAST({place} AS STRING))")

@@ -15,7 +15,7 @@ from riskloom.operators.columns import numeric_columns, text_columns
 from riskloom.operators.counts import IS_USABLE, VALUE, cells, value_counts
 from riskloom.operators.frames import aggregate, complete, complete_keys, derive
 from riskloom.operators.ordered import running_totals
-from riskloom.schema import COPY, KEY, LABEL, REQUEST_KEY, SCORE
+from riskloom.schema import COPY, FIELDS, KEY, LABEL, REQUEST_KEY, SCORE
 from riskloom.settings import DriftSettings
 
 SIZES = ("n_baseline", "n_current")
@@ -25,15 +25,15 @@ VERDICT = ("method", "score", "drifted")
 MIN_DEVIATION = 0.001
 
 # The columns that a short report covers first, most telling first.
-PRIORITY_FEATURES = ("tx_amt_log", "tx_hour", "tx_dayofweek", "tx_is_weekend", "email_domain_match", "card1_freq")
 PRIORITY_COLUMNS = (
-    *"transactionamt transactiondt productcd card1 card2 card3 card4 card5 card6".split(),
-    *"addr1 addr2 dist1 dist2 p_emaildomain r_emaildomain".split(),
-    *"c1 c2 c3 c4 c5 c6 c13 c14 d1 d2 d3 d4 d10 d15".split(),
-    *"v258 v257 v201 v169 v87 v82 v83 v53 v54 v75 v76 v61 v62".split(),
-    *PRIORITY_FEATURES,
-    LABEL,
+    "transactionamt", "transactiondt", "productcd", "card1", "card2", "card3", "card4", "card5", "card6",
+    "addr1", "addr2", "dist1", "dist2", "p_emaildomain", "r_emaildomain",
+    "c1", "c2", "c3", "c4", "c5", "c6", "c13", "c14", "d1", "d2", "d3", "d4", "d10", "d15",
+    "v258", "v257", "v201", "v169", "v87", "v82", "v83", "v53", "v54", "v75", "v76", "v61", "v62",
+    "tx_amt_log", "tx_hour", "tx_dayofweek", "tx_is_weekend", "email_domain_match", "card1_freq",
+    "isfraud",
 )
+PRIORITY_FEATURES = tuple(name for name in PRIORITY_COLUMNS if name not in (*FIELDS, LABEL))
 
 # The column of ``drift_statistics`` that is each method's score.
 DISTANCES = {"wasserstein": "wasserstein", "jensen_shannon": "jensen_shannon"}
@@ -197,6 +197,7 @@ def column_drift(statistics: DataFrame, settings: DriftSettings = DriftSettings(
 
 def with_dataset_verdict(per_column: DataFrame, settings: DriftSettings = DriftSettings()) -> DataFrame:
     """Add how many of the columns drifted, and whether that share means that the dataset did."""
+    # The window spans one row per column, whatever the size of the data.
     counted = derive(per_column, n_drifted="count_if(drifted) OVER ()", drift_share="avg(if(drifted, 1, 0)) OVER ()")
     return derive(counted, dataset_drift=f"drift_share >= {literal(settings.dataset_share)}")
 

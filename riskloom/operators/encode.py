@@ -66,6 +66,7 @@ def hash_buckets(df: DataFrame, columns: Sequence[str], keep: Sequence[str], buc
 def unseen_categories(known_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     """The texts in filled ``new_counts`` that ``known_counts`` lacks, with their share of the new rows."""
     new_counts = snapshot(new_counts)
+    # One row per column, whatever the size of the data.
     per_column = aggregate(new_counts, ["column_name"], n_total="sum(n)")
     unseen = new_counts.join(known_counts, ["column_name", "text"], "left_anti")
     return unseen.join(F.broadcast(per_column), "column_name").selectExpr(

@@ -32,7 +32,5 @@ def outdated_rows(log: DataFrame, winners: DataFrame) -> DataFrame:
 def apply_reports(log: DataFrame, winners: DataFrame) -> DataFrame:
     """The log with newer reported labels in place. Reports for unknown requests add nothing."""
     updates = {LABEL: f"_report.{LABEL}", "label_source": "'report'", "reported_at": "_report.reported_at"}
-    joined = log.join(winners, REQUEST_KEY, "left")
-    return derive(
-        joined, **{name: f"if({_REPORT_WINS}, {new}, {name})" for name, new in updates.items()}
-    ).drop("_report")
+    merged = {name: f"if({_REPORT_WINS}, {new}, {name})" for name, new in updates.items()}
+    return derive(log.join(winners, REQUEST_KEY, "left"), **merged).drop("_report")

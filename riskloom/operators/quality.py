@@ -164,6 +164,7 @@ def outlier_counts(
 ) -> DataFrame:
     """Count the current values outside the baseline's fences, 1.5 interquartile ranges beyond its quartiles."""
     ranked = rank_numbers(baseline_counts.where(_FINITE), ["column_name"], "TRUE", largest_group)
+    # One row per column, whatever the size of the data.
     fences = aggregate(ranked, ["column_name"], q1=quantile(0.25), q3=quantile(0.75)).selectExpr(
         "column_name",
         f"round(q1 - {literal(FENCE_WIDTH)} * (q3 - q1), 6) AS lower_fence",

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from riskloom.functions.calendar import day_of
 from riskloom.ml.model import FraudModel
 from riskloom.ml.registry import Registry
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, one_per_key
 from riskloom.operators.identity import join_identity
 from riskloom.operators.requests import RECORDS, flatten, parse_requests, rejected
-from riskloom.runtime import concurrently, snapshot, spread
+from riskloom.runtime import concurrently, leaves_cores_idle, snapshot, spread
 from riskloom.schema import KEY, LABEL, LOGGED_INPUTS, REQUEST_KEY, SCORE, VERSION
 from riskloom.sources.tables import table_path, write_parquet
 
@@ -17,7 +17,9 @@ RESPONSE = (SCORE, "is_fraud", "threshold", VERSION)
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. Rows with one id are repeated deliveries of the same request."""
-    return spread(requests, REQUEST_KEY).dropDuplicates([REQUEST_KEY])
+    distinct = one_per_key(requests, REQUEST_KEY)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return distinct.repartition(cores) if leaves_cores_idle(requests) else distinct
 
 
 def validate_requests(requests: DataFrame, output: str) -> DataFrame:

@@ -18,9 +18,8 @@ def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each labelled request once. Repeated deliveries are equal in all columns."""
-    return metrics.labelled(read_table(spark, data_dir, "prediction_log")).select(
-        REQUEST_KEY, LABEL, SCORE, *columns
-    ).distinct()
+    labelled = metrics.labelled(read_table(spark, data_dir, "prediction_log"))
+    return labelled.select(REQUEST_KEY, LABEL, SCORE, *columns).distinct()
 
 
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,8 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = features.FREQUENCY_COLUMNS
     counts = frequency_table(value_counts(read_table(spark, data_dir, "train_transaction"), counted))
     encoder = FrequencyEncoder(write_parquet(counts, scratch_folder(spark, "frequencies")))
-    return encoder.transform(
-        read_table(spark, data_dir, "test_transaction").select(KEY, *counted), counted
-    ).drop(*counted)
+    new_rows = read_table(spark, data_dir, "test_transaction").select(KEY, *counted)
+    return encoder.transform(new_rows, counted).drop(*counted)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

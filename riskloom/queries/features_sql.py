@@ -1,13 +1,12 @@
 """The feature queries in DuckDB SQL."""
 
-from riskloom.functions.payment import TOP_MAIL_PROVIDERS
+from riskloom.functions.payment import TOP_MAIL_DOMAINS
 from riskloom.operators.features import CATALOGUE, FREQUENCY_COLUMNS
 from riskloom.queries.cleaning_sql import cleaned
 from riskloom.queries.common_sql import JOINED_TRAIN, PRESENT, each
 from riskloom.schema import FIELDS, TRANSACTION_FIELDS, numeric_fields, text_fields
 
 _ENGINEERED = [feature.name for feature in CATALOGUE]
-_TOP_DOMAIN = rf"'({'|'.join(TOP_MAIL_PROVIDERS)})\.(com|example)'"
 _MOMENT = "try(TIMESTAMP '2017-12-01' + to_microseconds(floor(transactiondt)::BIGINT * 1000000))"
 
 
@@ -23,7 +22,8 @@ def engineered(source: str, counted: str) -> str:
         for name in FREQUENCY_COLUMNS
     )
     mail = f"""
-        if(regexp_full_match(lower({{0}}_emaildomain), {_TOP_DOMAIN}), 1, 0) AS {{0}}_email_is_top,
+        if(regexp_replace(lower({{0}}_emaildomain), '[.]example$', '.com') IN {TOP_MAIL_DOMAINS}, 1, 0)
+            AS {{0}}_email_is_top,
         if(lower({{0}}_emaildomain) LIKE '%anonymous%', 1, 0) AS {{0}}_email_is_anonymous"""
     return f"""(
         SELECT payments.*,

@@ -15,17 +15,14 @@ from riskloom.sources.tables import read_table
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw requests and score the accepted ones with a newly registered model."""
     requests = read_table(spark, data_dir, "predict_requests")
-    return score.score_requests(
-        requests, registry_with_model(spark, data_dir), scratch_folder(spark, "scores")
-    ).drop("log_date")
+    registry, output = registry_with_model(spark, data_dir), scratch_folder(spark, "scores")
+    return score.score_requests(requests, registry, output).drop("log_date")
 
 
 def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all unlabelled transactions in bulk with a newly registered model."""
-    registry = registry_with_model(spark, data_dir)
-    return score.score_transactions(
-        *dataset(spark, data_dir, "test"), registry, scratch_folder(spark, "scores")
-    ).drop("threshold")
+    registry, output = registry_with_model(spark, data_dir), scratch_folder(spark, "scores")
+    return score.score_transactions(*dataset(spark, data_dir, "test"), registry, output).drop("threshold")
 
 
 def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,18 +109,21 @@ def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(df) if n_bytes <= max_broadcast_bytes(df.sparkSession) else df
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to all cores before costly per-row work.
-
-    A scan that keeps most cores busy by itself is not shuffled. Parquet is read in whole row groups,
-    so some of a few splits may be empty; counting the others reads no column.
-    """
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is so small that it has work for at most half of the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select(F.spark_partition_id())
     n_splits = splits.rdd.getNumPartitions()
     if cores / 2 < n_splits <= cores:
+        # Parquet is read in whole row groups, so some splits may be empty. This count reads no column.
         n_splits = splits.distinct().count()
-    return scan if n_splits > cores / 2 else scan.repartition(cores, *keys)
+    return n_splits <= cores / 2
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small scan out to all cores before costly per-row work. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if leaves_cores_idle(scan) else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

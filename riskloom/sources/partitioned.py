@@ -10,9 +10,8 @@ from riskloom.sources import files
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Replace the partitions that ``rows`` has data for. The old ones stay readable until the job commits."""
-    rows.write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*partition_columns).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_columns).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -131,6 +131,7 @@ class FrozenBins:
         """The Jensen-Shannon distance of each day's bin counts from the baseline's."""
         keys = ["log_date", "position"]
         baseline = broadcast_if_small(self.counts.withColumnRenamed("n", "in_baseline"), self.n_bytes)
+        # One row per day and column, whatever the volume.
         day_totals = F.broadcast(aggregate(daily, keys, n_current="sum(n)"))
         paired = derive(
             daily.join(baseline, ["position", "bin"], "left").join(day_totals, keys),

@@ -14,6 +14,7 @@ ODD_TEXTS = [
     *(None, "", " ", "unknown", "N/A", " null", "Gmail.com", "gmail.com ", "ANONYMOUS.example", "${spark.master}"),
     *("a,b", 'say "hi"', "it's", "back\\slash\\", "two\nlines", "dos\r\nlines", "mac\rline", "tab\t", "#hash"),
     *("café", "café", "～", "\U0001f600", "x" * 5000),
+    *("nul\0inside", "\0", "\ufeffmark", '"', '\\"', "\n", "\x1f\x85\u2028"),
 ]
 ODD_BODIES = [
     None,
