@@ -13,6 +13,7 @@ from riskloom.ml.registry import STAGES
 from riskloom.plans import evaluate, experiments, ingest, monitor, preprocess, release, score, train
 from riskloom.plans.labels import LabelledLog
 from riskloom.plans.project import Project, RawTables
+from riskloom.queries.catalogue import all_reports
 from riskloom.session import build_session, local_session
 from riskloom.settings import Settings
 from riskloom.sources.tables import read_raw
@@ -140,6 +141,16 @@ def _monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     drift.where("drifted").show(drift.count(), truncate=False)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    if settings != Settings():
+        raise ValueError("the ready-made reports have fixed settings")
+    result = all_reports()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Fraud-risk jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -209,6 +220,13 @@ def _parser() -> argparse.ArgumentParser:
     job = command("monitor", _monitor, "write the drift, quality and target reports", "baseline current output")
     job.add_argument("--max-columns", type=int, help="cover only this many columns, priority ones first")
     job.add_argument("--baseline-rows", type=int, help="compare with a sample of the baseline")
+
+    job = command("report", _report, "run a ready-made report; its --help lists them", "")
+    reports = job.add_subparsers(required=True, dest="name", metavar="name")
+    for name, report in all_reports().items():
+        choice = reports.add_parser(name, help=report.__doc__.splitlines()[0].replace("%", "%%"))
+        choice.add_argument("data", help="the folder with the Parquet tables")
+        choice.add_argument("--output", help="write the result as Parquet instead of showing its first rows")
     return parser
 
 
@@ -218,6 +236,7 @@ def _session() -> SparkSession:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job and return its exit status."""
     args = _parser().parse_args(arguments)
     settings = _settings(args)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -32,6 +32,7 @@ def _upper_gamma(a: str, x: str) -> str:
 
 
 def chi_square_tail(statistic: str, degrees: str) -> str:
+    """The upper tail of the chi-square distribution; 1 without any degree of freedom."""
     tail = _clamped(_upper_gamma(f"(({degrees}) / 2D)", f"(({statistic}) / 2D)"))
     return f"CASE WHEN ({statistic}) IS NULL THEN NULL WHEN {statistic} <= 0 OR {degrees} < 1 THEN 1D ELSE {tail} END"
 

@@ -42,6 +42,7 @@ _LARGEST = "1e300D"
 
 
 def trees_per_pass(settings: BoostingSettings) -> int:
+    """How many trees share one set of gradients. Without any sampling they would all be the same tree."""
     if settings.trees_per_pass:
         return settings.trees_per_pass
     if settings.subsample == settings.colsample == 1:

@@ -141,6 +141,7 @@ class Preparation:
         return filled(name, self.fill_values[name] or 0.0)
 
     def save(self, folder: str) -> None:
+        """Write the dictionary and the frequencies as Parquet, and the rest as JSON."""
         spark = self.codes.table.sparkSession
         concurrently(
             spark,

@@ -66,6 +66,7 @@ class Registry:
         return active[-1]
 
     def deployed(self) -> str | None:
+        """The version in production, if there is one."""
         return next((version for version, stage in self.stages().items() if stage == PRODUCTION), None)
 
     def find(self, tag: str) -> str | None:

@@ -58,10 +58,12 @@ class Holdout:
         return Holdout(self.split, replace(self.preparation, engineered=engineered), rows)
 
     def synthetic_rows_needed(self, settings: OversamplingSettings) -> int:
+        """The fraud rows that the training part lacks to reach the ratio; 0 if it is met already."""
         n_legit, n_fraud = self.split.training_sizes
         return max(0, fraud_target(n_legit, settings.ratio) - n_fraud)
 
     def neighborhood(self, k: int) -> FraudNeighborhood:
+        """Neighbours among the training frauds alone, so that no synthetic row stems from a held-out one."""
         return FraudNeighborhood.fit(self.training, k, self.split.keys)
 
 

@@ -50,6 +50,7 @@ def shared_columns(baseline: DataFrame, current: DataFrame, max_columns: int | N
 
 
 def column_roles(df: DataFrame, target: str = LABEL, prediction: str = SCORE) -> dict[str, str]:
+    """Each column as ``target``, ``prediction``, ``categorical`` or ``numerical``."""
     roles = dict.fromkeys(numeric_columns(df), "numerical") | dict.fromkeys(text_columns(df), "categorical")
     return roles | {name: role for name, role in ((target, "target"), (prediction, "prediction")) if name in roles}
 
@@ -89,6 +90,13 @@ def describe_columns(baseline: DataFrame, current: DataFrame, columns: Sequence[
 def drift_statistics(pairs: DataFrame, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
     """Every test's statistic, one row per group and column. They are null if a side has no values.
 
+    - Sizes: ``n_baseline``, ``n_current``, ``n_distinct``; for numbers also both sides' means.
+    - ``wasserstein``: the ``area`` between the distribution functions, in units of ``baseline_stddev``.
+    - ``jensen_shannon``: the root of the divergence of the value shares, with natural logarithms.
+    - ``ks_statistic`` and its asymptotic ``ks_p_value``.
+    - ``chi_square`` and ``chi_square_p_value``; a value that the baseline lacks makes the latter 0.
+    - ``z`` and ``z_p_value``, for the ``baseline_share`` and ``current_share`` of the greatest value.
+
     Spark computes only those that are selected afterwards.
     """
     keys = [*by, "column_name"]
@@ -209,10 +217,13 @@ def drift_by_period(
     period: str,
     settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
-    """Test each period of ``current`` against the whole baseline, which is read once. ``period`` is a date column."""
-    starts = sorted(
-        start for (start,) in current.selectExpr(f"unix_date({quote(period)})").distinct().dropna().collect()
-    )
+    """Test each period of ``current``, given by the date column ``period``, against the whole baseline.
+
+    The baseline is read and counted once, but its distinct values are sorted with every period's.
+    For hundreds of periods, the frozen bins of the streaming drift monitor are the cheaper tool.
+    """
+    periods = current.selectExpr(f"unix_date({quote(period)}) AS start").distinct().dropna()
+    starts = sorted(row.start for row in periods.collect())
     dates = f"CAST(array({', '.join(f'date_from_unix_date({start})' for start in starts)}) AS ARRAY<DATE>)"
     each_period = f"explode({dates}) AS {quote(period)}"
     baseline_counts = value_counts(baseline, columns, usable_only=True).selectExpr(each_period, "*")

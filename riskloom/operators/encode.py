@@ -11,7 +11,7 @@ from riskloom.operators.counts import cells, name_at
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.ordered import number_rows
-from riskloom.runtime import snapshot
+from riskloom.runtime import by_shuffle, snapshot
 
 
 def label_dictionary(counts: DataFrame, largest_group: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def unseen_categories(known_counts: DataFrame, new_counts: DataFrame) -> DataFra
     new_counts = snapshot(new_counts)
     # One row per column, whatever the size of the data.
     per_column = aggregate(new_counts, ["column_name"], n_total="sum(n)")
-    unseen = new_counts.join(known_counts, ["column_name", "text"], "left_anti")
+    unseen = new_counts.join(by_shuffle(known_counts), ["column_name", "text"], "left_anti")
     return unseen.join(F.broadcast(per_column), "column_name").selectExpr(
         "column_name", "text AS category", "n AS n_rows", "n / n_total AS row_share"
     )

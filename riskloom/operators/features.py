@@ -62,6 +62,7 @@ def features_named(*names: str) -> list[Feature]:
 
 
 def counted_columns(features: Iterable[Feature]) -> list[str]:
+    """The columns whose frequencies are among ``features``."""
     return [feature.inputs[0] for feature in features if feature.expression is None]
 
 

@@ -21,6 +21,7 @@ def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def aggregate(df: DataFrame, keys: Iterable[str], /, **expressions: str) -> DataFrame:
+    """Group by ``keys`` and compute the named aggregates."""
     return df.groupBy(*map(quote, keys)).agg(*map(F.expr, aliased(expressions)))
 
 

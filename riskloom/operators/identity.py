@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import names, quote
+from riskloom.operators.columns import text_columns
 from riskloom.operators.counts import value_counts
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.ordered import number_rows
 from riskloom.runtime import (
     WIDE_ROW_COST,
     broadcast_if_small,
+    by_shuffle,
     counted_snapshot,
     max_group_rows,
     shuffle_width,
@@ -26,6 +28,14 @@ JOIN_WEIGHT = "coalesce(_n_matches, 1L)"
 _BYTES_PER_KEY = 64
 
 
+def _measure(identity: DataFrame) -> tuple[int, int]:
+    """The most rows that one key has, and about how many bytes the table takes in memory."""
+    texts = f"concat_ws('', {names([KEY, *text_columns(identity)])})"
+    row_bytes = f"{_BYTES_PER_KEY + 8 * len(identity.columns)} + octet_length({texts})"
+    per_key = aggregate(identity, [KEY], n="count(*)", n_bytes=f"sum({row_bytes})")
+    return aggregate(per_key, [], most="coalesce(max(n), 1)", n_bytes="coalesce(sum(n_bytes), 0)").collect()[0]
+
+
 def _number_copies(identity: DataFrame, most_matches: int) -> DataFrame:
     """Number the rows of each key by their content, so that the numbers do not depend on row order."""
     rows = derive(identity, _content=f"xxhash64(to_json(struct({names(identity.columns)})))")
@@ -43,7 +53,7 @@ def _salted_join(transactions: DataFrame, numbered: DataFrame, rows_per_salt: in
     salted = transactions.join(broadcast_if_small(hot, n_keys * _BYTES_PER_KEY), KEY, "left")
     salted = salted.selectExpr("* EXCEPT (_last)", "explode(sequence(0L, coalesce(_last, 0L))) AS _salt")
     salted = salted.repartition(shuffle_width(transactions.sparkSession), KEY, "_salt")
-    return salted.join(sliced, [KEY, "_salt"], "left").drop("_salt")
+    return salted.join(by_shuffle(sliced), [KEY, "_salt"], "left").drop("_salt")
 
 
 def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: bool = False) -> DataFrame:
@@ -59,11 +69,12 @@ def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: b
         identity = identity.withColumnsRenamed({name: f"{name}_y" for name in shared})
 
     limit = math.ceil(max_group_rows(identity.sparkSession) / WIDE_ROW_COST)
-    most_matches = identity.groupBy(KEY).count().agg(F.max("count")).collect()[0][0] or 1
+    most_matches, n_bytes = _measure(identity)
     if most_matches > limit:
         joined = _salted_join(transactions, _number_copies(identity, most_matches), limit)
     else:
-        joined = transactions.join(_number_copies(identity, most_matches) if number_copies else identity, KEY, "left")
+        identity = _number_copies(identity, most_matches) if number_copies else identity
+        joined = transactions.join(broadcast_if_small(identity, n_bytes), KEY, "left")
     return joined.fillna({COPY: 0}) if number_copies else joined.drop(COPY)
 
 
@@ -75,9 +86,8 @@ def with_join_weight(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """
     matches = aggregate(identity.selectExpr(f"{KEY} AS _repeated"), ["_repeated"], _n_matches="count(*)")
     repeated, n_keys = counted_snapshot(matches.where("_n_matches > 1"))
-    return transactions.join(
-        broadcast_if_small(repeated, n_keys * _BYTES_PER_KEY), F.expr(f"{KEY} = _repeated"), "left"
-    )
+    weights = broadcast_if_small(repeated, n_keys * _BYTES_PER_KEY)
+    return transactions.join(weights, F.expr(f"{KEY} = _repeated"), "left")
 
 
 def joined_value_counts(
@@ -93,12 +103,14 @@ def joined_value_counts(
         parts.append(value_counts(weighted, of_transactions, weight=JOIN_WEIGHT, usable_only=usable_only))
     if of_identity:
         # Adaptive execution can split a hot key on the left of a semi join.
-        keys = transactions.select(KEY)
-        rows = identity.select(KEY, *map(quote, of_identity)).join(keys, KEY, "left_semi")
+        keys = by_shuffle(transactions.select(KEY))
+        rows = identity.selectExpr(KEY, *map(quote, of_identity), "1L AS n_joined").join(keys, KEY, "left_semi")
         if not usable_only:
+            # One row of nulls stands for all transactions without an identity row.
             unmatched = keys.join(identity.select(KEY).distinct(), KEY, "left_anti")
-            rows = rows.unionByName(unmatched, allowMissingColumns=True)
-        parts.append(value_counts(rows, of_identity, usable_only=usable_only))
+            blank = aggregate(unmatched, [], n_joined="count(*)").where("n_joined > 0")
+            rows = rows.unionByName(blank, allowMissingColumns=True)
+        parts.append(value_counts(rows, of_identity, weight="n_joined", usable_only=usable_only))
     return union_all(parts)
 
 

@@ -69,6 +69,7 @@ def filled(column: str, value: float | str | None) -> str:
 
 
 def fill(df: DataFrame, values: FillValues) -> DataFrame:
+    """Replace missing cells by the fitted ``values``. Columns that the table lacks are skipped."""
     present = set(df.columns)
     return derive(df, **{name: filled(name, value) for name, value in values.items() if name in present})
 

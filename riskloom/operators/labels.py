@@ -21,6 +21,7 @@ def with_label_source(log: DataFrame) -> DataFrame:
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
+    """The one report that counts for each request. Undecided reports are ignored."""
     return aggregate(reports.where(f"{LABEL} IS NOT NULL"), [REQUEST_KEY], _report=f"max({_REPORT})")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.operators.frames import aggregate, derive
-from riskloom.runtime import max_broadcast_bytes
+from riskloom.runtime import by_shuffle, max_broadcast_bytes
 
 _INLINE_ENTRIES = 256
 _INLINE_KEY_BYTES = 4096
@@ -100,5 +100,5 @@ class Lookup:
         needs_partner = f"_inline IS NULL AND {key} IS NOT NULL"
         routed = derive(routed, _route=f"if({needs_partner}, xxhash64({key}), spark_partition_id())")
         table = derive(table, _home="xxhash64(_key)")
-        joined = routed.join(table, F.expr(f"{key} = _key AND _route = _home"), "left")
+        joined = routed.join(by_shuffle(table), F.expr(f"{key} = _key AND _route = _home"), "left")
         return derive(joined, **{found: f"coalesce(_inline, {found})"}).drop("_key", "_home", "_route", "_inline")

@@ -175,9 +175,8 @@ def outlier_counts(
     placeholders = from_records(
         fences.sparkSession, ({"column_name": c, "n": 0} for c in columns), "column_name string, n bigint"
     )
-    fenced = numbers.unionByName(placeholders, allowMissingColumns=True).join(
-        F.broadcast(fences), "column_name", "left"
-    )
+    numbers = numbers.unionByName(placeholders, allowMissingColumns=True)
+    fenced = numbers.join(F.broadcast(fences), "column_name", "left")
     counts = aggregate(
         fenced,
         ["column_name", "lower_fence", "upper_fence"],

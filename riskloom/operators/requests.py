@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import parse_decimal
 from riskloom.functions.sqltext import array, literal, literals, quote
+from riskloom.operators.counts import IS_PRESENT
 from riskloom.operators.frames import aggregate, complete, derive, evaluate_once
 from riskloom.schema import (
     FIELDS,
@@ -26,6 +27,9 @@ from riskloom.schema import (
 RECORDS = {"transaction": TRANSACTION_FIELDS, "identity": IDENTITY_FIELDS}
 REASONS = ("malformed", "missing_transaction", "negative_amount", "unknown_key", "wrong_type")
 
+# Both records as one map. Where both hold a key, identity wins.
+_MERGED = "map_zip_with(`transaction`, coalesce(`identity`, map()), (_, own, device) -> coalesce(device, own))"
+
 
 def _spellings(fields: Iterable[str]) -> str:
     return literals(SPELLING[name] for name in fields)
@@ -109,11 +113,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def flatten(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,), fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The accepted requests with one typed column per field. Where both records hold a key, identity wins."""
-    merged = "map_zip_with(`transaction`, coalesce(`identity`, map()), (_, own, device) -> coalesce(device, own))"
+    """The accepted requests with one typed column per field."""
     declared = f"map_from_arrays(array({_spellings(fields)}), array_repeat(0, {len(fields)}))"
     # Zipping puts the declared keys first and in order, which saves a search per field.
-    in_order = f"map_values(map_zip_with({declared}, {merged}, (_, unused, sent) -> sent))"
+    in_order = f"map_values(map_zip_with({declared}, {_MERGED}, (_, unused, sent) -> sent))"
     aligned = parsed.where("accepted").selectExpr(*map(quote, keep), f"{in_order} AS _values")
     split = aligned.selectExpr(
         *map(quote, keep), "inline(array(struct(_values.number AS _numbers, _values.text AS _texts)))"
@@ -125,6 +128,17 @@ def flatten(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,), fields: Seq
     return split.selectExpr(*map(quote, keep), *columns)
 
 
+def field_counts(parsed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The counts of the values in ``flatten``'s columns, from the few keys that each request has."""
+    sent = parsed.where("accepted").selectExpr(f"explode({_MERGED}) AS (key, value)")
+    is_text = f"key IN ({_spellings(text_fields(FIELDS))})"
+    typed = sent.where(f"key IN ({_spellings(fields)})").selectExpr(
+        "key", f"if({is_text}, NULL, value.number) AS number", f"if({is_text}, value.text, NULL) AS text"
+    )
+    counts = aggregate(typed.where(IS_PRESENT), typed.columns, n="count(*)")
+    return counts.selectExpr("lower(key) AS column_name", "number", "text", "n")
+
+
 def coerce_values(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,)) -> DataFrame:
     """Every value of the transaction record as a number, declared or not; ``defaulted`` marks those set to 0."""
     number = "CASE value.kind WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE value.number END"

@@ -111,6 +111,7 @@ class StratifiedSplit:
 
     @property
     def is_validation(self) -> str:
+        """The SQL condition that holds for the held-out rows."""
         order = _shuffled_order(self.keys, self.seed, "split")
         legit, fraud = (_up_to(order, last) for last in self.last_rows)
         return f"if({LABEL} = 1, {fraud}, {legit})"

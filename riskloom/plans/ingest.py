@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.runtime import cached, concurrently, spread
+from riskloom.runtime import concurrently, spread
 from riskloom.schema import TABLES
 from riskloom.sources.csv_lines import bad_lines, check_lines, read_lines, typed_rows
 from riskloom.sources.tables import table_path, write_parquet
@@ -14,12 +14,13 @@ def ingest_lines(lines: DataFrame, output: str, table: str = "train_transaction"
     Overwrites ``<table>.parquet`` and ``<table>_bad_lines.parquet`` in ``output``.
     """
     types = TABLES[table]
-    with cached(check_lines(spread(lines), types)) as checked:
-        good, bad = concurrently(
-            lines.sparkSession,
-            lambda: write_parquet(typed_rows(checked, types), table_path(output, table)),
-            lambda: write_parquet(bad_lines(checked), table_path(output, f"{table}_bad_lines")),
-        )
+    # Each write parses the lines itself. Parsed lines are many times larger than the files, too large to cache.
+    checked = check_lines(spread(lines), types)
+    good, bad = concurrently(
+        lines.sparkSession,
+        lambda: write_parquet(typed_rows(checked, types), table_path(output, table)),
+        lambda: write_parquet(bad_lines(checked), table_path(output, f"{table}_bad_lines")),
+    )
     return good, bad
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.calendar import week_of
 from riskloom.operators.frames import derive, one_per_key
 from riskloom.operators.labels import apply_reports, outdated_rows, winning_reports, with_label_source
-from riskloom.runtime import snapshot
+from riskloom.runtime import broadcast_if_small, by_shuffle, counted_snapshot, snapshot
 from riskloom.schema import REQUEST_KEY
 from riskloom.sources.partitioned import UpdatableTable
 
+_BYTES_PER_REPORT = 96
+
 
 class LabelledLog:
     """The prediction log with one row per request, divided by week. An update rewrites only the weeks it changes."""
@@ -25,11 +27,12 @@ class LabelledLog:
         if not self._table.exists():
             self._table.create(rows)
             return
-        new = snapshot(rows.join(self._table.partitions_to_update(rows), REQUEST_KEY, "left_anti"))
+        new = snapshot(rows.join(by_shuffle(self._table.partitions_to_update(rows)), REQUEST_KEY, "left_anti"))
         self._table.replace_partitions(self._table.partitions_to_update(new).unionByName(new))
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Upsert reported labels. Batches may come in any order, and repeating one changes nothing."""
-        winners = snapshot(winning_reports(reports))
+        winners, n_winners = counted_snapshot(winning_reports(reports))
+        winners = broadcast_if_small(winners, n_winners * _BYTES_PER_REPORT)
         changing_weeks = self._table.partitions_to_update(outdated_rows(self._table.read_for_update(), winners))
         self._table.replace_partitions(apply_reports(changing_weeks, winners))

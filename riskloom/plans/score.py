@@ -38,6 +38,7 @@ def log_entries(parsed: DataFrame, model: FraudModel, threshold: float | None =
 
 
 def rejections(parsed: DataFrame) -> DataFrame:
+    """The rejected requests with body, reasons and the date under which they are filed."""
     return derive(rejected(parsed), log_date=day_of("received_at"))
 
 

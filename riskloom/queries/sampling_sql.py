@@ -22,13 +22,15 @@ CLASS_BALANCE = """
            if(isfraud = 1, 10, 1)::DOUBLE AS weight, n_rows * weight AS weighted_rows
     FROM stages"""
 
-# Brute force on purpose: it checks the pruned search against all pairs.
+# Brute force on purpose: it checks the pruned search against all pairs. Squares are added in column order.
 MINORITY_KNN = f"""
     WITH frauds AS (
         SELECT transactionid, [{each("if(isfinite({0}), {0}, 0)", numeric_fields(TRANSACTION_FIELDS))}] AS point
         FROM train_transaction WHERE isfraud = 1),
     pairs AS (
-        SELECT a.transactionid, b.transactionid AS neighbor_id, list_distance(a.point, b.point) AS distance
+        SELECT a.transactionid, b.transactionid AS neighbor_id,
+               sqrt(list_reduce(list_transform(a.point, lambda x, i: (x - b.point[i]) * (x - b.point[i])),
+                                lambda total, square: total + square)) AS distance
         FROM frauds AS a JOIN frauds AS b ON a.transactionid <> b.transactionid)
     SELECT transactionid, row_number() OVER (PARTITION BY transactionid ORDER BY distance, neighbor_id)::INT
            AS neighbor_rank,

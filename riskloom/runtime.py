@@ -104,9 +104,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """Rule out a broadcast of a join side that grows with the data.
+
+    Spark estimates sizes from compressed files and counts an array as one element. On these tables
+    it would broadcast sides that are a hundred times larger than it believes.
+    """
+    return df.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if n_bytes <= max_broadcast_bytes(df.sparkSession) else df
+    """Broadcast a join side if its measured size allows it; otherwise join it by shuffle."""
+    return F.broadcast(df) if n_bytes <= max_broadcast_bytes(df.sparkSession) else by_shuffle(df)
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

@@ -59,6 +59,7 @@ class UpdatableTable:
         return self.read_for_update().where(F.col(self.partition_column).isin(touched))
 
     def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has data for. ``rows`` may be computed from the table itself."""
         staged = files.OwnFolder(self.spark, self._staging)
         rows.hint("rebalance", self.partition_column).write.parquet(staged.path)
         self._apply(staged.path)

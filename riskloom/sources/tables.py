@@ -93,6 +93,7 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with CSV files that ``read_csv`` reads back without loss, missing-value tokens aside."""
     df.write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMESTAMPS).csv(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.operators.frames import derive, from_records
-from riskloom.runtime import cached
+from riskloom.runtime import cached, shuffle_width
 from riskloom.schema import REQUEST_KEY, TABLES, ddl
 from riskloom.sources import files
 from riskloom.sources.partitioned import overwrite_partitions
@@ -23,6 +23,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,13 @@ class StreamJob:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path`` as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    """The Parquet files at ``path`` as a stream with the declared schema of ``table``.
+
+    A backlog is worked off in batches of a few files per task, so a failure repeats only one of them.
+    """
+    batch_size = files_per_batch or _FILES_PER_TASK * shuffle_width(spark)
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_size).parquet(path)
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

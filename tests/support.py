@@ -13,7 +13,7 @@ from riskloom.settings import Settings
 QUICK = Settings().override(boosting={"n_estimators": 5, "max_depth": 4, "learning_rate": 0.1})
 
 # Limits so low that small tables take the paths meant for very large ones: ranges, salts and shuffled lookups.
-AS_IF_HUGE = {MAX_GROUP_ROWS: "21", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {MAX_GROUP_ROWS: "21", MAX_BROADCAST_BYTES: "0"}
 
 
 @contextmanager

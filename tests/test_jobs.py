@@ -213,6 +213,11 @@ def test_monitoring_writes_the_target_report_only_with_labels(spark, small_table
     assert reports == [0, 1, 1] and len(list((tmp_path / "report" / "target").iterdir())) == 2
 
 
+def test_a_ready_made_report_runs_by_name(spark, small_tables, tmp_path):
+    assert main(["report", "class_balance", small_tables, "--output", f"{tmp_path}/report"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 8
+
+
 @pytest.mark.parametrize("wrong", [{"boosting": {"depth": 3}}, {"model": {}}, {"boosting": {"subsample": 0}}])
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):

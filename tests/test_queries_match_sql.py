@@ -1,23 +1,20 @@
 """Every query with a fixed result equals its statement in DuckDB SQL."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 
 import pytest
 
-from riskloom import queries
+from riskloom.queries.catalogue import all_reports
 from tests.support import AS_IF_HUGE, assert_same_table, duck
 
 
 def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, "riskloom.queries."):
-        if found.name.endswith("_sql"):
-            statements = importlib.import_module(found.name)
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_reports().items():
+        module = f"{query.__module__}_sql"
+        statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+        if name.upper() in statements:
+            yield pytest.param(query, statements[name.upper()], id=name)
 
 
 every_query = pytest.mark.parametrize("query, sql", list(_queries_with_sql()))

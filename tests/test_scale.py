@@ -28,6 +28,13 @@ def test_a_hot_identity_key_is_spread_over_tasks(spark, as_if_huge):
         assert joined.count() == 9999 and largest_task_share(joined) < 0.4
 
 
+def test_only_a_measured_size_allows_a_broadcast(spark, small_tables):
+    tables = [read_table(spark, small_tables, name) for name in ("train_transaction", "train_identity")]
+    assert "BroadcastHashJoin" in physical_plan(join_identity(*tables))
+    with session_settings(spark, {runtime.MAX_BROADCAST_BYTES: "10000"}):
+        assert "Broadcast" not in physical_plan(join_identity(*tables))
+
+
 def test_a_split_shuffles_no_rows(spark, small_tables):
     transactions = read_table(spark, small_tables, "train_transaction")
     assert "Exchange" not in physical_plan(StratifiedSplit.fit(transactions).transform(transactions))
