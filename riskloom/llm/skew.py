@@ -1,0 +1,57 @@
+"""Joins that stay even when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.runtime import by_shuffle, max_broadcast_bytes, shuffle_width
+
+_MIN_ROWS_PER_SALT = 64
+_SALTS_PER_PARTITION = 4
+
+
+def hot_keys(counts: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """The keys whose ``count`` would fill over a quarter of a partition, and the ``_salts`` that each needs.
+
+    The counts add up to at most ``n_rows``, so there are at most four such keys per partition.
+    That bound makes the result safe to broadcast.
+    """
+    limit = max(_MIN_ROWS_PER_SALT, n_rows / (_SALTS_PER_PARTITION * shuffle_width(counts.sparkSession)))
+    return counts.where(F.col("count") > limit).select(key, F.ceil(F.col("count") / limit).cast("int").alias("_salts"))
+
+
+def with_salt(rows: DataFrame, hot: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salts`` and ``_salt``, which deals the rows of a hot key out. Other keys get 1 and 0."""
+    marked = rows.join(F.broadcast(hot), key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    return marked.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts").cast("int"))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, which may be skewed on the first column of ``on``, to a ``lookup`` that is not.
+
+    Unless the ``hot_keys`` are given, that column is read twice more to find them.
+    """
+    key, *others = [on] if isinstance(on, str) else on
+    if hot is None:
+        hot = hot_keys(rows.groupBy(key).count(), key, rows.count())
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    copies = lookup.join(F.broadcast(hot), key, "left").withColumn("_salt", every_salt).drop("_salts")
+    salted = with_salt(rows, hot, key, spread_by).drop("_salts")
+    return salted.join(by_shuffle(copies), [key, *others, "_salt"], how).drop("_salt")
+
+
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, n_bytes: int, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a ``lookup`` of ``n_bytes`` if the session's limit allows it; otherwise shuffle with salts."""
+    if n_bytes <= max_broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
