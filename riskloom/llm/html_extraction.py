@@ -31,6 +31,8 @@ _ATTENUATION = 0.9
 _TITLED_SHARE, _UNTITLED_SHARE = 0.5, 0.85
 # A branch with more link text than this is a list of links.
 _MAX_LINK_SHARE = 0.7
+# Siblings with one label are parts of one text, unless it is one of these.
+_ANONYMOUS = ("div", "table", "td")
 
 _FEATURES = pa.schema({"host": pa.string(), **dict.fromkeys(("branch", "parent", "feature", "chars"), pa.int64())})
 
@@ -170,7 +172,7 @@ def _main_branch(layout: Layout, blocks: list[Block], tree: Mapping[int, Importa
         if main in titled and best not in titled:
             break
         if not (articles and best in titled):
-            has_twin = sum(child.label == best.label for child in candidates) > 1
+            has_twin = best.label not in _ANONYMOUS and sum(child.label == best.label for child in candidates) > 1
             is_part = (main.within_article or has_twin or best.label.startswith("p.")) and not articles
             if is_part or share < (_TITLED_SHARE if best in titled or articles else _UNTITLED_SHARE):
                 break
