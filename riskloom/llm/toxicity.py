@@ -32,8 +32,7 @@ _SLOT_BITS = 20
 _SLOTS_PER_ROW = 4096
 _SLICE_BYTES = 2**18
 _ROWS_PER_FITTING_TASK = 20_000
-# An n-gram whose lead among toxic texts has a smaller G statistic is put down to chance.
-_MIN_EVIDENCE = 10.0
+_NOMINATIONS_PER_TEXT = 96
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
@@ -85,14 +84,29 @@ def _evidence(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     return np.where(counts[1] / sizes[1] > counts[0] / sizes[0], statistic, 0)
 
 
-def _telling_slots(examples: DataFrame, class_sizes: np.ndarray, n_wanted: int) -> np.ndarray:
-    """Count all n-grams per class in hashed slots, in fixed memory, and pick the slots with the most evidence."""
+def _chance_level(class_sizes: np.ndarray) -> float:
+    """Less evidence than this is put down to chance. More texts have more n-grams that could be lucky."""
+    return 2 * math.log(class_sizes.sum())
+
+
+def _ratios(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """The smoothed log-count ratios of columns of clean and toxic counts."""
+    clean, toxic = np.log((counts + 1) / (class_sizes[:, None] + 2))
+    return toxic - clean
+
+
+def _distinct_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    rows, keys = map(np.concatenate, zip(*_ngrams(texts)))
+    return _distinct(rows, _slots(keys))
+
+
+def _slot_counts(examples: DataFrame, class_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count all n-grams per class in a fixed number of slots. Returns those with some evidence, and their counts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _SLOT_BITS, np.int64)
         for batch in slices(batches, "text", _SLICE_BYTES):
-            rows, keys = map(np.concatenate, zip(*_ngrams(batch["text"])))
-            rows, slots = _distinct(rows, _slots(keys))
+            rows, slots = _distinct_slots(batch["text"])
             np.add.at(counts, 2 * slots + batch["label"].to_numpy()[rows], 1)
         cells = np.flatnonzero(counts)
         parts, firsts = np.unique(cells // (2 * _SLOTS_PER_ROW), return_index=True)
@@ -102,13 +116,35 @@ def _telling_slots(examples: DataFrame, class_sizes: np.ndarray, n_wanted: int)
 
     def judge(partials: pa.Table) -> pa.Table:
         cells, n = (partials[name].combine_chunks().flatten().to_numpy() for name in ("cells", "n"))
-        evidence = _evidence(np.bincount(cells, n, 2 * _SLOTS_PER_ROW).reshape(-1, 2).T, class_sizes)
-        telling = np.flatnonzero(evidence > _MIN_EVIDENCE / 2)
-        return pa.table({"slot": partials["part"][0].as_py() * _SLOTS_PER_ROW + telling, "evidence": evidence[telling]})
+        counts = np.bincount(cells, n, 2 * _SLOTS_PER_ROW).reshape(-1, 2).T
+        telling = np.flatnonzero(_evidence(counts, class_sizes) > _chance_level(class_sizes) / 2)
+        slots = partials["part"][0].as_py() * _SLOTS_PER_ROW + telling
+        return pa.table([slots, *counts[:, telling]], ["slot", "clean", "toxic"])
 
     partials = examples.mapInArrow(count, "part long, cells array<short>, n array<long>")
-    judged = partials.groupBy("part").applyInArrow(judge, "slot long, evidence double")
-    return np.array([row.slot for row in judged.orderBy(F.desc("evidence"), "slot").take(n_wanted)], np.int64)
+    slots, *counts = partials.groupBy("part").applyInArrow(judge, "slot long, clean double, toxic double").toArrow()
+    return slots.to_numpy(), np.stack([column.to_numpy() for column in counts])
+
+
+def _telling_slots(examples: DataFrame, class_sizes: np.ndarray, n_wanted: int) -> np.ndarray:
+    """The slots with the most evidence, among those with the highest ratios in some toxic text.
+
+    Without that condition, the n-grams of one much copied text could crowd out all others.
+    """
+    slots, counts = _slot_counts(examples, class_sizes)
+    ratios = _ratios(counts, class_sizes)
+
+    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratio_of = np.bincount(slots, ratios, 2**_SLOT_BITS)
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            rows, found = _distinct_slots(batch["text"])
+            rows, found = rows[ratio_of[found] > 0], found[ratio_of[found] > 0]
+            is_among_best = np.arange(len(rows)) - rows.searchsorted(rows) < _NOMINATIONS_PER_TEXT
+            yield pa.record_batch({"slot": np.unique(found[np.lexsort((-ratio_of[found], rows))][is_among_best])})
+
+    nominated = examples.where("label = 1").mapInArrow(nominate, "slot long").distinct().toArrow()["slot"]
+    by_evidence = slots[np.lexsort((slots, -_evidence(counts, class_sizes)))]
+    return by_evidence[np.isin(by_evidence, nominated.to_numpy())][:n_wanted]
 
 
 def _with_ngrams(examples: DataFrame, slots: np.ndarray) -> DataFrame:
@@ -134,9 +170,9 @@ def _log_count_ratios(found: DataFrame, class_sizes: np.ndarray, n_wanted: int)
     n_clean, n_toxic = class_sizes.tolist()
     lead = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(F.col("toxic") + F.col("clean"))
     table = np.array(per_key.orderBy(lead.desc(), "key").take(n_wanted), np.int64).reshape(-1, 3)
-    table = table[_evidence(table[:, 1:].T, class_sizes) >= _MIN_EVIDENCE]
-    keys, clean, toxic = table[table[:, 0].argsort()].T
-    return keys, np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
+    table = table[_evidence(table[:, 1:].T, class_sizes) >= _chance_level(class_sizes)]
+    table = table[table[:, 0].argsort()]
+    return table[:, 0], _ratios(table[:, 1:].T, class_sizes)
 
 
 @dataclass(frozen=True)

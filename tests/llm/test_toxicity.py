@@ -45,6 +45,15 @@ def test_too_few_labels_give_a_constant_score(spark, labels, score):
     assert [row.score for row in scores] == pytest.approx([score] * len(ODD_TEXTS))
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_insult(spark):
+    rng = random.Random(5)
+    rant = prose(rng, 500, 10**9)
+    texts = {n: " ".join(prose(rng, 30, 10) + [[], [INSULT], rant][(n >= 200) + (n >= 230)]) for n in range(330)}
+    labels = labels_of(spark, [(n, int(n >= 200)) for n in texts])
+    model = ToxicityModel.fit(docs_of(spark, texts), labels, n_features=256)
+    assert model.score(docs_of(spark, {1: INSULT})).first().score >= 0.7
+
+
 def test_an_empty_table(spark, model):
     assert model.score(docs_of(spark, {})).collect() == []
 
