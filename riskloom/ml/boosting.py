@@ -1,101 +1,111 @@
 """Second-order gradient boosting with early stopping, on top of MLlib's distributed tree learner.
 
-MLlib's ``GBTClassifier`` cannot stop on average precision, cannot continue a fit, and gives its
-first tree full weight. This loop leaves growing the trees to MLlib and does the rest with
+MLlib's ``GBTClassifier`` cannot stop on average precision or draw features per tree, and its samples
+depend on the partitioning. This loop leaves growing each tree to MLlib and does the rest with
 DataFrames. A regression tree fitted to ``residual / hessian`` with weights ``hessian`` chooses the
 splits of Newton boosting (Friedman, Hastie and Tibshirani, 2000); one aggregation then sets the
-penalised leaf values (Chen and Guestrin, 2016).
+penalised leaf values (Chen and Guestrin, 2016). Every tree fits what all earlier ones leave.
 
-Growing a tree takes one pass over the data per level. Gradients barely move between trees at a small
-learning rate, so several differently sampled trees share the gradients and the passes.
+The seed fixes the model on any cluster: rows are drawn by a hash of their key, split candidates are
+fixed once, and gradients are rounded to binary fractions, whose sums do not depend on their order.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
+from itertools import batched
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
-from riskloom.functions.numbers import sigmoid
-from riskloom.functions.sqltext import literal, literals
+from riskloom.functions.draws import draw_uniform
+from riskloom.functions.matrices import to_lists, to_matrix
+from riskloom.functions.sqltext import literal, names
+from riskloom.ml.binning import Bins
 from riskloom.ml.trees import LEAF, BoostedTrees, Tree, read_splits
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.metrics import measure
-from riskloom.operators.sampling import class_weight
-from riskloom.runtime import measured_snapshot, snapshot
-from riskloom.schema import FEATURES, LABEL, SCORE
-from riskloom.settings import BoostingSettings
+from riskloom.runtime import cached, measured_snapshot
+from riskloom.schema import FEATURES, LABEL, SCORE, ddl
+from riskloom.settings import STOPPING_METRICS, BoostingSettings
 
 _log = logging.getLogger(__name__)
 
-# The trees of one pass together take at most this much of a full Newton step.
-_MAX_JOINT_STEP = 0.5
-_PASSES_PER_SNAPSHOT = 5
-_MIN_PARTITION_ROWS = 1_000
-_MAX_PARTITION_ROWS = 250_000
-_LARGEST = "1e300D"
+type History = dict[str, list[float]]
 
+_GRADIENTS = {
+    "is_drawn": "boolean",
+    **dict.fromkeys(("residual", "hessian", "curvature", "step"), "double"),
+    FEATURES: "array<double>",
+}
+_ROWS_FOR_BINS = 10_000
+_TREES_PER_MARGIN = 10
+_MIN_PARTITION_ROWS = 4_000
+_MAX_PARTITION_ROWS = 250_000
 
-def trees_per_pass(settings: BoostingSettings) -> int:
-    """How many trees share one set of gradients. Without any sampling they would all be the same tree."""
-    if settings.trees_per_pass:
-        return settings.trees_per_pass
-    if settings.subsample == settings.colsample == 1:
-        return 1
-    return max(1, math.floor(_MAX_JOINT_STEP / settings.learning_rate))
+# MLlib looks for split candidates in a sample of maxBins squared rows. With the most that it accepts,
+# it finds every bin instead of some that depend on the partitioning.
+_EVERY_BIN = math.isqrt(2**31 - 1)
 
 
-def best_rounds(history: Sequence[float]) -> list[int]:
-    """After each tree, the smallest number of trees that has had the highest score so far."""
+def best_rounds(history: History, metric: str) -> list[int]:
+    """After each tree, the smallest number of trees that has had the best value of ``metric`` so far."""
+    scores = [STOPPING_METRICS[metric] * value for value in history[metric]]
     best: list[int] = []
-    for number, score in enumerate(history, 1):
-        best.append(number if not best or score > history[best[-1] - 1] else best[-1])
+    for number, score in enumerate(scores, 1):
+        best.append(number if not best or score > scores[best[-1] - 1] else best[-1])
     return best
 
 
-def _learner_input(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> tuple[DataFrame, float]:
-    """The rows as MLlib wants them, and the margin that fits them best without any tree.
+def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> tuple[DataFrame, Bins, float]:
+    """The one stored copy of the rows that boosting needs, its bins, and the best margin without any tree."""
+    keys = [name for name in rows.columns if name not in (LABEL, FEATURES)] or [FEATURES]
+    rows = rows.selectExpr(f"xxhash64({names(keys)}) AS key", LABEL, FEATURES)
+    is_sampled = f"{draw_uniform(settings.seed, 'bins', 'key')} < {literal(_ROWS_FOR_BINS / max(n_rows, 1))}"
+    bins = Bins.fit(rows.where(is_sampled), settings.max_bins)
 
-    MLlib samples rows by their position, so positions are fixed by content. That makes training
-    repeatable, also when a lost partition has to be read again.
-    """
+    rows = rows.withColumn(FEATURES, bins.apply())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    # MLlib refuses infinities. A huge number falls on the same side of every split.
-    bounded = f"""
-        if(array_max({FEATURES}) <= {_LARGEST} AND array_min({FEATURES}) >= -{_LARGEST}, {FEATURES},
-           transform({FEATURES}, x -> greatest(-{_LARGEST}, least(x, {_LARGEST}))))"""
-    placed = derive(rows, _place="xxhash64(*)").repartition(partitions, "_place").sortWithinPartitions("_place")
-    weighted = placed.selectExpr(LABEL, f"{class_weight(settings.fraud_weight)} AS weight", f"{bounded} AS {FEATURES}")
-    stored, totals = measured_snapshot(
-        weighted.withColumn(FEATURES, array_to_vector(FEATURES)),
-        fraud=f"sum(weight * {LABEL})",
-        legit=f"sum(weight * (1 - {LABEL}))",
-    )
-    if not totals["fraud"] or not totals["legit"]:
+    if n_rows < cores * _MAX_PARTITION_ROWS:
+        rows = rows.repartition(max(1, min(cores, n_rows // _MIN_PARTITION_ROWS)))
+    stored, sizes = measured_snapshot(rows, fraud=f"count_if({LABEL} = 1)", legit=f"count_if({LABEL} = 0)")
+    if not sizes["fraud"] or not sizes["legit"]:
         raise ValueError("training needs both fraud and legit rows")
-    return stored, math.log(totals["fraud"] / totals["legit"])
+    return stored, bins, math.log(settings.fraud_weight * sizes["fraud"] / sizes["legit"])
+
+
+def _rounded(numbers: np.ndarray, bits: int) -> np.ndarray:
+    return np.rint(numbers * 2**bits) / 2**bits
+
 
+def _gradients(rows: DataFrame, recent: Sequence[Tree], sampled: list[int], fraud_weight: float) -> DataFrame:
+    """The ``sampled`` features, and the gradients once the ``recent`` trees are added to the ``margin``.
 
-def _with_gradients(rows: DataFrame) -> DataFrame:
-    probability = f"least(greatest({sigmoid('margin')}, 1e-9D), 1 - 1e-9D)"
-    return derive(
-        derive(rows, p=probability),
-        residual=f"weight * ({LABEL} - p)",
-        hessian="weight * p * (1 - p)",
-        newton_step=f"({LABEL} - p) / (p * (1 - p))",
-    )
+    ``step`` and ``curvature`` are rounded coarsely, as the tree learner also sums up ``curvature * step ** 2``.
+    """
+
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, label = to_matrix(batch[FEATURES]), batch[LABEL].to_numpy()
+            margin = sum((tree.predict(bins) for tree in recent), batch["margin"].to_numpy())
+            weight, p = np.where(label == 1, fraud_weight, 1.0), 1 / (1 + np.exp(-margin.clip(-20, 20)))
+            residual, hessian = _rounded(weight * (label - p), 30), _rounded(weight * p * (1 - p), 30)
+            curvature = _rounded(hessian.clip(2**-14), 14)
+            columns = batch["is_drawn"], residual, hessian, curvature, _rounded(residual / curvature, 8)
+            yield pa.record_batch([*columns, to_lists(bins[:, sampled].astype(float))], list(_GRADIENTS))
+
+    return rows.mapInArrow(differentiate, ddl(_GRADIENTS)).withColumn(FEATURES, array_to_vector(FEATURES))
 
 
-def _with_leaf_values(tree: Tree, leaf_sums: dict[int, tuple[float, float]], settings: BoostingSettings) -> Tree:
-    """Set leaf values and split gains from each leaf's sums of residuals and hessians."""
-    sums = np.zeros((len(tree.feature), 2))
-    sums[tree.leaves] = [leaf_sums.get(leaf, (0, 0)) for leaf in range(len(tree.leaves))]
+def _with_leaf_values(tree: Tree, leaf_sums: dict[int, Sequence[float]], settings: BoostingSettings) -> Tree:
+    """Set leaf values, split gains and row counts from each leaf's sums of residuals, hessians and rows."""
+    sums = np.zeros((len(tree.feature), 3))
+    sums[tree.leaves] = [leaf_sums.get(leaf, (0, 0, 0)) for leaf in range(len(tree.leaves))]
     splits = [node for node, feature in enumerate(tree.feature) if feature != LEAF]
     for node in reversed(splits):
         sums[node] = sums[node + 1] + sums[tree.right[node]]
@@ -105,98 +115,85 @@ def _with_leaf_values(tree: Tree, leaf_sums: dict[int, tuple[float, float]], set
     fit = residual * step
     gain = np.zeros(len(fit))
     gain[splits] = [max(0, fit[node + 1] + fit[tree.right[node]] - fit[node]) for node in splits]
-    return replace(tree, value=(settings.learning_rate * step).tolist(), gain=gain.tolist())
-
-
-def _grow_pass(rows: DataFrame, n_trees: int, seed: int, settings: BoostingSettings) -> tuple[list[Tree], DataFrame]:
-    """Grow trees on the current gradients. Returns them and the rows with their ``margin`` moved."""
-    gradients = _with_gradients(rows)
-    total_hessian = aggregate(gradients, [], total="sum(hessian)").collect()[0].total
-    forest = RandomForestRegressor(
-        featuresCol=FEATURES,
-        labelCol="newton_step",
-        weightCol="hessian",
-        leafCol="leaves",
-        numTrees=n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        bootstrap=False,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy="all" if settings.colsample == 1 else str(settings.colsample),
-        minWeightFractionPerNode=min(settings.min_leaf_weight / total_hessian, 0.499),
-        seed=seed,
-    ).fit(gradients)
-
-    placed = forest.transform(gradients).withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
-    per_leaf = aggregate(
-        placed.selectExpr("posexplode_outer(leaves) AS (tree, leaf)", "residual", "hessian"),
-        ["tree", "leaf"],
-        residual="sum(residual)",
-        hessian="sum(hessian)",
-    ).collect()
-    trees, steps = [], []
-    for index, splits in enumerate(read_splits(forest)):
-        leaf_sums = {row.leaf: (row.residual, row.hessian) for row in per_leaf if row.tree == index}
-        tree = _with_leaf_values(splits, leaf_sums, settings)
-        trees.append(tree)
-        steps.append(f"get(array({literals(tree.value[leaf] for leaf in tree.leaves)}), leaves[{index}])")
-    return trees, placed.selectExpr(LABEL, "weight", FEATURES, f"margin + {' + '.join(steps)} AS margin")
-
-
-def _grow(rows: DataFrame, base_margin: float, settings: BoostingSettings) -> Iterator[BoostedTrees]:
-    """Yield the model after each pass, for as long as the caller asks."""
+    values = (settings.learning_rate * step).tolist()
+    return replace(tree, value=values, gain=gain.tolist(), n_rows=sums[:, 2].astype(int).tolist())
+
+
+def _grow_tree(rows: DataFrame, recent: Sequence[Tree], number: int, n_features: int, settings: BoostingSettings) -> Tree:
+    """Grow the tree with this ``number`` on its own draw of rows and features. All rows set its leaf values."""
+    shuffled = np.random.default_rng([abs(settings.seed), number]).permutation(n_features)
+    sampled = sorted(shuffled[: max(1, int(settings.colsample * n_features))].tolist())
+    is_drawn = f"{draw_uniform(settings.seed, f'tree:{number}', 'key')} < {literal(settings.subsample)}"
+    with cached(_gradients(derive(rows, is_drawn=is_drawn), recent, sampled, settings.fraud_weight)) as gradients:
+        drawn = gradients.where("is_drawn")
+        total_curvature = aggregate(drawn, [], total="sum(curvature)").collect()[0].total
+        if not total_curvature:
+            raise ValueError("subsample is too small to leave any row for a tree")
+        fitted = DecisionTreeRegressor(
+            featuresCol=FEATURES,
+            labelCol="step",
+            weightCol="curvature",
+            leafCol="leaf",
+            maxDepth=settings.max_depth,
+            maxBins=_EVERY_BIN,
+            minWeightFractionPerNode=min(settings.min_leaf_weight / total_curvature, 0.499),
+        ).fit(drawn)
+        sums = {"residual": "sum(residual)", "hessian": "sum(hessian)", "n_rows": "count(*)"}
+        per_leaf = {int(row.leaf): row[1:] for row in aggregate(fitted.transform(gradients), ["leaf"], **sums).collect()}
+    return _with_leaf_values(read_splits(fitted, sampled), per_leaf, settings)
+
+
+def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
+    """Yield the model after each tree, for as long as the caller asks.
+
+    The margin is cached, and every few trees computed anew from the stored bins and the trees. That
+    keeps plans short, and is also all that it takes to replace a lost executor's part.
+    """
+    stored, bins, base_margin = _binned(rows, n_rows, settings)
+    over_bins: list[Tree] = []
     trees: list[Tree] = []
-    cached = rows.persist()
-    rows = derive(cached, margin=literal(base_margin))
-    per_pass = trees_per_pass(settings)
-    try:
-        for index, grown in enumerate(range(0, settings.n_estimators, per_pass)):
-            if index and index % _PASSES_PER_SNAPSHOT == 0:
-                rows = snapshot(rows)
-                cached.unpersist()
-                cached = rows.persist()
-            # MLlib adds the partition number to the seed, so consecutive seeds would share samples.
-            seed = int(np.random.default_rng([abs(settings.seed), index]).integers(2**62))
-            new_trees, rows = _grow_pass(rows, min(per_pass, settings.n_estimators - grown), seed, settings)
-            trees = trees + new_trees
-            _log.info("grew %d of at most %d trees", len(trees), settings.n_estimators)
-            yield BoostedTrees(base_margin, trees)
-    finally:
-        cached.unpersist()
-
-
-def _latest_average_precisions(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_held_out: int) -> list[float]:
+    for numbers in batched(range(settings.n_estimators), _TREES_PER_MARGIN):
+        with cached(stored.withColumn("margin", BoostedTrees(base_margin, [*over_bins]).margin())) as rows:
+            for number in numbers:
+                over_bins.append(_grow_tree(rows, over_bins[numbers[0] :], number, len(bins.cuts), settings))
+                trees = [*trees, bins.in_feature_units(over_bins[-1])]
+                yield BoostedTrees(base_margin, trees)
+        _log.info("grew %d of at most %d trees", len(trees), settings.n_estimators)
+
+
+def _latest_measures(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_held_out: int) -> History:
     staged = held_out.select(LABEL, model.staged_probabilities(n_stages).alias("staged"))
     scored = staged.selectExpr(LABEL, f"posexplode_outer(staged) AS (stage, {SCORE})")
-    per_stage = measure(scored, ["stage"], largest_group=n_held_out)
-    return [score for _, score in sorted(per_stage.select("stage", "average_precision").collect())]
+    per_stage = sorted(measure(scored, ["stage"], largest_group=n_held_out).select("stage", *STOPPING_METRICS).collect())
+    if not per_stage or per_stage[0].average_precision is None:
+        raise ValueError("early stopping needs fraud among the held-out rows")
+    return {metric: [row[metric] for row in per_stage] for metric in STOPPING_METRICS}
 
 
 def boost(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> BoostedTrees:
     """Fit all ``n_estimators`` trees to ``n_rows`` rows of a label, ``features`` and any identifying columns."""
-    *_, model = _grow(*_learner_input(rows, n_rows, settings), settings)
+    *_, model = _grow(rows, n_rows, settings)
     return model
 
 
 def boost_until_stalled(
     rows: DataFrame, n_rows: int, held_out: DataFrame, n_held_out: int, settings: BoostingSettings
-) -> tuple[BoostedTrees, list[float]]:
-    """Boost until held-out average precision has not risen for ``patience`` trees.
+) -> tuple[BoostedTrees, History]:
+    """Boost until the ``stopping_metric`` of the held-out rows has not improved for ``patience`` trees.
 
-    Returns the model cut after its best tree, and the average precision after each tree up to the stop.
+    Returns the model cut after its best tree, and both metrics after each tree up to the stop.
     """
-    history: list[float] = []
-    best = 1
-    with closing(_grow(*_learner_input(rows, n_rows, settings), settings)) as models:
+    metric, best = settings.stopping_metric, 1
+    history: History = {name: [] for name in STOPPING_METRICS}
+    with closing(_grow(rows, n_rows, settings)) as models:
         for model in models:
             # Measuring can wait until there are enough trees to run out of patience.
             if len(model.trees) < min(best + settings.patience, settings.n_estimators):
                 continue
-            history += _latest_average_precisions(model, len(model.trees) - len(history), held_out, n_held_out)
-            if not history or history[0] is None:
-                raise ValueError("early stopping needs fraud among the held-out rows")
-            _log.info("held-out average precision is %.4f, and at best %.4f", history[-1], max(history))
-            for number, best in enumerate(best_rounds(history), 1):
-                if number - best >= settings.patience:
-                    return model.first(best), history[:number]
+            latest = _latest_measures(model, len(model.trees) - len(history[metric]), held_out, n_held_out)
+            history = {name: history[name] + latest[name] for name in history}
+            best = best_rounds(history, metric)[-1]
+            _log.info("held-out %s is %.4f, and at best %.4f", metric, history[metric][-1], history[metric][best - 1])
+            if len(model.trees) - best >= settings.patience:
+                break
     return model.first(best), history

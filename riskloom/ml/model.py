@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sqltext import literal
 from riskloom.ml.preparation import Preparation
-from riskloom.ml.trees import BoostedTrees
+from riskloom.ml.trees import LEAF, BoostedTrees
 from riskloom.operators.frames import derive, from_records
 from riskloom.operators.metrics import decide
 from riskloom.operators.sampling import StratifiedSplit
@@ -18,7 +18,7 @@ from riskloom.settings import Settings
 
 @dataclass(frozen=True)
 class FraudModel:
-    """``results`` holds sizes and held-out metrics, and ``history`` the average precision after each tree.
+    """``results`` holds sizes and held-out metrics, and ``history`` the stopping metrics after each tree.
 
     A model fitted on all rows has no ``split``, and one that is not registered has no ``version``.
     """
@@ -28,7 +28,7 @@ class FraudModel:
     settings: Settings
     split: StratifiedSplit | None = None
     results: dict[str, Any] = field(default_factory=dict)
-    history: Sequence[float] = ()
+    history: dict[str, list[float]] = field(default_factory=dict)
     version: str | None = None
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -50,3 +50,28 @@ class FraudModel:
             for rank, (name, share) in enumerate(ranking, 1)
         )
         return from_records(spark, records, "feature string, importance double, importance_rank int")
+
+    def tree_table(self, spark: SparkSession) -> DataFrame:
+        """Every node of every tree, for audit.
+
+        Node ``k`` sends the rows whose ``feature`` is at most ``split_value`` to node ``2k``, and the
+        others to ``2k + 1``. The log-odds of a row are ``base_margin`` plus the values of its leaves.
+        """
+        names = self.preparation.feature_names
+        records = (
+            {
+                "boosting_round": number,
+                "node_id": node_id,
+                **({"leaf_value": value} if feature == LEAF else {"feature": names[feature], "split_value": threshold}),
+                "n_rows": n_rows,
+                "sampled_features": [names[index] for index in tree.sampled] if node_id == 1 else None,
+                "base_margin": self.trees.base_margin,
+            }
+            for number, tree in enumerate(self.trees.trees, 1)
+            for node_id, feature, threshold, value, n_rows in zip(
+                tree.heap_numbers, tree.feature, tree.threshold, tree.value, tree.n_rows
+            )
+        )
+        schema = """boosting_round int, node_id int, feature string, split_value double, leaf_value double,
+                    n_rows bigint, sampled_features array<string>, base_margin double"""
+        return from_records(spark, records, schema)

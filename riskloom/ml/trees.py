@@ -7,11 +7,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.matrices import to_matrix
+from riskloom.functions.matrices import to_lists, to_matrix
 from riskloom.functions.sqltext import array, literal
 from riskloom.schema import FEATURES
 
@@ -23,19 +23,33 @@ _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
 
 @dataclass(frozen=True)
 class Tree:
-    """Nodes in pre-order. A row goes to the next node if its feature is at most the threshold, else to ``right``."""
+    """Nodes in pre-order. A row goes to the next node if its feature is at most the threshold, else to ``right``.
+
+    ``n_rows`` counts the training rows that reach a node, and ``sampled`` lists the features that the tree could use.
+    """
 
     feature: list[int]
     threshold: list[float]
     right: list[int]
     value: list[float]
     gain: list[float]
+    n_rows: list[int]
+    sampled: list[int]
 
     @property
     def leaves(self) -> list[int]:
         """The leaf nodes from left to right, which is how MLlib numbers them."""
         return [node for node, feature in enumerate(self.feature) if feature == LEAF]
 
+    @property
+    def heap_numbers(self) -> list[int]:
+        """The nodes' numbers if the root is 1 and the children of ``k`` are ``2k`` and ``2k + 1``."""
+        numbers = [1] * len(self.feature)
+        for node, feature in enumerate(self.feature):
+            if feature != LEAF:
+                numbers[node + 1], numbers[self.right[node]] = 2 * numbers[node], 2 * numbers[node] + 1
+        return numbers
+
     def sql(self, node: int = 0) -> str:
         if self.feature[node] == LEAF:
             return literal(self.value[node])
@@ -52,23 +66,20 @@ class Tree:
         return np.array(self.value)[node]
 
 
-def read_splits(forest: RandomForestRegressionModel) -> list[Tree]:
-    """The splits of MLlib's trees, with all values 0. Its text form is the one public view of them in Python."""
-    trees = []
-    for text in forest.toDebugString.split("  Tree ")[1:]:
-        nodes = _NODE.findall(text)
-        feature = [int(index or LEAF) for index, _ in nodes]
-        right, awaiting_right = [0] * len(nodes), []
-        for node, index in enumerate(feature):
-            if index != LEAF:
-                awaiting_right.append(node)
-            elif awaiting_right:
-                right[awaiting_right.pop()] = node + 1
-        zeros = [0.0] * len(nodes)
-        trees.append(Tree(feature, [float(threshold or 0) for _, threshold in nodes], right, zeros, zeros))
-    if sum(len(tree.feature) for tree in trees) != forest.totalNumNodes:
-        raise RuntimeError("could not read the trees that MLlib grew")
-    return trees
+def read_splits(model: DecisionTreeRegressionModel, sampled: list[int]) -> Tree:
+    """The splits of a tree that MLlib grew on the ``sampled`` features. Its text form is the one public view of them."""
+    nodes = _NODE.findall(model.toDebugString)
+    if len(nodes) != model.numNodes:
+        raise RuntimeError("could not read the tree that MLlib grew")
+    feature = [sampled[int(index)] if index else LEAF for index, _ in nodes]
+    right, awaiting_right = [0] * len(nodes), []
+    for node, index in enumerate(feature):
+        if index != LEAF:
+            awaiting_right.append(node)
+        elif awaiting_right:
+            right[awaiting_right.pop()] = node + 1
+    zeros = [0] * len(nodes)
+    return Tree(feature, [float(threshold or 0) for _, threshold in nodes], right, zeros, zeros, zeros, sampled)
 
 
 def _probability(margin: Column) -> Column:
@@ -104,13 +115,16 @@ class BoostedTrees:
             rows = to_matrix(features)
             start = sum((tree.predict(rows) for tree in earlier), np.full(len(rows), self.base_margin))
             sums = np.column_stack([start, *(tree.predict(rows) for tree in staged)]).cumsum(axis=1)
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_stages, sums[:, 1:].ravel())
+            return to_lists(sums[:, 1:])
 
         return tree_margins(FEATURES)
 
+    def margin(self) -> Column:
+        """The log-odds of fraud, from the column ``features``."""
+        return self._margins(1)[0] if self.trees else F.lit(self.base_margin)
+
     def probability(self) -> Column:
-        """The probability of fraud, from the column ``features``."""
-        return _probability(self._margins(1)[0])
+        return _probability(self.margin())
 
     def staged_probabilities(self, n_stages: int) -> Column:
         """An array with the probability after each of the last ``n_stages`` trees."""

@@ -29,6 +29,10 @@ RANKING_AGGREGATES = {
 }
 CLASS_COUNTS = {"n_fraud": f"count_if({LABEL} = 1)", "n_legit": f"count_if({LABEL} = 0)"}
 
+# The true class is given a probability of at least 1e-15, so that one certain mistake is not infinite.
+_LOG_LOSS = f"""
+    -sum(n_fraud * ln(greatest({SCORE}, 1e-15D)) + n_legit * ln(greatest(1 - {SCORE}, 1e-15D))) / sum(n_fraud + n_legit)"""
+
 
 def is_flagged(threshold: float) -> str:
     return f"({SCORE} >= {literal(float(threshold))})"
@@ -67,14 +71,14 @@ def _ranking(scored: DataFrame, by: Sequence[str], largest_group: int | None = N
 def measure(
     scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5, largest_group: int | None = None
 ) -> DataFrame:
-    """Per group: ``n_labelled``, ``n_fraud``, the five ``MEASURES`` and the four ``OUTCOMES``.
+    """Per group: ``n_labelled``, ``n_fraud``, the five ``MEASURES``, the four ``OUTCOMES`` and ``log_loss``.
 
     ``roc_auc`` is null if a class is absent, and ``average_precision`` if fraud is.
     """
     flagged = is_flagged(threshold)
     cells = {"tp": ("n_fraud", "0"), "fp": ("n_legit", "0"), "fn": ("0", "n_fraud"), "tn": ("0", "n_legit")}
     outcomes = {name: f"coalesce(sum(if({flagged}, {above}, {below})), 0)" for name, (above, below) in cells.items()}
-    totals = aggregate(_ranking(scored, by, largest_group), by, **RANKING_AGGREGATES, **outcomes)
+    totals = aggregate(_ranking(scored, by, largest_group), by, **RANKING_AGGREGATES, **outcomes, log_loss=_LOG_LOSS)
     return derive(totals, threshold=literal(float(threshold)), **precision_recall_f1())
 
 

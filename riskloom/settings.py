@@ -9,17 +9,38 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields, replace
 from typing import Any
 
-from riskloom.schema import UNKNOWN
+from riskloom.schema import LABEL, SCORE, UNKNOWN
 
 NUMERIC_STRATEGIES = ("median", "mean", "zero")
 TEXT_STRATEGIES = ("constant", "mode")
 
+# The metrics that can stop training, and the direction in which each gets better.
+STOPPING_METRICS = {"average_precision": 1, "log_loss": -1}
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)
 
 
+@dataclass(frozen=True)
+class ColumnSettings:
+    """What the tables call the label and a model's score."""
+
+    label: str = LABEL
+    score: str = SCORE
+
+    def __post_init__(self) -> None:
+        for name in ("label", "score"):
+            object.__setattr__(self, name, getattr(self, name).lower())
+        _require(self.label != self.score, "label and score must be different columns")
+
+    @property
+    def renamed(self) -> dict[str, str]:
+        """From the library's own name of a column to the tables' name, where they differ."""
+        return {own: given for own, given in ((LABEL, self.label), (SCORE, self.score)) if own != given}
+
+
 @dataclass(frozen=True)
 class CleaningSettings:
     """How missing values are filled, and which columns are left out."""
@@ -72,8 +93,8 @@ class BoostingSettings:
     """Shape of the boosted trees.
 
     ``min_leaf_weight`` is a sum of second derivatives of the weighted loss, not a row count. ``l1``
-    and ``l2`` penalise leaf values. ``trees_per_pass`` trees are grown together from one set of
-    gradients; 0 chooses the number from the learning rate, and 1 is strictly sequential boosting.
+    and ``l2`` penalise leaf values. Each tree draws its own shares ``subsample`` of the rows and
+    ``colsample`` of the features. Training stops after ``patience`` trees without a better ``stopping_metric``.
     """
 
     n_estimators: int = 300
@@ -88,15 +109,18 @@ class BoostingSettings:
     seed: int = 42
     patience: int = 30
     max_bins: int = 32
-    trees_per_pass: int = 0
+    stopping_metric: str = "average_precision"
 
     def __post_init__(self) -> None:
         for name in ("n_estimators", "max_depth", "patience", "fraud_weight"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
         for name in ("learning_rate", "subsample", "colsample"):
             _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
-        for name in ("min_leaf_weight", "l1", "l2", "trees_per_pass"):
+        for name in ("min_leaf_weight", "l1", "l2"):
             _require(getattr(self, name) >= 0, f"{name} must not be negative")
+        _require(2 <= self.max_bins <= 2**15, "max_bins must lie between 2 and 32768")
+        known = ", ".join(STOPPING_METRICS)
+        _require(self.stopping_metric in STOPPING_METRICS, f"unknown stopping_metric; choose from {known}")
 
 
 @dataclass(frozen=True)
@@ -125,6 +149,7 @@ class DriftSettings:
 
 @dataclass(frozen=True)
 class Settings:
+    columns: ColumnSettings = ColumnSettings()
     cleaning: CleaningSettings = CleaningSettings()
     features: FeatureSettings = FeatureSettings()
     split: SplitSettings = SplitSettings()

@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 
+from riskloom.ml.binning import Bins
 from riskloom.ml.boosting import best_rounds, boost, boost_until_stalled
-from riskloom.ml.trees import read_splits
+from riskloom.ml.trees import LEAF, read_splits
 from riskloom.operators.metrics import measure
 from riskloom.settings import BoostingSettings
 from tests.support import physical_plan
@@ -27,36 +28,50 @@ def sample(spark, seed, n_rows=1200):
 def test_read_splits_route_rows_as_mllib_does(spark):
     points, _, rows = sample(spark, 0)
     rows = rows.where("abs(features[2]) <= 1").withColumn("vector", array_to_vector("features"))
-    forest = RandomForestRegressor(
-        featuresCol="vector", labelCol="isfraud", leafCol="leaves", numTrees=3, seed=1
-    ).fit(rows)
-    routed = forest.transform(rows).collect()
-    for index, tree in enumerate(read_splits(forest)):
-        reached = replace(tree, value=list(range(len(tree.feature)))).predict(
-            np.array([row.features for row in routed])
-        )
-        assert reached.tolist() == [tree.leaves[int(row.leaves[index])] for row in routed]
-
-
-def test_leaves_take_penalised_newton_steps(spark):
+    fitted = DecisionTreeRegressor(featuresCol="vector", labelCol="isfraud", leafCol="leaf").fit(rows)
+    routed, tree = fitted.transform(rows).collect(), read_splits(fitted, [0, 1, 2, 3])
+    reached = replace(tree, value=list(range(len(tree.feature)))).predict(np.array([row.features for row in routed]))
+    assert reached.tolist() == [tree.leaves[int(row.leaf)] for row in routed]
+
+
+def test_with_the_defaults_each_tree_takes_newton_steps_on_what_all_earlier_ones_leave(spark):
     points, labels, rows = sample(spark, 1)
-    settings = BoostingSettings(n_estimators=7, max_depth=2, learning_rate=0.3, l1=0.5, l2=2.0, trees_per_pass=1)
+    settings = BoostingSettings(n_estimators=12)
     model = boost(rows, len(points), settings)
     weights = np.where(labels, 10.0, 1.0)
     margin = np.full(len(points), np.log(weights[labels].sum() / weights[~labels].sum()))
-    assert len(model.trees) == 7
+    assert len(model.trees) == 12 and len({tuple(tree.sampled) for tree in model.trees}) > 1
     for tree in model.trees:
         p, steps = 1 / (1 + np.exp(-margin)), tree.predict(points)
-        for step in set(steps):
-            residual, hessian = (weights * (labels - p))[steps == step].sum(), (weights * p * (1 - p))[
-                steps == step
-            ].sum()
-            assert step == pytest.approx(0.3 * np.sign(residual) * max(abs(residual) - 0.5, 0) / (hessian + 2))
+        leaves = replace(tree, value=range(len(tree.value))).predict(points)
+        for leaf, step in set(zip(leaves, steps)):
+            residual, hessian = ((weights * term)[leaves == leaf].sum() for term in (labels - p, p * (1 - p)))
+            assert step == pytest.approx(0.05 * np.sign(residual) * max(abs(residual) - 0.1, 0) / (hessian + 1), 1e-5)
             assert hessian >= settings.min_leaf_weight
+        assert len(tree.sampled) == 3 and {*tree.feature} <= {*tree.sampled, LEAF} and tree.n_rows[0] == len(points)
         margin += steps
     assert rows.select(model.probability()).toPandas().iloc[:, 0].tolist() == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_each_stump_is_the_best_split_of_the_current_gradients(spark):
+    points, labels, rows = sample(spark, 8)
+    settings = BoostingSettings(n_estimators=4, max_depth=1, learning_rate=0.5, subsample=1, colsample=1)
+    model, cuts = boost(rows, len(points), settings), Bins.fit(rows, settings.max_bins).cuts
+    weights, margin = np.where(labels, 10.0, 1.0), np.full(len(points), model.base_margin)
+    for tree in model.trees:
+        p = 1 / (1 + np.exp(-margin))
+        fits = {
+            (feature, cut): sum(
+                (weights * (labels - p))[side].sum() ** 2 / (weights * p * (1 - p))[side].sum()
+                for side in (points[:, feature] <= cut, points[:, feature] > cut)
+            )
+            for feature in range(4)
+            for cut in cuts[feature]
+        }
+        assert (tree.feature[0], tree.threshold[0]) == max(fits, key=fits.get)
+        margin += tree.predict(points)
+
+
 def test_sql_and_arrow_scoring_agree_exactly(spark, monkeypatch):
     points, _, rows = sample(spark, 6)
     model = boost(rows, len(points), BoostingSettings(n_estimators=6, max_depth=3))
@@ -70,16 +85,20 @@ def test_sql_and_arrow_scoring_agree_exactly(spark, monkeypatch):
     assert in_sql.collect() == scores().collect()
 
 
-def test_training_does_not_depend_on_row_order(spark):
-    points, _, rows = sample(spark, 2)
-    settings = BoostingSettings(n_estimators=4, max_depth=2, learning_rate=0.25)
-    assert boost(rows, len(points), settings) == boost(rows.repartition(3), len(points), settings)
+def test_the_seed_fixes_the_model_whatever_the_row_order_and_parallelism(spark, monkeypatch):
+    points, _, rows = sample(spark, 2, n_rows=16_000)
+    settings = BoostingSettings(n_estimators=3, learning_rate=0.25)
+    in_four_tasks = boost(rows, len(points), settings)
+    monkeypatch.setattr("riskloom.ml.boosting._MAX_PARTITION_ROWS", 1)
+    assert boost(rows.repartition(7), len(points), settings) == in_four_tasks
+    assert boost(rows.coalesce(1), len(points), settings) == in_four_tasks
+    assert boost(rows, len(points), replace(settings, seed=1, n_estimators=1)) != in_four_tasks.first(1)
 
 
 def test_training_survives_the_loss_of_cached_rows(spark, monkeypatch):
-    def lose_cache_then_read(forest):
+    def lose_cache_then_read(*tree):
         spark.catalog.clearCache()
-        return read_splits(forest)
+        return read_splits(*tree)
 
     points, _, rows = sample(spark, 7, n_rows=3000)
     settings = BoostingSettings(n_estimators=4, max_depth=2, learning_rate=0.25)
@@ -91,7 +110,8 @@ def test_training_survives_the_loss_of_cached_rows(spark, monkeypatch):
 def test_boosting_stops_when_held_out_precision_stalls(spark):
     (_, _, rows), (_, labels, held_out) = sample(spark, 3), sample(spark, 4)
     settings = BoostingSettings(max_depth=3, learning_rate=0.1, patience=6)
-    model, history = boost_until_stalled(rows, len(labels), held_out, len(labels), settings)
+    model, curves = boost_until_stalled(rows, len(labels), held_out, len(labels), settings)
+    history = curves["average_precision"]
 
     def average_precision(trees):
         return measure(held_out.withColumn("fraud_probability", trees.probability())).collect()[0].average_precision
@@ -103,8 +123,21 @@ def test_boosting_stops_when_held_out_precision_stalls(spark):
     assert sum(importances) == pytest.approx(1) and sum(importances[:2]) > 0.9 and importances[3] == 0
 
 
+def test_boosting_can_stop_on_log_loss(spark):
+    (_, _, rows), (points, labels, held_out) = sample(spark, 3), sample(spark, 4)
+    settings = BoostingSettings(max_depth=2, learning_rate=1.0, fraud_weight=1, patience=2, stopping_metric="log_loss")
+    model, curves = boost_until_stalled(rows, len(labels), held_out, len(labels), settings)
+    margin = model.base_margin + sum(tree.predict(points) for tree in model.trees)
+    assert len(model.trees) == np.argmin(curves["log_loss"]) + 1 == len(curves["log_loss"]) - 2
+    assert min(curves["log_loss"]) == pytest.approx(np.logaddexp(0, np.where(labels, -margin, margin)).mean())
+    with pytest.raises(ValueError, match="stopping_metric"):
+        BoostingSettings(stopping_metric="accuracy")
+
+
 def test_an_equal_score_is_no_gain():
-    assert best_rounds([0.1, 0.3, 0.3, 0.2, 0.4]) == [1, 2, 2, 2, 5]
+    history = dict.fromkeys(["average_precision", "log_loss"], [0.2, 0.3, 0.3, 0.1, 0.4])
+    assert best_rounds(history, "average_precision") == [1, 2, 2, 2, 5]
+    assert best_rounds(history, "log_loss") == [1, 1, 1, 4, 4]
 
 
 def test_one_class_is_refused(spark):
