@@ -6,7 +6,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sqltext import aliased, array, names
+from riskloom.functions.sqltext import aliased, array, literals, names
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
 from riskloom.operators.encode import FrequencyEncoder, LabelEncoder, frequency_table, label_dictionary
@@ -14,8 +14,9 @@ from riskloom.operators.features import FREQUENCY_COLUMNS, add_features, availab
 from riskloom.operators.frames import derive
 from riskloom.operators.identity import joined_value_counts
 from riskloom.operators.impute import FillValues, fill, fill_counts, filled, fit_fill_values
+from riskloom.operators.requests import flatten
 from riskloom.runtime import concurrently, counted_snapshot, snapshot
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, FIELDS, NUMBERS
 from riskloom.settings import CleaningSettings, FeatureSettings
 from riskloom.sources import files
 from riskloom.sources.tables import write_parquet
@@ -97,15 +98,29 @@ class Preparation:
     def _text_inputs(self) -> list[str]:
         return [name for name, kind in self.input_types.items() if kind == "string"]
 
-    def _with_all_inputs(self, rows: DataFrame) -> DataFrame:
+    @property
+    def _numeric_inputs(self) -> list[str]:
+        return [name for name, kind in self.input_types.items() if kind == "double"]
+
+    def _with_inputs(self, rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
         """An input column that the rows lack is missing in every row."""
         present = set(rows.columns)
-        absent = {name: f"CAST(NULL AS {kind})" for name, kind in self.input_types.items() if name not in present}
+        absent = {name: f"CAST(NULL AS {self.input_types[name]})" for name in inputs if name not in present}
         return derive(rows, **absent) if absent else rows
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Fill and encode the inputs in place, one column per field."""
-        return self.codes.transform(fill(self._with_all_inputs(rows), self.fill_values), self._text_inputs)
+        complete = self._with_inputs(rows, self.input_types)
+        return self.codes.transform(fill(complete, self.fill_values), self._text_inputs)
+
+    def request_rows(self, parsed: DataFrame, keep: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
+        """Accepted requests as input for ``assemble``, with the ``keep`` columns and any further ``fields``.
+
+        Their numbers stay in an array. Unpacking hundreds of them only to pack them again would
+        generate more code than the JVM compiles.
+        """
+        single = {*fields, *self._text_inputs, *(name for f in features_named(*self.engineered) for name in f.inputs)}
+        return flatten(parsed, keep, [name for name in FIELDS if name in single], self._numeric_inputs)
 
     def assemble(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, unchanged, and ``features`` in the order of ``feature_names``.
@@ -113,32 +128,29 @@ class Preparation:
         Features are engineered after filling and before encoding. What is still missing becomes 0.
         """
         features = features_named(*self.engineered)
-        numbers = {name: self._as_number(name) for name in self.input_types}
-        joined = [name for name, sql in numbers.items() if sql is None]
+        codes = {name: self.codes.expression(name, filled(name, self.fill_values[name])) for name in self._text_inputs}
+        joined = [name for name, sql in codes.items() if sql is None]
         needed = dict.fromkeys([*joined, *(name for feature in features for name in feature.inputs)])
 
         # Whatever needs no join is packed into arrays at once, so that the joins work on narrow rows.
-        packed, pieces = {}, []
-        for needs_join, run in groupby(numbers, joined.__contains__):
-            if needs_join:
-                pieces.append(_doubles(run))
-            else:
-                pieces.append(f"_run_{len(packed)}")
-                packed[pieces[-1]] = array(numbers[name] for name in run)
-
-        narrow = self._with_all_inputs(rows).selectExpr(
+        packed = {"_filled": self._numeric_inputs, "_codes": [name for name in codes if name not in joined]}
+        narrow = self._with_inputs(rows, [*needed, *codes] if NUMBERS in rows.columns else self.input_types).selectExpr(
             f"struct({names(keep)}) AS _kept",
             *aliased({name: filled(name, self.fill_values[name]) for name in needed}),
-            *aliased(packed),
+            f"{self._filled_numbers(rows)} AS _filled",
+            f"CAST({array(codes[name] for name in packed['_codes'])} AS ARRAY<DOUBLE>) AS _codes",
         )
+        holder, pieces = {name: column for column, inputs in packed.items() for name in inputs}, []
+        for column, (*run,) in groupby(self.input_types, holder.get):
+            pieces.append(f"slice({column}, {packed[column].index(run[0]) + 1}, {len(run)})" if column else _doubles(run))
         encoded = self.codes.transform(add_features(narrow, features, self.frequencies), joined)
         return encoded.selectExpr("_kept.*", f"concat({', '.join(pieces)}, {_doubles(self.engineered)}) AS {FEATURES}")
 
-    def _as_number(self, name: str) -> str | None:
-        """A field filled and encoded, as SQL; None if its dictionary needs a join."""
-        if self.input_types[name] == "string":
-            return self.codes.expression(name, filled(name, self.fill_values[name]))
-        return filled(name, self.fill_values[name] or 0.0)
+    def _filled_numbers(self, rows: DataFrame) -> str:
+        fills = {name: self.fill_values[name] or 0.0 for name in self._numeric_inputs}
+        if NUMBERS in rows.columns:
+            return f"zip_with({NUMBERS}, array({literals(fills.values())}), (x, fill) -> coalesce(x, fill))"
+        return array(filled(name, value) for name, value in fills.items())
 
     def save(self, folder: str) -> None:
         """Write the dictionary and the frequencies as Parquet, and the rest as JSON."""

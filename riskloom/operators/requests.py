@@ -1,4 +1,4 @@
-"""Raw JSON scoring requests: validation, flattening and type reports, all inside the JVM.
+"""Raw JSON scoring requests: validation, flattening and type reports.
 
 A body is ``{"transaction": {...}, "identity": {...}}``. It is parsed once into two maps that hold
 only the keys that were sent, so checking a request costs in proportion to its size and not to the
@@ -8,14 +8,17 @@ only the keys that were sent, so checking a request costs in proportion to its s
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import parse_decimal
 from riskloom.functions.sqltext import array, literal, literals, quote
 from riskloom.operators.counts import IS_PRESENT
 from riskloom.operators.frames import aggregate, complete, derive, evaluate_once
+from riskloom.operators.strict_json import read_envelope
 from riskloom.schema import (
     FIELDS,
     IDENTITY_FIELDS,
+    NUMBERS,
     REQUEST_KEY,
     SPELLING,
     TEXT_FIELDS,
@@ -45,7 +48,6 @@ def _with_envelope(requests: DataFrame) -> DataFrame:
     Spark's parser ignores whatever follows the first value. Wrapping the body in an array that ends
     with the body's own hash shows whether the parser got all the way through it.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = "try_cast(try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS ARRAY<VARIANT>)"
     is_whole = "try_cast(get(_wrapped, 1) AS BIGINT) = xxhash64(body)"
     return derive(requests, _wrapped=wrapped).selectExpr(
@@ -53,13 +55,9 @@ def _with_envelope(requests: DataFrame) -> DataFrame:
     )
 
 
-def _member(record: str) -> str:
-    return f"try_element_at(_envelope, {literal(record)})"
-
-
 def _read_record(record: str) -> str:
     """A record as a map from key to ``(kind, number, text)``. Numeric strings have a number as well as a text."""
-    members = _as_object(_member(record))
+    members = _as_object(f"try_element_at(_envelope, {literal(record)})")
     typed = f"transform_values({members}, (_, v) -> struct(v AS json, schema_of_variant(v) AS type))"
     text = "CAST(v.json AS STRING)"
 
@@ -81,16 +79,27 @@ def _is_mismatch(key: str, value: str, fields: Sequence[str]) -> str:
     return f"({value}.kind != 'null' AND ({not_text} OR {not_number}))"
 
 
+def _with_records(requests: DataFrame) -> DataFrame:
+    """Add both records, and ``_members``: each top-level key with whether its value is not null.
+
+    The JVM reads all bodies. Only those that it refuses although they end like an object go to Python.
+    """
+    members = "transform_values(_envelope, (_, v) -> NOT is_variant_null(v))"
+    read = evaluate_once(_with_envelope(requests), _members=members, **{name: _read_record(name) for name in RECORDS})
+    doubtful = F.expr(r"if(_members IS NULL AND body RLIKE r'\}\s*\z', body, NULL)")
+    reread = read.drop("_envelope").withColumn("_reread", read_envelope(doubtful, list(RECORDS)))
+    value = f"struct(v.kind AS kind, coalesce(v.number, {parse_decimal('v.text')}) AS number, v.text AS text)"
+    records = {name: f"coalesce({quote(name)}, transform_values(_reread.{name}, (_, v) -> {value}))" for name in RECORDS}
+    return derive(reread, _members="coalesce(_members, _reread._members)", **records).drop("_reread")
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the ``transaction`` and ``identity`` maps, ``accepted``, and all ``reasons`` for a rejection.
 
-    A repeated key keeps its last value. Spark offers that only as a session setting, which this
-    function turns on. Unknown keys are allowed inside the records but not beside them.
+    A repeated key keeps its last value. Unknown keys are allowed inside the records but not beside them.
     """
-    parsed = evaluate_once(_with_envelope(requests), **{record: _read_record(record) for record in RECORDS})
-    is_sent = {
-        record: f"({_member(record)} IS NOT NULL AND NOT is_variant_null({_member(record)}))" for record in RECORDS
-    }
+    parsed = _with_records(requests)
+    is_sent = {record: f"coalesce(try_element_at(_members, {literal(record)}), FALSE)" for record in RECORDS}
     wrong_types = (
         f"if({quote(record)} IS NULL, {is_sent[record]},"
         f" exists(map_entries({quote(record)}), e -> {_is_mismatch('e.key', 'e.value', fields)}))"
@@ -99,12 +108,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     faults = {
         "missing_transaction": f"NOT {is_sent['transaction']}",
         "negative_amount": f"try_element_at(`transaction`, {literal(SPELLING['transactionamt'])}).number < 0",
-        "unknown_key": f"exists(map_keys(_envelope), k -> k NOT IN ({literals(RECORDS)}))",
+        "unknown_key": f"exists(map_keys(_members), k -> k NOT IN ({literals(RECORDS)}))",
         "wrong_type": " OR ".join(wrong_types),
     }
     found = ", ".join(f"if({condition}, {literal(reason)}, NULL)" for reason, condition in faults.items())
-    judged = evaluate_once(parsed, reasons=f"if(_envelope IS NULL, 'malformed', concat_ws(',', {found}))")
-    return judged.selectExpr("* EXCEPT (_envelope)", "reasons = '' AS accepted")
+    judged = evaluate_once(parsed, reasons=f"if(_members IS NULL, 'malformed', concat_ws(',', {found}))")
+    return judged.selectExpr("* EXCEPT (_members)", "reasons = '' AS accepted")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -112,19 +121,23 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT accepted").drop(*RECORDS, "accepted")
 
 
-def flatten(parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,), fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The accepted requests with one typed column per field."""
-    declared = f"map_from_arrays(array({_spellings(fields)}), array_repeat(0, {len(fields)}))"
+def flatten(
+    parsed: DataFrame, keep: Sequence[str] = (REQUEST_KEY,), fields: Sequence[str] = FIELDS, packed: Sequence[str] = ()
+) -> DataFrame:
+    """The accepted requests with one typed column per field.
+
+    The numeric fields in ``packed`` come as the one array ``_numbers``, with null for a name that is no field.
+    """
+    wanted = list(dict.fromkeys([*fields, *(name for name in packed if name in SPELLING)]))
+    declared = f"map_from_arrays(array({_spellings(wanted)}), array_repeat(0, {len(wanted)}))"
     # Zipping puts the declared keys first and in order, which saves a search per field.
     in_order = f"map_values(map_zip_with({declared}, {_MERGED}, (_, unused, sent) -> sent))"
     aligned = parsed.where("accepted").selectExpr(*map(quote, keep), f"{in_order} AS _values")
-    split = aligned.selectExpr(
-        *map(quote, keep), "inline(array(struct(_values.number AS _numbers, _values.text AS _texts)))"
-    )
-    columns = (
-        f"get({'_texts' if name in TEXT_FIELDS else '_numbers'}, {place}) AS {name}"
-        for place, name in enumerate(fields)
-    )
+    split = aligned.selectExpr(*map(quote, keep), "inline(array(struct(_values.number AS _ns, _values.text AS _ts)))")
+    columns = [f"get({'_ts' if name in TEXT_FIELDS else '_ns'}, {wanted.index(name)}) AS {name}" for name in fields]
+    if packed:
+        places = array(str(wanted.index(name) if name in SPELLING else -1) for name in packed)
+        columns.append(f"transform({places}, place -> get(_ns, place)) AS {NUMBERS}")
     return split.selectExpr(*map(quote, keep), *columns)
 
 

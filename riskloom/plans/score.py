@@ -7,9 +7,9 @@ from riskloom.ml.model import FraudModel
 from riskloom.ml.registry import Registry
 from riskloom.operators.frames import derive, one_per_key
 from riskloom.operators.identity import join_identity
-from riskloom.operators.requests import RECORDS, flatten, parse_requests, rejected
+from riskloom.operators.requests import RECORDS, parse_requests, rejected
 from riskloom.runtime import concurrently, leaves_cores_idle, snapshot, spread
-from riskloom.schema import KEY, LABEL, LOGGED_INPUTS, REQUEST_KEY, SCORE, VERSION
+from riskloom.schema import KEY, LOGGED_INPUTS, REQUEST_KEY, SCORE, VERSION
 from riskloom.sources.tables import table_path, write_parquet
 
 RESPONSE = (SCORE, "is_fraud", "threshold", VERSION)
@@ -32,7 +32,7 @@ def validate_requests(requests: DataFrame, output: str) -> DataFrame:
 def log_entries(parsed: DataFrame, model: FraudModel, threshold: float | None = None) -> DataFrame:
     """The accepted requests as rows of the prediction log: body, monitored fields as sent, and response."""
     request = [REQUEST_KEY, "logged_at", "body"]
-    flat = flatten(parsed.withColumnRenamed("received_at", "logged_at"), request)
+    flat = model.preparation.request_rows(parsed.withColumnRenamed("received_at", "logged_at"), request, LOGGED_INPUTS)
     scored = model.score(flat, [*request, *LOGGED_INPUTS], threshold)
     return derive(scored, log_date=day_of("logged_at"))
 
@@ -84,5 +84,6 @@ def score_transactions(
     """
     model = registry.load(version)
     joined = join_identity(spread(transactions, KEY), identity)
-    inputs = [name for name in (LABEL, *LOGGED_INPUTS) if with_inputs and name in joined.columns]
+    monitored = (model.settings.columns.label, *LOGGED_INPUTS)
+    inputs = [name for name in monitored if with_inputs and name in joined.columns]
     return write_parquet(model.score(joined, [KEY, *inputs], threshold), output)

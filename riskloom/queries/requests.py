@@ -43,4 +43,5 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of each accepted request, from the saved state of training."""
     folder = scratch_folder(spark, "fitted")
     Preparation.fit_joined(*dataset(spark, data_dir, "train")).save(folder)
-    return Preparation.load(spark, folder).assemble(requests.flatten(parsed_requests(spark, data_dir)), [REQUEST_KEY])
+    saved = Preparation.load(spark, folder)
+    return saved.assemble(saved.request_rows(parsed_requests(spark, data_dir), [REQUEST_KEY]), [REQUEST_KEY])

@@ -12,9 +12,16 @@ VERSION = "model_version"
 REQUEST_KEY = "request_id"
 FEATURES = "features"
 
+# A model's numeric inputs as one array, for rows that never had them as columns.
+NUMBERS = "_numbers"
+
 # Tells apart the joined rows of a transaction that has several identity rows.
 COPY = "identity_copy"
 
+# The delivered line that a stored transaction came from, and the partition that it is stored in.
+LINE = "line_id"
+ID_BLOCK = "id_block"
+
 UNKNOWN = "unknown"
 
 
@@ -81,6 +88,7 @@ TABLES = {
     "test_transaction": {KEY: "bigint", **field_types(TRANSACTION_FIELDS)},
     "train_identity": {KEY: "bigint", **field_types(IDENTITY_FIELDS)},
     "test_identity": {KEY: "bigint", **field_types(IDENTITY_FIELDS)},
+    "transaction_csv": {LINE: "bigint", "file_name": "string", "line": "string"},
     "predict_requests": {REQUEST_KEY: "bigint", "received_at": "timestamp_ntz", "body": "string"},
     "prediction_log": {
         REQUEST_KEY: "bigint",

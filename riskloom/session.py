@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Requests that repeat a key can then be read in the JVM, without a second reading in Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Wide tables compile many classes. Keep them cached, and let equal stages share one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

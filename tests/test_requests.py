@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.operators.requests import coerce_values, flatten, parse_requests
 from riskloom.schema import FIELDS, IDENTITY_FIELDS, SPELLING, TEXT_FIELDS, TRANSACTION_FIELDS
-from tests.support import keyed
+from tests.support import keyed, session_settings
 
 VERDICTS = {
     '{"transaction": {"TransactionAmt": 150.0, "ProductCD": "W"}, "identity": {"id_01": -1}}': "",
@@ -48,6 +48,28 @@ def test_verdict(verdicts, body):
     assert verdicts[body][1:] == (not VERDICTS[body], VERDICTS[body])
 
 
+def test_valid_bodies_beyond_the_limits_of_the_jvm_parser_are_read(spark):
+    long_key, deep = "k" * 60_000, '[{"]": ' * 20_000 + "0" + "}]" * 20_000
+    members = [f'"{long_key}": "7"', f'"note": {deep}', '"TransactionAmt": 1.' + "5" * 1200, '"card1": "x"']
+    bodies = [f'{{"transaction": {{{member}, "card1": "2"}}}}' for member in members]
+    broken = [bodies[1].replace("0}", "0,}"), bodies[2].replace(": 1.", ": -1."), bodies[0][:-1] + ', "more": null}']
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        requests = parsed(spark, *bodies, *broken)
+        reasons = [row.reasons for row in requests.select("reasons").collect()]
+        assert reasons == ["", "", "", "", "malformed", "negative_amount", "unknown_key"]
+        flat = flatten(requests, fields=["card1", "transactionamt"]).collect()
+        assert flat == [(0, 2, None), (1, 2, None), (2, 2, 14 / 9), (3, 2, None)]
+        assert (0, long_key, 7, False) in coerce_values(requests).collect()
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_both_parsers_read_a_body_alike(spark):
+    bodies = [body for body in VERDICTS if body.startswith('{"transaction"')]
+    beyond_limits = ['{"transaction": ' + "1" * 1200 + ", " + body[1:] for body in bodies]
+    first, second = (parsed(spark, *texts).drop("body").collect() for texts in (bodies, beyond_limits))
+    assert first == second
+
+
 def test_every_field_reaches_its_column_whatever_the_key_order(spark):
     values = {name: f"text {place}" if name in TEXT_FIELDS else place + 0.1 for place, name in enumerate(FIELDS)}
     records = {"identity": IDENTITY_FIELDS, "transaction": TRANSACTION_FIELDS}
