@@ -34,8 +34,8 @@ class Lookup:
     """A stored table ``(column_name, key, value, n_rows)`` with integer values, applied by the cheapest safe means.
 
     A column with few entries becomes a constant map and needs no join. A larger one is broadcast if
-    its measured size allows. Beyond that it is joined by shuffle, and rows with a frequent key, which
-    would overload one task, are answered from the constant map instead.
+    its measured size allows. Beyond that it is joined by shuffle, except for rows with a key that is
+    frequent in training or among the rows themselves, which would overload one task.
     """
 
     def __init__(self, table: DataFrame, key: str, value: str):
@@ -77,28 +77,36 @@ class Lookup:
 
     def apply(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """For each ``output: column`` pair, look up the column's values."""
-        results, helpers = {}, []
+        results, helpers, rows = {}, [], df
         for output, column in outputs.items():
             results[output] = self.expression(column, quote(column))
             if results[output] is None:
                 helpers.append(f"_found_{len(helpers)}")
-                df = self._join(df, column, helpers[-1])
+                df = self._join(df, rows, column, helpers[-1])
                 results[output] = self._or_default(helpers[-1], column)
         return derive(df, **results).drop(*helpers) if results else df
 
     def _or_default(self, found: str, column: str) -> str:
         return f"CAST(coalesce({found}, {literal(self.default(column))}) AS {self._value_type})"
 
-    def _join(self, df: DataFrame, column: str, found: str) -> DataFrame:
+    def _join(self, df: DataFrame, rows: DataFrame, column: str, found: str) -> DataFrame:
+        """Add the column ``found`` to ``df``, which is ``rows`` after any earlier joins."""
         entries, key = self._columns[column], f"CAST({quote(column)} AS {self._key_type})"
         table = self._entries.where(f"column_name = {literal(column)}").selectExpr("_key", f"_value AS {found}")
         if entries.n_bytes <= max_broadcast_bytes(df.sparkSession):
             return df.join(F.broadcast(table), F.expr(f"{key} = _key"), "left").drop("_key")
 
+        routed = derive(df, _inline=entries.inline(key), _is_hot="FALSE")
+        if not rows.isStreaming:
+            counts = rows.selectExpr(f"{key} AS _key").dropna().groupBy("_key").count()
+            hot = counts.orderBy(F.desc("count"), "_key").limit(_INLINE_ENTRIES).join(by_shuffle(table), "_key", "left")
+            answers = F.broadcast(hot.selectExpr("_key AS _hot_key", f"{found} AS _answer"))
+            routed = routed.join(answers, F.expr(f"{key} = _hot_key"), "left")
+            routed = derive(routed, _inline="coalesce(_inline, _answer)", _is_hot="_hot_key IS NOT NULL")
+
         # Rows that need no partner get a route of their own and stay as evenly spread as they came.
-        routed = derive(df, _inline=entries.inline(key))
-        needs_partner = f"_inline IS NULL AND {key} IS NOT NULL"
+        needs_partner = f"_inline IS NULL AND NOT _is_hot AND {key} IS NOT NULL"
         routed = derive(routed, _route=f"if({needs_partner}, xxhash64({key}), spark_partition_id())")
         table = derive(table, _home="xxhash64(_key)")
         joined = routed.join(by_shuffle(table), F.expr(f"{key} = _key AND _route = _home"), "left")
-        return derive(joined, **{found: f"coalesce(_inline, {found})"}).drop("_key", "_home", "_route", "_inline")
+        return joined.selectExpr(*map(quote, df.columns), f"coalesce(_inline, {found}) AS {found}")

@@ -8,6 +8,7 @@ from riskloom.operators.columns import nans_to_null
 from riskloom.operators.frames import derive
 from riskloom.operators.neighbors import nearest_neighbors
 from riskloom.operators.oversample import finite_point, smote
+from riskloom.operators.projection_forest import approximate_neighbors
 from riskloom.schema import FEATURES, KEY, LABEL, TRANSACTION_FIELDS, numeric_fields
 from riskloom.sources.tables import read_table
 
@@ -25,9 +26,8 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fraud_neighbors(spark: SparkSession, data_dir: str, recall: float) -> DataFrame:
-    frauds = _points(spark, data_dir).where(f"{LABEL} = 1").selectExpr(f"{KEY} AS id", f"{FEATURES} AS point")
-    return nearest_neighbors(frauds, recall=recall).withColumnRenamed("id", KEY)
+def _frauds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _points(spark, data_dir).where(f"{LABEL} = 1").selectExpr(f"{KEY} AS id", f"{FEATURES} AS point")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other fraud rows of every fraud row, over all numeric fields."""
-    return _fraud_neighbors(spark, data_dir, recall=1.0)
+    return nearest_neighbors(_frauds(spark, data_dir)).withColumnRenamed("id", KEY)
 
 
 def approx_minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near fraud rows of every fraud row, searching only as far as it takes to find 96% of the nearest."""
-    return _fraud_neighbors(spark, data_dir, recall=0.96)
+    """Five near fraud rows of every fraud row, from as many random trees as it takes to find 96% of the nearest."""
+    return approximate_neighbors(_frauds(spark, data_dir)).neighbors.withColumnRenamed("id", KEY)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

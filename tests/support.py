@@ -15,6 +15,9 @@ QUICK = Settings().override(boosting={"n_estimators": 5, "max_depth": 4, "learni
 # Limits so low that small tables take the paths meant for very large ones: ranges, salts and shuffled lookups.
 AS_IF_HUGE = {MAX_GROUP_ROWS: "21", MAX_BROADCAST_BYTES: "0"}
 
+# Many partitions that Spark neither merges nor splits, so that a hot key shows.
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -48,6 +51,11 @@ def column(df, name, order="transactionid"):
     return [row[name] for row in df.orderBy(order).collect()]
 
 
+def largest_task_share(df):
+    sizes = [row["count"] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

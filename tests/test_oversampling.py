@@ -4,8 +4,10 @@ import pytest
 
 from riskloom.operators import neighbors
 from riskloom.operators.neighbors import nearest_neighbors
-from riskloom.operators.oversample import smote
+from riskloom.operators.oversample import FraudNeighborhood, smote
+from riskloom.operators.projection_forest import approximate_neighbors
 from riskloom.settings import OversamplingSettings
+from tests.support import MANY_TASKS, largest_task_share, session_settings
 
 
 def as_points(spark, points):
@@ -58,18 +60,36 @@ def test_cells_with_fewer_than_k_points_still_give_exact_neighbors(spark):
 
 def test_a_point_visits_few_of_the_cells():
     points = np.random.default_rng(3).uniform(size=(4096, 3))
-    cells = neighbors._Cells.fit(np.arange(3), points, depth=8)
+    cells = neighbors.Cells.fit(np.arange(3), points, depth=8)
     radii = np.array([distance for _, rank, _, distance in brute_force(points) if rank == 5])
     assert len(cells.within(points, radii)[0]) < 0.03 * 256 * len(points)
 
 
-def test_approximate_neighbors_reach_their_recall_with_true_distances(spark):
-    points = np.random.default_rng(4).normal(size=(5000, 6))
-    found = nearest_neighbors(as_points(spark, points), recall=0.95, cell_rows=128).toPandas()
-    fifth = np.array([distance for _, rank, _, distance in brute_force(points) if rank == 5])
-    assert (found.groupby("id").neighbor_id.nunique() == 5).all() and len(found) == 25_000
+def test_approximate_neighbors_reach_their_recall_on_many_equal_axes_with_few_pairs(spark):
+    points = np.random.default_rng(4).normal(size=(6000, 16))
+    search = approximate_neighbors(as_points(spark, points), recall=0.93)
+    found = search.neighbors.toPandas()
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+    assert (found.groupby("id").neighbor_id.nunique() == 5).all() and len(found) == 30_000
     assert np.allclose(found.distance, np.linalg.norm(points[found.id] - points[found.neighbor_id], axis=1))
-    assert 0.93 < (found.distance <= fifth[found.id]).mean() < 1
+    assert 0.9 < (found.distance <= fifth[found.id] * (1 + 1e-12)).mean() < 1 and search.n_compared < len(points) / 4
+
+
+@pytest.mark.parametrize("shape", ["a third identical", "outliers", "fewer than k", "single", "none"])
+def test_approximate_neighbors_of_odd_clouds(spark, shape):
+    points = clouds()[shape]
+    found = sorted(approximate_neighbors(as_points(spark, points), cell_rows=64).neighbors.collect())
+    exact = brute_force(points)
+    radius = {index: distance for index, _, _, distance in exact}
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert sum(row.distance <= radius[row.id] for row in found) >= 0.9 * len(found)
+
+
+def test_a_heap_of_identical_frauds_is_spread_over_tasks(spark):
+    rows = spark.range(1200).selectExpr("id AS transactionid", "1 AS isfraud", "array(1D, 2D) AS features")
+    neighborhood = FraudNeighborhood.fit(rows, 2)
+    with session_settings(spark, MANY_TASKS):
+        assert largest_task_share(neighborhood.draw(5000, seed=1)) < 0.2
 
 
 def labelled_points(spark, n_rows, n_fraud):
