@@ -8,10 +8,11 @@ from pyspark.sql.types import NumericType, StringType
 from riskloom.functions.numbers import nan_to_null, parse_decimal
 from riskloom.functions.sqltext import array, quote
 from riskloom.operators.frames import derive
-from riskloom.schema import COPY, FEATURES, KEY, LABEL, REQUEST_KEY
+from riskloom.schema import COPY, FEATURES, ID_BLOCK, KEY, LABEL, LINE, REQUEST_KEY
+from riskloom.settings import ColumnSettings
 
 # Columns that identify or label a row. They are never filled, encoded or used as features.
-BOOKKEEPING = (KEY, COPY, REQUEST_KEY, LABEL)
+BOOKKEEPING = (KEY, COPY, REQUEST_KEY, LINE, ID_BLOCK, LABEL)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -43,6 +44,20 @@ def require_columns(df: DataFrame, *columns: str) -> None:
         raise ValueError(f"the table lacks the column {', '.join(absent)}")
 
 
+def with_standard_names(df: DataFrame, names: ColumnSettings) -> DataFrame:
+    """Give the label and the score the names that the operators expect. Other columns with those names go."""
+    displaced = [own for own in names.renamed if own not in names.renamed.values()]
+    standard = {given: own for own, given in names.renamed.items()}
+    kept = df.drop(*displaced)
+    return kept.toDF(*(standard.get(name, name) for name in kept.columns)) if standard else df
+
+
+def with_standard_label(labelled: DataFrame, names: ColumnSettings) -> DataFrame:
+    """``with_standard_names`` for a table that must have the label."""
+    require_columns(labelled, names.label)
+    return with_standard_names(labelled, names)
+
+
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the listed columns. Names that the table does not have are ignored."""
     return df.drop(*columns)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
-from riskloom.operators.columns import numeric_columns, text_columns
+from riskloom.operators.columns import BOOKKEEPING, numeric_columns, text_columns
 from riskloom.operators.counts import IS_USABLE, VALUE, cells, value_counts
-from riskloom.operators.frames import aggregate, complete, complete_keys, derive
+from riskloom.operators.frames import aggregate, complete, derive
 from riskloom.operators.ordered import running_totals
-from riskloom.schema import COPY, FIELDS, KEY, LABEL, REQUEST_KEY, SCORE
+from riskloom.schema import FIELDS, LABEL, SCORE
 from riskloom.settings import DriftSettings
 
 SIZES = ("n_baseline", "n_current")
@@ -39,12 +39,15 @@ PRIORITY_FEATURES = tuple(name for name in PRIORITY_COLUMNS if name not in (*FIE
 DISTANCES = {"wasserstein": "wasserstein", "jensen_shannon": "jensen_shannon"}
 P_VALUES = {"ks": "ks_p_value", "chi_square": "chi_square_p_value", "z_test": "z_p_value"}
 
+# What one value with the shares ``p`` and ``q`` adds to twice the Jensen-Shannon divergence.
+DIVERGENCE = " + ".join(f"if({share} = 0, 0, {share} * ln(2 * {share} / (p + q)))" for share in "pq")
+
 
 def shared_columns(baseline: DataFrame, current: DataFrame, max_columns: int | None = None) -> list[str]:
     """The columns that are numeric on both sides or text on both, without keys: priority ones first, then by name."""
     shared = set(numeric_columns(baseline)) & set(numeric_columns(current))
     shared |= set(text_columns(baseline)) & set(text_columns(current))
-    shared -= {KEY, COPY, REQUEST_KEY}
+    shared -= set(BOOKKEEPING) - {LABEL}
     priority = {name: place for place, name in enumerate(PRIORITY_COLUMNS)}
     return sorted(shared, key=lambda name: (priority.get(name, len(priority)), name))[:max_columns]
 
@@ -108,7 +111,6 @@ def drift_statistics(pairs: DataFrame, by: Sequence[str] = (), largest_group: in
         q="if(b_total > 0, try_divide(in_current, c_total), NULL)",
         cdf_gap="abs(try_divide(b_running, b_total) - try_divide(c_running, c_total))",
     )
-    divergence = " + ".join(f"if({share} = 0, 0, {share} * ln(2 * {share} / (p + q)))" for share in "pq")
     sums = aggregate(
         shares,
         keys,
@@ -121,13 +123,18 @@ def drift_statistics(pairs: DataFrame, by: Sequence[str] = (), largest_group: in
         baseline_stddev="sqrt(sum(p * pow(number - try_divide(x_total, b_total), 2)) FILTER (WHERE p > 0))",
         area="sum(cdf_gap * (coalesce(next_value, number) - number))",
         ks_statistic="max(cdf_gap)",
-        jensen_shannon=f"sqrt(abs(sum({divergence}) / 2))",
+        jensen_shannon=f"sqrt(abs(sum({DIVERGENCE}) / 2))",
         has_new_value="bool_or(p = 0)",
         chi_square="if(bool_or(p = 0), NULL, sum(c_total * try_divide(pow(q - p, 2), p)))",
         baseline_share="max_by(p, b_running + c_running)",
         current_share="max_by(q, b_running + c_running)",
         pooled_share="max_by((in_baseline + in_current) / (b_total + c_total), b_running + c_running)",
     )
+    return with_test_scores(sums)
+
+
+def with_test_scores(sums: DataFrame) -> DataFrame:
+    """Add the distances and p-values that follow from the sums over a column's values."""
     effective_size = "(1D * n_baseline * n_current / (n_baseline + n_current))"
     standardised = f"try_divide(sqrt({effective_size}), sqrt(pooled_share * (1 - pooled_share)))"
     scaled = derive(
@@ -210,29 +217,6 @@ def with_dataset_verdict(per_column: DataFrame, settings: DriftSettings = DriftS
     return derive(counted, dataset_drift=f"drift_share >= {literal(settings.dataset_share)}")
 
 
-def drift_by_period(
-    baseline: DataFrame,
-    current: DataFrame,
-    columns: Sequence[str],
-    period: str,
-    settings: DriftSettings = DriftSettings(),
-) -> DataFrame:
-    """Test each period of ``current``, given by the date column ``period``, against the whole baseline.
-
-    The baseline is read and counted once, but its distinct values are sorted with every period's.
-    For hundreds of periods, the frozen bins of the streaming drift monitor are the cheaper tool.
-    """
-    periods = current.selectExpr(f"unix_date({quote(period)}) AS start").distinct().dropna()
-    starts = sorted(row.start for row in periods.collect())
-    dates = f"CAST(array({', '.join(f'date_from_unix_date({start})' for start in starts)}) AS ARRAY<DATE>)"
-    each_period = f"explode({dates}) AS {quote(period)}"
-    baseline_counts = value_counts(baseline, columns, usable_only=True).selectExpr(each_period, "*")
-    pairs = pair_counts(baseline_counts, value_counts(current, columns, [period], usable_only=True), [period])
-    wanted = current.sparkSession.range(1, numPartitions=1).selectExpr(each_period)
-    wanted = wanted.selectExpr("*", f"explode(array({literals(columns)})) AS column_name")
-    return column_drift(complete_keys(drift_statistics(pairs, [period]), wanted, zeros=SIZES), settings, [period])
-
-
 def score_drift(
     baseline: DataFrame, current: DataFrame, by: Sequence[str], settings: DriftSettings = DriftSettings()
 ) -> DataFrame:
