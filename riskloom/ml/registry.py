@@ -69,6 +69,10 @@ class Registry:
         """The version in production, if there is one."""
         return next((version for version, stage in self.stages().items() if stage == PRODUCTION), None)
 
+    def serving(self) -> str:
+        """The version that should answer requests: the one in production, or the latest if there is none."""
+        return self.deployed() or self.latest()
+
     def find(self, tag: str) -> str | None:
         """The newest version that was registered with this tag."""
         return next((version for version in reversed(self.versions()) if self._manifest(version)["tag"] == tag), None)
@@ -100,7 +104,7 @@ class Registry:
             "settings": model.settings.to_dict(),
             "split": model.split and asdict(model.split),
             "results": model.results,
-            "history": list(model.history),
+            "history": model.history,
             "trees": model.trees.to_dict(),
         }
         number = version or max(self._numbers("versions"), default=0) + 1

@@ -10,9 +10,9 @@ _TOKENS = each("'{0}'", NULL_TOKENS)
 _IS_INTEGER = "coalesce(regexp_full_match({0}, ' *[+-]?[0-9]+ *') AND try_cast({0} AS BIGINT) IS NOT NULL, false)"
 
 _RECORDS = f"""(
-    SELECT file_name, is_closed, list_transform(fields, lambda f: if(f IN ({_TOKENS}), NULL, f)) AS fields
+    SELECT line_id, file_name, is_closed, list_transform(fields, lambda f: if(f IN ({_TOKENS}), NULL, f)) AS fields
     FROM (
-        SELECT file_name,
+        SELECT line_id, file_name,
                regexp_full_match(line || ',', '(("([^"]|"")*")?([^",][^,]*)?,)*') AS is_closed,
                list_transform(
                    regexp_extract_all(line || ',', '(("([^"]|"")*")?([^",][^,]*)?),', 1),
@@ -35,8 +35,9 @@ _JUDGED = f"""(
 
 _TYPED = ", ".join(f"try_cast(fields[{place}] AS {_TYPES[name]}) AS {name}" for place, name in enumerate(_TYPES, 1))
 
-INGEST_TRANSACTION_CSV = f"""
-    SELECT transactionid, isfraud, {PACKED_TRANSACTION} FROM (SELECT {_TYPED} FROM {_JUDGED} WHERE outcome = 'good')"""
+GOOD_RECORDS = f"(SELECT line_id, {_TYPED} FROM {_JUDGED} WHERE outcome = 'good')"
+
+INGEST_TRANSACTION_CSV = f"SELECT transactionid, isfraud, {PACKED_TRANSACTION} FROM {GOOD_RECORDS}"
 
 CSV_DELIVERY_REPORT = f"SELECT file_name, outcome, count(*) AS n_lines FROM {_JUDGED} GROUP BY ALL"
 

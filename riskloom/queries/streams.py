@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.training import train_on_everything
-from riskloom.queries.common import LIGHT_MODEL, dataset, registry_with_model
+from riskloom.queries.common import LIGHT_MODEL, dataset, pack, registry_with_model
 from riskloom.runtime import concurrently, scratch_folder
-from riskloom.schema import REQUEST_KEY, SCORE, VERSION
+from riskloom.schema import REQUEST_KEY, SCORE, TRANSACTION_FIELDS, VERSION, numeric_fields, text_fields
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import monitors, scoring
+from riskloom.streaming.deliveries import merge_deliveries
 from riskloom.streaming.frequencies import track_frequencies
 from riskloom.streaming.live_metrics import track_live_metrics
 from riskloom.streaming.replay import Replay
 from riskloom.streaming.runner import StreamOptions, read_stream
 
+_SOON = "200 milliseconds"
+
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
-def _new_destination(spark: SparkSession) -> tuple[str, StreamOptions]:
+def _new_destination(spark: SparkSession, interval: str | None = None) -> tuple[str, StreamOptions]:
     """An output path, and options with a checkpoint of its own."""
     folder = scratch_folder(spark, "stream")
-    return f"{folder}/output", StreamOptions(f"{folder}/checkpoint")
+    return f"{folder}/output", StreamOptions(f"{folder}/checkpoint", interval)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, time_column: str) -> tuple[Replay, DataFrame]:
-    replay = Replay(read_table(spark, data_dir, table), time_column, scratch_folder(spark, "replay"))
+def _replay(spark: SparkSession, data_dir: str, table: str, order_column: str) -> tuple[Replay, DataFrame]:
+    replay = Replay(read_table(spark, data_dir, table), order_column, scratch_folder(spark, "replay"))
     return replay, read_stream(spark, replay.inbox, table)
 
 
@@ -62,10 +65,7 @@ def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: train_on_everything(*dataset(spark, data_dir, "train"), deeper),
         lambda: _replay(spark, data_dir, "predict_requests", "received_at"),
     )
-    output, options = _new_destination(spark)
-    job = scoring.score_stream_with_rollout(
-        requests, registry, output, StreamOptions(options.checkpoint, "200 milliseconds")
-    )
+    job = scoring.score_stream_with_rollout(requests, registry, *_new_destination(spark, _SOON))
     try:
         for period in replay:
             job.catch_up()
@@ -79,8 +79,23 @@ def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate arriving requests, quarantine the bad ones, and count rejections per hour and reason."""
     verdicts, options = _new_destination(spark)
-    scoring.validate_stream(_stream(spark, data_dir, "predict_requests"), verdicts, options).query.awaitTermination()
-    return scoring.count_rejections(scoring.read_verdicts(spark, verdicts), *_new_destination(spark)).finish()
+    validation = scoring.validate_stream(_stream(spark, data_dir, "predict_requests"), verdicts, options)
+    counting = scoring.count_rejections(scoring.read_verdicts(spark, verdicts), *_new_destination(spark, _SOON))
+    try:
+        validation.query.awaitTermination()
+        counting.catch_up()
+    finally:
+        counting.query.stop()
+    return counting.table()
+
+
+def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled table after all delivered CSV records are merged into it, with a stop and a restart halfway."""
+    replay, lines = _replay(spark, data_dir, "transaction_csv", "line_id")
+    labelled, destination = read_table(spark, data_dir, "train_transaction"), _new_destination(spark)
+    for _ in replay:
+        table = merge_deliveries(lines, labelled, *destination).finish()
+    return pack(table, numbers=numeric_fields(TRANSACTION_FIELDS), texts=text_fields(TRANSACTION_FIELDS))
 
 
 def stream_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from riskloom.operators.features import FREQUENCY_COLUMNS
 from riskloom.operators.requests import REASONS
 from riskloom.queries.common_sql import DISTINCT_LOG, REPORTED_LABELS, THRESHOLD_MEASURES, both_sides, cells, each
 from riskloom.queries.evaluation_sql import outcome_counts
+from riskloom.queries.ingestion_sql import GOOD_RECORDS
 from riskloom.queries.requests_sql import VERDICTS
-from riskloom.schema import LOGGED_FIELDS
+from riskloom.schema import LOGGED_FIELDS, TRANSACTION_FIELDS, numeric_fields, text_fields
 
 _DAILY_CELLS = cells(DISTINCT_LOG, LOGGED_FIELDS, "logged_at::DATE AS log_date")
 _BASELINE_CELLS = cells("train_transaction", LOGGED_FIELDS)
@@ -74,3 +75,9 @@ STREAM_LIVE_METRICS = f"""
           FROM (SELECT * REPLACE (coalesce(reported, isfraud) AS isfraud)
                 FROM {DISTINCT_LOG} LEFT JOIN {REPORTED_LABELS} USING (request_id))
           GROUP BY model_version)"""
+
+STREAM_MERGE_DELIVERIES = f"""
+    SELECT transactionid, isfraud, line_id, [{", ".join(numeric_fields(TRANSACTION_FIELDS))}] AS numbers,
+           [{", ".join(text_fields(TRANSACTION_FIELDS))}] AS texts
+    FROM (FROM train_transaction UNION ALL BY NAME FROM {GOOD_RECORDS} WHERE isfraud IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY line_id DESC NULLS LAST) = 1"""

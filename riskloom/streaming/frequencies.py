@@ -8,12 +8,12 @@ from riskloom.functions.sqltext import array, quote
 from riskloom.operators.counts import name_at
 from riskloom.operators.features import FREQUENCY_COLUMNS
 from riskloom.operators.frames import aggregate, derive
-from riskloom.runtime import cached
-from riskloom.sources.partitioned import UpdatableTable
+from riskloom.sources import files
+from riskloom.sources.partitioned import UpdatableTable, overwrite_partitions
 from riskloom.streaming.runner import StreamJob, StreamOptions, start
 
-_KEY = ["column_name", "field_value", "bucket"]
-_BUCKETS = 16
+_KEY = ["column_name", "field_value"]
+_BASE = -1
 
 
 def _counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,32 +24,41 @@ def _counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     # Adding zero turns -0.0 into 0.0; stream state compares its keys by their bytes.
     return aggregate(derive(cells, value="value + 0D"), ["position", "value"], n="count(*)").selectExpr(
-        f"{name_at(columns)} AS column_name", "value AS field_value", f"pmod(hash(value), {_BUCKETS}) AS bucket", "n"
+        f"{name_at(columns)} AS column_name", "value AS field_value", "n"
     )
 
 
+def _latest(slots: DataFrame) -> DataFrame:
+    """Totals only grow, so the greatest one of a value is its current one."""
+    return aggregate(slots, _KEY, n_initial="max(n_initial)", n_added="max(n_added)")
+
+
 def track_frequencies(
     transactions: DataFrame,
     training: DataFrame,
     path: str,
     options: StreamOptions,
     columns: Sequence[str] = FREQUENCY_COLUMNS,
+    n_slots: int = 64,
 ) -> StreamJob:
     """Store the training counts at ``path`` once, then upsert the counts that arriving transactions change.
 
-    The stream emits running totals and not increments, so repeating a batch changes nothing.
+    A batch writes only the totals that it changed, to the next of ``n_slots`` partitions beside the
+    base. They are folded into the base before the slots are used again. The stream emits running
+    totals and not increments, so repeating a batch changes nothing.
     """
     spark = transactions.sparkSession
-    table = UpdatableTable(spark, path, "bucket")
+    table = UpdatableTable(spark, path, "slot")
+    n_slots = files.settle_record(spark, f"{path}/_layout.json", lambda: {"n_slots": n_slots})["n_slots"]
     if not table.exists():
-        table.create(_counts(training, columns).selectExpr(*_KEY, "n AS n_initial", "0L AS n_added", "n AS n_total"))
+        table.create(_counts(training, columns).selectExpr(*_KEY, "n AS n_initial", "0L AS n_added", f"{_BASE} AS slot"))
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            both = table.partitions_to_update(changed).unionByName(changed, allowMissingColumns=True)
-            merged = aggregate(both, _KEY, n_initial="coalesce(max(n_initial), 0)", n_added="max(n_added)")
-            table.replace_partitions(derive(merged, n_total="n_initial + n_added"))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        slot = batch_id % n_slots
+        if batch_id and not slot:
+            table.replace_partitions(derive(_latest(table.read_for_update()), slot=str(_BASE)))
+        totals = changed.selectExpr(*_KEY, "0L AS n_initial", "n AS n_added", f"{slot} AS slot")
+        overwrite_partitions(totals.hint("rebalance"), path, "slot")
 
-    added = _counts(transactions, columns).withColumnRenamed("n", "n_added")
-    query = start(spark, added.writeStream.outputMode("update").foreachBatch(upsert), options)
-    return StreamJob(query, lambda: table.read().drop("bucket"))
+    query = start(spark, _counts(transactions, columns).writeStream.outputMode("update").foreachBatch(upsert), options)
+    return StreamJob(query, lambda: derive(_latest(table.read()), n_total="n_initial + n_added"))

@@ -92,4 +92,4 @@ def track_live_metrics(
             for name, (flagged, label) in outcomes.items()
         },
     )
-    return keep_current(derive(totals, **precision_recall_f1()), path, VERSION, options)
+    return keep_current(derive(totals, **precision_recall_f1()), [VERSION], VERSION, path, options)

@@ -50,7 +50,7 @@ def monitor_fraud_rate(
         fraud_rate="try_divide(n_fraud, n_labelled)",
         baseline_rate=f"CAST({literal(baseline_rate)} AS DOUBLE)",
     )
-    return keep_current(derive(rates, rate_shift="fraud_rate - baseline_rate"), path, _BY_MONTH, options)
+    return keep_current(derive(rates, rate_shift="fraud_rate - baseline_rate"), ["log_date"], _BY_MONTH, path, options)
 
 
 def monitor_missing_values(
@@ -74,7 +74,7 @@ def monitor_missing_values(
         "n_missing / n_requests AS missing_share",
         f"CAST(get(array({literals(shares[name] for name in columns)}), position) AS DOUBLE) AS baseline_share",
     )
-    return keep_current(report, path, _BY_MONTH, options)
+    return keep_current(report, ["log_date", "column_name"], _BY_MONTH, path, options)
 
 
 def _binned(rows: DataFrame, cuts: dict[str, list[float] | None], *keep: str) -> DataFrame:
@@ -131,7 +131,7 @@ class FrozenBins:
         """The Jensen-Shannon distance of each day's bin counts from the baseline's."""
         keys = ["log_date", "position"]
         baseline = broadcast_if_small(self.counts.withColumnRenamed("n", "in_baseline"), self.n_bytes)
-        # One row per day and column, whatever the volume.
+        # One row per column and day of a batch, whatever the volume.
         day_totals = F.broadcast(aggregate(daily, keys, n_current="sum(n)"))
         paired = derive(
             daily.join(baseline, ["position", "bin"], "left").join(day_totals, keys),
@@ -157,4 +157,5 @@ def monitor_drift(
 ) -> StreamJob:
     """Per day and column: the drift of the day's values over the frozen bins."""
     counts = _binned(_daily_requests(log, bins.cuts, options), bins.cuts, "log_date")
-    return keep_current(counts, path, _BY_MONTH, options, lambda daily: bins.distances(daily, settings))
+    keys = ["log_date", "position", "bin"]
+    return keep_current(counts, keys, "log_date", path, options, lambda daily: bins.distances(daily, settings))

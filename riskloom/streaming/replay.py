@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.calendar import microseconds
 from riskloom.functions.sqltext import literal
+from riskloom.operators.columns import numeric_columns
 from riskloom.operators.frames import derive
 from riskloom.sources import files
 
 
 class Replay:
-    """All rows of a table, unchanged, as consecutive periods that arrive in ``inbox`` one at a time."""
+    """All rows of a table, unchanged, as consecutive periods that arrive in ``inbox`` one at a time.
 
-    def __init__(self, table: DataFrame, time_column: str, folder: str, n_periods: int = 2):
+    ``order_column`` is a timestamp or a serial number.
+    """
+
+    def __init__(self, table: DataFrame, order_column: str, folder: str, n_periods: int = 2):
         self._spark = table.sparkSession
         self._waiting = f"{folder}/waiting"
         self._n_periods = n_periods
         self.inbox = f"{folder}/inbox"
 
-        time = microseconds(time_column)
+        time = order_column if order_column in numeric_columns(table) else microseconds(order_column)
         shares = [period / n_periods for period in range(1, n_periods)]
         ends = table.selectExpr(f"{time} AS time").approxQuantile("time", shares, 0.01)
         period = " + ".join(["0", *(f"if({time} > {literal(end)}, 1, 0)" for end in ends)])

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the source, removal of repeated deliveries, and restartable sinks."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.operators.frames import derive, from_records
-from riskloom.runtime import cached, shuffle_width
+from riskloom.runtime import by_shuffle, cached, shuffle_width
 from riskloom.schema import REQUEST_KEY, TABLES, ddl
 from riskloom.sources import files
-from riskloom.sources.partitioned import overwrite_partitions
+from riskloom.sources.partitioned import UpdatableTable, overwrite_partitions
 
 # State has an entry per request, so it lives on disk and only its changes are checkpointed.
 _STATE_STORE = {
@@ -117,23 +117,33 @@ def append_to_table(rows: DataFrame, path: str, partition_column: str, options:
 
 def keep_current(
     totals: DataFrame,
-    path: str,
+    keys: Sequence[str],
     partition: str,
+    path: str,
     options: StreamOptions,
-    report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    report: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
-    """Keep the table at ``path`` equal to ``report`` of a streaming aggregate that is small next to its input.
+    """Keep the table at ``path`` equal to a streaming aggregate by ``keys``, or to a ``report`` of it.
 
-    Every batch writes absolute values, so repeating one after a failure changes nothing. The table
-    is divided by the expression ``partition`` and stays readable while a batch is computed.
+    The table is divided by the expression ``partition``, and a report must treat each partition by
+    itself. A batch emits only the totals that it changed and rewrites only their partitions. Totals are
+    absolute values, so repeating a batch after a failure changes nothing.
     """
     spark = totals.sparkSession
-    schema = report(from_records(spark, [], totals.schema.toDDL())).schema
+    schema = report(from_records(spark, [], totals.schema.toDDL())).schema if report else totals.schema
+    stored = UpdatableTable(spark, f"{options.checkpoint}/totals" if report else path, "part")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            overwrite_partitions(derive(report(batch), part=partition).repartition("part"), path, "part")
+        with cached(derive(batch, part=partition)) as changed:
+            if stored.exists():
+                unchanged = stored.partitions_to_update(changed).join(by_shuffle(changed), list(keys), "left_anti")
+                stored.replace_partitions(changed.unionByName(unchanged))
+            else:
+                stored.create(changed)
+            if report:
+                touched = report(stored.partitions_to_update(changed).drop("part"))
+                overwrite_partitions(derive(touched, part=partition).repartition("part"), path, "part")
 
     files.make_folder(spark, path)
-    query = start(spark, totals.writeStream.outputMode("complete").foreachBatch(refresh), options)
+    query = start(spark, totals.writeStream.outputMode("update").foreachBatch(refresh), options)
     return StreamJob(query, lambda: spark.read.schema(schema).parquet(path).drop("part"))

@@ -60,7 +60,7 @@ def count_rejections(verdicts: DataFrame, path: str, options: StreamOptions) ->
         n_rejected="count_if(reasons != '')",
         **{f"n_{reason}": f"count_if(find_in_set({literal(reason)}, reasons) > 0)" for reason in REASONS},
     )
-    return keep_current(hourly, path, month_of("hour_start"), options)
+    return keep_current(hourly, ["hour_start"], month_of("hour_start"), path, options)
 
 
 def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
@@ -118,16 +118,13 @@ def score_stream_with_rollout(
     """
     spark = requests.sparkSession
 
-    def serving_version() -> str:
-        return registry.deployed() or registry.latest()
-
     def model_for(batch_id: int) -> FraudModel:
         nonlocal model
         note = f"{options.checkpoint}/model_versions/{batch_id}.json"
-        version = files.settle_record(spark, note, lambda: {VERSION: serving_version()})[VERSION]
+        version = files.settle_record(spark, note, lambda: {VERSION: registry.serving()})[VERSION]
         if version != model.version:
             model = registry.load(version)
         return model
 
-    model = registry.load(serving_version())
+    model = registry.load(registry.serving())
     return _score_batches(requests, model_for, output, options)

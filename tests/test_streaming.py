@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.ml.registry import Registry
+from riskloom.operators.columns import input_types
 from riskloom.plans.monitor import Comparison
 from riskloom.plans.score import score_requests
 from riskloom.queries import streams_sql
+from riskloom.queries.ingestion_sql import CSV_DELIVERY_REPORT, GOOD_RECORDS
 from riskloom.sources.tables import read_by_extension, read_table
 from riskloom.streaming import monitors, scoring
+from riskloom.streaming.deliveries import merge_deliveries
 from riskloom.streaming.frequencies import track_frequencies
 from riskloom.streaming.live_metrics import track_live_metrics
 from riskloom.streaming.runner import StreamOptions, read_stream
@@ -38,6 +41,15 @@ class Feed:
         pq.write_table(rows.take(order[half::2]), draft)
         draft.rename(self.folder / table / f"{half}.parquet")
 
+    def deliver_again(self, table, name, **changes):
+        """One more row: a copy of the first that was delivered, with some values changed."""
+        row = pq.read_table(self.folder / table / "0.parquet").slice(0, 1)
+        changed = row.from_pylist([row.to_pylist()[0] | changes], row.schema)
+        pq.write_table(changed, self.folder / table / f"{name}.parquet")
+
+    def data_files(self):
+        return {path for root in (self.output, self.options.checkpoint) for path in Path(root).rglob("*.parquet")}
+
     def forget_last_commit(self):
         """Leave the checkpoint as a failure between writing a batch and committing it would."""
         commits = Path(self.options.checkpoint, "commits")
@@ -104,12 +116,73 @@ def test_drift_keeps_its_bins_across_restarts(feed, baseline):
     )
 
 
-def test_frequency_counts(feed, baseline):
+def test_a_small_batch_leaves_the_drift_of_other_days_alone(feed, baseline):
+    log = feed.stream("prediction_log")
+    bins = monitors.FrozenBins.load_or_freeze(baseline, str(feed.folder / "bins"), ["transactionamt", "productcd"])
+    feed.deliver("prediction_log", 0)
+    monitors.monitor_drift(log, bins, feed.output, feed.options).finish()
+    before = feed.data_files()
+    feed.deliver_again("prediction_log", "late", request_id=-5, productcd="W")
+    monitors.monitor_drift(log, bins, feed.output, feed.options).finish()
+    assert len(before) > 20 and len({path.parent.name for path in before ^ feed.data_files()}) == 1
+
+
+def test_missing_values(feed, baseline):
+    log = feed.stream("prediction_log")
+    table = feed.run(lambda *to: monitors.monitor_missing_values(log, baseline, *to), *halves("prediction_log"))
+    feed.check(table, streams_sql.STREAM_MISSING_VALUES)
+
+
+@pytest.mark.parametrize("n_slots", [1, 64])
+def test_frequency_counts(feed, baseline, n_slots):
     arriving = feed.stream("test_transaction")
-    table = feed.run(lambda *to: track_frequencies(arriving, baseline, *to), *halves("test_transaction"))
+    table = feed.run(lambda *to: track_frequencies(arriving, baseline, *to, n_slots=n_slots), *halves("test_transaction"))
     feed.check(table, streams_sql.STREAM_FREQUENCY_COUNTS)
 
 
+def test_a_small_batch_writes_only_the_counts_that_it_changes(feed, baseline):
+    arriving = feed.stream("test_transaction")
+    feed.deliver("test_transaction", 0)
+    track_frequencies(arriving, baseline, feed.output, feed.options).finish()
+    before = feed.data_files()
+    feed.deliver_again("test_transaction", "more", card1=1.0, addr1=2.0, addr2=3.0)
+    track_frequencies(arriving, baseline, feed.output, feed.options).finish()
+    assert before < feed.data_files() and sum(pq.read_metadata(path).num_rows for path in feed.data_files() - before) == 3
+
+
+def test_deliveries_merge_in_any_order_and_refused_lines_are_set_aside(spark, feed, baseline):
+    lines = feed.stream("transaction_csv")
+    table = feed.run(lambda *to: merge_deliveries(lines, baseline, *to), *halves("transaction_csv"))
+    feed.check(table, f"SELECT transactionid, isfraud, line_id FROM ({streams_sql.STREAM_MERGE_DELIVERIES})")
+    assert input_types(read_table(spark, feed.output, "train_transaction")) == input_types(baseline)
+    refused = f"""
+        SELECT file_name, outcome AS reason, n_lines AS count FROM ({CSV_DELIVERY_REPORT}) WHERE outcome <> 'good'
+        UNION ALL SELECT file_name, 'unlabelled', count(*)
+        FROM {GOOD_RECORDS} JOIN transaction_csv USING (line_id) WHERE isfraud IS NULL GROUP BY ALL"""
+    set_aside = read_table(spark, feed.output, "train_transaction_bad_lines")
+    feed.check(set_aside.groupBy("file_name", "reason").count(), refused)
+
+
+def test_hourly_counts_follow_a_running_validation_across_restarts(spark, feed):
+    requests, verdicts = feed.stream("predict_requests"), str(feed.folder / "verdicts")
+    running, counted = replace(feed.options, interval="200 milliseconds"), []
+    for half in (0, 1):
+        validation = scoring.validate_stream(requests, verdicts, replace(running, checkpoint=f"{verdicts}-checkpoint"))
+        counting = scoring.count_rejections(scoring.read_verdicts(spark, verdicts), feed.output, running)
+        try:
+            feed.deliver("predict_requests", half)
+            validation.catch_up()
+            counting.catch_up()
+            counted.append(counting.table().groupBy().sum("n_requests").first()[0])
+            assert counted[-1] == validation.table().count()
+        finally:
+            validation.query.stop()
+            counting.query.stop()
+        feed.forget_last_commit()
+    assert 0 < counted[0] < counted[1]
+    feed.check(counting.table(), streams_sql.STREAM_VALIDATE_REQUESTS)
+
+
 def test_live_metrics_take_reports_before_and_after_their_requests(feed):
     log, reports = feed.stream("prediction_log"), feed.stream("label_reports")
     deliveries = [("label_reports", 0), ("prediction_log", 0), ("label_reports", 1), ("prediction_log", 1)]
