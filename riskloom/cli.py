@@ -10,19 +10,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.registry import STAGES
-from riskloom.plans import evaluate, experiments, ingest, monitor, preprocess, release, score, train
+from riskloom.operators.identity import join_identity
+from riskloom.plans import evaluate, experiments, ingest, monitor, preprocess, release, score, shadow, train
 from riskloom.plans.labels import LabelledLog
-from riskloom.plans.project import Project, RawTables
+from riskloom.plans.project import RAW_TABLES, Project, RawTables
 from riskloom.queries.catalogue import all_reports
 from riskloom.session import build_session, local_session
 from riskloom.settings import Settings
 from riskloom.sources.tables import read_raw
 from riskloom.streaming import monitors, scoring
+from riskloom.streaming.deliveries import merge_deliveries
 from riskloom.streaming.live_metrics import track_live_metrics
 from riskloom.streaming.runner import StreamOptions, read_stream
 
-_RAW_TABLES = ("train_transaction", "train_identity", "test_transaction", "test_identity")
-
 
 def _settings(args: argparse.Namespace) -> Settings:
     settings = Settings.from_toml(args.settings.read_text()) if args.settings else Settings()
@@ -38,7 +38,7 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _raw(args: argparse.Namespace) -> RawTables | None:
-    return args.raw and RawTables.in_folder(args.raw, args.format)
+    return args.raw and RawTables.in_folder(args.raw, args.format, args.multiline)
 
 
 def _gate_status(verdict: DataFrame) -> int:
@@ -59,12 +59,21 @@ def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     train.run_summary(spark, train.train_model(spark, _raw(args), args.project, settings)).show(truncate=False)
 
 
+def _read_dataset(spark: SparkSession, transactions: str, identity: str) -> tuple[DataFrame, DataFrame]:
+    return read_raw(spark, transactions, "train_transaction"), read_raw(spark, identity, "train_identity")
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    record = evaluate.evaluate_model(spark, args.project, args.version, args.threshold)
+    name, *paths = args.holdout or [None]
+    if name:
+        holdout = join_identity(*_read_dataset(spark, *paths))
+        record, _ = evaluate.evaluate_holdout(holdout, name, args.project, args.version, args.threshold)
+    else:
+        record = evaluate.evaluate_model(spark, args.project, args.version, args.threshold)
     record.show(truncate=False)
     if not args.previous:
         return 0
-    current = args.project.metrics(record.first().model_version)
+    current = args.project.metrics(record.first().model_version, name)
     return _gate_status(evaluate.compare_records(spark, current, args.previous, settings.decision.min_gain))
 
 
@@ -87,14 +96,27 @@ def _stage(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _score_table(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    tables = read_raw(spark, args.transactions, "train_transaction"), read_raw(spark, args.identity, "train_identity")
-    registry = args.project.registry(spark)
-    score.score_transactions(*tables, registry, args.output, args.version, args.threshold, args.with_inputs)
+    tables, registry = _read_dataset(spark, args.transactions, args.identity), args.project.registry(spark)
+    version = args.version or registry.serving()
+    score.score_transactions(*tables, registry, args.output, version, args.threshold, args.with_inputs)
 
 
 def _score_requests(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    requests = read_raw(spark, args.requests, "predict_requests")
-    score.score_requests(requests, args.project.registry(spark), args.output, args.version, args.threshold)
+    requests, registry = read_raw(spark, args.requests, "predict_requests"), args.project.registry(spark)
+    score.score_requests(requests, registry, args.output, args.version or registry.serving(), args.threshold)
+
+
+def _shadow(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    log, reports = read_raw(spark, args.log, "prediction_log"), read_raw(spark, args.reports, "label_reports")
+    registry = args.project.registry(spark)
+    _, comparison = shadow.shadow_score(log, reports, registry, args.version, args.output, settings.decision.min_gain)
+    comparison.show(truncate=False)
+
+
+def _merge_deliveries(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    lines = read_stream(spark, args.inbox, "transaction_csv")
+    labelled = read_raw(spark, args.labelled, "train_transaction")
+    merge_deliveries(lines, labelled, args.output, StreamOptions(args.checkpoint, args.interval)).finish()
 
 
 def _score_stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -136,8 +158,9 @@ def _merge_labels(spark: SparkSession, args: argparse.Namespace, settings: Setti
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    limits = args.max_columns, args.baseline_rows
-    drift = monitor.monitor(spark, args.baseline, args.current, args.output, settings.drift, *limits)
+    limits = {"max_columns": args.max_columns, "baseline_rows": args.baseline_rows}
+    paths = args.baseline, args.current, args.output
+    drift = monitor.monitor(spark, *paths, settings=settings.drift, names=settings.columns, **limits)
     drift.where("drifted").show(drift.count(), truncate=False)
 
 
@@ -167,11 +190,15 @@ def _parser() -> argparse.ArgumentParser:
     def with_raw(job: argparse.ArgumentParser, required: bool = True) -> None:
         job.add_argument("--raw", required=required, help="the folder with the four raw tables")
         job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-
-    def with_model_choice(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        job.add_argument("--version", help="a model version; by default the latest")
+        job.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV values hold line breaks; saying so saves the pass that finds out",
+        )
+
+    def with_model_choice(job: argparse.ArgumentParser, default: str = "the deployed one, else the latest") -> None:
+        job.add_argument("--version", help=f"a model version; by default {default}")
         job.add_argument("--threshold", type=float, help="by default the one that the model was trained with")
-        return job
 
     def with_stream_options(job: argparse.ArgumentParser, forgets: bool = True) -> None:
         job.add_argument("checkpoint")
@@ -180,13 +207,15 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--lateness", help="forget request ids after this long, such as '7 days'")
 
     job = command("ingest", _ingest, "turn delivered CSV files into a typed table", "files output")
-    job.add_argument("--table", choices=_RAW_TABLES, default=_RAW_TABLES[0])
+    job.add_argument("--table", choices=RAW_TABLES, default=RAW_TABLES[0])
 
     with_raw(command("preprocess", _preprocess, "join, fill and encode the raw tables", "project"))
     with_raw(command("train", _train, "train and register a model version", "project"), required=False)
     with_raw(command("release", _release, "train, and deploy if better; exits with 1 if not", "project name"))
 
-    job = with_model_choice(command("evaluate", _evaluate, "measure a version on its held-out rows", "project"))
+    job = command("evaluate", _evaluate, "measure a version on its held-out rows", "project")
+    with_model_choice(job, "the latest")
+    job.add_argument("--holdout", nargs=3, metavar=("NAME", "TRANSACTIONS", "IDENTITY"), help="other labelled rows")
     job.add_argument("--previous", help="an earlier metrics record; exits with 1 unless this version beats it")
 
     job = command("sweep", _sweep, "compare training runs on one split", "project output")
@@ -203,6 +232,11 @@ def _parser() -> argparse.ArgumentParser:
 
     with_model_choice(command("score-requests", _score_requests, "score raw requests", "project requests output"))
 
+    command("shadow", _shadow, "compare a version with those that served", "project version log reports output")
+
+    job = command("merge-deliveries", _merge_deliveries, "upsert arriving CSV records", "labelled inbox output")
+    with_stream_options(job, forgets=False)
+
     job = command("score-stream", _score_stream, "score requests as they arrive", "project inbox output")
     with_stream_options(job)
     job.add_argument("--version", help="keep to this version instead of following deployments")

@@ -9,7 +9,7 @@ from riskloom.functions.sqltext import array
 from riskloom.ml.boosting import boost, boost_until_stalled
 from riskloom.ml.model import FraudModel
 from riskloom.ml.preparation import Preparation
-from riskloom.operators.columns import require_columns, row_keys
+from riskloom.operators.columns import row_keys, with_standard_label
 from riskloom.operators.features import available_features
 from riskloom.operators.frames import derive
 from riskloom.operators.identity import join_identity
@@ -34,6 +34,7 @@ class Holdout:
     @classmethod
     def of(cls, labelled: DataFrame, settings: Settings, engineer: bool = True) -> "Holdout":
         """``labelled`` is read several times, so it should be a stored table."""
+        labelled = with_standard_label(labelled, settings.columns)
         keys = row_keys(labelled)
         split = StratifiedSplit.fit(labelled, settings.split, keys)
         training = labelled.where(f"NOT {split.is_validation}")
@@ -94,7 +95,7 @@ def train(holdout: Holdout, settings: Settings, neighborhood: FraudNeighborhood
 
 def train_on_everything(transactions: DataFrame, identity: DataFrame, settings: Settings) -> FraudModel:
     """Fit a fixed number of trees to all labelled rows, with no hold-out and no oversampling."""
-    require_columns(transactions, LABEL)
+    transactions = with_standard_label(transactions, settings.columns)
 
     def join() -> tuple[DataFrame, int]:
         joined = join_identity(spread(transactions, KEY), identity, number_copies=True)

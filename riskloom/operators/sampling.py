@@ -131,6 +131,18 @@ def sample_exactly(df: DataFrame, n_rows: int, seed: int = 42, keys: Sequence[st
     return df.where(_up_to(order, selector.last_rows([n_rows])[0])), n_rows
 
 
+def split_by_time(df: DataFrame, later_share: float = 0.2, time: str = "transactiondt") -> tuple[DataFrame, DataFrame]:
+    """The earlier transactions and the last ``ceil(later_share * rows)``. Missing times come first; ties go by id."""
+    moment = nan_to_null(quote(time))
+    order = [f"{moment} IS NOT NULL", f"coalesce({moment}, 0D)", KEY]
+    n_rows = df.count()
+    n_earlier = n_rows - math.ceil(Fraction(str(later_share)) * n_rows)
+    numbered = number_rows(df.selectExpr(f"{_tuple(order)} AS place"), [], ["place"], "position", n_rows)
+    last = numbered.where(f"position = {n_earlier - 1}").collect()
+    is_earlier = _up_to(order, last[0].place if last else None)
+    return df.where(is_earlier), df.where(f"NOT {is_earlier}")
+
+
 def fraud_target(n_legit: int, ratio: float) -> int:
     """The number of fraud rows that oversampling aims for."""
     return math.floor(Fraction(str(ratio)) * n_legit)

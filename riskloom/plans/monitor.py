@@ -1,29 +1,35 @@
 """The monitoring job: drift, data quality and target reports, written as Parquet tables."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sqltext import quote
 from riskloom.operators import association, drift, quality
-from riskloom.operators.columns import numeric_columns, row_keys, text_columns
+from riskloom.operators.columns import numeric_columns, row_keys, text_columns, with_standard_names
 from riskloom.operators.counts import IS_USABLE, VALUE, value_counts
-from riskloom.operators.frames import aggregate, complete, derive, stack_labelled
+from riskloom.operators.frames import aggregate, complete, derive, from_records, stack_labelled
+from riskloom.operators.metrics import measure
 from riskloom.operators.sampling import sample_exactly
 from riskloom.runtime import counted_snapshot, map_concurrently
-from riskloom.schema import LABEL, TABLES
-from riskloom.settings import DriftSettings
+from riskloom.schema import LABEL, SCORE, TABLES
+from riskloom.settings import ColumnSettings, DriftSettings
 from riskloom.sources.tables import read_by_extension, write_parquet
 
+_log = logging.getLogger(__name__)
+
 SIDES = ("baseline", "current")
 
 # Output names, and how to compute each table.
 Reports = dict[str, Callable[[], DataFrame]]
 
+_SCOPE = "label string, score string, max_columns int, baseline_rows bigint"
 _KNOWN_TYPES = {name: kind for table in TABLES.values() for name, kind in table.items()}
 
 
@@ -115,52 +121,67 @@ class Comparison:
         return association.fraud_rate_by_bin(_per_side(self._label_counts), ["side"])
 
 
-def _write_all(spark: SparkSession, reports: Reports, output: str) -> list[DataFrame]:
+def _write_all(spark: SparkSession, reports: Reports, output: str, names: ColumnSettings) -> dict[str, DataFrame]:
+    """The target tables of each run get a folder of their own, so that earlier ones remain as a history."""
+    run = f"target/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}/"
+
     def write(name: str) -> DataFrame:
-        return write_parquet(reports[name](), f"{output}/{name}")
+        report = reports[name]()
+        if names.renamed and "column_name" in report.columns:
+            report = report.replace(names.renamed, subset="column_name")
+        return write_parquet(report, f"{output}/{name.replace('target/', run)}")
 
-    return map_concurrently(spark, write, reports)
+    return dict(zip(reports, map_concurrently(spark, write, reports)))
 
 
-def _target_reports(comparison: Comparison) -> Reports:
-    """The target tables under a name of their own, so that earlier ones remain as a history."""
-    run = f"target/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    return {
-        f"{run}/drift": comparison.target_drift,
-        f"{run}/correlations": comparison.label_correlations,
-        f"{run}/fraud_rate_by_bin": comparison.fraud_rate_by_bin,
+def _target_reports(comparison: Comparison, current: DataFrame, names: ColumnSettings) -> Reports:
+    if LABEL not in comparison.columns:
+        _log.warning("skipping the target report, as the label column %s is not on both sides", names.label)
+        return {}
+    reports = {
+        "target/drift": comparison.target_drift,
+        "target/correlations": comparison.label_correlations,
+        "target/fraud_rate_by_bin": comparison.fraud_rate_by_bin,
     }
+    if SCORE in current.columns:
+        reports["target/performance"] = partial(measure, current.dropna(subset=SCORE))
+    return reports
 
 
 def monitor_target(
-    baseline: DataFrame, current: DataFrame, output: str, settings: DriftSettings = DriftSettings()
+    baseline: DataFrame,
+    current: DataFrame,
+    output: str,
+    settings: DriftSettings = DriftSettings(),
+    names: ColumnSettings = ColumnSettings(),
 ) -> DataFrame:
     """Write the target report and return its drift row. Without a label column, nothing is written or returned."""
+    baseline, current = (with_standard_names(side, names) for side in (baseline, current))
     comparison = Comparison.of(baseline, current, settings)
-    if LABEL not in comparison.columns:
-        return comparison.target_drift()
-    return _write_all(baseline.sparkSession, _target_reports(comparison), output)[0]
+    written = _write_all(baseline.sparkSession, _target_reports(comparison, current, names), output, names)
+    return written["target/drift"] if written else comparison.target_drift()
 
 
-def monitor(
-    spark: SparkSession,
-    baseline_path: str,
-    current_path: str,
+def write_reports(
+    baseline: DataFrame,
+    current: DataFrame,
     output: str,
     settings: DriftSettings = DriftSettings(),
     max_columns: int | None = None,
     baseline_rows: int | None = None,
-) -> DataFrame:
-    """Compare current data with a baseline, write all reports below ``output``, and return the drift table.
+    names: ColumnSettings = ColumnSettings(),
+) -> dict[str, DataFrame]:
+    """Compare current data with a baseline, write all reports below ``output``, and return them by name.
 
-    Both inputs are Parquet or CSV, by suffix. All rows and shared columns are used unless
-    ``baseline_rows`` or ``max_columns`` ask for a lighter report. The target report is added if both
-    sides have a label column.
+    All rows and shared columns are used unless ``baseline_rows`` or ``max_columns`` ask for a lighter
+    report, which ``quality/scope`` records. The target report is added if both sides have the label.
     """
-    baseline, current = (read_by_extension(spark, path, _KNOWN_TYPES) for path in (baseline_path, current_path))
+    spark = baseline.sparkSession
+    baseline, current = (with_standard_names(side, names) for side in (baseline, current))
     if baseline_rows:
         baseline, _ = sample_exactly(baseline, baseline_rows, keys=row_keys(baseline))
     comparison = Comparison.of(baseline, current, settings, max_columns)
+    scope = {"label": names.label, "score": names.score, "max_columns": max_columns, "baseline_rows": baseline_rows}
     reports = {
         "drift": comparison.drift,
         "quality/numeric_profile": comparison.numeric_profile,
@@ -169,7 +190,12 @@ def monitor(
         "quality/summary": comparison.summary,
         "quality/outliers": comparison.outliers,
         "quality/schema_changes": partial(quality.schema_changes, baseline, current),
+        "quality/scope": partial(from_records, spark, [scope], _SCOPE),
     }
-    if LABEL in comparison.columns:
-        reports |= _target_reports(comparison)
-    return _write_all(spark, reports, output)[0]
+    return _write_all(spark, reports | _target_reports(comparison, current, names), output, names)
+
+
+def monitor(spark: SparkSession, baseline_path: str, current_path: str, output: str, **options: Any) -> DataFrame:
+    """``write_reports`` for two tables in Parquet or CSV, by suffix. Returns the drift table."""
+    baseline, current = (read_by_extension(spark, path, _KNOWN_TYPES) for path in (baseline_path, current_path))
+    return write_reports(baseline, current, output, **options)["drift"]

@@ -1,11 +1,13 @@
 """Scoring requests and tables, and keeping the prediction log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.drift import score_drift
 from riskloom.operators.metrics import decide
 from riskloom.plans import score
 from riskloom.plans.labels import LabelledLog
+from riskloom.plans.shadow import shadow_score
 from riskloom.queries.common import dataset, registry_with_model
 from riskloom.runtime import concurrently, scratch_folder
 from riskloom.schema import LABEL, REQUEST_KEY, VERSION
@@ -39,6 +41,16 @@ def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_drift(baseline, read_table(spark, folder, "prediction_log"), [VERSION])
 
 
+def shadow_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request scored by a candidate model, with how the candidate compares to the version that served."""
+    registry, output = registry_with_model(spark, data_dir), scratch_folder(spark, "shadow")
+    log, reports = (read_table(spark, data_dir, name) for name in ("prediction_log", "label_reports"))
+    scores, comparison = shadow_score(log, reports, registry, registry.latest(), output)
+    # The comparison has one row per model version.
+    compared = scores.join(F.broadcast(comparison), "served_version")
+    return compared.select(*scores.columns, "n_labelled", "served_ap", "candidate_ap", "delta", "should_deploy")
+
+
 def threshold_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged probabilities as scoring responses, flagged from 0.5 up."""
     return decide(read_table(spark, data_dir, "prediction_log")).select(REQUEST_KEY, *score.RESPONSE)

@@ -32,6 +32,7 @@ MAX_BROADCAST_BYTES = "spark.riskloom.maxBroadcastBytes"
 # A row with all its fields costs a task about as much as this many narrow ones.
 WIDE_ROW_COST = 20
 
+_CLEANS_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _MAX_CONCURRENT_ACTIONS = 6
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -78,9 +79,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def snapshot(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Spark deletes the files once no plan refers to them any more.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    stored = df.checkpoint()
+    # The setting is fixed when a session starts. Without it, the cleaner is told about this one checkpoint.
+    if spark.conf.get(_CLEANS_CHECKPOINTS, "false") != "true" and (cleaner := spark._jsc.sc().cleaner()).isDefined():
+        rows = stored._jdf.queryExecution().logical().rdd()
+        cleaner.get().registerRDDCheckpointDataForCleanup(rows, rows.id())
+    return stored
 
 
 def measured_snapshot(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -43,14 +43,22 @@ def _from_text(text: str, sql_type: str) -> str:
     return f"CAST({text} AS {sql_type})"
 
 
+def _has_broken_records(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Lines can be checked by many tasks, however large their file is."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read CSV files with a header. Missing-value tokens become null.
 
     Columns are matched to ``types`` by name. The others have their type inferred, which costs a pass.
-    Files without line breaks inside values can be split between tasks if ``multiline`` is off.
+    A file is split between tasks unless ``multiline`` says that values hold line breaks. Left open,
+    that is found out in a further pass.
     """
+    if multiline is None:
+        multiline = _has_broken_records(spark, path)
     raw = _lower_case_names(spark.read.options(**_CSV_DIALECT, multiLine=multiline).csv(path))
 
     def cells_of(columns: list[str]) -> DataFrame:
@@ -63,13 +71,17 @@ def read_csv(
     return cells_of(raw.columns).selectExpr(*aliased(typed))
 
 
-def _read_by_suffix(spark: SparkSession, path: str, types: Mapping[str, str] | None) -> DataFrame:
+def _read_by_suffix(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None, multiline: bool | None = None
+) -> DataFrame:
     name = path.rstrip("/")
     if not name.endswith((".parquet", ".csv")):
         raise ValueError(f"cannot tell the format of {path}: its name must end in .parquet or .csv")
     if not files.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    return read_csv(spark, path, types) if name.endswith(".csv") else _lower_case_names(spark.read.parquet(path))
+    if name.endswith(".csv"):
+        return read_csv(spark, path, types, multiline)
+    return _lower_case_names(spark.read.parquet(path))
 
 
 def read_by_extension(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -77,10 +89,10 @@ def read_by_extension(spark: SparkSession, path: str, types: Mapping[str, str] |
     return nans_to_null(_read_by_suffix(spark, path, types))
 
 
-def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, table: str, multiline: bool | None = None) -> DataFrame:
     """Read one of the known tables from Parquet or CSV, with its columns in their declared types."""
     declared = TABLES[table]
-    df = _read_by_suffix(spark, path, declared)
+    df = _read_by_suffix(spark, path, declared, multiline)
     if all(declared.get(name, kind) == kind for name, kind in df.dtypes):
         return df
     return df.selectExpr(*aliased({c: f"CAST({quote(c)} AS {declared.get(c, kind)})" for c, kind in df.dtypes}))

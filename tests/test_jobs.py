@@ -3,6 +3,7 @@
 import csv
 import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,14 @@ import pytest
 from riskloom.cli import main
 from riskloom.ml.registry import Registry
 from riskloom.ml.training import Holdout
-from riskloom.operators.metrics import MEASURES
+from riskloom.operators.metrics import MEASURES, measure
+from riskloom.operators.sampling import split_by_time
 from riskloom.plans import evaluate, experiments, release, score
-from riskloom.plans.monitor import monitor, monitor_target
+from riskloom.plans.monitor import monitor, monitor_target, write_reports
 from riskloom.plans.project import Project, RawTables
+from riskloom.plans.shadow import shadow_score
 from riskloom.plans.train import learning_curve, train_model
+from riskloom.queries.scoring_sql import MERGE_LATE_LABELS
 from riskloom.schema import IDENTITY_FIELDS, SPELLING, TRANSACTION_FIELDS
 from riskloom.settings import Settings
 from riskloom.sources.tables import read_table, write_csv
@@ -80,6 +84,64 @@ def test_the_gate_sets_the_exit_status(spark, project, tmp_path, previous, statu
     assert main(["evaluate", project.root, "--previous", str(tmp_path / "previous.json")], spark) == status
 
 
+def test_a_separate_holdout_gets_a_record_that_the_gate_reads(spark, project, small_tables):
+    holdout = read_table(spark, small_tables, "train_transaction")
+    record, scores = evaluate.evaluate_holdout(holdout, "spring", project)
+    assert record.select(*MEASURES).first() == measure(scores).select(*MEASURES).first()
+    assert record.first().n_val_samples == holdout.count() and not Path(project.metrics("1")).exists()
+    verdict = evaluate.compare_records(spark, project.metrics("1", "spring"), None, 0.005).first()
+    assert verdict.current_ap == record.first().average_precision
+    with pytest.raises(ValueError, match="isfraud"):
+        evaluate.evaluate_holdout(holdout.drop("isfraud"), "spring", project)
+
+
+def test_a_split_by_time_puts_missing_times_first_and_breaks_ties_by_id(spark):
+    times = [5.0, float("nan"), 5.0, None, float("-inf"), 1.0]
+    rows = spark.createDataFrame(list(enumerate(times)), "transactionid long, transactiondt double")
+    for share, later_ids in ((0.1, {2}), (0.6, {0, 2, 4, 5}), (0.8, {0, 2, 3, 4, 5})):
+        earlier, later = (keyed(part, "transactionid").keys() for part in split_by_time(rows, share))
+        assert later == later_ids and earlier == set(range(6)) - later_ids
+
+
+def test_other_names_for_label_and_score_change_no_number(spark, narrow_tables, trained_project, tmp_path):
+    settings, project = QUICK.override(columns={"label": "Chargeback"}), Project(str(tmp_path / "project"))
+    raw = RawTables.in_folder(narrow_tables)
+    with pytest.raises(ValueError, match="chargeback"):
+        train_model(spark, raw, project, settings)
+    renamed = f"{tmp_path}/renamed.parquet"
+    spark.read.parquet(raw.train_transaction).withColumnRenamed("isfraud", "chargeback").write.parquet(renamed)
+    model = train_model(spark, replace(raw, train_transaction=renamed), project, settings)
+    assert model.trees == trained_project.registry(spark).load().trees
+    assert evaluate.evaluate_model(spark, project).first().roc_auc == pytest.approx(model.results["roc_auc"])
+
+
+def test_monitoring_takes_other_names_and_warns_if_the_label_is_absent(spark, tmp_path, caplog):
+    names = Settings().override(columns={"label": "chargeback", "score": "risk"}).columns
+    baseline = spark.range(100).selectExpr("int(id < 10) AS chargeback")
+    current = spark.range(100).selectExpr("int(id < 50) AS chargeback", "1 - id / 100 AS risk", "0 AS isfraud")
+    reports = write_reports(baseline, current, str(tmp_path), names=names)
+    assert reports["target/drift"].select("column_name", "current_rate", "drifted").first() == ("chargeback", 0.5, True)
+    assert reports["target/performance"].first().roc_auc == 1
+    assert monitor_target(current.drop("chargeback"), current, str(tmp_path), names=names).count() == 0
+    assert "label column chargeback" in caplog.text
+
+
+def test_shadow_scoring_compares_on_the_reported_labels_and_deploys_nothing(spark, tables, project, tmp_path):
+    registry, (log, reports) = project.registry(spark), (read_table(spark, tables, n) for n in ("prediction_log", "label_reports"))
+    scores, comparison = shadow_score(log, reports, registry, "1", str(tmp_path / "shadow"))
+    rows = keyed(scores, "request_id")
+    labels = {row["request_id"]: row["isfraud"] for row in duck(MERGE_LATE_LABELS, tables).to_pylist()}
+    direct = dict(registry.load().probabilities(log.drop("isfraud", "fraud_probability"), ["request_id"]).collect())
+    assert {key: (row.isfraud, row.candidate_probability) for key, row in rows.items()} == {
+        key: (label, direct[key]) for key, label in labels.items()
+    }
+    verdicts = keyed(comparison, "served_version")
+    for side in ("served", "candidate"):
+        for row in measure(scores.withColumnRenamed(f"{side}_probability", "fraud_probability"), ["served_version"]).collect():
+            assert verdicts[row.served_version][f"{side}_ap"] == pytest.approx(row.average_precision)
+    assert all(row.should_deploy == ((row.delta or 0) >= 0.005) for row in verdicts.values()) and not registry.deployed()
+
+
 def test_jobs_fail_without_their_inputs(spark, narrow_tables, tmp_path):
     empty, raw = Project(str(tmp_path)), RawTables.in_folder(narrow_tables)
     with pytest.raises(FileNotFoundError):
@@ -124,6 +186,12 @@ def test_a_release_resumes_and_deploys_only_past_the_gate(
     assert (outcome.should_deploy, outcome.deployed_version) == (deployed == "2", deployed)
     assert run() == outcome and project.registry(spark).versions() == ["1", "2"]
 
+    requests, *tables = (f"{narrow_tables}/{name}.parquet" for name in ("predict_requests", "test_transaction", "test_identity"))
+    assert main(["score-requests", project.root, requests, project.root], spark) == 0
+    assert main(["score-table", project.root, *tables, f"{project.root}/scores.parquet"], spark) == 0
+    for name in ("prediction_log", "scores"):
+        assert read_table(spark, project.root, name).select("model_version").distinct().collect() == [(deployed,)]
+
 
 def test_preprocessing_reads_csv_and_takes_its_settings(spark, narrow_tables, tmp_path):
     for name in ("train_transaction", "train_identity", "test_transaction", "test_identity"):
@@ -205,6 +273,7 @@ def test_monitoring_writes_the_target_report_only_with_labels(spark, small_table
         "SELECT count(productcd) FROM prediction_log", small_tables
     )[0][0].as_py()
     assert {path.name for path in (tmp_path / "report").iterdir()} == {"drift", "quality"}
+    assert spark.read.parquet(f"{tmp_path}/report/quality/scope").first()[2:] == (2, 100)
 
     baseline = read_table(spark, small_tables, "train_transaction")
     reports = [

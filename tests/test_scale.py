@@ -7,17 +7,15 @@ import pytest
 from riskloom import runtime
 from riskloom.ml.preparation import Preparation
 from riskloom.operators.counts import value_counts
+from riskloom.operators.features import fit_frequencies
 from riskloom.operators.identity import join_identity
-from riskloom.operators.requests import flatten, parse_requests
+from riskloom.operators.ordered import running_totals
+from riskloom.operators.period_drift import drift_by_period
+from riskloom.operators.requests import parse_requests
 from riskloom.operators.sampling import StratifiedSplit
 from riskloom.schema import TRANSACTION_FIELDS
-from riskloom.sources.tables import read_table
-from tests.support import physical_plan, session_settings
-
-
-def largest_task_share(df):
-    sizes = [row["count"] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
+from riskloom.sources.tables import read_csv, read_raw, read_table
+from tests.support import MANY_TASKS, largest_task_share, physical_plan, session_settings
 
 
 def test_a_hot_identity_key_is_spread_over_tasks(spark, as_if_huge):
@@ -28,6 +26,38 @@ def test_a_hot_identity_key_is_spread_over_tasks(spark, as_if_huge):
         assert joined.count() == 9999 and largest_task_share(joined) < 0.4
 
 
+def test_cards_that_are_hot_only_when_scoring_are_spread_over_tasks(spark, as_if_huge):
+    frequencies = fit_frequencies(spark.range(2000).selectExpr("double(id) AS card1"), ["card1"])
+    cards = "double(CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 1999 ELSE id END) AS card1"
+    with session_settings(spark, MANY_TASKS):
+        encoded = frequencies.transform(spark.range(9000, numPartitions=32).selectExpr(cards), ["card1"])
+        assert largest_task_share(encoded) < 0.15
+        assert encoded.where("card1_freq = int(card1 BETWEEN 0 AND 1999)").count() == 9000
+
+
+def test_the_baseline_is_not_repeated_for_each_period(spark, monkeypatch):
+    def counting(df, *arguments, **options):
+        sorted_rows.append(df.count())
+        return running_totals(df, *arguments, **options)
+
+    sorted_rows = []
+    monkeypatch.setattr("riskloom.operators.period_drift.running_totals", counting)
+    baseline = spark.range(5000).selectExpr("double(id) AS amount")
+    current = spark.range(300).selectExpr("id * 16.5D AS amount", "id % 100 AS week")
+    assert drift_by_period(baseline, current, ["amount"], "week").where("method = 'wasserstein'").count() == 100
+    assert sum(sorted_rows) < 4 * 5000
+
+
+def test_a_large_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path):
+    lines = "TransactionID,DeviceInfo\n" + "".join(f'{number},"a ""b"", c"\n' for number in range(5000))
+    (tmp_path / "plain.csv").write_text(lines)
+    (tmp_path / "broken.csv").write_text(lines + '5000,"two\nlines"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        plain = read_raw(spark, str(tmp_path / "plain.csv"), "train_identity")
+        assert largest_task_share(plain) < 0.3 and plain.where("""deviceinfo = 'a "b", c'""").count() == 5000
+        assert read_csv(spark, str(tmp_path / "broken.csv")).tail(1) == [(5000, "two\nlines")]
+
+
 def test_only_a_measured_size_allows_a_broadcast(spark, small_tables):
     tables = [read_table(spark, small_tables, name) for name in ("train_transaction", "train_identity")]
     assert "BroadcastHashJoin" in physical_plan(join_identity(*tables))
@@ -46,8 +76,8 @@ def test_wide_tables_are_counted_by_vectorised_scans(spark, small_tables):
 
 
 def test_a_request_is_parsed_once_and_scored_without_a_shuffle(spark, small_tables, trained_project):
-    requests = flatten(parse_requests(read_table(spark, small_tables, "predict_requests")))
-    plan = physical_plan(trained_project.registry(spark).load().score(requests, ["request_id"]))
+    model, parsed = trained_project.registry(spark).load(), parse_requests(read_table(spark, small_tables, "predict_requests"))
+    plan = physical_plan(model.score(model.preparation.request_rows(parsed, ["request_id"]), ["request_id"]))
     assert plan.count("parseJson") == 1
     assert not any(node in plan for node in ("hashpartitioning", "BatchEvalPython", "NestedLoop", "Cartesian"))
 
