@@ -44,7 +44,8 @@ class Bins:
     def apply(self) -> Column:
         @F.arrow_udf("array<smallint>")
         def bin_numbers(features: pa.Array) -> pa.Array:
-            below = [cuts.searchsorted(column).astype(np.int16) for cuts, column in zip(self.cuts, to_matrix(features).T)]
+            columns = to_matrix(features).T
+            below = [cuts.searchsorted(column).astype(np.int16) for cuts, column in zip(self.cuts, columns)]
             return to_lists(np.column_stack(below) - np.array(self.origins, np.int16))
 
         return bin_numbers(FEATURES)

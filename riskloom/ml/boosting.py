@@ -119,7 +119,7 @@ def _with_leaf_values(tree: Tree, leaf_sums: dict[int, Sequence[float]], setting
     return replace(tree, value=values, gain=gain.tolist(), n_rows=sums[:, 2].astype(int).tolist())
 
 
-def _grow_tree(rows: DataFrame, recent: Sequence[Tree], number: int, n_features: int, settings: BoostingSettings) -> Tree:
+def _grow_tree(rows: DataFrame, recent: list[Tree], number: int, n_features: int, settings: BoostingSettings) -> Tree:
     """Grow the tree with this ``number`` on its own draw of rows and features. All rows set its leaf values."""
     shuffled = np.random.default_rng([abs(settings.seed), number]).permutation(n_features)
     sampled = sorted(shuffled[: max(1, int(settings.colsample * n_features))].tolist())
@@ -139,8 +139,8 @@ def _grow_tree(rows: DataFrame, recent: Sequence[Tree], number: int, n_features:
             minWeightFractionPerNode=min(settings.min_leaf_weight / total_curvature, 0.499),
         ).fit(drawn)
         sums = {"residual": "sum(residual)", "hessian": "sum(hessian)", "n_rows": "count(*)"}
-        per_leaf = {int(row.leaf): row[1:] for row in aggregate(fitted.transform(gradients), ["leaf"], **sums).collect()}
-    return _with_leaf_values(read_splits(fitted, sampled), per_leaf, settings)
+        per_leaf = aggregate(fitted.transform(gradients), ["leaf"], **sums).collect()
+    return _with_leaf_values(read_splits(fitted, sampled), {int(row.leaf): row[1:] for row in per_leaf}, settings)
 
 
 def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
@@ -164,7 +164,8 @@ def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> Iterator[
 def _latest_measures(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_held_out: int) -> History:
     staged = held_out.select(LABEL, model.staged_probabilities(n_stages).alias("staged"))
     scored = staged.selectExpr(LABEL, f"posexplode_outer(staged) AS (stage, {SCORE})")
-    per_stage = sorted(measure(scored, ["stage"], largest_group=n_held_out).select("stage", *STOPPING_METRICS).collect())
+    measured = measure(scored, ["stage"], largest_group=n_held_out)
+    per_stage = sorted(measured.select("stage", *STOPPING_METRICS).collect())
     if not per_stage or per_stage[0].average_precision is None:
         raise ValueError("early stopping needs fraud among the held-out rows")
     return {metric: [row[metric] for row in per_stage] for metric in STOPPING_METRICS}

@@ -141,8 +141,11 @@ class Preparation:
             f"CAST({array(codes[name] for name in packed['_codes'])} AS ARRAY<DOUBLE>) AS _codes",
         )
         holder, pieces = {name: column for column, inputs in packed.items() for name in inputs}, []
-        for column, (*run,) in groupby(self.input_types, holder.get):
-            pieces.append(f"slice({column}, {packed[column].index(run[0]) + 1}, {len(run)})" if column else _doubles(run))
+        for column, run in groupby(self.input_types, holder.get):
+            if column:
+                pieces.append(f"slice({column}, {packed[column].index(next(run)) + 1}, {len(list(run)) + 1})")
+            else:
+                pieces.append(_doubles(run))
         encoded = self.codes.transform(add_features(narrow, features, self.frequencies), joined)
         return encoded.selectExpr("_kept.*", f"concat({', '.join(pieces)}, {_doubles(self.engineered)}) AS {FEATURES}")
 

@@ -67,7 +67,7 @@ class Tree:
 
 
 def read_splits(model: DecisionTreeRegressionModel, sampled: list[int]) -> Tree:
-    """The splits of a tree that MLlib grew on the ``sampled`` features. Its text form is the one public view of them."""
+    """The splits of a tree that MLlib grew on the ``sampled`` features, from its text: their one public view."""
     nodes = _NODE.findall(model.toDebugString)
     if len(nodes) != model.numNodes:
         raise RuntimeError("could not read the tree that MLlib grew")

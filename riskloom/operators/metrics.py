@@ -31,7 +31,8 @@ CLASS_COUNTS = {"n_fraud": f"count_if({LABEL} = 1)", "n_legit": f"count_if({LABE
 
 # The true class is given a probability of at least 1e-15, so that one certain mistake is not infinite.
 _LOG_LOSS = f"""
-    -sum(n_fraud * ln(greatest({SCORE}, 1e-15D)) + n_legit * ln(greatest(1 - {SCORE}, 1e-15D))) / sum(n_fraud + n_legit)"""
+    -sum(n_fraud * ln(greatest({SCORE}, 1e-15D)) + n_legit * ln(greatest(1 - {SCORE}, 1e-15D)))
+    / sum(n_fraud + n_legit)"""
 
 
 def is_flagged(threshold: float) -> str:

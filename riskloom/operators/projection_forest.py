@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw_uniform
 from riskloom.functions.matrices import to_lists, to_matrix
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate, derive, from_records
 from riskloom.operators.neighbors import FOUND, Cells, best_found, closest, lengths, planning_size, some_points
 from riskloom.runtime import counted_snapshot, snapshot
 
@@ -56,7 +56,8 @@ def _leaves(points: np.ndarray, leaf_rows: int, generator: np.random.Generator)
             yield np.sort(rows)
         else:
             start, end = points[generator.choice(rows, 2, replace=False)]
-            parts += np.split(rows[(points[rows] @ (end - start)).argsort()], [int(len(rows) * generator.uniform(0.4, 0.6))])
+            along_line = rows[(points[rows] @ (end - start)).argsort()]
+            parts += np.split(along_line, [int(len(rows) * generator.uniform(0.4, 0.6))])
 
 
 def _search(points: DataFrame, n_points: int, trees: range, k: int, leaf_rows: int, cell_rows: int) -> DataFrame:
@@ -84,8 +85,9 @@ def _search(points: DataFrame, n_points: int, trees: range, k: int, leaf_rows: i
             others = np.broadcast_to(rows, (len(rows),) * 2)[~np.eye(len(rows), dtype=bool)].reshape(len(rows), -1)
             with np.errstate(over="ignore"):
                 distances = lengths(matrix[rows, None] - matrix[others])
-            nearest = np.arange(len(rows))[:, None], distances.argsort(axis=1, kind="stable")[:, :k]
-            found.append((ids[rows].repeat(nearest[1].shape[1]), ids[others[nearest]].ravel(), distances[nearest].ravel()))
+            ranks = distances.argsort(axis=1, kind="stable")[:, :k]
+            nearest = np.arange(len(rows)).repeat(ranks.shape[1]), ranks.ravel()
+            found.append((ids[rows[nearest[0]]], ids[others[nearest]], distances[nearest]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbor_id", "distance"])
 
     located = points.mapInArrow(locate, "tree bigint, cell bigint, id bigint, point array<double>")
@@ -117,7 +119,7 @@ def approximate_neighbors(
     points, n_points = counted_snapshot(points)
     radii = F.broadcast(_true_radii(points, n_points, k))
 
-    found, trees = points.sparkSession.createDataFrame([], FOUND), range(_FIRST_TREES)
+    found, trees = from_records(points.sparkSession, [], FOUND), range(_FIRST_TREES)
     while True:
         candidates = _search(points, n_points, trees, k, leaf_rows, cell_rows).unionByName(found.drop("neighbor_rank"))
         found, n_found = counted_snapshot(best_found(candidates.repartition("id").distinct(), k))

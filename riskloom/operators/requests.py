@@ -89,7 +89,7 @@ def _with_records(requests: DataFrame) -> DataFrame:
     doubtful = F.expr(r"if(_members IS NULL AND body RLIKE r'\}\s*\z', body, NULL)")
     reread = read.drop("_envelope").withColumn("_reread", read_envelope(doubtful, list(RECORDS)))
     value = f"struct(v.kind AS kind, coalesce(v.number, {parse_decimal('v.text')}) AS number, v.text AS text)"
-    records = {name: f"coalesce({quote(name)}, transform_values(_reread.{name}, (_, v) -> {value}))" for name in RECORDS}
+    records = {key: f"coalesce({quote(key)}, transform_values(_reread.{key}, (_, v) -> {value}))" for key in RECORDS}
     return derive(reread, _members="coalesce(_members, _reread._members)", **records).drop("_reread")
 
 

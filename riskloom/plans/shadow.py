@@ -41,5 +41,6 @@ def shadow_score(
     inputs = requests.select(*served, *provenance, *(name for name in LOGGED_INPUTS if name in log.columns))
     scored = registry.load(version).probabilities(inputs, [*served, *provenance])
     labelled = apply_reports(scored, by_shuffle(winning_reports(reports)))
-    scores = write_parquet(labelled.selectExpr(*served, f"{SCORE} AS candidate_probability"), table_path(output, "scores"))
+    side_by_side = labelled.selectExpr(*served, f"{SCORE} AS candidate_probability")
+    scores = write_parquet(side_by_side, table_path(output, "scores"))
     return scores, write_parquet(_compare(scores, min_gain), table_path(output, "comparison"))

@@ -51,7 +51,8 @@ def track_frequencies(
     table = UpdatableTable(spark, path, "slot")
     n_slots = files.settle_record(spark, f"{path}/_layout.json", lambda: {"n_slots": n_slots})["n_slots"]
     if not table.exists():
-        table.create(_counts(training, columns).selectExpr(*_KEY, "n AS n_initial", "0L AS n_added", f"{_BASE} AS slot"))
+        initial = _counts(training, columns).selectExpr(*_KEY, "n AS n_initial", "0L AS n_added")
+        table.create(derive(initial, slot=str(_BASE)))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         slot = batch_id % n_slots

@@ -1,6 +1,7 @@
 """A model with all 453 features: its scores, its exported trees, and the code that Spark generates for it."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -46,15 +47,17 @@ def probability(path):
 
 
 def test_exported_trees_count_their_rows_and_keep_to_their_features(small_tables, nodes, path_of):
-    reached = [node for features in duck(BUILD_TRAINING_TABLE, small_tables)["features"].to_pylist() for node in path_of(features)]
-    for (number, _), node in nodes.items():
-        assert node.n_rows == sum(other is node for other in reached)
-        assert len(nodes[number, 1].sampled_features) == 362 and node.feature in (None, *nodes[number, 1].sampled_features)
+    training_rows = duck(BUILD_TRAINING_TABLE, small_tables)["features"].to_pylist()
+    reached = Counter(node[:2] for features in training_rows for node in path_of(features))
+    assert {place: node.n_rows for place, node in nodes.items()} == reached
+    for node in nodes.values():
+        sampled = nodes[node.boosting_round, 1].sampled_features
+        assert len(sampled) == 362 and node.feature in (None, *sampled)
 
 
 def test_bulk_scores_are_those_of_the_exported_trees(spark, small_tables, registry, path_of):
-    rows = registry.load().preparation.assemble(joined_dataset(spark, small_tables, "test"), ["transactionid"]).collect()
-    ids, expected = zip(*sorted((row.transactionid, probability(path_of(row.features))) for row in rows))
+    rows = registry.load().preparation.assemble(joined_dataset(spark, small_tables, "test"), ["transactionid"])
+    ids, expected = zip(*sorted((row.transactionid, probability(path_of(row.features))) for row in rows.collect()))
     found = sorted(score_test_set(spark, small_tables).collect())
     joined = "SELECT transactionid FROM test_transaction LEFT JOIN test_identity USING (transactionid) ORDER BY 1"
     assert [row.transactionid for row in found] == list(ids) == duck(joined, small_tables)[0].to_pylist()
@@ -70,6 +73,7 @@ def test_request_scoring_compiles(spark, small_tables, registry, path_of, tmp_pa
         flat = preparation.request_rows(parsed_requests(spark, small_tables), ["request_id"])
         assert_same_table(preparation.assemble(flat, ["request_id"]).toArrow(), features)
         batch = score.score_requests(read_table(spark, small_tables, "predict_requests"), registry, f"{tmp_path}/batch")
-        stream = score_stream(arriving, registry, f"{tmp_path}/stream", StreamOptions(f"{tmp_path}/checkpoint")).finish()
+        stream = score_stream(arriving, registry, f"{tmp_path}/stream", StreamOptions(f"{tmp_path}/state")).finish()
     for responses in (batch, stream):
-        assert dict(responses.where("accepted").select("request_id", "fraud_probability").collect()) == pytest.approx(expected)
+        found = responses.where("accepted").select("request_id", "fraud_probability")
+        assert dict(found.collect()) == pytest.approx(expected)

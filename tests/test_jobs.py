@@ -127,7 +127,8 @@ def test_monitoring_takes_other_names_and_warns_if_the_label_is_absent(spark, tm
 
 
 def test_shadow_scoring_compares_on_the_reported_labels_and_deploys_nothing(spark, tables, project, tmp_path):
-    registry, (log, reports) = project.registry(spark), (read_table(spark, tables, n) for n in ("prediction_log", "label_reports"))
+    registry = project.registry(spark)
+    log, reports = (read_table(spark, tables, name) for name in ("prediction_log", "label_reports"))
     scores, comparison = shadow_score(log, reports, registry, "1", str(tmp_path / "shadow"))
     rows = keyed(scores, "request_id")
     labels = {row["request_id"]: row["isfraud"] for row in duck(MERGE_LATE_LABELS, tables).to_pylist()}
@@ -137,9 +138,11 @@ def test_shadow_scoring_compares_on_the_reported_labels_and_deploys_nothing(spar
     }
     verdicts = keyed(comparison, "served_version")
     for side in ("served", "candidate"):
-        for row in measure(scores.withColumnRenamed(f"{side}_probability", "fraud_probability"), ["served_version"]).collect():
+        one_side = scores.withColumnRenamed(f"{side}_probability", "fraud_probability")
+        for row in measure(one_side, ["served_version"]).collect():
             assert verdicts[row.served_version][f"{side}_ap"] == pytest.approx(row.average_precision)
-    assert all(row.should_deploy == ((row.delta or 0) >= 0.005) for row in verdicts.values()) and not registry.deployed()
+    assert all(row.should_deploy == ((row.delta or 0) >= 0.005) for row in verdicts.values())
+    assert not registry.deployed()
 
 
 def test_jobs_fail_without_their_inputs(spark, narrow_tables, tmp_path):
@@ -186,7 +189,8 @@ def test_a_release_resumes_and_deploys_only_past_the_gate(
     assert (outcome.should_deploy, outcome.deployed_version) == (deployed == "2", deployed)
     assert run() == outcome and project.registry(spark).versions() == ["1", "2"]
 
-    requests, *tables = (f"{narrow_tables}/{name}.parquet" for name in ("predict_requests", "test_transaction", "test_identity"))
+    inputs = "predict_requests", "test_transaction", "test_identity"
+    requests, *tables = (f"{narrow_tables}/{name}.parquet" for name in inputs)
     assert main(["score-requests", project.root, requests, project.root], spark) == 0
     assert main(["score-table", project.root, *tables, f"{project.root}/scores.parquet"], spark) == 0
     for name in ("prediction_log", "scores"):

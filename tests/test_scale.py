@@ -76,7 +76,8 @@ def test_wide_tables_are_counted_by_vectorised_scans(spark, small_tables):
 
 
 def test_a_request_is_parsed_once_and_scored_without_a_shuffle(spark, small_tables, trained_project):
-    model, parsed = trained_project.registry(spark).load(), parse_requests(read_table(spark, small_tables, "predict_requests"))
+    model = trained_project.registry(spark).load()
+    parsed = parse_requests(read_table(spark, small_tables, "predict_requests"))
     plan = physical_plan(model.score(model.preparation.request_rows(parsed, ["request_id"]), ["request_id"]))
     assert plan.count("parseJson") == 1
     assert not any(node in plan for node in ("hashpartitioning", "BatchEvalPython", "NestedLoop", "Cartesian"))

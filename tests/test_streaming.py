@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -135,8 +136,8 @@ def test_missing_values(feed, baseline):
 
 @pytest.mark.parametrize("n_slots", [1, 64])
 def test_frequency_counts(feed, baseline, n_slots):
-    arriving = feed.stream("test_transaction")
-    table = feed.run(lambda *to: track_frequencies(arriving, baseline, *to, n_slots=n_slots), *halves("test_transaction"))
+    track = partial(track_frequencies, feed.stream("test_transaction"), baseline, n_slots=n_slots)
+    table = feed.run(track, *halves("test_transaction"))
     feed.check(table, streams_sql.STREAM_FREQUENCY_COUNTS)
 
 
@@ -147,7 +148,8 @@ def test_a_small_batch_writes_only_the_counts_that_it_changes(feed, baseline):
     before = feed.data_files()
     feed.deliver_again("test_transaction", "more", card1=1.0, addr1=2.0, addr2=3.0)
     track_frequencies(arriving, baseline, feed.output, feed.options).finish()
-    assert before < feed.data_files() and sum(pq.read_metadata(path).num_rows for path in feed.data_files() - before) == 3
+    assert before < feed.data_files()
+    assert sum(pq.read_metadata(path).num_rows for path in feed.data_files() - before) == 3
 
 
 def test_deliveries_merge_in_any_order_and_refused_lines_are_set_aside(spark, feed, baseline):
