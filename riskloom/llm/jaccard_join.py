@@ -34,9 +34,9 @@ from riskloom.llm.words import Words, span_hashes
 from riskloom.llm.workspace import Workspace
 from riskloom.runtime import by_shuffle, measured_snapshot, snapshot
 
-# The screen looks at this share of a set beyond what the prefix filter needs, so that a few chance
-# matches do not keep a document from being cleared.
-_SCREEN_MARGIN = Fraction(1, 16)
+# The screen looks at this much more of a set than the prefix filter needs. At a threshold of 0.8, it then
+# clears documents with up to a third of their shingles in others, as chance and common passages cause.
+_SCREEN_MARGIN = Fraction(1, 5)
 
 
 @dataclass(frozen=True)
@@ -134,13 +134,13 @@ def _tree_members(sets: DataFrame, n_tokens: int, threshold: Fraction, work: Wor
     )
 
 
-def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, block_size: int = 256) -> NearDuplicates:
+def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, block_size: int = 64) -> NearDuplicates:
     """Link documents whose sets of ``n_words``-word shingles have a Jaccard similarity of at least ``threshold``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A shorter text is one shingle.
     A null or empty text has none and is linked to nothing. Rows without an id are left out, rows that
-    share an id count once, and an empty table gives no rows. A task compares about ``block_size`` sets
-    at a time, which changes no component.
+    share an id count once, and an empty table gives no rows. Trees of over ``block_size`` sets are
+    shared among tasks, which changes no component.
     """
     if n_words < 1 or block_size < 1 or not (0 < threshold <= 1 and math.isclose(threshold, round(threshold, 4))):
         raise ValueError("n_words and block_size must be positive, and threshold in (0, 1] with at most 4 decimals")

@@ -21,7 +21,7 @@ from riskloom.llm.skew import hot_keys, salted_join
 from riskloom.llm.workspace import dropping_shuffle_files
 from riskloom.operators.frames import aggregate
 from riskloom.operators.ordered import running_totals
-from riskloom.runtime import by_shuffle, counted_snapshot, measured_snapshot, snapshot
+from riskloom.runtime import broadcast_if_small, by_shuffle, counted_snapshot, measured_snapshot, snapshot
 
 # A member counts as at least this many tokens towards the size of its block.
 _MEMBER_TOKENS = 8192
@@ -97,9 +97,11 @@ def _links_between_blocks(members: DataFrame, sets: DataFrame, block_tokens: int
     load = {"load": f"least(load, {block_tokens})"}
     lined_up = running_totals(members, ["tree"], ["component", "doc_id"], load, largest_group=sys.maxsize)
     placed, most = measured_snapshot(
-        lined_up.withColumn("block", F.expr(f"(load_running - 1) DIV {block_tokens}")), n_blocks="max(block) + 1"
+        lined_up.selectExpr("tree", f"(load_running - 1) DIV {block_tokens} AS block", "doc_id", "component", "reach"),
+        n_blocks="max(block) + 1",
+        n_bytes="80 * count(*)",
     )
-    blocks = placed.select("tree", "block", "doc_id", "component", "reach").join(by_shuffle(sets), "doc_id")
+    blocks = snapshot(sets.join(broadcast_if_small(placed, most["n_bytes"]), "doc_id"))
     nodes = snapshot(blocks.groupBy("tree", "block").applyInArrow(_summarise, _NODES))
     visits = _open_pairs(nodes, most["n_blocks"], threshold).selectExpr(
         "tree", f"i * {most['n_blocks']} + j AS task", "posexplode(array_distinct(array(i, j))) AS (side, block)"
@@ -136,5 +138,6 @@ def connect(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size
         unsettled, n_unsettled = counted_snapshot(salted_join(large, mixed, "tree", ["doc_id"], hot=hot))
         if not n_unsettled:
             return links, components
-        more, n_more = counted_snapshot(_links_between_blocks(unsettled, sets, block_tokens, threshold))
+        # A block travels once per partner, so these blocks are larger.
+        more, n_more = counted_snapshot(_links_between_blocks(unsettled, sets, 4 * block_tokens, threshold))
         return links.union(more), connected_components(components.union(more)) if n_more else components
