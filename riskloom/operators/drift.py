@@ -135,7 +135,7 @@ def drift_statistics(pairs: DataFrame, by: Sequence[str] = (), largest_group: in
 
 def with_test_scores(sums: DataFrame) -> DataFrame:
     """Add the distances and p-values that follow from the sums over a column's values."""
-    effective_size = "(1D * n_baseline * n_current / (n_baseline + n_current))"
+    effective_size = "try_divide(1D * n_baseline * n_current, n_baseline + n_current)"
     standardised = f"try_divide(sqrt({effective_size}), sqrt(pooled_share * (1 - pooled_share)))"
     scaled = derive(
         sums,

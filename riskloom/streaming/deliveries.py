@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators.frames import derive
 from riskloom.runtime import cached, concurrently
-from riskloom.schema import ID_BLOCK, KEY, LABEL, LINE, TABLES
+from riskloom.schema import ID_BLOCK, KEY, LINE, TABLES
 from riskloom.sources import files
 from riskloom.sources.csv_lines import bad_lines, check_lines, typed_rows
 from riskloom.sources.partitioned import UpdatableTable, overwrite_partitions

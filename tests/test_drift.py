@@ -7,7 +7,9 @@ import pytest
 from riskloom.functions import tails
 from riskloom.operators import drift, quality, sketches
 from riskloom.operators.frames import from_records
-from tests.support import keyed
+from riskloom.operators.period_drift import drift_by_period
+from riskloom.settings import DriftSettings
+from tests.support import assert_same_table, keyed
 
 
 def table(spark, **columns):
@@ -163,3 +165,21 @@ def test_approximate_quantiles_and_distinct_counts_keep_their_bounds(spark, hard
         assert (found.n_values, found.min_value, found.max_value) == (len(values), values.min(), values.max())
         assert found.n_distinct == pytest.approx(len(set(values)), rel=0.02)
     assert medians["empty"][1:] == (0, None) and profile["empty"][1:4] == (0, 0, None)
+
+
+@pytest.mark.parametrize("small_baseline", [0, 1000])
+def test_each_period_gets_the_verdicts_of_a_comparison_of_its_own(spark, small_baseline):
+    columns = {
+        "offset": "1e9D + pmod(hash(id), 300) / 7D",
+        "tied": "double(pmod(hash(id, 1), 9) * pmod(hash(id, 2), 3))",
+        "flag": "double(pmod(hash(id, 3), 5) = 0)",
+        "word": "string(pmod(hash(id, 4), if(id < 900, 40, 45)))",
+        "absent": "if(id < 700, 1D, NULL)",
+    }
+    rows = spark.range(1000).selectExpr("id DIV 100 AS week", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    baseline, settings = rows.where("week < 6"), DriftSettings(small_baseline=small_baseline)
+    found = drift_by_period(baseline, rows.where("week IN (6, 9)"), list(columns), "week", settings)
+    for week in (6, 9):
+        statistics = drift.compare_columns(baseline, rows.where(f"week = {week}"), list(columns))
+        expected = drift.column_drift(statistics, settings).toArrow()
+        assert_same_table(found.where(f"week = {week}").drop("week").toArrow(), expected)
