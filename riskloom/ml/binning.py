@@ -36,7 +36,7 @@ class Bins:
 
     @classmethod
     def fit(cls, sample: DataFrame, max_bins: int) -> "Bins":
-        """The ``features`` of ``sample`` come to the driver, so its size must be bounded."""
+        """The ``features`` of ``sample`` are collected, so its size must be bounded."""
         columns = to_matrix(sample.select(FEATURES).toArrow()[FEATURES]).T.copy()
         cuts = [_cuts(column, max_bins) for column in columns]
         return cls(cuts, [int(np.bincount(own.searchsorted(column)).argmax()) for own, column in zip(cuts, columns)])

@@ -1,12 +1,14 @@
 """What all streaming jobs share: the source, removal of repeated deliveries, and restartable sinks."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.operators.frames import derive, from_records
@@ -72,19 +74,20 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_size).parquet(path)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first_rows = pc.index_in(pc.unique(batch[REQUEST_KEY]), batch[REQUEST_KEY])
-        yield batch if len(first_rows) == len(batch) else batch.take(first_rows)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), bool)
+    is_first[pc.index_in(pc.unique(ids), ids).to_numpy()] = True
+    return pa.array(is_first)
 
 
 def once_per_request(stream: DataFrame, time_column: str, options: StreamOptions) -> DataFrame:
     """Drop repeated deliveries. Select the needed columns first, since all of them are shuffled.
 
     Spark's streaming deduplication does nothing before its shuffle, so a client that repeats one
-    request without end would flood one task. Copies are therefore first dropped where they are read.
+    request without end would flood one task. Copies are therefore first dropped where they are read,
+    for which only the ids pass through Python.
     """
-    stream = stream.mapInArrow(_without_copies, stream.schema)
+    stream = stream.where(F.arrow_udf(_is_first_in_batch, "boolean")(REQUEST_KEY))
     if options.lateness is None:
         return stream.dropDuplicates([REQUEST_KEY])
     timed = derive(stream, _event_time=f"CAST({time_column} AS TIMESTAMP_LTZ)").withWatermark(
