@@ -111,15 +111,17 @@ def _slot_counts(examples: DataFrame, class_sizes: np.ndarray) -> tuple[np.ndarr
         cells = np.flatnonzero(counts)
         parts, firsts = np.unique(cells // (2 * _SLOTS_PER_ROW), return_index=True)
         bounds = np.append(firsts, len(cells))
-        places = (cells % (2 * _SLOTS_PER_ROW)).astype(np.int16)
-        yield pa.record_batch({"part": parts, "cells": list_array(bounds, places), "n": list_array(bounds, counts[cells])})
-
-    def judge(partials: pa.Table) -> pa.Table:
-        cells, n = (partials[name].combine_chunks().flatten().to_numpy() for name in ("cells", "n"))
-        counts = np.bincount(cells, n, 2 * _SLOTS_PER_ROW).reshape(-1, 2).T
+        places = list_array(bounds, (cells % (2 * _SLOTS_PER_ROW)).astype(np.int16))
+        yield pa.record_batch({"part": parts, "cells": places, "n": list_array(bounds, counts[cells])})
+
+    def judge(key: tuple[pa.Scalar, ...], partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, _SLOTS_PER_ROW))
+        for batch in partials:
+            cells, n = (batch[name].flatten().to_numpy() for name in ("cells", "n"))
+            counts += np.bincount(cells, n, counts.size).reshape(-1, 2).T
         telling = np.flatnonzero(_evidence(counts, class_sizes) > _chance_level(class_sizes) / 2)
-        slots = partials["part"][0].as_py() * _SLOTS_PER_ROW + telling
-        return pa.table([slots, *counts[:, telling]], ["slot", "clean", "toxic"])
+        slots = key[0].as_py() * _SLOTS_PER_ROW + telling
+        yield pa.record_batch([slots, *counts[:, telling]], ["slot", "clean", "toxic"])
 
     partials = examples.mapInArrow(count, "part long, cells array<short>, n array<long>")
     slots, *counts = partials.groupBy("part").applyInArrow(judge, "slot long, clean double, toxic double").toArrow()
