@@ -31,6 +31,7 @@ _CODE_BITS = 21
 _GAP = 2**_CODE_BITS - 1
 _PAIR_SLOTS = 4_000_037
 _CHARS_PER_SWEEP = 2**17
+_IDS_PER_PORTION = 2**19
 
 
 def _varint(message: bytes, place: int) -> tuple[int, int]:
@@ -78,10 +79,14 @@ class Decoder:
         self._surfaces = pa.array(map(surface, range(processor.vocab_size())), pa.binary())
         self._added_prefix = b" " if processor.normalize("a").startswith(SPACE) else b""
 
-    def decode(self, ids: pa.Array) -> list[str]:
+    def _decode(self, ids: pa.Array) -> pa.Array:
         parts = list_array(bounds_of(list_lengths(ids)), self._surfaces.take(ids.flatten()).fill_null(b""))
         joined = pc.binary_join(parts, pa.scalar(b"")).to_pylist()
-        return [text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined]
+        return pa.array([text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        texts = [self._decode(ids[first:end]) for first, end in portions(list_lengths(ids), _IDS_PER_PORTION)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
 
 class Lattice:

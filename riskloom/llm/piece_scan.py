@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import PerWorker, bounds_of, list_array, list_lengths, portions, slices
+from riskloom.llm.batches import PerWorker, bounds_of, list_array, list_lengths, slices
 from riskloom.llm.corpus import documents
 from riskloom.llm.piece_lattice import NO_PIECE, SPACE, Decoder, Lattice, is_bpe
 from riskloom.llm.words import WordCache, string_array, text_bytes
@@ -31,7 +31,6 @@ type Matrix = dict[tuple[int, int], float]
 _OVERHANGS = 2**16
 _EDGE = NO_PIECE * _OVERHANGS
 _SLICE_BYTES = 2 * 2**20
-_IDS_PER_PORTION = 2**19
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _LAST_WORD_START = re.compile(f".*[^{SPACE}](?={SPACE})", re.DOTALL)
 
@@ -176,24 +175,39 @@ class PieceCodec:
         self._solver = PerWorker(spark, _ChunkSolver, model)
         self._decoder = PerWorker(spark, Decoder, model)
 
-    def encode(self, docs: DataFrame, giant_bytes: int = 2**14, chunk_chars: int = 2**12, fan_out: int = 16) -> DataFrame:
+    def encode(
+        self,
+        docs: DataFrame,
+        round_trip: bool = False,
+        giant_bytes: int = 2**14,
+        chunk_chars: int = 2**12,
+        fan_out: int = 16,
+    ) -> DataFrame:
         """Per document: ``doc_id`` and ``ids``, which are empty for a null or empty text.
 
-        Texts of over ``giant_bytes`` are spread over the cluster in chunks; the sizes change no id. Rows
-        without an id are left out, rows that share an id count once, and an empty table gives no rows.
+        ``round_trip`` adds the text ``decoded`` from the ids, without the second Python process per task
+        that ``decode`` would take. Texts of over ``giant_bytes`` are spread over the cluster in chunks; the
+        sizes change no id. Rows without an id are left out, rows that share an id count once, and an
+        empty table gives no rows.
         """
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
-        solver = self._solver
+        solver, decoder = self._solver, self._decoder
+        shape = "doc_id long, ids array<int>" + ", decoded string" * round_trip
+
+        def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return batch.append_column("decoded", decoder.get().decode(batch["ids"])) if round_trip else batch
 
         def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text", _SLICE_BYTES):
                 texts = list(map(solver.get().lattice.normalize, batch["text"].to_pylist()))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": solver.get().encode(texts)})
+                yield finish(pa.record_batch({"doc_id": batch["doc_id"], "ids": solver.get().encode(texts)}))
 
         docs, is_giant = documents(docs), F.octet_length("text") > giant_bytes
-        ordinary = docs.where(~is_giant).mapInArrow(encode_whole, "doc_id long, ids array<int>")
-        return ordinary.union(self._encode_in_chunks(docs.where(is_giant), chunk_chars, fan_out))
+        giants = self._encode_in_chunks(docs.where(is_giant), chunk_chars, fan_out)
+        if round_trip:
+            giants = giants.mapInArrow(lambda batches: map(finish, batches), shape)
+        return docs.where(~is_giant).mapInArrow(encode_whole, shape).union(giants)
 
     def _encode_in_chunks(self, docs: DataFrame, chunk_chars: int, fan_out: int) -> DataFrame:
         solver, place = self._solver, ["doc_id", "part"]
@@ -238,8 +252,6 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            parts = portions(list_lengths(lists), _IDS_PER_PORTION)
-            texts = (pa.array(decoder.get().decode(lists[first:end]), pa.string()) for first, end in parts)
-            return pa.chunked_array(texts, pa.string()).combine_chunks()
+            return decoder.get().decode(lists)
 
         return decode_pieces(ids)

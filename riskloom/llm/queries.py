@@ -88,9 +88,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and the SHA-256 of the text that they decode to."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
-    return codec.encode(read_documents(spark, data_dir)).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)}
-    )
+    encoded = codec.encode(read_documents(spark, data_dir), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def with_model_type(folder, model_type):
 
 def round_trip(spark, model_file, texts, **sizes):
     codec = PieceCodec(spark, model_file)
-    rows = keyed(codec.encode(odd_docs(spark, texts), **sizes).withColumn("decoded", codec.decode("ids")), "doc_id")
+    encoded = codec.encode(odd_docs(spark, texts), round_trip=True, **sizes)
+    rows = keyed(encoded.withColumn("decoded_later", codec.decode("ids")), "doc_id")
+    assert all(row.decoded == row.decoded_later for row in rows.values())
     assert {doc_id: row.decoded for doc_id, row in rows.items()} == {n: text or "" for n, text in texts.items()}
     return {doc_id: row.ids for doc_id, row in rows.items()}
 
