@@ -33,7 +33,7 @@ def _doubles(columns: Iterable[str]) -> str:
 class Preparation:
     """Fill values, text codes and frequencies, all derived from one pass over the training rows.
 
-    Applying it runs no Spark job and never looks at other rows, so it also works on streams, and a
+    A row's features never depend on other rows, so it also works on streams, and a
     request gets exactly the features that the same values got in training.
     """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal, literals, quote
 from riskloom.operators.frames import aggregate, derive
-from riskloom.runtime import by_shuffle, max_broadcast_bytes
+from riskloom.runtime import by_shuffle, max_broadcast_bytes, shuffle_width
 
 _INLINE_ENTRIES = 256
 _INLINE_KEY_BYTES = 4096
@@ -30,12 +30,19 @@ class _Entries:
         return f"try_element_at({entries}, {key})"
 
 
+def _frequent_hashes(rows: DataFrame, key: str) -> str:
+    """The hashes of the most frequent keys of a table or a micro-batch, as a SQL list. A stream cannot be counted."""
+    counts = rows.selectExpr(f"xxhash64({key}) AS hashed").groupBy("hashed").count()
+    frequent = [] if rows.isStreaming else counts.orderBy(F.desc("count"), "hashed").take(_INLINE_ENTRIES)
+    return literals([0, *(row.hashed for row in frequent)])
+
+
 class Lookup:
     """A stored table ``(column_name, key, value, n_rows)`` with integer values, applied by the cheapest safe means.
 
     A column with few entries becomes a constant map and needs no join. A larger one is broadcast if
-    its measured size allows. Beyond that it is joined by shuffle, except for rows with a key that is
-    frequent in training or among the rows themselves, which would overload one task.
+    its measured size allows. Beyond that it is joined by shuffle, where a frequent key would overload
+    one task: those of training are answered from the constant map, and those of the rows are salted.
     """
 
     def __init__(self, table: DataFrame, key: str, value: str):
@@ -96,17 +103,14 @@ class Lookup:
         if entries.n_bytes <= max_broadcast_bytes(df.sparkSession):
             return df.join(F.broadcast(table), F.expr(f"{key} = _key"), "left").drop("_key")
 
-        routed = derive(df, _inline=entries.inline(key), _is_hot="FALSE")
-        if not rows.isStreaming:
-            counts = rows.selectExpr(f"{key} AS _key").dropna().groupBy("_key").count()
-            hot = counts.orderBy(F.desc("count"), "_key").limit(_INLINE_ENTRIES).join(by_shuffle(table), "_key", "left")
-            answers = F.broadcast(hot.selectExpr("_key AS _hot_key", f"{found} AS _answer"))
-            routed = routed.join(answers, F.expr(f"{key} = _hot_key"), "left")
-            routed = derive(routed, _inline="coalesce(_inline, _answer)", _is_hot="_hot_key IS NOT NULL")
-
         # Rows that need no partner get a route of their own and stay as evenly spread as they came.
-        needs_partner = f"_inline IS NULL AND NOT _is_hot AND {key} IS NOT NULL"
-        routed = derive(routed, _route=f"if({needs_partner}, xxhash64({key}), spark_partition_id())")
-        table = derive(table, _home="xxhash64(_key)")
+        # A key that is frequent only among these rows gets one route per task, each with a copy of its entry.
+        hot, width = _frequent_hashes(rows, key), shuffle_width(df.sparkSession)
+        salt = f"if(xxhash64({key}) IN ({hot}), spark_partition_id() % {width}, 0)"
+        needs_partner = f"_inline IS NULL AND {key} IS NOT NULL"
+        routed = derive(df, _inline=entries.inline(key))
+        routed = derive(routed, _route=f"if({needs_partner}, xxhash64({key}) ^ {salt}, spark_partition_id())")
+        table = derive(table, _salt=f"explode(sequence(0, if(xxhash64(_key) IN ({hot}), {width - 1}, 0)))")
+        table = derive(table, _home="xxhash64(_key) ^ _salt")
         joined = routed.join(by_shuffle(table), F.expr(f"{key} = _key AND _route = _home"), "left")
         return joined.selectExpr(*map(quote, df.columns), f"coalesce(_inline, {found}) AS {found}")
