@@ -19,30 +19,33 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from riskloom.functions.draws import draw_uniform
-from riskloom.functions.matrices import to_lists, to_matrix
+from riskloom.functions.matrices import to_matrix, to_sparse_vectors
 from riskloom.functions.sqltext import literal, names
 from riskloom.ml.binning import Bins
 from riskloom.ml.trees import LEAF, BoostedTrees, Tree, read_splits
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.metrics import measure
 from riskloom.runtime import cached, measured_snapshot
-from riskloom.schema import FEATURES, LABEL, SCORE, ddl
+from riskloom.schema import FEATURES, LABEL, SCORE
 from riskloom.settings import STOPPING_METRICS, BoostingSettings
 
 _log = logging.getLogger(__name__)
 
 type History = dict[str, list[float]]
 
-_GRADIENTS = {
-    "is_drawn": "boolean",
-    **dict.fromkeys(("residual", "hessian", "curvature", "step"), "double"),
-    FEATURES: "array<double>",
-}
+_GRADIENTS = StructType(
+    [
+        StructField("is_drawn", BooleanType()),
+        *(StructField(name, DoubleType()) for name in ("residual", "hessian", "curvature", "step")),
+        StructField(FEATURES, VectorUDT()),
+    ]
+)
 _ROWS_FOR_BINS = 10_000
 _TREES_PER_MARGIN = 10
 _MIN_PARTITION_ROWS = 1_000
@@ -88,6 +91,7 @@ def _gradients(rows: DataFrame, recent: Sequence[Tree], sampled: list[int], frau
 
     ``step`` and ``curvature`` are rounded coarsely, as the tree learner also sums up ``curvature * step ** 2``.
     """
+    column_names = _GRADIENTS.names
 
     def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +101,9 @@ def _gradients(rows: DataFrame, recent: Sequence[Tree], sampled: list[int], frau
             residual, hessian = _rounded(weight * (label - p), 30), _rounded(weight * p * (1 - p), 30)
             curvature = _rounded(hessian.clip(2**-14), 14)
             columns = batch["is_drawn"], residual, hessian, curvature, _rounded(residual / curvature, 8)
-            yield pa.record_batch([*columns, to_lists(bins[:, sampled].astype(float))], list(_GRADIENTS))
+            yield pa.record_batch([*columns, to_sparse_vectors(bins.take(sampled, axis=1))], column_names)
 
-    return rows.mapInArrow(differentiate, ddl(_GRADIENTS)).withColumn(FEATURES, array_to_vector(FEATURES))
+    return rows.mapInArrow(differentiate, _GRADIENTS)
 
 
 def _with_leaf_values(tree: Tree, leaf_sums: dict[int, Sequence[float]], settings: BoostingSettings) -> Tree:
