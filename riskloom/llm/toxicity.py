@@ -18,9 +18,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import bounds_of, list_array, slices
+from riskloom.llm.batches import bounds_of, list_array, list_lengths, slices
 from riskloom.llm.corpus import documents
 from riskloom.llm.workspace import Workspace
+from riskloom.operators.frames import aggregate
 from riskloom.runtime import broadcast_if_small, cached, counted_snapshot
 from riskloom.sources import files
 
@@ -33,6 +34,8 @@ _SLOTS_PER_ROW = 4096
 _SLICE_BYTES = 2**18
 _ROWS_PER_FITTING_TASK = 20_000
 _NOMINATIONS_PER_TEXT = 96
+# With enough texts even the commonest n-grams have some evidence, so a feature must also double the odds.
+_MIN_RATIO = math.log(2)
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
@@ -119,7 +122,8 @@ def _slot_counts(examples: DataFrame, class_sizes: np.ndarray) -> tuple[np.ndarr
         for batch in partials:
             cells, n = (batch[name].flatten().to_numpy() for name in ("cells", "n"))
             counts += np.bincount(cells, n, counts.size).reshape(-1, 2).T
-        telling = np.flatnonzero(_evidence(counts, class_sizes) > _chance_level(class_sizes) / 2)
+        is_strong = _ratios(counts, class_sizes) >= _MIN_RATIO
+        telling = np.flatnonzero(is_strong & (_evidence(counts, class_sizes) > _chance_level(class_sizes) / 2))
         slots = key[0].as_py() * _SLOTS_PER_ROW + telling
         yield pa.record_batch([slots, *counts[:, telling]], ["slot", "clean", "toxic"])
 
@@ -164,11 +168,16 @@ def _with_ngrams(examples: DataFrame, slots: np.ndarray) -> DataFrame:
 
 def _log_count_ratios(found: DataFrame, class_sizes: np.ndarray, n_wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the n-grams that hold up on their own, and their smoothed log-count ratios."""
-    per_key = (
-        found.select("label", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
-    )
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, numbers = np.unique(batch["keys"].flatten().to_numpy(), return_inverse=True)
+            labels = np.repeat(batch["label"].to_numpy(), list_lengths(batch["keys"]))
+            clean, toxic = np.bincount(2 * numbers + labels, minlength=2 * len(keys)).reshape(-1, 2).T
+            yield pa.record_batch({"key": keys, "clean": clean, "toxic": toxic})
+
+    partials = found.mapInArrow(count, "key long, clean long, toxic long")
+    per_key = aggregate(partials, ["key"], clean="sum(clean)", toxic="sum(toxic)")
     n_clean, n_toxic = class_sizes.tolist()
     lead = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(F.col("toxic") + F.col("clean"))
     table = np.array(per_key.orderBy(lead.desc(), "key").take(n_wanted), np.int64).reshape(-1, 3)
