@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, list_array, ranges, slices
 from riskloom.llm.corpus import documents
-from riskloom.llm.signature_forest import connect
-from riskloom.llm.skew import hot_keys, salted_join
+from riskloom.llm.signature_forest import SignatureForest
 from riskloom.llm.words import Words, span_hashes
-from riskloom.llm.workspace import Workspace
+from riskloom.llm.workspace import Workspace, dropping_shuffle_files
+from riskloom.operators.skew import hot_keys, salted_join
 from riskloom.runtime import by_shuffle, measured_snapshot, snapshot
 
 # The screen looks at this much more of a set than the prefix filter needs. At a threshold of 0.8, it then
@@ -43,8 +43,8 @@ _SCREEN_MARGIN = Fraction(1, 5)
 class NearDuplicates:
     """``groups`` has every ``doc_id``, its ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
-    ``links`` has verified pairs of ``doc_id`` and ``other_id`` that span each component. Pairs within a
-    component that is connected already are not listed, since a heap of copies has quadratically many.
+    ``links`` pairs a ``doc_id`` with a smaller ``other_id``: each document with the first one that has
+    the identical set, and such representatives with each other.
     """
 
     groups: DataFrame
@@ -134,18 +134,32 @@ def _tree_members(sets: DataFrame, n_tokens: int, threshold: Fraction, work: Wor
     )
 
 
-def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, block_size: int = 64) -> NearDuplicates:
+def _link_counts(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Per representative, as ``other_id``: how many other documents have its set or a similar one."""
+    n_twins = twins.groupBy("other_id").count()
+    selves = twins.where("doc_id = other_id")
+    partners = links.union(links.select("other_id", "doc_id")).union(selves)
+    counted = salted_join(partners, n_twins, "other_id", ["doc_id"])
+    return counted.groupBy(F.col("doc_id").alias("other_id")).agg((F.sum("count") - 1).alias("n_links"))
+
+
+def near_duplicates(
+    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, block_size: int = 64, every_link: bool = False
+) -> NearDuplicates:
     """Link documents whose sets of ``n_words``-word shingles have a Jaccard similarity of at least ``threshold``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A shorter text is one shingle.
     A null or empty text has none and is linked to nothing. Rows without an id are left out, rows that
     share an id count once, and an empty table gives no rows. Trees of over ``block_size`` sets are
     shared among tasks, which changes no component.
+
+    A heap of near copies has quadratically many links, so by default only enough are listed to span
+    each component. ``every_link`` lists all between representatives, and adds ``n_links`` to the groups.
     """
     if n_words < 1 or block_size < 1 or not (0 < threshold <= 1 and math.isclose(threshold, round(threshold, 4))):
         raise ValueError("n_words and block_size must be positive, and threshold in (0, 1] with at most 4 decimals")
     exact = Fraction(round(threshold * 10_000), 10_000)
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, dropping_shuffle_files(docs.sparkSession):
         screened = work.store(_screened_sets(documents(docs), n_words, exact))
         suspects = screened.where("digest IS NOT NULL").select("doc_id", "size", "digest")
         firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
@@ -154,11 +168,16 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, b
             n_tokens="coalesce(sum(if(doc_id = other_id, size, 0)), 0)",
         )
         representatives = by_shuffle(twins.where("doc_id = other_id").select("doc_id"))
-        sets = work.store(screened.where("digest IS NOT NULL").select("doc_id", "tokens").join(representatives, "doc_id"))
-        links, components = connect(_tree_members(sets, distinct["n_tokens"], exact, work), sets, exact, block_size)
+        sets = screened.where("digest IS NOT NULL").select("doc_id", "tokens").join(representatives, "doc_id")
+        sets = work.store(sets)
+        forest = SignatureForest(_tree_members(sets, distinct["n_tokens"], exact, work), sets, exact, block_size)
+        links, components = forest.every_link() if every_link else forest.spanning_links()
 
         twins = twins.select("doc_id", "other_id")
         linked = salted_join(twins, components.toDF("other_id", "component_id"), "other_id", ["doc_id"], "left")
-        groups = screened.select("doc_id", "size").join(by_shuffle(linked), "doc_id", "left")
-        named = groups.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, other_id, doc_id) AS component_id")
-        return NearDuplicates(snapshot(named), links.union(twins.where("doc_id != other_id")))
+        columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, other_id, doc_id) AS component_id"]
+        if every_link:
+            linked = salted_join(linked, _link_counts(twins, links), "other_id", ["doc_id"])
+            columns.append("coalesce(n_links, 0) AS n_links")
+        groups = screened.select("doc_id", "size").join(by_shuffle(linked), "doc_id", "left").selectExpr(*columns)
+        return NearDuplicates(snapshot(groups), links.distinct().union(twins.where("doc_id != other_id")))

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.signature_tree import SignatureTrees, bitmap
-from riskloom.llm.skew import hot_keys, salted_join
-from riskloom.llm.workspace import dropping_shuffle_files
 from riskloom.operators.frames import aggregate
 from riskloom.operators.ordered import running_totals
-from riskloom.runtime import broadcast_if_small, by_shuffle, counted_snapshot, measured_snapshot, snapshot
+from riskloom.operators.skew import hot_keys, salted_join
+from riskloom.runtime import (
+    broadcast_if_small,
+    by_shuffle,
+    counted_snapshot,
+    measured_snapshot,
+    shuffle_width,
+    snapshot,
+)
 
 # A member counts as at least this many tokens towards the size of its block.
 _MEMBER_TOKENS = 8192
@@ -30,23 +36,29 @@ _UPPER_BITS = 2**17
 _NODES = """tree long, node long, bits array<long>, smallest long, largest long, hidden long, reach long,
             lowest long, highest long"""
 _ABOVE = {
-    "bits": f"aggregate(collect_list(bits), array_repeat(0L, {_UPPER_BITS // 64}), (x, y) -> zip_with(x, y, (p, q) -> p | q))",
+    "bits": f"""aggregate(collect_list(bits), array_repeat(0L, {_UPPER_BITS // 64}),
+                          (so_far, more) -> zip_with(so_far, more, (p, q) -> p | q))""",
     **{name: f"min({name})" for name in ("smallest", "lowest")},
     **{name: f"max({name})" for name in ("largest", "hidden", "reach", "highest")},
 }
 
 
-def _traverse(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _traverse(members: DataFrame, threshold: Fraction, every_link: bool) -> DataFrame:
     """Links within the ``members`` of each ``tree`` and ``task``, or between its two sides if it has two."""
 
     def traverse(table: pa.Table) -> pa.Table:
-        trees, sides = SignatureTrees(table, threshold), table["side"].to_numpy()
+        trees, sides = SignatureTrees(table, threshold, every_link), table["side"].to_numpy()
         roots = [trees.build(np.flatnonzero(sides == side).tolist()) for side in np.unique(sides)]
-        trees.link_between(*roots) if len(roots) == 2 else trees.link_within(*roots)
+        link = trees.link_between if len(roots) == 2 else trees.link_within
+        link(*roots)
         return pa.table(list(np.array(trees.links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
 
-    needed = members.select("tree", "task", "side", "doc_id", "component", "reach", "tokens")
-    return needed.groupBy("tree", "task").applyInArrow(traverse, "doc_id long, other_id long")
+    # The tasks of a tree go to consecutive partitions, so that they do not pile up by chance.
+    width = shuffle_width(members.sparkSession)
+    owner = F.pmod(F.hash("tree") + F.col("task"), width).cast("int").alias("owner")
+    needed = members.select(owner, "tree", "task", "side", "doc_id", "component", "reach", "tokens")
+    tasks = needed.repartitionById(width, "owner").groupBy("owner", "tree", "task")
+    return tasks.applyInArrow(traverse, "doc_id long, other_id long")
 
 
 def _summarise(block: pa.Table) -> pa.Table:
@@ -55,7 +67,8 @@ def _summarise(block: pa.Table) -> pa.Table:
     for tokens in block["tokens"]:
         own = bitmap(tokens.values.to_numpy(), _UPPER_BITS)
         bits, hidden = bits | own, max(hidden, len(tokens) - int(np.bitwise_count(own).sum()))
-    sizes, components = pc.min_max(pc.list_value_length(block["tokens"])).as_py(), pc.min_max(block["component"]).as_py()
+    sizes = pc.min_max(pc.list_value_length(block["tokens"])).as_py()
+    components = pc.min_max(block["component"]).as_py()
     node = {
         "tree": block["tree"][0].as_py(),
         "node": block["block"][0].as_py(),
@@ -81,8 +94,9 @@ def _open_pairs(nodes: DataFrame, n_nodes: int, threshold: Fraction) -> DataFram
     for end in "ij":
         pairs = pairs.withColumn(end, F.explode(F.sequence(F.col(end) * _FAN_OUT, (F.col(end) + 1) * _FAN_OUT - 1)))
     pairs = pairs.where("i <= j")
-    for end, name in ("ia", "jb"):
-        pairs = pairs.join(by_shuffle(nodes.selectExpr("tree", f"node AS {end}", f"struct(*) AS {name}")), ["tree", end])
+    for end, name in {"i": "a", "j": "b"}.items():
+        summaries = nodes.selectExpr("tree", f"node AS {end}", f"struct(*) AS {name}")
+        pairs = pairs.join(by_shuffle(summaries), ["tree", end])
 
     part, whole = threshold.as_integer_ratio()
     common_bits = "aggregate(zip_with(a.bits, b.bits, (p, q) -> bit_count(p & q)), 0L, (n, more) -> n + more)"
@@ -92,8 +106,8 @@ def _open_pairs(nodes: DataFrame, n_nodes: int, threshold: Fraction) -> DataFram
     return pairs.where(f"{is_apart} AND {may_link}").select("tree", "i", "j")
 
 
-def _links_between_blocks(members: DataFrame, sets: DataFrame, block_tokens: int, threshold: Fraction) -> DataFrame:
-    """Line each tree's members up by component, cut them into blocks, and traverse the pairs of blocks left open."""
+def _paired_blocks(members: DataFrame, sets: DataFrame, block_tokens: int, threshold: Fraction) -> DataFrame:
+    """Line each tree's members up by component, cut them into blocks, and make a task of each pair left open."""
     load = {"load": f"least(load, {block_tokens})"}
     lined_up = running_totals(members, ["tree"], ["component", "doc_id"], load, largest_group=sys.maxsize)
     placed, most = measured_snapshot(
@@ -106,38 +120,55 @@ def _links_between_blocks(members: DataFrame, sets: DataFrame, block_tokens: int
     visits = _open_pairs(nodes, most["n_blocks"], threshold).selectExpr(
         "tree", f"i * {most['n_blocks']} + j AS task", "posexplode(array_distinct(array(i, j))) AS (side, block)"
     )
-    return _traverse(blocks.join(by_shuffle(visits), ["tree", "block"]), threshold)
+    return blocks.join(by_shuffle(visits), ["tree", "block"])
 
 
-def connect(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """Links that connect every two similar sets of one tree, and their ``connected_components``.
+class SignatureForest:
+    """``members`` has ``tree``, ``doc_id``, ``size`` and ``reach``; ``sets`` has ``doc_id`` and ``tokens``."""
 
-    ``members`` has ``tree``, ``doc_id``, ``size`` and ``reach``; ``sets`` has ``doc_id`` and ``tokens``.
-    """
-    block_tokens = block_size * _MEMBER_TOKENS
-    with dropping_shuffle_files(members.sparkSession):
+    def __init__(self, members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int):
+        self._sets, self._threshold, self._block_tokens = sets, threshold, block_size * _MEMBER_TOKENS
         members, n_members = counted_snapshot(members.withColumn("load", F.greatest("size", F.lit(_MEMBER_TOKENS))))
-        trees = aggregate(members, ["tree"], count="count(*)", n_blocks=f"ceil(sum(load) / {block_tokens})")
-        hot = hot_keys(trees, "tree", n_members)
-        members, split = measured_snapshot(
-            salted_join(members, trees.where("count > 1"), "tree", ["doc_id"], hot=hot), n="count_if(n_blocks > 1)"
-        )
-        # With two random blocks per member, the blocks of a heap connect to each other.
+        trees = aggregate(members, ["tree"], count="count(*)", n_blocks=f"ceil(sum(load) / {self._block_tokens})")
+        self._hot = hot_keys(trees, "tree", n_members)
+        with_company = salted_join(members, trees.where("count > 1"), "tree", ["doc_id"], hot=self._hot)
+        self._members, sizes = measured_snapshot(with_company, in_large_trees="count_if(n_blocks > 1)")
+        self._has_large_trees = sizes["in_large_trees"] > 0
+
+    def _links_in_random_blocks(self, members: DataFrame, every_link: bool) -> DataFrame:
+        """Each member joins two of its tree's blocks, so that the blocks of a heap connect to each other."""
         draws = (F.pmod(F.xxhash64("tree", "doc_id", F.lit(draw)), "n_blocks") for draw in range(2))
-        dealt = members.join(by_shuffle(sets), "doc_id").withColumns(
+        dealt = members.join(by_shuffle(self._sets), "doc_id").withColumns(
             {"task": F.explode(F.array_distinct(F.array(*draws))), "side": F.lit(0), "component": F.col("doc_id")}
         )
-        links = snapshot(_traverse(dealt, threshold))
+        return _traverse(dealt, self._threshold, every_link)
+
+    def _links_in_whole_trees(self, members: DataFrame, every_link: bool) -> DataFrame:
+        """A block travels once per partner, so these blocks are larger."""
+        tasks = _paired_blocks(members, self._sets, 4 * self._block_tokens, self._threshold)
+        return _traverse(tasks, self._threshold, every_link)
+
+    def every_link(self) -> tuple[DataFrame, DataFrame]:
+        """Every two similar sets of one tree, once, and their ``connected_components``."""
+        links = self._links_in_random_blocks(self._members.where("n_blocks = 1"), every_link=True)
+        if self._has_large_trees:
+            large = self._members.where("n_blocks > 1").withColumn("component", F.col("doc_id"))
+            links = links.union(self._links_in_whole_trees(large, every_link=True))
+        links = snapshot(links.distinct())
+        return links, connected_components(links)
+
+    def spanning_links(self) -> tuple[DataFrame, DataFrame]:
+        """Enough links to connect every two similar sets of one tree, and their ``connected_components``."""
+        links = snapshot(self._links_in_random_blocks(self._members, every_link=False))
         components = connected_components(links)
-        if not split["n"]:
+        if not self._has_large_trees:
             return links, components
 
-        large = members.where("n_blocks > 1").join(by_shuffle(components), "doc_id", "left")
+        large = self._members.where("n_blocks > 1").join(by_shuffle(components), "doc_id", "left")
         large = snapshot(large.withColumn("component", F.coalesce("component_id", "doc_id")))
         mixed = aggregate(large, ["tree"], is_mixed="min(component) < max(component)").where("is_mixed")
-        unsettled, n_unsettled = counted_snapshot(salted_join(large, mixed, "tree", ["doc_id"], hot=hot))
+        unsettled, n_unsettled = counted_snapshot(salted_join(large, mixed, "tree", ["doc_id"], hot=self._hot))
         if not n_unsettled:
             return links, components
-        # A block travels once per partner, so these blocks are larger.
-        more, n_more = counted_snapshot(_links_between_blocks(unsettled, sets, 4 * block_tokens, threshold))
+        more, n_more = counted_snapshot(self._links_in_whole_trees(unsettled, every_link=False))
         return links.union(more), connected_components(components.union(more)) if n_more else components

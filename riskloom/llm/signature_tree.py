@@ -39,19 +39,23 @@ class _Node:
 
 
 class SignatureTrees:
-    """Trees over a table of ``doc_id``, ``component``, ``reach`` and sorted ``tokens``, and the links found in them."""
+    """Trees over a table of ``doc_id``, ``component``, ``reach`` and sorted ``tokens``, and the links found in them.
 
-    def __init__(self, members: pa.Table, threshold: Fraction):
+    With ``every_link``, a link does not merge components, so that no pair is skipped for being connected.
+    """
+
+    def __init__(self, members: pa.Table, threshold: Fraction, every_link: bool):
+        self._every_link = every_link
         tokens = members["tokens"].combine_chunks()
         self._sets = np.split(tokens.flatten().to_numpy(), bounds_of(list_lengths(tokens))[1:-1])
         self._ids, self._components, self._reaches = (members[c].to_pylist() for c in ("doc_id", "component", "reach"))
         self._width = _BITS_PER_TOKEN * (sum(map(len, self._sets)) // len(self._sets) + 1)
         self._part, self._whole = threshold.as_integer_ratio()
         self._parents = {component: component for component in self._components}
-        self.links: list[tuple[int, int]] = []
+        self.links: list[list[int]] = []
 
     def build(self, rows: list[int]) -> _Node:
-        """A balanced tree in which sets of one component, and then of similar size, are neighbours."""
+        """A balanced tree in which sets of similar size, and then those with the same lowest token, are neighbours."""
         rows = sorted(rows, key=lambda row: (len(self._sets[row]).bit_length(), self._sets[row][0], self._ids[row]))
         level = list(map(self._leaf, rows))
         while len(level) > 1:
@@ -71,7 +75,7 @@ class SignatureTrees:
     def _root(self, node: _Node) -> int:
         component = self._components[node.leaf]
         while (parent := self._parents[component]) != component:
-            self._parents[component] = component = self._parents[parent]
+            self._parents[component], component = self._parents[parent], parent
         return component
 
     def _is_connected(self, node: _Node) -> bool:
@@ -105,5 +109,6 @@ class SignatureTrees:
         if not a.children:
             common = np.intersect1d(self._sets[a.leaf], self._sets[b.leaf], assume_unique=True)
             if self._is_enough(len(common), a, b):
-                self._parents[self._root(a)] = self._root(b)
-                self.links.append((self._ids[a.leaf], self._ids[b.leaf]))
+                self.links.append(sorted((self._ids[a.leaf], self._ids[b.leaf]), reverse=True))
+                if not self._every_link:
+                    self._parents[self._root(a)] = self._root(b)

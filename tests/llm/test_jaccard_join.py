@@ -55,6 +55,17 @@ def test_families_around_the_threshold(spark, n_words, threshold, block_size):
     assert set(map(frozenset, found.links.collect())) <= links
 
 
+def test_every_link_can_be_listed_and_counted(spark):
+    rng = random.Random(10)
+    originals = [prose(rng, 60)] * 5 + [prose(rng, 90), []]
+    texts = {n: " ".join(words and edited(rng, words, 2, 3)) for n, words in enumerate(rng.choices(originals, k=80))}
+    found = near_duplicates(docs_of(spark, texts), block_size=3, every_link=True)
+    rows, links = brute_force(texts)
+    assert keyed(found.groups, "doc_id") == {n: (*row, sum(n in link for link in links)) for n, row in rows.items()}
+    firsts = {min(n for n in texts if texts[n] == text) for text in texts.values()}
+    assert {link for link in links if link <= firsts} <= set(map(frozenset, found.links.collect())) <= links
+
+
 def test_a_heap_of_near_copies_needs_few_links(spark):
     words = prose(random.Random(7), 80)
     found = near_duplicates(docs_of(spark, {n: " ".join([*words, f"own{n}"]) for n in range(1500)}), block_size=64)
