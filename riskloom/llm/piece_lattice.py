@@ -172,7 +172,8 @@ class Lattice:
     def sweeps(self, texts: Sequence[str], before: Sequence[int]) -> Iterator[tuple[np.ndarray, ...]]:
         """The forward pass over portions of texts that follow the pieces ``before``.
 
-        Yields their ``codes`` and bounds and, for each position, the best score up to it and the last piece of that path.
+        Yields their ``codes`` and bounds and, for each position, the best score up to it and the
+        last piece of that path.
         """
         for first, end in portions(np.fromiter(map(len, texts), np.int64) + 1, _CHARS_PER_SWEEP):
             codes, bounds = self.codes(texts[first:end])

@@ -25,7 +25,7 @@ from riskloom.llm.words import WordCache, string_array, text_bytes
 from riskloom.llm.workspace import dropping_shuffle_files
 from riskloom.runtime import by_shuffle, measured_snapshot, shuffle_width, snapshot
 
-type Matrix = dict[tuple[int, int], float]
+Matrix = dict[tuple[int, int], float]
 
 # A state is piece * _OVERHANGS + overhang. Both ends of a document have the state _EDGE.
 _OVERHANGS = 2**16

@@ -46,7 +46,8 @@ def test_max_plus_products_are_associative_and_traced_back():
 def test_bpe_ids_are_those_of_the_library(spark, small_tables):
     texts = ODD_TEXTS | AWKWARD | {100 + doc_id: text for doc_id, text in stored_texts(small_tables).items()}
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    assert round_trip(spark, tokenizer_file(PIECE_MODEL), texts) == {n: library.encode(t or "") for n, t in texts.items()}
+    found = round_trip(spark, tokenizer_file(PIECE_MODEL), texts)
+    assert found == {doc_id: library.encode(text or "") for doc_id, text in texts.items()}
 
 
 def test_tiny_chunks_and_a_deep_tree_change_no_id(spark):
@@ -60,7 +61,8 @@ def test_unigram_paths_score_as_well_as_those_of_the_library(spark, tmp_path):
     model_file = with_model_type(tmp_path, 1)
     texts = {doc_id: text and text[:900] for doc_id, text in (ODD_TEXTS | AWKWARD).items()}
     library = SentencePieceProcessor(model_file=model_file)
-    whole, chunked = round_trip(spark, model_file, texts), round_trip(spark, model_file, texts, giant_bytes=0, chunk_chars=23)
+    whole = round_trip(spark, model_file, texts)
+    chunked = round_trip(spark, model_file, texts, giant_bytes=0, chunk_chars=23)
     for doc_id, text in texts.items():
         ours, scanned, theirs = (
             sum(map(library.get_score, ids)) for ids in (whole[doc_id], chunked[doc_id], library.encode(text or ""))
