@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import documents, single_spaced
-from riskloom.llm.skew import hot_keys, salted_join, with_salt
 from riskloom.llm.workspace import Workspace, write_table
+from riskloom.operators.skew import hot_keys, salted_join, with_salt
 from riskloom.runtime import by_shuffle, measured_snapshot, shuffle_width, snapshot
 from riskloom.sources import files
 
@@ -48,8 +48,8 @@ def _buckets(keys: DataFrame, capacity: int) -> DataFrame:
     )
     root = keys.sparkSession.range(1, numPartitions=1).selectExpr("0 AS local_depth", "id AS prefix")
     overfull = root.union(loads.where(F.col("n_keys") > capacity).drop("n_keys"))
-    halves = overfull.selectExpr("local_depth + 1 AS local_depth", "explode(array(2 * prefix, 2 * prefix + 1)) AS prefix")
-    return halves.subtract(overfull)
+    halves = overfull.selectExpr("local_depth + 1", "explode(array(2 * prefix, 2 * prefix + 1))")
+    return halves.toDF(*overfull.columns).subtract(overfull)
 
 
 def _directory(buckets: DataFrame, depth: int) -> DataFrame:

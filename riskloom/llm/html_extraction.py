@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import slices
 from riskloom.llm.corpus import web_pages
 from riskloom.llm.html_layout import Block, Branch, Layout, digest
-from riskloom.llm.skew import measured_join
 from riskloom.llm.workspace import dropping_shuffle_files
+from riskloom.operators.skew import measured_join
 from riskloom.runtime import measured_snapshot
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -166,7 +166,8 @@ def _main_branch(layout: Layout, blocks: list[Block], tree: Mapping[int, Importa
 
     main = layout.branches[0]
     while candidates := [child for child in main.children if weight[child]]:
-        articles = [child for child in candidates if child.is_article or (child in declared and not main.within_article)]
+        leading_in = () if main.within_article else declared
+        articles = [child for child in candidates if child.is_article or child in leading_in]
         best = max(articles or candidates, key=lambda child: (bool(articles) and child in titled, weight[child]))
         share = weight[best] / weight[main]
         if main in titled and best not in titled:

@@ -37,9 +37,10 @@ _ENDS = {
 # The elements, and the words in a class, id or role, by which a page declares what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes with these beginnings describe a state or a topic, not the purpose of an element.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")

@@ -2,7 +2,7 @@
 
 Each shard has many virtual nodes on the ring. A row goes to the first node clockwise from its key
 whose shard is not full. Rows are inserted arc by arc, and within an arc by position, so the outcome
-follows from the load of each arc: only those loads reach the driver, which answers with the points
+follows from the load of each arc: only those loads are collected, and they give the points
 at which an arc's rows begin to overflow.
 """
 
@@ -92,6 +92,7 @@ def assign_shards(
     homes = ({"arc": arc, "home_shard": shard} for arc, shard in enumerate(ring.shards.tolist()))
     parts = parts.join(from_records(docs.sparkSession, homes, "arc long, home_shard int"), "arc")
 
+    # There are at most as many parts as virtual nodes and shards.
     queued = running_totals(keyed, ["arc"], ["position", "doc_id"], {"load": "load"}, largest_group=sys.maxsize)
     placed = queued.join(F.broadcast(parts), "arc").where("load_running - load BETWEEN begin AND end - 1")
     shuffled = placed.selectExpr("doc_id", "shard", "home_shard", "xxhash64(shard, doc_id) AS draw")

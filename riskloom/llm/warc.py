@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import warc_format as warc
 from riskloom.llm.corpus import web_pages
-from riskloom.llm.skew import salted_join
 from riskloom.llm.workspace import dropping_shuffle_files, write_table
 from riskloom.operators.frames import evaluate_once
+from riskloom.operators.skew import salted_join
 from riskloom.runtime import snapshot
 from riskloom.sources import files
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+_HTML = "text/html; charset=utf-8"
 _RECORDS_PER_BATCH = 256
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 
@@ -54,7 +55,7 @@ def _header_block(first_line: str, fields: dict[str, Column]) -> Column:
 def capture_head(page_id: Column, uri: Column, n_bytes: Column, digest: Column, refers_to: Column, date: str) -> Column:
     """The WARC and HTTP headers of a response, or of a revisit if ``refers_to`` names another page."""
     is_revisit = refers_to.isNotNull()
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": n_bytes})
+    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": F.lit(_HTML), "Content-Length": n_bytes})
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page_id),

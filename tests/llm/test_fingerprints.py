@@ -31,7 +31,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
 
 
 def test_odd_rows(spark):
-    prints = {doc_id: row.fingerprint for doc_id, row in keyed(fingerprint_documents(odd_docs(spark)), "doc_id").items()}
+    prints = dict(keyed(fingerprint_documents(odd_docs(spark)), "doc_id").values())
     assert prints.keys() == ODD_TEXTS.keys()
     assert prints[1] == prints[2] == prints[3] and prints[6] == prints[7]
     assert len(set(prints.values())) == len(prints) - 3

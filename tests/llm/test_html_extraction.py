@@ -58,7 +58,8 @@ def test_entropy_alone_removes_template_text_from_within_an_article(spark, at_an
 
 def test_content_importance_is_one_minus_the_entropy_over_pages(spark):
     pages = [f"<div id=a>same</div><div id=b>half {n % 2}</div><div id=c>own {n}</div>" for n in range(4)]
-    (site,) = site_style_trees(pages_of(spark, [(n, "http://s.example", page) for n, page in enumerate(pages)])).collect()
+    rows = [(page_id, "http://s.example", page) for page_id, page in enumerate(pages)]
+    (site,) = site_style_trees(pages_of(spark, rows)).collect()
     nodes = {node.branch: node for node in site.tree}
     root, *children = Layout(pages[0]).branches
     assert [nodes[child.name].content for child in children] == pytest.approx([0, 0.5, 1])

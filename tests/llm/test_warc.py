@@ -43,7 +43,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, min_revisit_
     for page_id, payload in payloads.items():
         first = min(other for other in payloads if payloads[other] == payload)
         kind = ("revisit", first) if first != page_id and len(payload) >= min_revisit_bytes else ("response", None)
-        assert captures[page_id][1:5] == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert captures[page_id][1:5] == (len(payload), digest, *kind)
     assert captures[7].target_uri == "urn:page:7"
 
 
