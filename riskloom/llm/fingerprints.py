@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import draw_uniform
+from riskloom.functions.sqltext import literal
 from riskloom.llm.corpus import documents, or_empty
-from riskloom.llm.skew import measured_join
 from riskloom.llm.workspace import dropping_shuffle_files
+from riskloom.operators.skew import measured_join
 from riskloom.runtime import measured_snapshot
 
 IDF_BAND = (2.0, 8.0)
@@ -62,24 +64,30 @@ class Lexicon:
         A fingerprint lists the signature over the whole lexicon and one per subset, which is empty if
         the text has no term of that subset. A text without any lexicon term is signed with all its terms.
         """
+        if not 0 < len(shares) < 64:
+            raise ValueError("a fingerprint has between 1 and 63 subsets")
+        # Bit k of a term's mask says whether subset k has the term.
+        bits = [1 << number for number in range(len(shares))]
+        chosen = (f"{draw_uniform(seed, str(bit), 'term')} < {literal(share)}" for bit, share in zip(bits, shares))
+        mask = " + ".join(f"if({is_chosen}, {bit}L, 0L)" for bit, is_chosen in zip(bits, chosen))
+        lexicon = self.terms.selectExpr("term AS _term", f"{mask} AS _mask")
+
         everything = texts.select(*keys, _terms(or_empty("text")).alias("_all"))
         signed = everything.withColumn("_fallback", F.xxhash64("_all"))
         found = signed.select(*keys, "_fallback", F.explode_outer("_all").alias("_term"))
-        lexicon = self.terms.selectExpr("term AS _term", "true AS _known")
+        is_known = F.col("_mask").isNotNull()
         sorted_terms = (
             measured_join(found, lexicon, self.n_bytes, "_term", keys, "left")
-            .where("_known OR _term = ''")
+            .where(is_known | (F.col("_term") == ""))
             .groupBy(*keys, "_fallback")
-            .agg(F.sort_array(F.collect_list(F.when(F.col("_known"), F.col("_term")))).alias("_terms"))
+            .agg(F.sort_array(F.collect_list(F.when(is_known, F.struct("_term", "_mask")))).alias("_terms"))
         )
 
-        limits = F.array(*(F.lit(min(round(share * 2**64), 2**64 - 1) - 2**63).cast("long") for share in shares))
-        subsets = F.transform(
-            limits, lambda limit, k: F.filter("_terms", lambda term: F.xxhash64(F.lit(seed), k, term) <= limit)
-        )
-        main = F.coalesce(
-            _signature(F.col("_terms"), _MAIN_DIGITS), _signature(F.array(F.hex("_fallback")), _MAIN_DIGITS)
-        )
+        def subset(bit: Column) -> Column:
+            return F.filter("_terms", lambda term: term["_mask"].bitwiseAND(bit) != 0)["_term"]
+
+        main = _signature(F.expr("if(size(_terms) > 0, _terms._term, array(hex(_fallback)))"), _MAIN_DIGITS)
+        subsets = F.transform(F.lit(bits).cast("array<long>"), subset)
         others = F.transform(subsets, lambda terms: F.coalesce(_signature(terms, _SUBSET_DIGITS), F.lit("")))
         return sorted_terms.select(*keys, F.concat_ws(_SEPARATOR, main, others).alias("fingerprint"))
 
