@@ -4,6 +4,7 @@ Spark tokenizes, counts the lengths and ranks the pieces of each length. The pla
 histogram alone, and tells each rank its sequence and offset.
 """
 
+import os
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
@@ -27,7 +28,7 @@ from riskloom.runtime import by_shuffle
 SEQUENCE_LENGTH = 2048
 
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 _SLICE_BYTES = 4 * 2**20
 _WORD_END = "\x01"
 _SPACING_PROBE = f" It's  12.5\tkm,\n\nto Zürich ́(a b) {_WORD_END} c\r\n"
@@ -38,9 +39,12 @@ class _Encoder:
     """A tokenizer. If it drops white space, a text's ids are those of its words, which can be remembered."""
 
     def __init__(self, definition: str):
+        # A task has one core, so handing work to the tokenizer's thread pool would only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._marker = self._ids(_WORD_END)
         by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
         self._cache = WordCache(self._encode_words) if by_word == self._ids(_SPACING_PROBE) else None
 
@@ -49,10 +53,9 @@ class _Encoder:
 
     def _encode_together(self, words: tuple[str, ...]) -> pa.ListArray:
         """One call for many words, told apart by a marker, unless the marker's id also occurs within them."""
-        marker = self._ids(_WORD_END)
         ids = np.array(self._ids(f" {_WORD_END} ".join([*words, ""])), np.int32)
-        ends = np.flatnonzero(np.isin(ids, marker))
-        if len(marker) != 1 or len(ends) != len(words):
+        ends = np.flatnonzero(ids == self._marker[0]) if len(self._marker) == 1 else ()
+        if len(ends) != len(words):
             return pa.array(map(self._ids, words), _ID_LISTS)
         return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
@@ -125,6 +128,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     """
     sizes = pieces.select("doc_id", "piece", "length", F.xxhash64("doc_id", "piece").alias("draw"))
     plan = plan_packing(dict(sizes.groupBy("length").count().collect()), capacity)
+    # The plan's size depends on the capacity alone, so it is safe to broadcast.
     seats = from_records(pieces.sparkSession, _seats(plan), _SEATS)
     ranked = number_rows(sizes, ["length"], ["draw", "doc_id", "piece"], "rank", largest_group=sys.maxsize)
     places = (
