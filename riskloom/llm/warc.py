@@ -88,13 +88,44 @@ class Archive:
     def payloads(self) -> DataFrame:
         return self.spark.read.schema("address binary, payload binary").parquet(f"{self.path}/payloads")
 
-    def records(self) -> DataFrame:
-        """The original records. Reading fails if a payload is missing or damaged."""
-        joined = salted_join(self.heads(), self.payloads(), "address", ["head"], "left")
+    def _with_payload(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        joined = salted_join(rows, self.payloads(), "address", [spread_by], "left")
         payload = F.coalesce("payload", F.lit(b""))
         damage = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
-        verified = F.when(_address(payload) == F.col("address"), payload).otherwise(damage)
-        return joined.select(F.concat("head", verified).alias("record"))
+        return joined.withColumn("payload", F.when(_address(payload) == F.col("address"), payload).otherwise(damage))
+
+    def records(self) -> DataFrame:
+        """The original records. Reading fails if a payload is missing or damaged."""
+        return self._with_payload(self.heads(), "head").select(F.concat("head", "payload").alias("record"))
+
+    def pages(self) -> DataFrame:
+        """``page_id``, ``url`` and ``html`` of every response and revisit, as text extraction takes them.
+
+        A revisit gets the payload of the response that it names, and a null html if the archive lacks
+        that. A record without a page id gets a hash of its head. Payloads are read as UTF-8, with U+FFFD
+        for invalid bytes. Reading fails if a payload is missing or damaged.
+        """
+        page_id = F.coalesce(warc.header("head", warc.PAGE_ID_FIELD).try_cast("long"), F.xxhash64("head"))
+        captures = snapshot(
+            self.heads().select(
+                page_id.alias("page_id"),
+                warc.header("head", "WARC-Target-URI").alias("url"),
+                warc.header("head", "WARC-Type").alias("record_type"),
+                warc.header("head", "WARC-Record-ID").alias("record_id"),
+                warc.header("head", "WARC-Refers-To").alias("original_id"),
+                "address",
+            )
+        )
+        responses = captures.where("record_type = 'response'")
+        originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(F.min("address").alias("address"))
+        revisits = captures.where("record_type = 'revisit'").drop("address")
+        addressed = responses.unionByName(salted_join(revisits, originals, "original_id", ["page_id"], "left"))
+        addressed = snapshot(addressed.select("page_id", "url", "address"))
+
+        found = self._with_payload(addressed.where("address IS NOT NULL"), "page_id")
+        orphans = addressed.where("address IS NULL").select("page_id", "url")
+        decoded = found.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
+        return decoded.unionByName(orphans, allowMissingColumns=True)
 
 
 def list_captures(records: DataFrame) -> DataFrame:

@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.runtime import map_concurrently
+from riskloom.sources import files
+
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
 _HTML = "text/html; charset=utf-8"
 _RECORDS_PER_BATCH = 256
+_GZIP_LEVEL = 6
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 
 # The name that the WARC standard gives to revisits of an unchanged payload.
@@ -86,11 +90,38 @@ def head_and_payload(record: str) -> tuple[Column, Column]:
     return F.substring(record, 1, cut).alias("head"), F.substr(record, cut + 1).alias("payload")
 
 
+def _gzip_line(record: bytes) -> bytes:
+    """The record as a gzip member, less a final zero byte that Spark's text writer adds as the line end.
+
+    A member ends with the highest byte of its size. From 16 MiB on that is not zero, so an empty member follows.
+    """
+    member = gzip.compress(record + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
+    if member[-1]:
+        member += gzip.compress(b"", mtime=0)
+    return member[:-1]
+
+
 def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000, compress: bool = True) -> None:
-    """Write the column ``record`` to WARC files in the new folder ``path``."""
-    options = {"lineSep": _BLANK_LINE.decode(), "maxRecordsPerFile": records_per_file}
-    raw = records.select(F.col("record").cast("string")).dropna()
-    raw.write.options(**options).text(path, compression="gzip" if compress else "none")
+    """Write the column ``record`` to ``.warc.gz`` or ``.warc`` files in the new folder ``path``, without nulls.
+
+    Each record is compressed by itself, so that readers can seek to it. Spark's own writer commits the
+    files, and a task that runs again therefore leaves no second copy.
+    """
+
+    @F.arrow_udf("binary")
+    def gzip_lines(batch: pa.Array) -> pa.Array:
+        return pa.array([_gzip_line(record.as_py()) for record in batch], pa.binary())
+
+    if compress:
+        line, line_end, suffix = gzip_lines("record"), "\0", ".warc.gz"
+    else:
+        line, line_end, suffix = F.col("record"), _BLANK_LINE.decode(), ".warc"
+    lines = records.select("record").dropna().select(line.cast("string"))
+    lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep=line_end)
+
+    spark = records.sparkSession
+    stems = [f"{path}/{name.removesuffix('.txt')}" for name in files.list_names(spark, path) if name.endswith(".txt")]
+    map_concurrently(spark, lambda stem: files.move(spark, f"{stem}.txt", stem + suffix), stems)
 
 
 def _records_of(content: bytes) -> Iterator[bytes]:

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pytest
 
@@ -54,6 +55,40 @@ def test_an_archive_survives_a_trip_through_warc_files(spark, tmp_path):
     assert sorted_records(read_warc(spark, str(tmp_path / "files"))) == sorted_records(records)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    huge = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 2**24 + b"x" * 2**24
+    records = spark.createDataFrame([(record,) for record in [huge, None, *RECORDS]], "record binary")
+    write_warc(records.coalesce(1), str(tmp_path / "files"))
+
+    (written,) = (tmp_path / "files").glob("*.warc.gz")
+    rest, members = written.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in [huge, *RECORDS]]
+    assert sorted_records(read_warc(spark, str(written))) == sorted([huge, *RECORDS])
+
+
+def test_an_archive_gives_its_pages_back_with_revisits_resolved(spark, tmp_path):
+    pages = keyed(Archive.of_pages(pages_of(spark, PAGES), str(tmp_path / "archive")).pages(), "page_id")
+    assert {page.page_id: page.html for page in pages.values()} == {page_id: html or "" for page_id, _, html in PAGES}
+    assert pages[5].url == "http://a.example/1"
+
+
+def test_pages_of_foreign_records(spark, tmp_path):
+    # Made-up captures without page ids: a response that is not UTF-8, its revisit, and one of an absent record.
+    captures = [
+        b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nWARC-Target-URI: first\r\n\r\n<p>\xff",
+        b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:a>\r\nWARC-Target-URI: again\r\n\r\n",
+        b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:b>\r\nWARC-Target-URI: orphan\r\n\r\n",
+    ]
+    records = spark.createDataFrame([(record,) for record in captures + RECORDS], "record binary")
+    pages = keyed(Archive.of_records(records, str(tmp_path / "archive")).pages(), "page_id").values()
+    assert {page.url: page.html for page in pages} == {"first": "<p>\ufffd", "again": "<p>\ufffd", "orphan": None}
+
+
 def test_foreign_records_are_reconstructed_byte_for_byte(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(record + b"\r\n\r\n") for record in RECORDS))
     Archive.of_records(read_warc(spark, str(tmp_path / "crawl.warc.gz")), str(tmp_path / "archive"))
@@ -79,4 +114,5 @@ def test_damage_is_noticed(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert list_captures(Archive.of_pages(pages_of(spark, []), str(tmp_path / "archive")).records()).collect() == []
+    archive = Archive.of_pages(pages_of(spark, []), str(tmp_path / "archive"))
+    assert list_captures(archive.records()).collect() == archive.pages().collect() == []
