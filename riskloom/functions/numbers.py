@@ -4,7 +4,7 @@ INFINITY = "CAST('Infinity' AS DOUBLE)"
 NAN = "CAST('NaN' AS DOUBLE)"
 
 # Decimal numbers with optional sign, fraction, exponent and surrounding spaces.
-_DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 
 
@@ -31,7 +31,7 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
 
 def parse_decimal(text: str) -> str:
     """The number that ``text`` spells, else null. A bare cast would also take ``NaN``, ``inf`` and ``1f``."""
-    return f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
+    return rf"if({text} RLIKE r'^{DECIMAL}\z', try_cast({text} AS DOUBLE), NULL)"
 
 
 def parse_integer(text: str) -> str:

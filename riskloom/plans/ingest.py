@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import concurrently, spread
 from riskloom.schema import TABLES
-from riskloom.sources.csv_lines import bad_lines, check_lines, read_lines, typed_rows
+from riskloom.sources.csv_lines import bad_lines, check_lines, doubtful_lines, read_lines, typed_rows
 from riskloom.sources.tables import table_path, write_parquet
 
 
@@ -13,13 +13,14 @@ def ingest_lines(lines: DataFrame, output: str, table: str = "train_transaction"
 
     Overwrites ``<table>.parquet`` and ``<table>_bad_lines.parquet`` in ``output``.
     """
-    types = TABLES[table]
-    # Each write parses the lines itself. Parsed lines are many times larger than the files, too large to cache.
-    checked = check_lines(spread(lines), types)
+    lines, types = spread(lines), TABLES[table]
+    # Parsed lines are too large to cache for both writes, so that of the bad lines parses only the doubtful ones.
+    accepted = typed_rows(check_lines(lines, types), types)
+    refused = bad_lines(check_lines(doubtful_lines(lines, types), types))
     good, bad = concurrently(
         lines.sparkSession,
-        lambda: write_parquet(typed_rows(checked, types), table_path(output, table)),
-        lambda: write_parquet(bad_lines(checked), table_path(output, f"{table}_bad_lines")),
+        lambda: write_parquet(accepted, table_path(output, table)),
+        lambda: write_parquet(refused, table_path(output, f"{table}_bad_lines")),
     )
     return good, bad
 

@@ -1,11 +1,14 @@
 import datetime as dt
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from riskloom.plans.ingest import ingest_files
 from riskloom.plans.labels import LabelledLog
+from riskloom.schema import TABLES
 from riskloom.sources import files, partitioned, tables
+from riskloom.sources.csv_lines import bad_lines, check_lines, doubtful_lines
 from riskloom.sources.partitioned import UpdatableTable
 from tests.support import keyed
 
@@ -28,6 +31,23 @@ def test_delivered_files_are_typed_and_bad_lines_explained(spark, tmp_path):
     assert set(bad.collect()) == {("delivery.csv", line, reason) for line, reason in zip(lines[3:], reasons)}
 
 
+def test_every_bad_line_is_doubtful(spark):
+    # Made-up cells on both sides of every rule, in all combinations.
+    ids = ["1", "", "NA", "-1", "1.0", '"1"', "9" * 18, "9" * 19]
+    labels = ["0", "1", "", "null", "2", "10", "1.0", "NAN"]
+    numbers = ["", " ", " -1.5e3 ", ".", "1e", "1.#IND", "1x#IND", "inf", '"2"', '"2', "1,", "1\n"]
+    texts = ["", "a", 'a"b', '"a,b"', '"a"b', '"a""', '"', "a,b", "a,\n"]
+    lines = spark.createDataFrame([(",".join(cells),) for cells in product(ids, labels, numbers, texts)], "line string")
+    types = {"transactionid": "bigint", "isfraud": "int", "amount": "double", "note": "string"}
+    among_all, among_doubtful = (bad_lines(check_lines(rows, types)) for rows in (lines, doubtful_lines(lines, types)))
+    assert sorted(among_doubtful.collect()) == sorted(among_all.collect())
+
+
+def test_few_good_lines_are_doubtful(spark, small_tables):
+    lines, types = tables.read_table(spark, small_tables, "transaction_csv"), TABLES["train_transaction"]
+    assert check_lines(doubtful_lines(lines, types), types).where("reason IS NULL").count() < 0.1 * lines.count()
+
+
 def test_undeclared_csv_columns_have_their_types_inferred(spark, tmp_path):
     (tmp_path / "log.csv").write_text("isFraud,Whole,gappy,word\n1.0,1,N/A,x\n,2,3,7\n")
     found = tables.read_by_extension(spark, str(tmp_path / "log.csv"), {"isfraud": "int"})
