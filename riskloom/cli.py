@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.registry import STAGES
+from riskloom.operators.columns import with_standard_names
 from riskloom.operators.identity import join_identity
 from riskloom.plans import evaluate, experiments, ingest, monitor, preprocess, release, score, shadow, train
 from riskloom.plans.labels import LabelledLog
@@ -130,8 +131,8 @@ def _score_stream(spark: SparkSession, args: argparse.Namespace, settings: Setti
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    log = read_stream(spark, args.inbox, "prediction_log")
-    baseline = read_raw(spark, args.baseline, "train_transaction")
+    log = read_stream(spark, args.inbox, "prediction_log", names=settings.columns)
+    baseline = with_standard_names(read_raw(spark, args.baseline, "train_transaction"), settings.columns)
     options = StreamOptions(args.checkpoint, args.interval, args.lateness)
     if args.report == "drift":
         bins = monitors.FrozenBins.load_or_freeze(baseline, f"{args.checkpoint}/bins")
@@ -144,10 +145,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _live_metrics(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    log = read_stream(spark, args.log_inbox, "prediction_log")
-    reports = read_stream(spark, args.label_inbox, "label_reports")
+    log = read_stream(spark, args.log_inbox, "prediction_log", names=settings.columns)
+    reports = read_stream(spark, args.label_inbox, "label_reports", names=settings.columns)
     options = StreamOptions(args.checkpoint, args.interval)
-    track_live_metrics(log, reports, args.output, options, settings.decision.threshold).query.awaitTermination()
+    job = track_live_metrics(log, reports, args.output, options, settings.decision.threshold, args.id_spacing)
+    job.query.awaitTermination()
 
 
 def _merge_labels(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -247,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("live-metrics", _live_metrics, "keep precision and recall current", "log_inbox label_inbox output")
     with_stream_options(job, forgets=False)
+    job.add_argument("--id-spacing", type=int, default=1, help="the usual distance between neighbouring request ids")
 
     job = command("merge-labels", _merge_labels, "upsert late labels into the stored log", "stored_log reports")
     job.add_argument("--log", help="prediction log rows to store first")

@@ -17,6 +17,7 @@ from riskloom.functions.sqltext import literal
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.metrics import is_flagged, precision_recall_f1
 from riskloom.schema import LABEL, REQUEST_KEY, VERSION, ddl
+from riskloom.sources import files
 from riskloom.streaming.runner import StreamJob, StreamOptions, keep_current
 
 # What is known about a request. Unknown is the smallest value, so merging knowledge is a maximum.
@@ -25,7 +26,7 @@ _FACTS = [REQUEST_KEY, "version", "flagged", "logged_label", "report"]
 _UNKNOWN = -(2**62)
 _CHANGES = ["version", "flagged", "label", "n"]
 
-# Neighbouring ids share one state entry of bounded size, which spreads the cost of a call over them.
+# Neighbouring ids share one state entry, which spreads the cost of a call over them.
 _BLOCK_BITS = 8
 
 
@@ -62,9 +63,20 @@ def _update_block(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def track_live_metrics(
-    log: DataFrame, reports: DataFrame, path: str, options: StreamOptions, threshold: float = 0.5
+    log: DataFrame, reports: DataFrame, path: str, options: StreamOptions, threshold: float = 0.5, id_spacing: int = 1
 ) -> StreamJob:
-    """Keep outcome counts, precision, recall and F1 per model version current as either stream advances."""
+    """Keep outcome counts, precision, recall and F1 per model version current as either stream advances.
+
+    ``id_spacing`` is the usual distance between neighbouring request ids. It changes no result, but lets
+    sparse ids share state entries too. A checkpoint keeps the spacing that it was first started with.
+    """
+    if id_spacing < 1:
+        raise ValueError("id_spacing must be positive")
+    layout = files.settle_record(
+        log.sparkSession,
+        f"{options.checkpoint}/layout.json",
+        lambda: {"block_bits": min(_BLOCK_BITS + id_spacing.bit_length() - 1, 63)},
+    )
     unknown = literal(_UNKNOWN)
     from_log = log.selectExpr(
         REQUEST_KEY,
@@ -77,7 +89,7 @@ def track_live_metrics(
         REQUEST_KEY, unknown, unknown, unknown, f"2 * {microseconds('reported_at')} + {LABEL}"
     )
     facts = from_log.toDF(*_FACTS).union(from_reports).mapInPandas(_merge_batches, ddl(dict.fromkeys(_FACTS, "bigint")))
-    blocks = derive(facts, block=f"shiftright({REQUEST_KEY}, {_BLOCK_BITS})").groupBy("block")
+    blocks = derive(facts, block=f"shiftright({REQUEST_KEY}, {layout['block_bits']})").groupBy("block")
     changes = blocks.applyInPandasWithState(
         _update_block, ddl(dict.fromkeys(_CHANGES, "bigint")), "facts binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.operators.columns import with_standard_names
 from riskloom.operators.frames import derive, from_records
 from riskloom.runtime import by_shuffle, cached, shuffle_width
 from riskloom.schema import REQUEST_KEY, TABLES, ddl
+from riskloom.settings import ColumnSettings
 from riskloom.sources import files
 from riskloom.sources.partitioned import UpdatableTable, overwrite_partitions
 
@@ -64,14 +66,22 @@ class StreamJob:
         return self.table()
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    names: ColumnSettings = ColumnSettings(),
+) -> DataFrame:
     """The Parquet files at ``path`` as a stream with the declared schema of ``table``.
 
     A backlog is worked off in batches of a few files per task, so a failure repeats only one of them.
+    ``names`` says what the files call the label and the score; the stream has the standard names.
     """
     batch_size = files_per_batch or _FILES_PER_TASK * shuffle_width(spark)
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_size).parquet(path)
+    in_files = {names.renamed.get(name, name): kind for name, kind in TABLES[table].items()}
+    reader = spark.readStream.schema(ddl(in_files)).options(recursiveFileLookup=True, maxFilesPerTrigger=batch_size)
+    return with_standard_names(reader.parquet(path), names)
 
 
 def _is_first_in_batch(ids: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from riskloom.plans.monitor import Comparison
 from riskloom.plans.score import score_requests
 from riskloom.queries import streams_sql
 from riskloom.queries.ingestion_sql import CSV_DELIVERY_REPORT, GOOD_RECORDS
+from riskloom.settings import ColumnSettings
 from riskloom.sources.tables import read_by_extension, read_table
 from riskloom.streaming import monitors, scoring
 from riskloom.streaming.deliveries import merge_deliveries
@@ -193,6 +194,29 @@ def test_live_metrics_take_reports_before_and_after_their_requests(feed):
     )
 
 
+def test_sparse_ids_share_state_entries_whose_layout_survives_a_restart(spark, small_tables, tmp_path):
+    feed, spacing = Feed(spark, small_tables, tmp_path), 10**6
+    streams = map(feed.stream, ("prediction_log", "label_reports"))
+    log, reports = (rows.withColumn("request_id", rows.request_id * spacing) for rows in streams)
+    feed.deliver("prediction_log", 0)
+    feed.deliver("label_reports", 0)
+    first = track_live_metrics(log, reports, feed.output, feed.options, id_spacing=spacing)
+    n_requests = sum(row.n_requests for row in first.finish().collect())
+    assert max(state.numRowsTotal for state in first.query.lastProgress.stateOperators) < n_requests / 10
+
+    deliveries = [("prediction_log", 1), ("label_reports", 1)]
+    resumed = feed.run(lambda *to: track_live_metrics(log, reports, *to), *deliveries)
+    feed.check(resumed, streams_sql.STREAM_LIVE_METRICS)
+
+
+def test_a_log_with_its_own_names_for_label_and_score(spark, feed, baseline):
+    names, inbox = ColumnSettings(label="chargeback", score="risk"), str(feed.folder / "renamed")
+    read_table(spark, feed.source, "prediction_log").withColumnsRenamed(names.renamed).write.parquet(inbox)
+    log = read_stream(spark, inbox, "prediction_log", names=names)
+    table = monitors.monitor_fraud_rate(log, baseline, feed.output, feed.options).finish()
+    feed.check(table, streams_sql.STREAM_FRAUD_RATE)
+
+
 def test_rejected_requests_are_quarantined_with_their_bodies(feed):
     requests = feed.stream("predict_requests")
     table = feed.run(lambda *to: scoring.validate_stream(requests, *to), *halves("predict_requests"))
