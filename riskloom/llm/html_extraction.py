@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import slices
+from riskloom.llm.batches import PerWorker, slices
 from riskloom.llm.corpus import web_pages
 from riskloom.llm.html_layout import Block, Branch, Layout, digest
 from riskloom.llm.workspace import dropping_shuffle_files
-from riskloom.operators.skew import measured_join
-from riskloom.runtime import measured_snapshot
+from riskloom.operators.skew import measured_join, salted_join
+from riskloom.runtime import by_shuffle, max_broadcast_bytes, measured_snapshot, snapshot
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -34,6 +34,9 @@ _MAX_LINK_SHARE = 0.7
 # Siblings with one label are parts of one text, unless it is one of these.
 _ANONYMOUS = ("div", "table", "td")
 
+# The size of a table of branches, once it is held in memory.
+_TREE_BYTES = "coalesce(sum(2 * octet_length(node.host) + 192), 0)"
+
 _FEATURES = pa.schema({"host": pa.string(), **dict.fromkeys(("branch", "parent", "feature", "chars"), pa.int64())})
 
 
@@ -74,64 +77,84 @@ def _merged_branches(pages: DataFrame) -> DataFrame:
         )
     )
     return sums.where("n_pages > 1").selectExpr(
-        *("host", "branch", "parent", "n_pages", "n_styles"),
+        "struct(host, branch) AS node",
+        "if(parent IS NULL, NULL, struct(host, parent AS branch)) AS ancestor",
+        *("n_pages", "n_styles"),
         "round(1 - style_sum / n_pages / ln(n_pages), 9) AS presentation",
         "round(1 - spread / ln(n_pages), 9) AS content",
     )
 
 
-def _importances(nodes: list[dict]) -> list[dict]:
-    """Combine the entropies of one site's branches from the leaves up."""
-    children = defaultdict(list)
-    for node in nodes:
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["branch"]]
+def _importances(hosted: DataFrame) -> tuple[DataFrame, int]:
+    """The ``content`` and ``composite`` importance of each ``node``, a host and a branch, and the table's size.
 
-    composite = {}
-    for node in reversed(top_down):
-        parts = [(child["n_pages"], composite[child["branch"]]) for child in children[node["branch"]]]
-        if node["content"] is not None:
-            parts.append((node["n_pages"], node["content"]))
-        below = sum(n * value for n, value in parts) / sum(n for n, _ in parts) if parts else 1.0
-        say = _ATTENUATION ** node["n_styles"]
-        composite[node["branch"]] = (1 - say) * node["presentation"] + say * below
-    return [node | {"composite": composite[node["branch"]]} for node in top_down]
+    A composite is the branch's own part plus a weighted sum of its children's composites. Each pass adds
+    what lies one link below a branch and then doubles the links' reach, so a depth of d takes log2(d) passes.
+    """
+    with dropping_shuffle_files(hosted.sparkSession):
+        branches, size = measured_snapshot(_merged_branches(hosted.where("host != ''")), n_bytes=_TREE_BYTES)
+    n_bytes = size["n_bytes"]
+    children = branches.where("ancestor IS NOT NULL").select("node", "ancestor", F.col("n_pages").alias("weight"))
+    below = children.groupBy(F.col("ancestor").alias("node")).agg(F.sum("weight").alias("child_pages"))
+    weighed = branches.join(by_shuffle(below), "node", "left")
+    say = F.pow(F.lit(_ATTENUATION), "n_styles")
+    total = F.expr("coalesce(child_pages, 0) + if(content IS NULL, 0, n_pages)")
+    own_text = F.coalesce(F.try_divide(F.expr("n_pages * coalesce(content, 0)"), total), F.lit(1.0))
+    nodes = weighed.select("node", "content", ((1 - say) * F.col("presentation") + say * own_text).alias("composite"))
+
+    links = children
+    steps = weighed.select("node", "node", F.try_divide(say, total))
+    while True:
+        joined = measured_join(links, steps.toDF("ancestor", "next", "factor"), size["n_bytes"], "ancestor", ["node"])
+        links, size = measured_snapshot(
+            joined.selectExpr("node", "next AS ancestor", "weight * factor AS weight"), n_bytes=_TREE_BYTES
+        )
+        if not size["n_bytes"]:
+            return nodes.withColumn("composite", F.round("composite", 12)), n_bytes
+        passed_up = links.join(by_shuffle(nodes), "node").selectExpr("ancestor", "NULL", "weight * composite")
+        sums = F.max("content").alias("content"), F.sum("composite").alias("composite")
+        with dropping_shuffle_files(hosted.sparkSession):
+            nodes = snapshot(nodes.union(passed_up).groupBy("node").agg(*sums))
+        steps = links
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
     return web_pages(pages).withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
 
 
-def site_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
+def site_style_trees(pages: DataFrame) -> DataFrame:
     """Per ``host`` with several pages, a ``tree``: the ``content`` and ``composite`` importance of each ``branch``.
 
-    All pages are counted. A branch on under ``min_share`` of a host's pages is not part of its template
-    and has full importance. A tree thus has at most ``1 / min_share`` times the branches of a mean page.
+    A tree has every branch that is on two or more pages, in one row for inspection. Extraction keeps
+    the branches as separate rows, so it does not need a tree to fit into one.
     """
-    return _style_trees(_hosted(pages), min_share)
+    nodes, _ = _importances(_hosted(pages))
+    tree = F.sort_array(F.collect_list(F.struct("branch", "content", "composite")))
+    return nodes.select("node.*", "content", "composite").groupBy("host").agg(tree.alias("tree"))
 
 
-def _style_trees(hosted: DataFrame, min_share: float) -> DataFrame:
-    node_type = pa.struct({"branch": pa.int64(), "content": pa.float64(), "composite": pa.float64()})
+def _by_host(nodes: pa.Table) -> dict[str, dict[int, Importance]]:
+    trees = defaultdict(dict)
+    for host, branch, *importance in zip(*nodes.to_pydict().values()):
+        trees[host][branch] = Importance(*importance)
+    return dict(trees)
 
-    @F.arrow_udf("array<struct<branch: long, content: double, composite: double>>")
-    def weigh(sites: pa.Array) -> pa.Array:
-        return pa.array([_importances(nodes.as_py()) for nodes in sites], pa.list_(node_type))
 
+def _branch_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html"):
+        names = [[branch.name for branch in Layout(html).branches] for html in batch["html"].to_pylist()]
+        yield batch.select(["page_id", "host"]).append_column("names", pa.array(names, pa.list_(pa.int64())))
+
+
+def _with_own_branches(hosted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``tree``, the importances of just those branches that the page has. It is null if there are none."""
+    pages = hosted.where("host != ''").select("page_id", "host", "html")
+    named = snapshot(pages.mapInArrow(_branch_names, "page_id long, host string, names array<long>"))
+    wanted = named.withColumn("branch", F.explode("names")).select("page_id", F.struct("host", "branch").alias("node"))
+    tree = F.collect_list(F.struct("node.branch", "content", "composite")).alias("tree")
     with dropping_shuffle_files(hosted.sparkSession):
-        branches, size = measured_snapshot(
-            _merged_branches(hosted.where("host != ''")),
-            root_bytes="coalesce(sum(if(parent IS NULL, octet_length(host) + 64, 0)), 0)",
-        )
-    roots = branches.where("parent IS NULL").selectExpr("host", "n_pages AS host_pages")
-    template = measured_join(branches, roots, size["root_bytes"], "host", ["branch"]).where(
-        F.col("n_pages") >= min_share * F.col("host_pages")
-    )
-    node = F.struct("branch", "parent", "n_pages", "n_styles", "presentation", "content")
-    sites = template.groupBy("host").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    return sites.select("host", weigh("nodes").alias("tree"))
+        trees = snapshot(salted_join(wanted, nodes, "node", ["page_id"]).groupBy("page_id").agg(tree))
+    return hosted.join(by_shuffle(trees), "page_id", "left")
 
 
 def _furniture(layout: Layout) -> set[Branch]:
@@ -206,28 +229,31 @@ def main_text(html: str, tree: Mapping[int, Importance], threshold: float = 0.25
     return "\n".join(block.text for block in blocks if block.branch in kept)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.25, min_share: float = 0.01) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     """Per page: ``page_id``, ``url`` and ``text``, whose blocks have single spaces and are joined by line feeds.
 
     A null html, or one without an article, gives an empty text. A page whose url is null or has no
     host is a site of its own. Rows without an id are left out, rows that share an id count once, and
     an empty table gives no rows.
     """
+    hosted = _hosted(pages)
+    nodes, n_bytes = _importances(hosted)
+    if n_bytes <= max_broadcast_bytes(pages.sparkSession):
+        sites = PerWorker(pages.sparkSession, _by_host, nodes.select("node.*", "content", "composite").toArrow())
+
+        def trees_of(batch: pa.RecordBatch) -> Iterator[Mapping[int, Importance]]:
+            return (sites.get().get(host, {}) for host in batch["host"].to_pylist())
+
+    else:
+        hosted = _with_own_branches(hosted, nodes)
+
+        def trees_of(batch: pa.RecordBatch) -> Iterator[Mapping[int, Importance]]:
+            for tree in batch["tree"]:
+                yield {node["branch"]: Importance(node["content"], node["composite"]) for node in tree.as_py() or ()}
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            trees, texts = {}, []
-            for host, html, nodes in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), batch["tree"]):
-                if host not in trees:
-                    trees[host] = {
-                        node["branch"]: Importance(node["content"], node["composite"]) for node in nodes.as_py() or ()
-                    }
-                texts.append(main_text(html, trees[host], threshold))
+            texts = [main_text(html, tree, threshold) for html, tree in zip(batch["html"].to_pylist(), trees_of(batch))]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    hosted = _hosted(pages)
-    trees, size = measured_snapshot(
-        _style_trees(hosted, min_share), n_bytes="coalesce(sum(octet_length(host) + 64 + 40 * size(tree)), 0)"
-    )
-    mapped = measured_join(hosted, trees, size["n_bytes"], "host", ["page_id"], "left")
-    return mapped.mapInArrow(extract, "page_id long, url string, text string")
+    return hosted.mapInArrow(extract, "page_id long, url string, text string")

@@ -56,6 +56,26 @@ def test_entropy_alone_removes_template_text_from_within_an_article(spark, at_an
     assert texts == {page_id: f"No {page_id}\n{stories[page_id]}" for page_id in range(1, 200)}
 
 
+def test_a_small_section_of_a_large_host_loses_its_template_text(spark, at_any_size):
+    rng = random.Random(6)
+    stories = {page_id: " ".join(prose(rng, 30)) for page_id in range(2)}
+    template = "<div class=q1><h1>No {}</h1><p>{}</p><div class=q2><p>We have served this town since 1901.</div></div>"
+    section = {n: template.format(n, story) for n, story in stories.items()}
+    others = {n: f"Item {n}" for n in range(2, 1000)}
+    pages = section | {n: f"<div class=shop>{text}</div>" for n, text in others.items()}
+    found = extract_main_text(pages_of(spark, [(n, f"http://big.example/{n}", page) for n, page in pages.items()]))
+    texts = dict(found.select("page_id", "text").collect())
+    assert texts == others | {n: f"No {n}\n{story}" for n, story in stories.items()}
+
+
+def test_importance_reaches_the_root_of_a_deep_tree(spark):
+    pages = ["<div>" * 9 + f"own {n}" for n in range(2)]
+    (site,) = site_style_trees(pages_of(spark, [(n, "//s.example", page) for n, page in enumerate(pages)])).collect()
+    composite = {node.branch: node.composite for node in site.tree}
+    upwards = [composite[branch.name] for branch in reversed(Layout(pages[0]).branches)]
+    assert upwards == pytest.approx([0.9**height for height in range(1, 11)])
+
+
 def test_content_importance_is_one_minus_the_entropy_over_pages(spark):
     pages = [f"<div id=a>same</div><div id=b>half {n % 2}</div><div id=c>own {n}</div>" for n in range(4)]
     rows = [(page_id, "http://s.example", page) for page_id, page in enumerate(pages)]
