@@ -4,6 +4,9 @@ The lexicon holds the terms whose inverse document frequency lies in a band: com
 nothing about a text, and rare ones are mostly noise. A signature is the SHA-1 of a text's sorted,
 distinct lexicon terms. One changed term changes it, so more signatures are taken over random
 subsets of the lexicon, of which some miss the change. Everything here runs in the JVM.
+
+The band can miss most of a text: the terms of a much copied one are all common, and only its edits
+are left. Such a text is signed with all its terms, in the same random subsets.
 """
 
 from collections.abc import Sequence
@@ -25,6 +28,9 @@ IDF_BAND = (2.0, 8.0)
 # small edits, and sparse ones suit long texts and large edits.
 SUBSET_SHARES = tuple(0.5**halvings for halvings in range(2, 10) for _ in range(4))
 
+# The band stands for a text if it holds at least this share of the text's terms.
+_MIN_BAND_SHARE = 1 / 3
+
 _SEPARATOR = ":"
 _MAIN_DIGITS, _SUBSET_DIGITS = 24, 8
 
@@ -35,12 +41,12 @@ def _terms(text: Column) -> Column:
 
 
 def _signature(terms: Column, digits: int) -> Column:
-    return F.when(F.size(terms) > 0, F.left(F.sha1(F.array_join(terms, " ")), F.lit(digits)))
+    return F.left(F.sha1(F.array_join(terms, " ")), F.lit(digits))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A stored table of each ``term`` in the band, and its measured size."""
+    """A stored table of each ``term`` that is ``in_band`` or too common for it, and its measured size."""
 
     terms: DataFrame
     n_bytes: int
@@ -51,9 +57,11 @@ class Lexicon:
         docs = documents(docs)
         frequencies = docs.select(F.explode_outer(_terms(F.col("text"))).alias("term")).groupBy("term").count()
         idf = F.ln(docs.count() / F.col("count"))
-        in_band = frequencies.where(idf.between(*idf_band) & (F.col("term") != "")).select("term")
+        floor, ceiling = idf_band
+        known = frequencies.where((idf <= ceiling) & (F.col("term") != ""))
+        known = known.select("term", (idf >= floor).alias("in_band"))
         with dropping_shuffle_files(docs.sparkSession):
-            terms, size = measured_snapshot(in_band, n_bytes="coalesce(sum(octet_length(term) + 64), 0)")
+            terms, size = measured_snapshot(known, n_bytes="coalesce(sum(octet_length(term) + 64), 0)")
         return cls(terms, size["n_bytes"])
 
     def fingerprint(
@@ -62,7 +70,8 @@ class Lexicon:
         """The ``keys``, which must identify a row of ``texts``, and the ``fingerprint`` of its ``text``.
 
         A fingerprint lists the signature over the whole lexicon and one per subset, which is empty if
-        the text has no term of that subset. A text without any lexicon term is signed with all its terms.
+        the text has no term of that subset. A text with under a third of its terms in the band is signed
+        with all its terms, in the subsets too.
         """
         if not 0 < len(shares) < 64:
             raise ValueError("a fingerprint has between 1 and 63 subsets")
@@ -70,25 +79,32 @@ class Lexicon:
         bits = [1 << number for number in range(len(shares))]
         chosen = (f"{draw_uniform(seed, str(bit), 'term')} < {literal(share)}" for bit, share in zip(bits, shares))
         mask = " + ".join(f"if({is_chosen}, {bit}L, 0L)" for bit, is_chosen in zip(bits, chosen))
-        lexicon = self.terms.selectExpr("term AS _term", f"{mask} AS _mask")
+        lexicon = self.terms.selectExpr("term AS _term", "in_band AS _in_band", f"{mask} AS _mask")
 
-        everything = texts.select(*keys, _terms(or_empty("text")).alias("_all"))
-        signed = everything.withColumn("_fallback", F.xxhash64("_all"))
-        found = signed.select(*keys, "_fallback", F.explode_outer("_all").alias("_term"))
-        is_known = F.col("_mask").isNotNull()
-        sorted_terms = (
+        found = texts.select(*keys, F.explode_outer(_terms(or_empty("text"))).alias("_term"))
+        in_band, masked = F.col("_in_band"), F.struct("_term", "_mask")
+        by_kind = (
             measured_join(found, lexicon, self.n_bytes, "_term", keys, "left")
-            .where(is_known | (F.col("_term") == ""))
-            .groupBy(*keys, "_fallback")
-            .agg(F.sort_array(F.collect_list(F.when(is_known, F.struct("_term", "_mask")))).alias("_terms"))
+            .groupBy(*keys)
+            .agg(
+                F.collect_list(F.when(in_band, masked)).alias("_band"),
+                F.collect_list(F.when(~in_band, masked)).alias("_common"),
+                F.collect_list(F.when(in_band.isNull() & (F.col("_term") != ""), F.col("_term"))).alias("_rare"),
+            )
         )
+        rare = F.expr(f"transform(_rare, term -> named_struct('_term', term, '_mask', {mask}))")
+        is_covered = F.size("_band") >= _MIN_BAND_SHARE * (F.size("_band") + F.size("_common") + F.size("_rare"))
+        signed = F.when(is_covered, F.col("_band")).otherwise(F.concat("_band", "_common", rare))
+        sorted_terms = by_kind.select(*keys, F.sort_array(signed).alias("_terms"))
 
         def subset(bit: Column) -> Column:
             return F.filter("_terms", lambda term: term["_mask"].bitwiseAND(bit) != 0)["_term"]
 
-        main = _signature(F.expr("if(size(_terms) > 0, _terms._term, array(hex(_fallback)))"), _MAIN_DIGITS)
+        main = _signature(F.col("_terms._term"), _MAIN_DIGITS)
         subsets = F.transform(F.lit(bits).cast("array<long>"), subset)
-        others = F.transform(subsets, lambda terms: F.coalesce(_signature(terms, _SUBSET_DIGITS), F.lit("")))
+        others = F.transform(
+            subsets, lambda terms: F.when(F.size(terms) > 0, _signature(terms, _SUBSET_DIGITS)).otherwise("")
+        )
         return sorted_terms.select(*keys, F.concat_ws(_SEPARATOR, main, others).alias("fingerprint"))
 
 

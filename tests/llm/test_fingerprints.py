@@ -3,6 +3,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from riskloom.llm.fingerprints import IDF_BAND, fingerprint_documents, likeness
 from tests.llm.support import ODD_TEXTS, docs_of, odd_docs, prose
 from tests.support import keyed, physical_plan
@@ -30,6 +33,37 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == reordered > trimmed > 0.7 > rewritten > unrelated == 0
 
 
+def mean_likeness(spark, prints, pairs):
+    rows = spark.createDataFrame([(prints[a], prints[b]) for a, b in pairs], "a string, b string")
+    return rows.agg(F.avg(likeness("a", "b"))).first()[0]
+
+
+@pytest.mark.parametrize("n_copies", [100, 270])
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows_or_more(spark, at_any_size, n_copies):
+    rng = random.Random(3)
+    words = prose(rng, 398)
+    copies = [rng.sample(words, 395) + prose(rng, 3) for _ in range(n_copies)]
+    corpus = copies + [prose(rng, 100) for _ in range(299 - n_copies)] + [words[:300] + prose(rng, 98)]
+    prints = dict(fingerprint_documents(docs_of(spark, enumerate(map(" ".join, corpus)))).collect())
+    copied = mean_likeness(spark, prints, [(n, n + 1) for n in range(n_copies - 1)])
+    rewritten = mean_likeness(spark, prints, [(n, 299) for n in range(n_copies)])
+    unrelated = mean_likeness(spark, prints, [(0, n) for n in range(n_copies, 299)])
+    assert copied > rewritten > 0.05 > unrelated
+    # Among 2,800 rows, no term of a copy is too common or too rare for the band.
+    diluted = corpus + [["filler"]] * 2500
+    as_a_small_group = dict(fingerprint_documents(docs_of(spark, enumerate(map(" ".join, diluted)))).collect())
+    assert all(prints[n] == as_a_small_group[n] for n in [*range(n_copies), 299])
+
+
+def test_texts_of_rare_terms_are_compared_by_those(spark):
+    rng = random.Random(4)
+    words = prose(rng, 300, 10**9)
+    corpus = [words, words[3:], prose(rng, 300, 10**9)] + [[]] * 200
+    docs = docs_of(spark, {n: " ".join(["the", *terms]) for n, terms in enumerate(corpus)})
+    prints = dict(fingerprint_documents(docs, (2, 4)).collect())
+    assert mean_likeness(spark, prints, [(0, 1)]) > 0.6 and mean_likeness(spark, prints, [(0, 2)]) < 0.05
+
+
 def test_odd_rows(spark):
     prints = dict(keyed(fingerprint_documents(odd_docs(spark)), "doc_id").values())
     assert prints.keys() == ODD_TEXTS.keys()
