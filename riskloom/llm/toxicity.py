@@ -3,12 +3,14 @@ log-count ratios (Wang and Manning, 2012).
 
 A feature is the presence of an n-gram, within a lower-cased word and the spaces around it. Only
 n-grams that speak for toxicity are features and texts are not normalised by length, so an insult
-counts the same in a long text as in a short one. Counting and fitting use all labelled rows.
+counts the same in a long text as in a short one. Counting and fitting use all labelled rows, and
+every n-gram is counted under its own 64-bit key.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, list_array, list_lengths, slices
 from riskloom.llm.corpus import documents
-from riskloom.llm.workspace import Workspace
-from riskloom.operators.frames import aggregate
-from riskloom.runtime import broadcast_if_small, cached, counted_snapshot
+from riskloom.llm.workspace import Workspace, dropping_shuffle_files
+from riskloom.runtime import broadcast_if_small, cached, counted_snapshot, shuffle_width
 from riskloom.sources import files
 
 NGRAM_SIZES = range(3, 9)
@@ -30,7 +31,10 @@ NGRAM_SIZES = range(3, 9)
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 20
-_SLOTS_PER_ROW = 4096
+# A task passes a class's counts on when it holds this many keys; they are added up after the shuffle.
+_KEYS_IN_MEMORY = 2**21
+# The keys are dealt into one part for this much text, so a part stays small however large the corpus is.
+_TEXT_BYTES_PER_PART = 2**21
 _SLICE_BYTES = 2**18
 _ROWS_PER_FITTING_TASK = 20_000
 _NOMINATIONS_PER_TEXT = 96
@@ -98,94 +102,117 @@ def _ratios(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     return toxic - clean
 
 
-def _distinct_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_keys(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the keys of its distinct n-grams."""
     rows, keys = map(np.concatenate, zip(*_ngrams(texts)))
-    return _distinct(rows, _slots(keys))
-
-
-def _slot_counts(examples: DataFrame, class_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count all n-grams per class in a fixed number of slots. Returns those with some evidence, and their counts."""
+    keys = keys[rows.argsort(kind="stable")]
+    for first, end in pairwise(bounds_of(np.bincount(rows, minlength=len(texts))).tolist()):
+        own = np.sort(keys[first:end])
+        yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
+
+
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct keys of some pairs of keys and counts, and the total count of each."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = keys.argsort(kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _keys_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """A label and the keys of many of its texts at a time. A key occurs once for each text that has it."""
+    held, n_held = {}, [0, 0]
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        for label, keys in zip(batch["label"].to_pylist(), _distinct_keys(batch["text"])):
+            held.setdefault(label, []).append(keys)
+            n_held[label] += len(keys)
+            if n_held[label] >= _KEYS_IN_MEMORY:
+                n_held[label] = 0
+                yield label, np.concatenate(held.pop(label))
+    yield from ((label, np.concatenate(keys)) for label, keys in held.items())
+
+
+def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Partial counts: a label, sorted keys, and in how many texts each of them was seen."""
+    held = {}
+    for label, keys in _keys_by_label(batches):
+        tally = np.unique(keys, return_counts=True)
+        held[label] = _added(held[label], tally) if label in held else tally
+        if len(held[label][0]) >= _KEYS_IN_MEMORY:
+            yield label, held.pop(label)
+    yield from held.items()
+
+
+def _telling_ngrams(examples: DataFrame, class_sizes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all n-grams that speak for toxicity beyond chance, and their clean and toxic counts."""
+    n_parts = max(shuffle_width(examples.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_PART))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << _SLOT_BITS, np.int64)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            rows, slots = _distinct_slots(batch["text"])
-            np.add.at(counts, 2 * slots + batch["label"].to_numpy()[rows], 1)
-        cells = np.flatnonzero(counts)
-        parts, firsts = np.unique(cells // (2 * _SLOTS_PER_ROW), return_index=True)
-        bounds = np.append(firsts, len(cells))
-        places = list_array(bounds, (cells % (2 * _SLOTS_PER_ROW)).astype(np.int16))
-        yield pa.record_batch({"part": parts, "cells": places, "n": list_array(bounds, counts[cells])})
-
-    def judge(key: tuple[pa.Scalar, ...], partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, _SLOTS_PER_ROW))
+        for label, (keys, counts) in _tallies(batches):
+            parts, lengths = np.unique((keys >> 32) * n_parts >> 32, return_counts=True)
+            lists = [list_array(bounds_of(lengths), values) for values in (keys, counts)]
+            yield pa.record_batch([parts, np.full(len(parts), label), *lists], ["part", "label", "keys", "n"])
+
+    def judge(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         for batch in partials:
-            cells, n = (batch[name].flatten().to_numpy() for name in ("cells", "n"))
-            counts += np.bincount(cells, n, counts.size).reshape(-1, 2).T
-        is_strong = _ratios(counts, class_sizes) >= _MIN_RATIO
-        telling = np.flatnonzero(is_strong & (_evidence(counts, class_sizes) > _chance_level(class_sizes) / 2))
-        slots = key[0].as_py() * _SLOTS_PER_ROW + telling
-        yield pa.record_batch([slots, *counts[:, telling]], ["slot", "clean", "toxic"])
+            more, n = (batch[name].flatten().to_numpy() for name in ("keys", "n"))
+            labels = np.repeat(batch["label"].to_numpy(), list_lengths(batch["keys"]))
+            keys, counts = _added((keys, counts), (more, np.column_stack([n * (1 - labels), n * labels])))
+        is_strong = _ratios(counts.T, class_sizes) >= _MIN_RATIO
+        telling = is_strong & (_evidence(counts.T, class_sizes) >= _chance_level(class_sizes))
+        yield pa.record_batch([keys[telling], *counts[telling].T], ["key", "clean", "toxic"])
 
-    partials = examples.mapInArrow(count, "part long, cells array<short>, n array<long>")
-    slots, *counts = partials.groupBy("part").applyInArrow(judge, "slot long, clean double, toxic double").toArrow()
-    return slots.to_numpy(), np.stack([column.to_numpy() for column in counts])
+    partials = examples.mapInArrow(count, "part long, label long, keys array<long>, n array<long>")
+    with dropping_shuffle_files(examples.sparkSession):
+        table = partials.groupBy("part").applyInArrow(judge, "key long, clean long, toxic long").toArrow()
+    keys, *counts = (column.to_numpy() for column in table.sort_by("key"))
+    return keys, np.stack(counts)
 
 
-def _telling_slots(examples: DataFrame, class_sizes: np.ndarray, n_wanted: int) -> np.ndarray:
-    """The slots with the most evidence, among those with the highest ratios in some toxic text.
+def _strongest(
+    examples: DataFrame, keys: np.ndarray, counts: np.ndarray, class_sizes: np.ndarray, n_wanted: int
+) -> np.ndarray:
+    """The places of the keys with the most evidence, among those with the highest ratios in some toxic text.
 
     Without that condition, the n-grams of one much copied text could crowd out all others.
     """
-    slots, counts = _slot_counts(examples, class_sizes)
     ratios = _ratios(counts, class_sizes)
 
     def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratio_of = np.bincount(slots, ratios, 2**_SLOT_BITS)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            rows, found = _distinct_slots(batch["text"])
-            rows, found = rows[ratio_of[found] > 0], found[ratio_of[found] > 0]
+        for _, rows, places in _matches(batches, keys):
             is_among_best = np.arange(len(rows)) - rows.searchsorted(rows) < _NOMINATIONS_PER_TEXT
-            yield pa.record_batch({"slot": np.unique(found[np.lexsort((-ratio_of[found], rows))][is_among_best])})
+            yield pa.record_batch({"place": np.unique(places[np.lexsort((-ratios[places], rows))][is_among_best])})
 
-    nominated = examples.where("label = 1").mapInArrow(nominate, "slot long").distinct().toArrow()["slot"]
-    by_evidence = slots[np.lexsort((slots, -_evidence(counts, class_sizes)))]
-    return by_evidence[np.isin(by_evidence, nominated.to_numpy())][:n_wanted]
+    nominated = examples.where("label = 1").mapInArrow(nominate, "place long").distinct().toArrow()["place"]
+    by_evidence = np.argsort(-_evidence(counts, class_sizes), kind="stable")
+    return np.sort(by_evidence[np.isin(by_evidence, nominated.to_numpy())][:n_wanted])
 
 
-def _with_ngrams(examples: DataFrame, slots: np.ndarray) -> DataFrame:
-    """``label`` and the ``keys`` of the n-grams in the given slots. Keys, unlike slots, do not collide."""
+def _matches(
+    batches: Iterable[pa.RecordBatch], keys: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of texts, each with the text number and the place in the sorted ``keys`` of every one that is found."""
+    wanted = _slot_mask(_slots(keys))
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        rows, found = _ngrams_in(batch["text"], wanted)
+        places = np.minimum(keys.searchsorted(found), len(keys) - 1)
+        is_match = keys[places] == found
+        yield batch, rows[is_match], places[is_match]
+
+
+def _with_ngrams(examples: DataFrame, keys: np.ndarray) -> DataFrame:
+    """``label`` and those of the ``keys`` that the text has."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = _slot_mask(slots)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            rows, keys = _ngrams_in(batch["text"], wanted)
+        for batch, rows, places in _matches(batches, keys):
             bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
-            yield pa.record_batch({"label": batch["label"], "keys": list_array(bounds, keys)})
+            yield pa.record_batch({"label": batch["label"], "keys": list_array(bounds, keys[places])})
 
     return examples.mapInArrow(find, "label int, keys array<long>")
 
 
-def _log_count_ratios(found: DataFrame, class_sizes: np.ndarray, n_wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of the n-grams that hold up on their own, and their smoothed log-count ratios."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, numbers = np.unique(batch["keys"].flatten().to_numpy(), return_inverse=True)
-            labels = np.repeat(batch["label"].to_numpy(), list_lengths(batch["keys"]))
-            clean, toxic = np.bincount(2 * numbers + labels, minlength=2 * len(keys)).reshape(-1, 2).T
-            yield pa.record_batch({"key": keys, "clean": clean, "toxic": toxic})
-
-    partials = found.mapInArrow(count, "key long, clean long, toxic long")
-    per_key = aggregate(partials, ["key"], clean="sum(clean)", toxic="sum(toxic)")
-    n_clean, n_toxic = class_sizes.tolist()
-    lead = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(F.col("toxic") + F.col("clean"))
-    table = np.array(per_key.orderBy(lead.desc(), "key").take(n_wanted), np.int64).reshape(-1, 3)
-    table = table[_evidence(table[:, 1:].T, class_sizes) >= _chance_level(class_sizes)]
-    table = table[table[:, 0].argsort()]
-    return table[:, 0], _ratios(table[:, 1:].T, class_sizes)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The log-odds of a text are ``intercept`` plus ``ratio * coefficient`` for each of the ``keys`` that it has."""
@@ -196,26 +223,35 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, n_features: int = 4096, penalty: float = 1.0) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, n_features: int | None = None, penalty: float = 1.0
+    ) -> "ToxicityModel":
         """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
         A text counts once however often it occurs, and is toxic if any of its labels says so. Without
         both classes, or without any telling n-gram, every text gets the smoothed share of toxic texts.
         ``penalty`` is the strength of the elastic net, against the log loss summed over the texts.
+        Every telling n-gram is a feature, unless ``n_features`` asks for a smaller model.
         """
         known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
         known, n_labels = counted_snapshot(known)
         labelled = documents(docs).join(broadcast_if_small(known, 48 * n_labels), "doc_id")
         with Workspace(docs.sparkSession) as work:
             examples = work.store(labelled.groupBy("text").agg(F.max("label").alias("label")))
-            sizes = dict(examples.groupBy("label").count().collect())
+            classes = examples.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+            sizes = {label: n_texts for label, n_texts, _ in classes}
             class_sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
             prior = cls([], [], [], math.log((class_sizes[1] + 1) / (class_sizes[0] + 1)))
             if not class_sizes.all():
                 return prior
-            found = work.store(_with_ngrams(examples, _telling_slots(examples, class_sizes, n_features)))
-            keys, ratios = _log_count_ratios(found, class_sizes, n_features)
-            return cls._regress(found, int(class_sizes.sum()), keys, ratios, penalty) if len(keys) else prior
+            keys, counts = _telling_ngrams(examples, class_sizes, sum(n_bytes for *_, n_bytes in classes))
+            if n_features is not None and len(keys) > n_features:
+                places = _strongest(examples, keys, counts, class_sizes, n_features)
+                keys, counts = keys[places], counts[:, places]
+            if not len(keys):
+                return prior
+            found = work.store(_with_ngrams(examples, keys))
+            return cls._regress(found, int(class_sizes.sum()), keys, _ratios(counts, class_sizes), penalty)
 
     @classmethod
     def _regress(

@@ -54,6 +54,18 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_insult(spark):
     assert model.score(docs_of(spark, {1: INSULT})).first().score >= 0.7
 
 
+def test_every_telling_ngram_is_a_feature(spark):
+    rng = random.Random(6)
+    # A made-up rant of random words.
+    rant = [word.replace("w", "x") for word in prose(rng, 200, 10**9)]
+    texts = {n: " ".join(prose(rng, 30, 10) + rant * (n < 40)) for n in range(200)}
+    model = ToxicityModel.fit(docs_of(spark, texts), labels_of(spark, [(n, int(n < 40)) for n in texts]))
+    ngrams = {f" {word} "[at : at + n] for word in rant for n in NGRAM_SIZES for at in range(len(word) + 3 - n)}
+    ratio = math.log((40 + 1) / (40 + 2)) - math.log(1 / (160 + 2))
+    assert len(model.keys) == len(ngrams) > 5000
+    assert model.ratios == pytest.approx([ratio] * len(ngrams))
+
+
 def test_an_empty_table(spark, model):
     assert model.score(docs_of(spark, {})).collect() == []
 
