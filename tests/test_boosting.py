@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from riskloom.functions.draws import draw_uniform, uniform_draws
 from riskloom.ml.binning import Bins
 from riskloom.ml.boosting import best_rounds, boost, boost_until_stalled
 from riskloom.ml.trees import LEAF, read_splits
@@ -143,3 +144,58 @@ def test_an_equal_score_is_no_gain():
 def test_one_class_is_refused(spark):
     with pytest.raises(ValueError, match="both fraud and legit"):
         boost(sample(spark, 5)[2].where("isfraud = 0"), 1000, BoostingSettings())
+
+
+def test_a_further_tree_costs_one_job_per_level_and_one_for_its_leaves(spark):
+    points, _, rows = sample(spark, 9)
+    context = spark.sparkContext
+
+    def jobs_for(n_trees):
+        context.setLocalProperty("spark.jobGroup.id", f"boost {n_trees}")
+        try:
+            boost(rows, len(points), BoostingSettings(n_estimators=n_trees, max_depth=3))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"boost {n_trees}"))
+
+    assert 0 < jobs_for(3) - jobs_for(1) <= 2 * 4
+
+
+def test_a_deep_tree_divides_the_rows_as_mllib_does(spark, monkeypatch):
+    generator = np.random.default_rng(10)
+    points = generator.integers(0, 9, size=(1900, 60)).astype(float)
+    labels = generator.uniform(size=1900) < points[:, 0] * points[:, 45] / 64
+    rows = spark.createDataFrame(pa.table({"isfraud": labels.astype("int32"), "features": points.tolist()})).coalesce(1)
+    monkeypatch.setattr("riskloom.ml.histograms._MAX_CELLS", 2 * 60 * 9)
+    monkeypatch.setattr("riskloom.ml.histograms._MAX_RESULTS_AT_ONCE", 0)
+    settings = BoostingSettings(n_estimators=1, max_depth=4, subsample=1, colsample=1, fraud_weight=1)
+    (tree,) = boost(rows, len(points), settings).trees
+    share = settings.min_leaf_weight / (len(labels) * labels.var())
+    learner = DecisionTreeRegressor(labelCol="isfraud", leafCol="leaf", maxDepth=4, minWeightFractionPerNode=share)
+    expected = read_splits(learner.fit(rows.withColumn("features", array_to_vector("features"))), tree.sampled)
+    assert (tree.feature, tree.threshold, tree.right) == (expected.feature, expected.threshold, expected.right)
+
+
+def test_lost_gradients_are_computed_again_and_none_stay_cached(spark, monkeypatch):
+    def cached_now():
+        return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def lose_gradients_then_read(*tree):
+        lost.extend(blocks.unpersist(True) for key, blocks in cached_now().items() if key not in others)
+        return read_splits(*tree)
+
+    (points, _, rows), others, lost = sample(spark, 7, n_rows=3000), set(cached_now()), []
+    settings = BoostingSettings(n_estimators=5, max_depth=2, learning_rate=0.25)
+    undisturbed = boost(rows, len(points), settings)
+    assert set(cached_now()) <= others
+    monkeypatch.setattr("riskloom.ml.boosting.read_splits", lose_gradients_then_read)
+    monkeypatch.setattr("riskloom.ml.boosting._TREES_PER_LINEAGE", 3)
+    assert boost(rows, len(points), settings) == undisturbed and len(lost) == 5
+
+
+def test_tasks_draw_the_rows_that_sql_draws(spark):
+    draws = spark.range(500).selectExpr(
+        "xxhash64(id) AS key", f"{draw_uniform(-7, 'tree:3', 'key')} AS draw", "xxhash64(-7L, 'tree:3') AS prefix"
+    ).toPandas()
+    assert uniform_draws(int(draws.prefix[0]), draws.key.to_numpy()).tolist() == draws.draw.tolist()
