@@ -147,7 +147,10 @@ class Preparation:
             else:
                 pieces.append(_doubles(run))
         encoded = self.codes.transform(add_features(narrow, features, self.frequencies), joined)
-        return encoded.selectExpr("_kept.*", f"concat({', '.join(pieces)}, {_doubles(self.engineered)}) AS {FEATURES}")
+        # The lambda keeps this projection out of whole-stage code generation. Fused with the joins, its copy
+        # loops would be in one method that is too long for the JVM to compile, and would run interpreted.
+        pieces.append(f"transform({_doubles(self.engineered)}, x -> x)")
+        return encoded.selectExpr("_kept.*", f"concat({', '.join(pieces)}) AS {FEATURES}")
 
     def _filled_numbers(self, rows: DataFrame) -> str:
         fills = {name: self.fill_values[name] or 0.0 for name in self._numeric_inputs}

@@ -1,10 +1,14 @@
 """A model with all 453 features: its scores, its exported trees, and the code that Spark generates for it."""
 
 import math
+import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
+from riskloom.functions.sqltext import aliased
+from riskloom.ml.preparation import Preparation
 from riskloom.plans import score
 from riskloom.queries.common import joined_dataset, parsed_requests, registry_with_model
 from riskloom.queries.features_sql import BUILD_TRAINING_TABLE
@@ -77,3 +81,14 @@ def test_request_scoring_compiles(spark, small_tables, registry, path_of, tmp_pa
     for responses in (batch, stream):
         found = responses.where("accepted").select("request_id", "fraud_probability")
         assert dict(found.collect()) == pytest.approx(expected)
+
+
+def test_the_jvm_can_compile_every_method_that_assembles_features(spark, small_tables, registry, capsys):
+    rows = joined_dataset(spark, small_tables, "train")
+    many_values = {"card1": "double(id)", "addr1": "double(id)", "deviceinfo": "string(id)"}
+    joined = Preparation.fit(spark.range(300).selectExpr(*aliased(many_values)))
+    preparation = replace(registry.load().preparation, codes=joined.codes, frequencies=joined.frequencies)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        preparation.assemble(rows, ["transactionid", "isfraud"]).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) <= 8000
