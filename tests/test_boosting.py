@@ -8,7 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from riskloom.functions.draws import draw_uniform, uniform_draws
 from riskloom.ml.binning import Bins
-from riskloom.ml.boosting import best_rounds, boost, boost_until_stalled
+from riskloom.ml.boosting import best_rounds, boost, boost_until_each_stalls, boost_until_stalled
 from riskloom.ml.trees import LEAF, read_splits
 from riskloom.operators.metrics import measure
 from riskloom.settings import BoostingSettings
@@ -199,3 +199,13 @@ def test_tasks_draw_the_rows_that_sql_draws(spark):
         "xxhash64(id) AS key", f"{draw_uniform(-7, 'tree:3', 'key')} AS draw", "xxhash64(-7L, 'tree:3') AS prefix"
     ).toPandas()
     assert uniform_draws(int(draws.prefix[0]), draws.key.to_numpy()).tolist() == draws.draw.tolist()
+
+
+def test_stopping_metrics_share_their_trees(spark, monkeypatch):
+    tables = sample(spark, 3)[2], 1200, sample(spark, 4)[2], 1200
+    settings = BoostingSettings(n_estimators=9, max_depth=2, learning_rate=0.5, patience=2)
+    metrics, grown = ["log_loss", "average_precision"], []
+    apart = {metric: boost_until_stalled(*tables, replace(settings, stopping_metric=metric)) for metric in metrics}
+    monkeypatch.setattr("riskloom.ml.boosting.read_splits", lambda *tree: grown.append(tree) or read_splits(*tree))
+    assert boost_until_each_stalls(*tables, settings, metrics) == apart
+    assert len(grown) == max(len(history["log_loss"]) for _, history in apart.values())
