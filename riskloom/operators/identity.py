@@ -16,6 +16,7 @@ from riskloom.runtime import (
     broadcast_if_small,
     by_shuffle,
     counted_snapshot,
+    max_broadcast_bytes,
     max_group_rows,
     shuffle_width,
     snapshot,
@@ -26,6 +27,7 @@ from riskloom.schema import COPY, KEY
 JOIN_WEIGHT = "coalesce(_n_matches, 1L)"
 
 _BYTES_PER_KEY = 64
+_HASHED_BYTES_PER_TASK = 32 * 2**20
 
 
 def _measure(identity: DataFrame) -> tuple[int, int]:
@@ -56,6 +58,16 @@ def _salted_join(transactions: DataFrame, numbered: DataFrame, rows_per_salt: in
     return salted.join(by_shuffle(sliced), [KEY, "_salt"], "left").drop("_salt")
 
 
+def _hash_join(transactions: DataFrame, identity: DataFrame, n_bytes: int) -> DataFrame:
+    """The left join without sorting the wide transactions. A task holds a bounded share of the identity rows."""
+    spark = identity.sparkSession
+    if n_bytes <= max_broadcast_bytes(spark):
+        return transactions.join(F.broadcast(identity), KEY, "left")
+    n_tasks = max(shuffle_width(spark), math.ceil(n_bytes / _HASHED_BYTES_PER_TASK))
+    hashed = identity.repartition(n_tasks, KEY).hint("shuffle_hash")
+    return transactions.repartition(n_tasks, KEY).join(hashed, KEY, "left")
+
+
 def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: bool = False) -> DataFrame:
     """Left-join identity rows to transactions. A transaction with several identity rows appears once for each.
 
@@ -74,7 +86,7 @@ def join_identity(transactions: DataFrame, identity: DataFrame, number_copies: b
         joined = _salted_join(transactions, _number_copies(identity, most_matches), limit)
     else:
         identity = _number_copies(identity, most_matches) if number_copies else identity
-        joined = transactions.join(broadcast_if_small(identity, n_bytes), KEY, "left")
+        joined = _hash_join(transactions, identity, n_bytes)
     return joined.fillna({COPY: 0}) if number_copies else joined.drop(COPY)
 
 

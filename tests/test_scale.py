@@ -108,3 +108,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session)
+
+
+def test_transactions_are_not_sorted_to_join_a_large_identity_table(spark):
+    transactions = spark.range(4).selectExpr("nullif(id, 3) AS transactionid")
+    identity = spark.createDataFrame([(1, 1.0), (1, 2.0), (7, 3.0), (None, 4.0)], "transactionid long, id_01 double")
+    with session_settings(spark, {runtime.MAX_BROADCAST_BYTES: "0"}):
+        joined = join_identity(transactions, identity)
+        assert "Sort" not in physical_plan(joined)
+        assert sorted(map(tuple, joined.collect()), key=str) == [(0, None), (1, 1.0), (1, 2.0), (2, None), (None, None)]
