@@ -57,12 +57,19 @@ def best_rounds(history: History, metric: str) -> list[int]:
     return best
 
 
-def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> tuple[RDD, Bins, float]:
-    """The one stored copy of the rows that boosting needs, its bins, and the best margin without any tree."""
-    keys = [name for name in rows.columns if name not in (LABEL, FEATURES)] or [FEATURES]
-    rows = rows.selectExpr(f"xxhash64({names(keys)}) AS key", LABEL, FEATURES)
-    is_sampled = f"{draw_uniform(settings.seed, 'bins', 'key')} < {literal(_ROWS_FOR_BINS / max(n_rows, 1))}"
-    bins = Bins.fit(rows.where(is_sampled), settings.max_bins)
+def _row_key(rows: DataFrame) -> str:
+    return f"xxhash64({names([name for name in rows.columns if name not in (LABEL, FEATURES)] or [FEATURES])})"
+
+
+def bin_sample(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> DataFrame:
+    """The about 10,000 of ``n_rows`` rows that fix the bins. Identifying columns alone decide, if there are any."""
+    share = _ROWS_FOR_BINS / max(n_rows, 1)
+    return rows.where(f"{draw_uniform(settings.seed, 'bins', _row_key(rows))} < {literal(share)}")
+
+
+def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins) -> tuple[RDD, float]:
+    """The one stored copy of the rows that boosting needs, and the best margin without any tree."""
+    rows = rows.selectExpr(f"{_row_key(rows)} AS key", LABEL, FEATURES)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +96,7 @@ def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> tuple[R
         block = {name: np.frombuffer(row[name], kind) for name, kind in _STORED.items()}
         return block | {"margin": np.full(len(block["key"]), base_margin)}
 
-    return stored.rdd.map(unpack), bins, base_margin
+    return stored.rdd.map(unpack), base_margin
 
 
 def _rounded(numbers: np.ndarray, bits: int) -> np.ndarray:
@@ -163,13 +170,14 @@ def _grow_tree(blocks: RDD, bins: Bins, number: int, settings: BoostingSettings)
     return tree, (routes, {leaf: tree.value[node] for leaf, node in zip(leaves, tree.leaves)})
 
 
-def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
+def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins | None = None) -> Iterator[BoostedTrees]:
     """Yield the model after each tree, for as long as the caller asks.
 
     Each tree's gradients are cached and computed from those before, but every few trees anew from the
     stored bins and the trees. That keeps the lineage short from which a lost executor's part is replaced.
     """
-    stored, bins, base_margin = _binned(rows, n_rows, settings)
+    bins = bins or Bins.fit(bin_sample(rows, n_rows, settings), settings.max_bins)
+    stored, base_margin = _binned(rows, n_rows, settings, bins)
     numbers = rows.sparkSession.range(settings.n_estimators, numPartitions=1)
     draws = numbers.selectExpr("id", f"xxhash64({literal(settings.seed)}, concat('tree:', id))").collect()
     steps: list[Step] = []
@@ -201,9 +209,12 @@ def _latest_measures(model: BoostedTrees, n_stages: int, held_out: DataFrame, n_
     return {metric: [row[metric] for row in per_stage] for metric in STOPPING_METRICS}
 
 
-def boost(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> BoostedTrees:
-    """Fit all ``n_estimators`` trees to ``n_rows`` rows of a label, ``features`` and any identifying columns."""
-    *_, model = _grow(rows, n_rows, settings)
+def boost(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins | None = None) -> BoostedTrees:
+    """Fit all ``n_estimators`` trees to ``n_rows`` rows of a label, ``features`` and any identifying columns.
+
+    Without ``bins``, the rows are read once more to fit them on their ``bin_sample``.
+    """
+    *_, model = _grow(rows, n_rows, settings, bins)
     return model
 
 

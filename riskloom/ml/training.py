@@ -5,9 +5,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import array
-from riskloom.ml.boosting import boost, boost_until_each_stalls
+from riskloom.ml.binning import Bins
+from riskloom.ml.boosting import bin_sample, boost, boost_until_each_stalls
 from riskloom.ml.model import FraudModel
 from riskloom.ml.preparation import Preparation
 from riskloom.operators.columns import row_keys, with_standard_label
@@ -118,7 +120,13 @@ def train_on_everything(transactions: DataFrame, identity: DataFrame, settings:
         lambda: Preparation.fit_joined(transactions, identity, settings.cleaning, settings.features),
         join,
     )
-    trees = boost(preparation.assemble(joined, [KEY, COPY, LABEL]), n_rows, settings.boosting)
+    # The sample's few keys are found first, so that only their wide rows are joined to fit the bins.
+    keep, boosting = [KEY, COPY, LABEL], settings.boosting
+    sampled_keys = snapshot(bin_sample(joined.select(keep), n_rows, boosting).select(KEY))
+    sampled = (table.join(F.broadcast(sampled_keys), KEY, "left_semi") for table in (transactions, identity))
+    candidates = preparation.assemble(join_identity(*sampled, number_copies=True), keep)
+    bins = Bins.fit(bin_sample(candidates, n_rows, boosting), boosting.max_bins)
+    trees = boost(preparation.assemble(joined, keep), n_rows, boosting, bins)
     return FraudModel(
         preparation, trees, settings, results={"n_features": len(preparation.feature_names), "train_size": n_rows}
     )

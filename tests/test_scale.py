@@ -5,7 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom import runtime
+from riskloom.ml.binning import Bins
+from riskloom.ml.boosting import boost
 from riskloom.ml.preparation import Preparation
+from riskloom.ml.training import train_on_everything
 from riskloom.operators.counts import value_counts
 from riskloom.operators.features import fit_frequencies
 from riskloom.operators.identity import join_identity
@@ -15,7 +18,7 @@ from riskloom.operators.requests import parse_requests
 from riskloom.operators.sampling import StratifiedSplit
 from riskloom.schema import TRANSACTION_FIELDS
 from riskloom.sources.tables import read_csv, read_raw, read_table
-from tests.support import MANY_TASKS, largest_task_share, physical_plan, session_settings
+from tests.support import MANY_TASKS, QUICK, largest_task_share, physical_plan, session_settings
 
 
 def test_a_hot_identity_key_is_spread_over_tasks(spark, as_if_huge):
@@ -117,3 +120,16 @@ def test_transactions_are_not_sorted_to_join_a_large_identity_table(spark):
         joined = join_identity(transactions, identity)
         assert "Sort" not in physical_plan(joined)
         assert sorted(map(tuple, joined.collect()), key=str) == [(0, None), (1, 1.0), (1, 2.0), (2, None), (None, None)]
+
+
+def test_only_sampled_transactions_are_joined_to_fit_the_bins(spark, monkeypatch):
+    transactions = spark.range(900).selectExpr("id AS transactionid", "int(id % 97 > 80) AS isfraud", "id % 97D AS c1")
+    identity = spark.range(400).selectExpr("id DIV 2 AS transactionid", "double(id) AS id_01")
+    fit, plans, settings = Bins.fit, [], QUICK.override(boosting={"n_estimators": 2, "colsample": 1})
+    monkeypatch.setattr("riskloom.ml.boosting._ROWS_FOR_BINS", 60)
+    monkeypatch.setattr(Bins, "fit", staticmethod(lambda rows, n: plans.append(physical_plan(rows)) or fit(rows, n)))
+    model = train_on_everything(transactions, identity, settings)
+    assert plans[0].index("LeftOuter") < plans[0].index("LeftSemi")
+    joined = join_identity(transactions, identity, number_copies=True)
+    rows = model.preparation.assemble(joined, ["transactionid", "identity_copy", "isfraud"])
+    assert model.trees == boost(rows, 1100, settings.boosting)
