@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_finite
-from riskloom.functions.sqltext import quote
-from riskloom.operators.counts import VALUE, value_counts
+from riskloom.functions.numbers import is_finite, ratio_or_zero
+from riskloom.functions.sqltext import array, literal, names, quote
+from riskloom.operators.counts import name_at
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.ordered import running_totals
+from riskloom.operators.skew import hot_keys, salted_join
+from riskloom.runtime import WIDE_ROW_COST, measured_snapshot
 from riskloom.schema import LABEL, SCORE
 
 MEASURES = ("n_pairs", "pearson", "spearman", "cramers_v")
@@ -62,29 +64,42 @@ def label_correlations(per_value: DataFrame, largest_group: int | None = None) -
 def score_correlations(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson and Spearman of numeric ``columns`` with the score, each over the rows that have both."""
     scored = scored.where(is_finite(SCORE))
-    n_rows = scored.count()
-    pairs = value_counts(scored, columns, [SCORE], usable_only=True)
-    # A score's mean rank needs the rows before it and the rows tied with it. Two running totals give
-    # both without a join on the score, which heavy ties would skew.
-    pairs = running_totals(
-        pairs, ["column_name"], [SCORE, "number"], {"n": "n", "y": f"{SCORE} * n"}, largest_group=n_rows
+    rows = scored.selectExpr(SCORE, f"CAST(array({names(columns)}) AS ARRAY<DOUBLE>) AS numbers")
+
+    # The distinct scores are sorted once for all columns. Each column counts the rows in which it has a value.
+    usable = {f"n{place}": f"count_if({is_finite(quote(name))})" for place, name in enumerate(columns)}
+    per_score, totals = measured_snapshot(
+        aggregate(scored, [SCORE], count="count(*)", **usable),
+        n_rows="coalesce(sum(count), 0)",
+        n_scores="count(*)",
+        **{n: f"coalesce(sum({n}), 0)" for n in usable},
+        **{f"mean_{n}": ratio_or_zero(f"sum(double({SCORE}) * {n})", f"sum({n})") for n in usable},
     )
-    pairs = running_totals(pairs, ["column_name", SCORE], ["number"], {"tied": "n"}, largest_group=n_rows)
-    centred = derive(
-        pairs, y=f"{SCORE} - y_total / n_total", rank="n_running - tied_running + (tied_total - n_total) / 2"
+    amounts = {name: name for name in ["count", *usable]}
+    running = running_totals(per_score, [], [SCORE], amounts, largest_group=totals["n_scores"] * WIDE_ROW_COST)
+    ranks = array(f"{n}_running - ({n} + {literal(totals[n])}) / 2" for n in usable)
+    ranked = salted_join(
+        rows,
+        running.selectExpr(SCORE, f"CAST({ranks} AS ARRAY<DOUBLE>) AS ranks"),
+        SCORE,
+        ["numbers"],
+        hot=hot_keys(per_score, SCORE, totals["n_rows"]),
     )
+    pairs = ranked.selectExpr(SCORE, "ranks", "posexplode(numbers) AS (position, number)").where(is_finite("number"))
+    means = array(literal(totals[f"mean_{n}"]) for n in usable)
     per_value = aggregate(
-        centred,
-        VALUE,
-        n="sum(n)",
-        y_sum="sum(n * y)",
-        y_squares="sum(n * y * y)",
+        derive(pairs, y=f"{SCORE} - get({means}, position)", rank="get(ranks, position)"),
+        ["position", "number"],
+        n="count(*)",
+        y_sum="sum(y)",
+        y_squares="sum(y * y)",
         y_min=f"min({SCORE})",
         y_max=f"max({SCORE})",
-        rank_sum="sum(n * rank)",
-        rank_squares="sum(n * rank * rank)",
+        rank_sum="sum(rank)",
+        rank_squares="sum(rank * rank)",
     )
-    return _correlations(per_value, ["column_name"], n_rows)
+    named = derive(per_value, column_name=name_at(columns), text="CAST(NULL AS STRING)")
+    return _correlations(named, ["column_name"], totals["n_rows"])
 
 
 def fraud_rate_by_bin(per_value: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from riskloom.ml.binning import Bins
 from riskloom.ml.boosting import boost
 from riskloom.ml.preparation import Preparation
 from riskloom.ml.training import train_on_everything
+from riskloom.operators import association
 from riskloom.operators.counts import value_counts
 from riskloom.operators.features import fit_frequencies
 from riskloom.operators.identity import join_identity
@@ -133,3 +134,18 @@ def test_only_sampled_transactions_are_joined_to_fit_the_bins(spark, monkeypatch
     joined = join_identity(transactions, identity, number_copies=True)
     rows = model.preparation.assemble(joined, ["transactionid", "identity_copy", "isfraud"])
     assert model.trees == boost(rows, 1100, settings.boosting)
+
+
+def test_scores_are_ranked_once_for_all_columns(spark, monkeypatch, at_any_size):
+    def count_then_total(rows, *order, **options):
+        sorted_rows.append(rows.count())
+        return running_totals(rows, *order, **options)
+
+    columns, sorted_rows = {f"c{n}": f"if(id % {n + 3} = 0, NULL, double(id % {n})) AS c{n}" for n in range(2, 8)}, []
+    scored = spark.range(600).selectExpr("if(id % 3 = 0, 0.5D, id / 601) AS fraud_probability", *columns.values())
+    monkeypatch.setattr(association, "running_totals", count_then_total)
+    found = association.score_correlations(scored, list(columns)).toPandas().set_index("column_name")
+    assert max(sorted_rows) == 401
+    for method in ("pearson", "spearman"):
+        expected = scored.toPandas().corr(method).fraud_probability[list(columns)]
+        assert found[method].to_dict() == pytest.approx(expected.to_dict())
