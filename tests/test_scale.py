@@ -19,7 +19,7 @@ from riskloom.operators.requests import parse_requests
 from riskloom.operators.sampling import StratifiedSplit
 from riskloom.schema import TRANSACTION_FIELDS
 from riskloom.sources.tables import read_csv, read_raw, read_table
-from tests.support import MANY_TASKS, QUICK, largest_task_share, physical_plan, session_settings
+from tests.support import MANY_TASKS, QUICK, assert_same_table, largest_task_share, physical_plan, session_settings
 
 
 def test_a_hot_identity_key_is_spread_over_tasks(spark, as_if_huge):
@@ -149,3 +149,14 @@ def test_scores_are_ranked_once_for_all_columns(spark, monkeypatch, at_any_size)
     for method in ("pearson", "spearman"):
         expected = scored.toPandas().corr(method).fraud_probability[list(columns)]
         assert found[method].to_dict() == pytest.approx(expected.to_dict())
+
+
+def test_identity_texts_are_encoded_before_the_wide_join(spark):
+    transactions = spark.range(900).selectExpr("id AS transactionid", "nullif(string(id % 3), '0') AS card4")
+    devices = "nullif(string(id), '7') AS deviceinfo", "nullif(double(id), 8) AS id_01"
+    identity = spark.range(600).selectExpr("id DIV 2 AS transactionid", *devices)
+    preparation = Preparation.fit_joined(transactions, identity)
+    cleaned = preparation.clean_joined(transactions, identity)
+    joins = [line for line in physical_plan(cleaned).splitlines() if "Join" in line]
+    assert len(joins) == 2 and "transactionid" in joins[0]
+    assert_same_table(cleaned.toArrow(), preparation.clean(join_identity(transactions, identity)).toArrow())
