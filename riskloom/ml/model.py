@@ -1,7 +1,7 @@
 """A complete fraud model: preparation, trees, and the record of how it was trained."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,20 @@ class FraudModel:
     history: dict[str, list[float]] = field(default_factory=dict)
     version: str | None = None
 
+    def without_unused_features(self) -> "FraudModel":
+        """A model with the same scores that needs only the fields behind its splits, so Spark reads no others."""
+        names = self.preparation.feature_names
+        preparation = self.preparation.restricted_to({names[feature] for feature in self.trees.used_features})
+        remaining = set(preparation.feature_names)
+        kept = (feature for feature, name in enumerate(names) if name in remaining)
+        trees = self.trees.renumbered({feature: place for place, feature in enumerate(kept)})
+        return replace(self, preparation=preparation, trees=trees)
+
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of raw rows, and their ``fraud_probability``."""
-        return self.preparation.assemble(rows, keep).withColumn(SCORE, self.trees.probability()).drop(FEATURES)
+        model = self.without_unused_features()
+        assembled = model.preparation.assemble(self.preparation.rows_for(model.preparation, rows), keep)
+        return assembled.withColumn(SCORE, model.trees.probability()).drop(FEATURES)
 
     def score(self, rows: DataFrame, keep: Sequence[str], threshold: float | None = None) -> DataFrame:
         """``probabilities`` with ``is_fraud``, ``threshold`` and ``model_version``."""

@@ -1,6 +1,6 @@
 """The fitted way from raw fields to model features, shared by training and scoring."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -127,6 +127,21 @@ class Preparation:
     def _numeric_inputs(self) -> list[str]:
         return [name for name, kind in self.input_types.items() if kind == "double"]
 
+    def restricted_to(self, wanted: Collection[str]) -> "Preparation":
+        """The preparation of the ``wanted`` features and of the inputs from which they derive."""
+        engineered = [name for name in self.engineered if name in wanted]
+        needed = {*wanted, *(name for feature in features_named(*engineered) for name in feature.inputs)}
+        types = {name: kind for name, kind in self.input_types.items() if name in needed}
+        return replace(self, input_types=types, engineered=engineered)
+
+    def rows_for(self, restricted: "Preparation", rows: DataFrame) -> DataFrame:
+        """Input for ``assemble`` as input for that of a restriction, which expects fewer numbers of a request."""
+        own, wanted = self._numeric_inputs, restricted._numeric_inputs
+        if NUMBERS not in rows.columns or own == wanted:
+            return rows
+        numbers = array(f"get({NUMBERS}, {own.index(name)})" for name in wanted)
+        return derive(rows, **{NUMBERS: f"CAST({numbers} AS ARRAY<DOUBLE>)"})
+
     def _with_inputs(self, rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
         """An input column that the rows lack is missing in every row."""
         present = set(rows.columns)

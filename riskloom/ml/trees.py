@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -110,6 +110,19 @@ class BoostedTrees:
     def first(self, n_trees: int) -> "BoostedTrees":
         return BoostedTrees(self.base_margin, self.trees[:n_trees])
 
+    @property
+    def used_features(self) -> set[int]:
+        return {feature for tree in self.trees for feature in tree.feature} - {LEAF}
+
+    def renumbered(self, places: Mapping[int, int]) -> "BoostedTrees":
+        """The same trees for rows that hold only some features, at the given ``places``."""
+
+        def renumber(tree: Tree) -> Tree:
+            features = [LEAF if feature == LEAF else places[feature] for feature in tree.feature]
+            return replace(tree, feature=features, sampled=[places[old] for old in tree.sampled if old in places])
+
+        return BoostedTrees(self.base_margin, list(map(renumber, self.trees)))
+
     def _margins(self, n_stages: int, packed: bool) -> Column:
         """An array with the log-odds after each of the last ``n_stages`` trees.
 

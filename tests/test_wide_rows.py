@@ -10,7 +10,7 @@ from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.ml.training import Holdout, train_on_everything
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
-from tests.support import QUICK
+from tests.support import QUICK, physical_plan
 
 EDGES = [0.0, -0.0, 1.0, 253.0, 254.0, 255.0, 256.0, -1.0, 0.5, 5e-324, 1e300, np.inf, -np.inf, np.nan]
 
@@ -61,3 +61,24 @@ def test_training_reads_each_field_once(spark):
     assert reads.value == 900
     train_on_everything(rows, rows.selectExpr("transactionid", "1D AS id_01"), QUICK)
     assert reads.value == 2 * 900
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = payments(spark)
+    return train_on_everything(rows, rows.selectExpr("transactionid", "1D AS id_01"), QUICK)
+
+
+def test_scoring_reads_only_the_fields_behind_the_splits(spark, model):
+    rows = payments(spark)
+    scores, assembled = model.probabilities(rows, ["transactionid"]), model.preparation.assemble(rows, ["transactionid"])
+    assert scores.collect() == assembled.select("transactionid", model.trees.probability()).collect()
+    unreadable = rows.withColumn("v2", F.expr("CAST(raise_error('unused') AS DOUBLE)"))
+    assert "raise_error" not in physical_plan(model.probabilities(unreadable, ["transactionid"]))
+
+
+def test_a_model_without_any_split_scores_every_row(spark):
+    rows = payments(spark).select("transactionid", "isfraud", "v2")
+    constant = train_on_everything(rows, rows.selectExpr("transactionid", "1D AS id_01"), QUICK)
+    scores = [row.fraud_probability for row in constant.probabilities(rows, ["transactionid"]).collect()]
+    assert scores == pytest.approx([1 / (1 + np.exp(-constant.trees.base_margin))] * 900)
