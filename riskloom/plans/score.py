@@ -31,7 +31,7 @@ def validate_requests(requests: DataFrame, output: str) -> DataFrame:
 
 def log_entries(parsed: DataFrame, model: FraudModel, threshold: float | None = None) -> DataFrame:
     """The accepted requests as rows of the prediction log: body, monitored fields as sent, and response."""
-    request = [REQUEST_KEY, "logged_at", "body"]
+    model, request = model.without_unused_features(), [REQUEST_KEY, "logged_at", "body"]
     flat = model.preparation.request_rows(parsed.withColumnRenamed("received_at", "logged_at"), request, LOGGED_INPUTS)
     scored = model.score(flat, [*request, *LOGGED_INPUTS], threshold)
     return derive(scored, log_date=day_of("logged_at"))

@@ -10,6 +10,8 @@ from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.ml.training import Holdout, train_on_everything
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
+from riskloom.operators.requests import flatten, parse_requests
+from riskloom.plans.score import log_entries
 from tests.support import QUICK, physical_plan
 
 EDGES = [0.0, -0.0, 1.0, 253.0, 254.0, 255.0, 256.0, -1.0, 0.5, 5e-324, 1e300, np.inf, -np.inf, np.nan]
@@ -82,3 +84,14 @@ def test_a_model_without_any_split_scores_every_row(spark):
     constant = train_on_everything(rows, rows.selectExpr("transactionid", "1D AS id_01"), QUICK)
     scores = [row.fraud_probability for row in constant.probabilities(rows, ["transactionid"]).collect()]
     assert scores == pytest.approx([1 / (1 + np.exp(-constant.trees.base_margin))] * 900)
+
+
+def test_only_the_numbers_behind_the_splits_are_taken_from_requests(spark, model, monkeypatch):
+    # Made-up requests with the values of the training rows.
+    body = "to_json(map('transaction', map('V1', id % 97, 'V2', 0, 'TransactionAmt', id % 3))) AS body"
+    requests = spark.range(900).selectExpr("id AS request_id", "TIMESTAMP_NTZ '2020-01-01' AS received_at", body)
+    taken = []
+    monkeypatch.setattr("riskloom.ml.preparation.flatten", lambda *given: taken.extend(given[-1]) or flatten(*given))
+    logged = log_entries(parse_requests(requests), model).select("request_id", "fraud_probability")
+    assert dict(logged.collect()) == dict(model.probabilities(payments(spark), ["transactionid"]).collect())
+    assert "v1" in taken and "v2" not in taken
