@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.matrices import to_matrix, to_packed
 from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.ml.training import Holdout, train_on_everything
+from riskloom.operators import neighbors
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
 from riskloom.operators.requests import flatten, parse_requests
@@ -95,3 +96,11 @@ def test_only_the_numbers_behind_the_splits_are_taken_from_requests(spark, model
     logged = log_entries(parse_requests(requests), model).select("request_id", "fraud_probability")
     assert dict(logged.collect()) == dict(model.probabilities(payments(spark), ["transactionid"]).collect())
     assert "v1" in taken and "v2" not in taken
+
+
+def test_identical_points_are_found_by_sorting_their_hashes(spark, monkeypatch):
+    store, plans = neighbors.counted_snapshot, []
+    monkeypatch.setattr(neighbors, "counted_snapshot", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    found = neighbors.nearest_neighbors(spark.range(6).selectExpr("id", "array(id % 2D) AS point"), 1)
+    assert dict(found.select("id", "neighbor_id").collect()) == {0: 2, 1: 3, 2: 0, 3: 1, 4: 0, 5: 1}
+    assert "xxhash64(point" in plans[1]
