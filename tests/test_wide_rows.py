@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.functions.matrices import to_matrix, to_packed
@@ -13,8 +14,10 @@ from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
 from riskloom.operators.requests import flatten, parse_requests
 from riskloom.plans.score import log_entries
-from tests.support import QUICK, physical_plan
+from riskloom.sources.tables import write_parquet
+from tests.support import QUICK, physical_plan, session_settings
 
+BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 EDGES = [0.0, -0.0, 1.0, 253.0, 254.0, 255.0, 256.0, -1.0, 0.5, 5e-324, 1e300, np.inf, -np.inf, np.nan]
 
 
@@ -104,3 +107,18 @@ def test_identical_points_are_found_by_sorting_their_hashes(spark, monkeypatch):
     found = neighbors.nearest_neighbors(spark.range(6).selectExpr("id", "array(id % 2D) AS point"), 1)
     assert dict(found.select("id", "neighbor_id").collect()) == {0: 2, 1: 3, 2: 0, 3: 1, 4: 0, 5: 1}
     assert "xxhash64(point" in plans[1]
+
+
+def row_with_its_batch_size(spark, width):
+    batch_rows = F.udf(lambda _: TaskContext.get().getLocalProperty(BATCH_ROWS))
+    row = spark.range(1).selectExpr(*(f"id AS c{number}" for number in range(width - 1)))
+    return row.withColumn("batch_rows", batch_rows("c0"))
+
+
+def test_wide_tables_are_written_from_small_batches_unless_the_session_chooses(spark, tmp_path):
+    def batch_rows(width):
+        return write_parquet(row_with_its_batch_size(spark, width), f"{tmp_path}/table").first().batch_rows
+
+    assert [batch_rows(400), batch_rows(5), spark.conf.get(BATCH_ROWS, None)] == ["250", None, None]
+    with session_settings(spark, {BATCH_ROWS: "77"}):
+        assert batch_rows(400) == spark.conf.get(BATCH_ROWS) == "77"
