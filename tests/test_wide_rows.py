@@ -14,6 +14,7 @@ from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
 from riskloom.operators.requests import flatten, parse_requests
 from riskloom.plans.score import log_entries
+from riskloom.sources.partitioned import UpdatableTable
 from riskloom.sources.tables import write_parquet
 from tests.support import QUICK, physical_plan, session_settings
 
@@ -122,3 +123,10 @@ def test_wide_tables_are_written_from_small_batches_unless_the_session_chooses(s
     assert [batch_rows(400), batch_rows(5), spark.conf.get(BATCH_ROWS, None)] == ["250", None, None]
     with session_settings(spark, {BATCH_ROWS: "77"}):
         assert batch_rows(400) == spark.conf.get(BATCH_ROWS) == "77"
+
+
+def test_wide_partitions_are_replaced_from_small_batches(spark, tmp_path):
+    table, row = UpdatableTable(spark, f"{tmp_path}/table", "c0"), row_with_its_batch_size(spark, 200)
+    for write in (table.create, table.replace_partitions):
+        write(row)
+        assert table.read().select("batch_rows").collect() == [("500",)]
