@@ -9,6 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from riskloom.functions.draws import draw_uniform, uniform_draws
 from riskloom.ml.binning import Bins
 from riskloom.ml.boosting import best_rounds, boost, boost_until_each_stalls, boost_until_stalled
+from riskloom.ml.histograms import add_up, mark_last
 from riskloom.ml.trees import LEAF, read_splits
 from riskloom.operators.metrics import measure
 from riskloom.settings import BoostingSettings
@@ -209,3 +210,22 @@ def test_stopping_metrics_share_their_trees(spark, monkeypatch):
     monkeypatch.setattr("riskloom.ml.boosting.read_splits", lambda *tree: grown.append(tree) or read_splits(*tree))
     assert boost_until_each_stalls(*tables, settings, metrics) == apart
     assert len(grown) == max(len(history["log_loss"]) for _, history in apart.values())
+
+
+def test_gradients_are_cached_without_compression(spark, monkeypatch):
+    def note_levels_then_read(*tree):
+        levels.extend(blocks.getStorageLevel() for key, blocks in dict(cached_now()).items() if key not in others)
+        return read_splits(*tree)
+
+    cached_now = spark.sparkContext._jsc.getPersistentRDDs
+    others, levels = set(cached_now()), []
+    monkeypatch.setattr("riskloom.ml.boosting.read_splits", note_levels_then_read)
+    boost(sample(spark, 7)[2], 1200, BoostingSettings(n_estimators=1, max_depth=1))
+    assert [level.deserialized() for level in levels] == [True]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 2, 8])
+def test_every_block_is_added_once(spark, n_partitions):
+    blocks = spark.sparkContext.parallelize([{"value": 10**power} for power in range(5)], n_partitions)
+    total = add_up(blocks.mapPartitions(mark_last), (1,), lambda sums, block: np.add(sums, block["value"], out=sums))
+    assert total.tolist() == [11111]
