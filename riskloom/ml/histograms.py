@@ -27,6 +27,7 @@ Adder = Callable[[np.ndarray, Block], None]
 
 _MAX_CELLS = 2**19
 _MAX_RESULTS_AT_ONCE = 64
+_MEMBERS_IN_CACHE = 2**15
 _PURE = np.finfo(float).eps
 
 
@@ -65,6 +66,34 @@ def rows_by_leaf(block: Block, routes: Routes, rows: np.ndarray | None = None) -
     return reached
 
 
+def _root_histogram(blocks: RDD, n_codes: int) -> np.ndarray:
+    """What ``_histograms`` gives for the root. Most rows are drawn, so adding zeros beats looking for the others."""
+
+    def add(sums: np.ndarray, block: Block) -> None:
+        moments = block["moments"] * block["is_drawn"]
+        sums[:, -1] += moments.sum(axis=1)
+        paired = _paired(moments)
+        for start in range(0, len(block["members"]), _MEMBERS_IN_CACHE):
+            rows = block["members"][start : start + _MEMBERS_IN_CACHE]
+            first, last = block["starts"].searchsorted([start, start + len(rows)], "right")
+            sizes = np.diff((block["starts"][first - 1 : last + 1] - start).clip(0, len(rows)))
+            present = np.flatnonzero(sizes)
+            sums[:, present + first - 1] += _sums_of_runs(paired, rows, sizes[present])
+
+    return add_up(blocks, (3, n_codes + 1), add)
+
+
+def _paired(moments: np.ndarray) -> np.ndarray:
+    """Each row's moments as two complex numbers, which NumPy fetches in one move and adds two at a time."""
+    paired = np.zeros((moments.shape[1], 4))
+    paired[:, :3] = moments.T
+    return paired.view(complex)
+
+
+def _sums_of_runs(paired: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(paired.take(rows, axis=0, mode="wrap"), sizes.cumsum() - sizes).view(float).T[:3]
+
+
 def _histograms(blocks: RDD, routes: Routes, nodes: list[int], n_codes: int) -> np.ndarray:
     """Per node and code, the three ``moments`` of the drawn rows. A last column holds the node's totals."""
 
@@ -74,15 +103,14 @@ def _histograms(blocks: RDD, routes: Routes, nodes: list[int], n_codes: int) ->
         for place, node in enumerate(nodes):
             first_cell[reached[node]] = place * (n_codes + 1)
             sums[:, place, -1] += block["moments"].take(reached[node], axis=1).sum(axis=1)
+        paired = _paired(block["moments"])
         for rows, codes, sizes in _members_among(block, first_cell >= 0):
             if len(nodes) == 1:
-                moments = block["moments"].take(rows, axis=1, mode="wrap")
-                sums[:, 0, codes] += np.add.reduceat(moments, sizes.cumsum() - sizes, axis=1)
+                sums[:, 0, codes] += _sums_of_runs(paired, rows, sizes)
             else:
-                cells = first_cell[rows] + codes.repeat(sizes)
-                # add.at is many times slower on the copy of the float type that an unpickled array carries.
-                for total, moment in zip(sums, block["moments"].view(float)):
-                    np.add.at(total.ravel(), cells, moment[rows])
+                cells = first_cell.take(rows, mode="wrap") + codes.repeat(sizes)
+                for total, moment in zip(sums, paired.take(rows, axis=0, mode="wrap").view(float).T):
+                    np.add.at(total.ravel(), cells, moment)
 
     return add_up(blocks, (3, len(nodes), n_codes + 1), add).swapaxes(0, 1)
 
@@ -96,7 +124,7 @@ def _members_among(block: Block, is_wanted: np.ndarray, step: int = 2**16) -> It
             first, last = block["starts"].searchsorted([start, start + step], "right")
             sizes = np.diff(hits.searchsorted(block["starts"][first - 1 : last + 1] - start))
             present = np.flatnonzero(sizes)
-            yield members[hits], present + first - 1, sizes[present]
+            yield members.take(hits, mode="wrap"), present + first - 1, sizes[present]
 
 
 def _variance(sums: np.ndarray) -> np.ndarray:
@@ -145,7 +173,7 @@ def grow_splits(
     The rows that count have ``is_drawn`` set. Their ``moments`` are the weight times the powers 0 to 2 of the target.
     """
     n_codes = int(bins.first_codes[-1])
-    (root,) = _histograms(blocks, {}, [1], n_codes)
+    root = _root_histogram(blocks, n_codes)
     if not (weight := root[0, -1]):
         raise ValueError("subsample is too small to leave any row for a tree")
     candidates, min_weight = _candidates(root, bins, sampled), min(min_leaf_weight / weight, 0.499) * weight

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from riskloom.functions.draws import draw_uniform, uniform_draws
+from riskloom.ml import histograms
 from riskloom.ml.binning import Bins
 from riskloom.ml.boosting import best_rounds, boost, boost_until_each_stalls, boost_until_stalled
 from riskloom.ml.histograms import add_up, mark_last
@@ -229,3 +230,14 @@ def test_every_block_is_added_once(spark, n_partitions):
     blocks = spark.sparkContext.parallelize([{"value": 10**power} for power in range(5)], n_partitions)
     total = add_up(blocks.mapPartitions(mark_last), (1,), lambda sums, block: np.add(sums, block["value"], out=sums))
     assert total.tolist() == [11111]
+
+
+def test_the_root_is_summed_without_searching_for_the_drawn_rows(spark, monkeypatch):
+    points, _, rows = sample(spark, 14)
+    settings = BoostingSettings(n_estimators=2, max_depth=1, subsample=0.5)
+    with monkeypatch.context() as patch:
+        patch.setattr(histograms, "_root_histogram", lambda blocks, n: histograms._histograms(blocks, {}, [1], n)[0])
+        searched = boost(rows, len(points), settings)
+    monkeypatch.setattr(histograms, "_members_among", None)
+    monkeypatch.setattr(histograms, "_MEMBERS_IN_CACHE", 37)
+    assert boost(rows, len(points), settings) == searched
