@@ -4,9 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.matrices import to_matrix
+from riskloom.functions.matrices import to_columns, to_matrix
 from riskloom.schema import FEATURES
 
 
@@ -51,10 +52,10 @@ class Bins:
     def feature_of(self, codes: np.ndarray | int) -> np.ndarray:
         return self.first_codes.searchsorted(codes, "right") - 1
 
-    def members(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def members(self, rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The positions of at most 65,536 ``rows``, bin after bin, and where each bin starts among them."""
         members, sizes = [], [[0]]
-        for cuts, origin, column in zip(self.cuts, self.origins, np.ascontiguousarray(rows.T)):
+        for cuts, origin, column in zip(self.cuts, self.origins, to_columns(rows, range(len(self.cuts)))):
             low, high = cuts[origin - 1] if origin else -np.inf, cuts[origin] if origin < len(cuts) else np.inf
             outside = np.flatnonzero(~((column > low) & (column <= high)))
             bins = cuts.searchsorted(column[outside]).astype(np.uint16)

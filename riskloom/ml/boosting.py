@@ -23,7 +23,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.draws import draw_uniform, uniform_draws
-from riskloom.functions.matrices import PACKED_TYPE, to_matrix
+from riskloom.functions.matrices import PACKED_TYPE
 from riskloom.functions.sqltext import literal, names
 from riskloom.ml.binning import Bins
 from riskloom.ml.histograms import Block, Routes, add_up, grow_splits, mark_last, rows_by_leaf
@@ -79,7 +79,7 @@ def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins
             for start in range(0, len(batch), _MAX_BLOCK_ROWS):
                 part = batch.slice(start, _MAX_BLOCK_ROWS)
                 label = part[LABEL].to_numpy()
-                arrays = part["key"].to_numpy(), label == 1, *bins.members(to_matrix(part[FEATURES]))
+                arrays = part["key"].to_numpy(), label == 1, *bins.members(part[FEATURES])
                 packed = {name: [values.tobytes()] for name, values in zip(_STORED, arrays)}
                 yield pa.record_batch(packed | {"fraud": [(label == 1).sum()], "legit": [(label == 0).sum()]})
 

@@ -11,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.matrices import to_lists, to_matrix
+from riskloom.functions.matrices import to_columns, to_lists
 from riskloom.functions.sqltext import array, literal
 from riskloom.schema import FEATURES
 
@@ -138,10 +138,14 @@ class BoostedTrees:
             sums = f"aggregate({array(tree.sql() for tree in staged)}, array({start}), {extend})"
             return F.expr(f"slice({sums}, 2, {n_stages})")
 
+        used = sorted(self.used_features)
+        narrow = self.renumbered({feature: place for place, feature in enumerate(used)}).trees
+        base_margin, earlier, staged = self.base_margin, narrow[:-n_stages], narrow[-n_stages:]
+
         @F.arrow_udf("array<double>")
         def tree_margins(features: pa.Array) -> pa.Array:
-            rows = to_matrix(features)
-            start = sum((tree.predict(rows) for tree in earlier), np.full(len(rows), self.base_margin))
+            rows = np.array(list(to_columns(features, used))).reshape(len(used), len(features)).T
+            start = sum((tree.predict(rows) for tree in earlier), np.full(len(rows), base_margin))
             sums = np.column_stack([start, *(tree.predict(rows) for tree in staged)]).cumsum(axis=1)
             return to_lists(sums[:, 1:])
 

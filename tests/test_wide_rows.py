@@ -1,12 +1,15 @@
 """What keeps rows of hundreds of fields cheap, and that it changes no result."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from riskloom.functions.matrices import to_matrix, to_packed
+from riskloom.functions.matrices import to_columns, to_lists, to_matrix, to_packed
+from riskloom.ml.binning import Bins
 from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.ml.training import Holdout, train_on_everything
 from riskloom.operators import neighbors
@@ -130,3 +133,23 @@ def test_wide_partitions_are_replaced_from_small_batches(spark, tmp_path):
     for write in (table.create, table.replace_partitions):
         write(row)
         assert table.read().select("batch_rows").collect() == [("500",)]
+
+
+@pytest.mark.parametrize("n_rows, wanted", [(600, [299, 0, 7]), (600, []), (0, [3])])
+def test_single_columns_keep_every_bit(n_rows, wanted):
+    matrix = np.random.default_rng(2).choice(EDGES, (n_rows + 5, 300))
+    for rows in (to_packed(matrix), to_lists(matrix)):
+        found = [column.tobytes() for column in to_columns(rows.slice(5), wanted)]
+        assert found == [matrix[5:, position].tobytes() for position in wanted]
+
+
+def test_packed_rows_are_binned_without_unpacking_them_all():
+    matrix = np.eye(2000, 400)
+    rows, bins = to_packed(matrix), Bins([np.array([0.5])] * 400, [0] * 400)
+    tracemalloc.start()
+    try:
+        members, _ = bins.members(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert members.tolist() == list(range(400)) and peak < matrix.nbytes / 2
