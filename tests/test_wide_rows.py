@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from riskloom.functions.matrices import to_columns, to_lists, to_matrix, to_packed
+from riskloom.functions.matrices import rearranged, to_columns, to_lists, to_matrix, to_packed
 from riskloom.ml.binning import Bins
 from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.ml.training import Holdout, train_on_everything
@@ -153,3 +153,11 @@ def test_packed_rows_are_binned_without_unpacking_them_all():
     finally:
         tracemalloc.stop()
     assert members.tolist() == list(range(400)) and peak < matrix.nbytes / 2
+
+
+def test_packed_rows_are_filled_and_rearranged_as_their_numbers_are():
+    generator = np.random.default_rng(3)
+    left, right, order = generator.choice(EDGES, (200, 14)), generator.choice(EDGES, (200, 3)), np.arange(16, 0, -1)
+    expected = np.hstack([np.where(np.isnan(left), EDGES, left), right])[:, order]
+    found = rearranged([to_packed(left), to_lists(right)], order, np.array(EDGES))
+    assert to_matrix(found).tobytes() == expected.tobytes()
