@@ -34,11 +34,12 @@ def _doubles(columns: Iterable[str]) -> str:
 
 
 def _unfused(numbers: str) -> str:
-    """The same array, behind a lambda that keeps its projection out of whole-stage code generation.
+    """The same array, followed by a lambda over nothing that keeps its projection out of whole-stage code generation.
 
     Fused with joins, the projection would be in one method that is too long for the JVM to compile.
+    The numbers stay outside of the lambda's call, whose arguments Spark interprets.
     """
-    return f"transform({numbers}, x -> x)"
+    return f"concat({numbers}, transform({_doubles([])}, x -> x))"
 
 
 def packed_inputs(rows: DataFrame, cleaning: CleaningSettings, apart: Iterable[str] = ()) -> DataFrame:

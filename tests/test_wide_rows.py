@@ -161,3 +161,8 @@ def test_packed_rows_are_filled_and_rearranged_as_their_numbers_are():
     expected = np.hstack([np.where(np.isnan(left), EDGES, left), right])[:, order]
     found = rearranged([to_packed(left), to_lists(right)], order, np.array(EDGES))
     assert to_matrix(found).tobytes() == expected.tobytes()
+
+
+def test_no_feature_is_computed_within_an_interpreted_call(spark, model):
+    plan = physical_plan(model.preparation.assemble(payments(spark), ["transactionid"]))
+    assert plan.count("transform(") == plan.count("transform([],") > 0
