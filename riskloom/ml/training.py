@@ -14,7 +14,7 @@ from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.operators.columns import row_keys, with_standard_label
 from riskloom.operators.features import available_features
 from riskloom.operators.frames import derive
-from riskloom.operators.identity import join_identity
+from riskloom.operators.identity import join_identity, joined_keys
 from riskloom.operators.metrics import MEASURES, measure
 from riskloom.operators.oversample import FraudNeighborhood
 from riskloom.operators.packed import pack_array, packed_selection, unpack_array
@@ -122,22 +122,25 @@ def train_per_metric(
 
 def train_on_everything(transactions: DataFrame, identity: DataFrame, settings: Settings) -> FraudModel:
     """Fit a fixed number of trees to all labelled rows, with no hold-out and no oversampling."""
-    transactions = with_standard_label(transactions, settings.columns)
-    transactions = packed_inputs(spread(transactions, KEY), settings.cleaning, apart=identity.columns)
-
-    def join() -> tuple[DataFrame, int]:
-        joined = join_identity(transactions, identity, number_copies=True)
-        return joined, joined.count()
-
-    preparation, (joined, n_rows) = concurrently(
-        transactions.sparkSession,
-        lambda: Preparation.fit_joined(transactions, identity, settings.cleaning, settings.features),
-        join,
-    )
-    # The sample's few keys are found first, so that only their wide rows are joined to fit the bins.
-    keep, boosting = [KEY, COPY, LABEL], settings.boosting
-    sampled_keys = snapshot(bin_sample(joined.select(keep), n_rows, boosting).select(KEY))
-    sampled = (table.join(F.broadcast(sampled_keys), KEY, "left_semi") for table in (transactions, identity))
+    keep = [KEY, COPY, LABEL]
+    transactions, boosting = with_standard_label(transactions, settings.columns), settings.boosting
+
+    def prepare() -> tuple[DataFrame, DataFrame, Preparation]:
+        packed = packed_inputs(spread(transactions, KEY), settings.cleaning, apart=identity.columns)
+        return packed, *concurrently(
+            packed.sparkSession,
+            lambda: join_identity(packed, identity, number_copies=True),
+            lambda: Preparation.fit_joined(packed, identity, settings.cleaning, settings.features),
+        )
+
+    # The sample's few keys are found from the keys alone, so that only their wide rows are joined to fit the bins.
+    def sample_keys() -> tuple[DataFrame, int]:
+        keys = joined_keys(transactions.select(KEY, LABEL), identity).select(keep)
+        n_rows = keys.count()
+        return snapshot(bin_sample(keys, n_rows, boosting).select(KEY)), n_rows
+
+    (packed, joined, preparation), (keys, n_rows) = concurrently(transactions.sparkSession, prepare, sample_keys)
+    sampled = (table.join(F.broadcast(keys), KEY, "left_semi") for table in (packed, identity))
     candidates = preparation.assemble(join_identity(*sampled, number_copies=True), keep)
     bins = Bins.fit(bin_sample(candidates, n_rows, boosting), boosting.max_bins)
     trees = boost(preparation.assemble(joined, keep), n_rows, boosting, bins)

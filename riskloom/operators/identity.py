@@ -102,6 +102,12 @@ def with_join_weight(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     return transactions.join(weights, F.expr(f"{KEY} = _repeated"), "left")
 
 
+def joined_keys(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+    """The rows of ``join_identity`` with numbered copies but no identity fields, of which only the key is read."""
+    copies = f"explode(sequence(0L, {JOIN_WEIGHT} - 1)) AS {COPY}"
+    return with_join_weight(transactions, identity).selectExpr(*map(quote, transactions.columns), copies)
+
+
 def joined_value_counts(
     transactions: DataFrame, identity: DataFrame, columns: Iterable[str], usable_only: bool = False
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from riskloom.ml.training import Holdout, train_on_everything
 from riskloom.operators import neighbors
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
+from riskloom.operators.identity import join_identity, joined_keys
 from riskloom.operators.requests import flatten, parse_requests
 from riskloom.plans.score import log_entries
 from riskloom.sources.partitioned import UpdatableTable
@@ -166,3 +167,12 @@ def test_packed_rows_are_filled_and_rearranged_as_their_numbers_are():
 def test_no_feature_is_computed_within_an_interpreted_call(spark, model):
     plan = physical_plan(model.preparation.assemble(payments(spark), ["transactionid"]))
     assert plan.count("transform(") == plan.count("transform([],") > 0
+
+
+def test_the_keys_of_joined_rows_are_found_without_reading_identity_fields(spark, at_any_size):
+    transactions = spark.createDataFrame([(1, 0), (2, 1), (2, 0), (3, 0), (None, 1)], "transactionid long, isfraud int")
+    devices = [(1, "a"), (2, "b"), (2, "b"), (2, None), (9, "c"), (None, "d"), (None, "e")]
+    identity = spark.createDataFrame(devices, "transactionid long, deviceinfo string")
+    unreadable = identity.withColumn("deviceinfo", F.expr("CAST(raise_error('unused') AS STRING)"))
+    expected = join_identity(transactions, identity, number_copies=True).drop("deviceinfo").collect()
+    assert sorted(map(repr, joined_keys(transactions, unreadable).collect())) == sorted(map(repr, expected))
