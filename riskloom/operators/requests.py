@@ -31,7 +31,8 @@ RECORDS = {"transaction": TRANSACTION_FIELDS, "identity": IDENTITY_FIELDS}
 REASONS = ("malformed", "missing_transaction", "negative_amount", "unknown_key", "wrong_type")
 
 # Both records as one map. Where both hold a key, identity wins.
-_MERGED = "map_zip_with(`transaction`, coalesce(`identity`, map()), (_, own, device) -> coalesce(device, own))"
+_MERGED = """if(`identity` IS NULL, `transaction`,
+    map_zip_with(`transaction`, `identity`, (_, own, device) -> coalesce(device, own)))"""
 
 
 def _spellings(fields: Iterable[str]) -> str:
