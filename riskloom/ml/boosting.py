@@ -14,7 +14,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -70,8 +70,25 @@ def bin_sample(rows: DataFrame, n_rows: int, settings: BoostingSettings) -> Data
     return rows.where(f"{draw_uniform(settings.seed, 'bins', _row_key(rows))} < {literal(share)}")
 
 
-def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins) -> tuple[RDD, float]:
-    """The one stored copy of the rows that boosting needs, and the best margin without any tree."""
+@dataclass(frozen=True)
+class _BinnedRows:
+    """The one stored copy of the rows that boosting needs, and the size of each class."""
+
+    bins: Bins
+    stored: DataFrame
+    fraud: int
+    legit: int
+
+    def blocks(self, base_margin: float) -> RDD:
+        def unpack(row: Row) -> Block:
+            block = {name: np.frombuffer(row[name], kind) for name, kind in _STORED.items()}
+            return block | {"margin": np.full(len(block["key"]), base_margin)}
+
+        return self.stored.rdd.map(unpack).mapPartitions(mark_last)
+
+
+def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins | None = None) -> _BinnedRows:
+    bins = bins or Bins.fit(bin_sample(rows, n_rows, settings), settings.max_bins)
     rows = rows.selectExpr(f"{_row_key(rows)} AS key", LABEL, FEATURES)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +110,7 @@ def _binned(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins
     stored, sizes = measured_snapshot(blocks, fraud="sum(fraud)", legit="sum(legit)")
     if not sizes["fraud"] or not sizes["legit"]:
         raise ValueError("training needs both fraud and legit rows")
-    base_margin = math.log(settings.fraud_weight * sizes["fraud"] / sizes["legit"])
-
-    def unpack(row: Row) -> Block:
-        block = {name: np.frombuffer(row[name], kind) for name, kind in _STORED.items()}
-        return block | {"margin": np.full(len(block["key"]), base_margin)}
-
-    return stored.rdd.map(unpack).mapPartitions(mark_last), base_margin
+    return _BinnedRows(bins, stored, **sizes)
 
 
 def _rounded(numbers: np.ndarray, bits: int) -> np.ndarray:
@@ -170,15 +181,15 @@ def _grow_tree(blocks: RDD, bins: Bins, number: int, settings: BoostingSettings)
     return tree, (routes, {leaf: tree.value[node] for leaf, node in zip(leaves, tree.leaves)})
 
 
-def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins | None = None) -> Iterator[BoostedTrees]:
+def _grow(rows: _BinnedRows, settings: BoostingSettings) -> Iterator[BoostedTrees]:
     """Yield the model after each tree, for as long as the caller asks.
 
     Each tree's gradients are cached and computed from those before, but every few trees anew from the
     stored bins and the trees. That keeps the lineage short from which a lost executor's part is replaced.
     """
-    bins = bins or Bins.fit(bin_sample(rows, n_rows, settings), settings.max_bins)
-    stored, base_margin = _binned(rows, n_rows, settings, bins)
-    numbers = rows.sparkSession.range(settings.n_estimators, numPartitions=1)
+    base_margin = math.log(settings.fraud_weight * rows.fraud / rows.legit)
+    stored = rows.blocks(base_margin)
+    numbers = rows.stored.sparkSession.range(settings.n_estimators, numPartitions=1)
     draws = numbers.selectExpr("id", f"xxhash64({literal(settings.seed)}, concat('tree:', id))").collect()
     steps: list[Step] = []
     trees: list[Tree] = []
@@ -187,7 +198,7 @@ def _grow(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins |
         for number, draw_prefix in draws:
             source, pending = (held[-1], steps[-1:]) if number % _TREES_PER_LINEAGE else (stored, steps)
             held.append(_with_gradients(source, pending, draw_prefix, settings).persist(_CACHE_LEVEL))
-            tree, step = _grow_tree(held[-1], bins, number, settings)
+            tree, step = _grow_tree(held[-1], rows.bins, number, settings)
             if len(held) > 1:
                 held.pop(0).unpersist()
             trees, steps = [*trees, tree], [*steps, step]
@@ -215,8 +226,15 @@ def boost(rows: DataFrame, n_rows: int, settings: BoostingSettings, bins: Bins |
 
     Without ``bins``, the rows are read once more to fit them on their ``bin_sample``.
     """
-    *_, model = _grow(rows, n_rows, settings, bins)
-    return model
+    return boost_each(rows, n_rows, [settings], bins)[0]
+
+
+def boost_each(
+    rows: DataFrame, n_rows: int, runs: Sequence[BoostingSettings], bins: Bins | None = None
+) -> list[BoostedTrees]:
+    """What ``boost`` gives for each of ``runs``, from rows that are binned once: by ``bins``, or as for the first."""
+    binned = _binned(rows, n_rows, runs[0], bins)
+    return [list(_grow(binned, settings))[-1] for settings in runs]
 
 
 def boost_until_stalled(
@@ -245,7 +263,7 @@ def boost_until_each_stalls(
     def last_round(metric: str) -> int:
         return min(best[metric] + settings.patience, settings.n_estimators)
 
-    with closing(_grow(rows, n_rows, settings)) as models:
+    with closing(_grow(_binned(rows, n_rows, settings), settings)) as models:
         n_trees = 0
         while running := [metric for metric in best if metric not in stopped]:
             # Measuring can wait until there are enough trees to run out of patience.

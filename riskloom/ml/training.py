@@ -1,14 +1,14 @@
 """From labelled rows to a measured model."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.ml.binning import Bins
-from riskloom.ml.boosting import bin_sample, boost, boost_until_each_stalls
+from riskloom.ml.boosting import bin_sample, boost_each, boost_until_each_stalls
 from riskloom.ml.model import FraudModel
 from riskloom.ml.preparation import Preparation, packed_inputs
 from riskloom.operators.columns import row_keys, with_standard_label
@@ -122,7 +122,16 @@ def train_per_metric(
 
 def train_on_everything(transactions: DataFrame, identity: DataFrame, settings: Settings) -> FraudModel:
     """Fit a fixed number of trees to all labelled rows, with no hold-out and no oversampling."""
-    keep = [KEY, COPY, LABEL]
+    return train_each_on_everything(transactions, identity, [settings])[0]
+
+
+def train_each_on_everything(
+    transactions: DataFrame, identity: DataFrame, runs: Sequence[Settings]
+) -> list[FraudModel]:
+    """The model that ``train_on_everything`` gives for each of ``runs``, from rows that are prepared once."""
+    if len({(run.columns, run.cleaning, run.features, run.boosting.seed, run.boosting.max_bins) for run in runs}) != 1:
+        raise ValueError("runs that share their rows must agree in columns, cleaning, features, seed and max_bins")
+    settings, keep = runs[0], [KEY, COPY, LABEL]
     transactions, boosting = with_standard_label(transactions, settings.columns), settings.boosting
 
     def prepare() -> tuple[DataFrame, DataFrame, Preparation]:
@@ -143,7 +152,6 @@ def train_on_everything(transactions: DataFrame, identity: DataFrame, settings:
     sampled = (table.join(F.broadcast(keys), KEY, "left_semi") for table in (packed, identity))
     candidates = preparation.assemble(join_identity(*sampled, number_copies=True), keep)
     bins = Bins.fit(bin_sample(candidates, n_rows, boosting), boosting.max_bins)
-    trees = boost(preparation.assemble(joined, keep), n_rows, boosting, bins)
-    return FraudModel(
-        preparation, trees, settings, results={"n_features": len(preparation.feature_names), "train_size": n_rows}
-    )
+    fitted = boost_each(preparation.assemble(joined, keep), n_rows, [run.boosting for run in runs], bins)
+    results = {"n_features": len(preparation.feature_names), "train_size": n_rows}
+    return [FraudModel(preparation, trees, run, results=dict(results)) for trees, run in zip(fitted, runs)]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.ml.training import train_on_everything
+from riskloom.ml.registry import Registry
+from riskloom.ml.training import train_each_on_everything
 from riskloom.queries.common import LIGHT_MODEL, dataset, pack, registry_with_model
 from riskloom.runtime import concurrently, scratch_folder
 from riskloom.schema import REQUEST_KEY, SCORE, TRANSACTION_FIELDS, VERSION, numeric_fields, text_fields
@@ -59,12 +60,13 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One running stream that scores with version 1 and moves to version 2, which is registered halfway."""
     deeper = LIGHT_MODEL.override(boosting={"max_depth": 5})
-    registry, successor, (replay, requests) = concurrently(
+    (first, successor), (replay, requests) = concurrently(
         spark,
-        lambda: registry_with_model(spark, data_dir),
-        lambda: train_on_everything(*dataset(spark, data_dir, "train"), deeper),
+        lambda: train_each_on_everything(*dataset(spark, data_dir, "train"), [LIGHT_MODEL, deeper]),
         lambda: _replay(spark, data_dir, "predict_requests", "received_at"),
     )
+    registry = Registry(spark, scratch_folder(spark, "registry"))
+    registry.register(first)
     job = scoring.score_stream_with_rollout(requests, registry, *_new_destination(spark, _SOON))
     try:
         for period in replay:

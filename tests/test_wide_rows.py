@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.matrices import rearranged, to_columns, to_lists, to_matrix, to_packed
 from riskloom.ml.binning import Bins
 from riskloom.ml.preparation import Preparation, packed_inputs
-from riskloom.ml.training import Holdout, train_on_everything
+from riskloom.ml.training import Holdout, train_each_on_everything, train_on_everything
 from riskloom.operators import neighbors
 from riskloom.operators.columns import input_types
 from riskloom.operators.counts import value_counts
@@ -176,3 +176,16 @@ def test_the_keys_of_joined_rows_are_found_without_reading_identity_fields(spark
     unreadable = identity.withColumn("deviceinfo", F.expr("CAST(raise_error('unused') AS STRING)"))
     expected = join_identity(transactions, identity, number_copies=True).drop("deviceinfo").collect()
     assert sorted(map(repr, joined_keys(transactions, unreadable).collect())) == sorted(map(repr, expected))
+
+
+def test_several_models_are_trained_from_one_reading(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+    rows = payments(spark).withColumn("v1", F.udf(lambda value: reads.add(1) or value, "double")("v1"))
+    identity = rows.selectExpr("transactionid", "1D AS id_01")
+    stumps = QUICK.override(boosting={"n_estimators": 2, "max_depth": 1, "fraud_weight": 2.0})
+    first, second = train_each_on_everything(rows, identity, [stumps, QUICK])
+    assert reads.value == 900
+    assert (second.trees, second.settings, second.results) == (model.trees, model.settings, model.results)
+    assert first.settings == stumps and [len(tree.feature) for tree in first.trees.trees] == [3, 3]
+    with pytest.raises(ValueError, match="must agree"):
+        train_each_on_everything(rows, identity, [QUICK, QUICK.override(boosting={"max_bins": 8})])
