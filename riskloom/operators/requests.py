@@ -14,6 +14,7 @@ from riskloom.functions.numbers import parse_decimal
 from riskloom.functions.sqltext import array, literal, literals, quote
 from riskloom.operators.counts import IS_PRESENT
 from riskloom.operators.frames import aggregate, complete, derive, evaluate_once
+from riskloom.operators.plain_json import read_plain_envelope
 from riskloom.operators.strict_json import read_envelope
 from riskloom.schema import (
     FIELDS,
@@ -44,14 +45,14 @@ def _as_object(variant: str) -> str:
 
 
 def _with_envelope(requests: DataFrame) -> DataFrame:
-    """Add the body's top-level object as ``_envelope``, or null if the body is anything else.
+    """Add the body's top-level object as ``_envelope``, or null if it is anything else or is read as ``_plain``.
 
     Spark's parser ignores whatever follows the first value. Wrapping the body in an array that ends
     with the body's own hash shows whether the parser got all the way through it.
     """
     wrapped = "try_cast(try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS ARRAY<VARIANT>)"
     is_whole = "try_cast(get(_wrapped, 1) AS BIGINT) = xxhash64(body)"
-    return derive(requests, _wrapped=wrapped).selectExpr(
+    return derive(requests, _wrapped=f"if(_plain IS NULL, {wrapped}, NULL)").selectExpr(
         "* EXCEPT (_wrapped)", f"if({is_whole}, {_as_object('get(_wrapped, 0)')}, NULL) AS _envelope"
     )
 
@@ -83,12 +84,15 @@ def _is_mismatch(key: str, value: str, fields: Sequence[str]) -> str:
 def _with_records(requests: DataFrame) -> DataFrame:
     """Add both records, and ``_members``: each top-level key with whether its value is not null.
 
-    The JVM reads all bodies. Only those that it refuses although they end like an object go to Python.
+    Arrow reads the plain bodies and the JVM all others. Only those that it refuses although they end
+    like an object are read one by one in Python.
     """
     members = "transform_values(_envelope, (_, v) -> NOT is_variant_null(v))"
-    read = evaluate_once(_with_envelope(requests), _members=members, **{name: _read_record(name) for name in RECORDS})
+    parts = {"_members": members} | {name: _read_record(name) for name in RECORDS}
+    enveloped = _with_envelope(requests.withColumn("_plain", read_plain_envelope(F.col("body"), list(RECORDS))))
+    read = evaluate_once(enveloped, **{name: f"coalesce(_plain.{name}, {sql})" for name, sql in parts.items()})
     doubtful = F.expr(r"if(_members IS NULL AND body RLIKE r'\}\s*\z', body, NULL)")
-    reread = read.drop("_envelope").withColumn("_reread", read_envelope(doubtful, list(RECORDS)))
+    reread = read.drop("_plain", "_envelope").withColumn("_reread", read_envelope(doubtful, list(RECORDS)))
     value = f"struct(v.kind AS kind, coalesce(v.number, {parse_decimal('v.text')}) AS number, v.text AS text)"
     records = {key: f"coalesce({quote(key)}, transform_values(_reread.{key}, (_, v) -> {value}))" for key in RECORDS}
     return derive(reread, _members="coalesce(_members, _reread._members)", **records).drop("_reread")

@@ -73,13 +73,17 @@ def _read(body: str | None, records: Sequence[str]) -> dict[str, Any] | None:
     return read
 
 
+def envelope_type(records: Sequence[str]) -> pa.StructType:
+    maps = dict.fromkeys(records, pa.map_(pa.string(), _VALUE))
+    return pa.struct({"_members": pa.map_(pa.string(), pa.bool_()), **maps})
+
+
 def read_envelope(body: Column, records: Sequence[str]) -> Column:
     """A JSON object as ``_members``, which says whether each key's value is not null, and a map per record.
 
     Null for anything but an object.
     """
-    maps = dict.fromkeys(records, pa.map_(pa.string(), _VALUE))
-    shape = pa.struct({"_members": pa.map_(pa.string(), pa.bool_()), **maps})
+    shape = envelope_type(records)
 
     @F.arrow_udf(from_arrow_type(shape))
     def read_strictly(bodies: pa.Array) -> pa.Array:
