@@ -1,3 +1,4 @@
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -241,3 +242,19 @@ def test_the_root_is_summed_without_searching_for_the_drawn_rows(spark, monkeypa
     monkeypatch.setattr(histograms, "_members_among", None)
     monkeypatch.setattr(histograms, "_MEMBERS_IN_CACHE", 37)
     assert boost(rows, len(points), settings) == searched
+
+
+def test_workers_that_add_up_leave_their_modules_out_of_garbage_collection(spark):
+    def count_searched_modules(sums, _):
+        sums += any(searched is vars(np) for searched in gc.get_objects())
+
+    blocks = spark.sparkContext.parallelize([{}] * 4, 4).mapPartitions(mark_last)
+    assert add_up(blocks, (1,), count_searched_modules).tolist() == [0]
+
+
+def test_the_child_with_fewer_rows_is_summed_even_if_it_weighs_more(spark, monkeypatch):
+    summed, of_nodes = [], histograms._histograms
+    monkeypatch.setattr(histograms, "_histograms", lambda *given: summed.extend(given[2]) or of_nodes(*given))
+    rows = spark.range(1000).selectExpr("id", "int(id % 5 = 4) AS isfraud", "array(id % 5D) AS features")
+    boost(rows, 1000, BoostingSettings(n_estimators=1, max_depth=2, subsample=1))
+    assert summed == [3]
