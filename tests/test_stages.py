@@ -12,8 +12,9 @@ def test_each_stage_has_the_measures_of_its_scores(spark, at_any_size, label):
     staged = "array(0.5D, id % 5 / 4D, pmod(xxhash64(id), 1000) / 1000D) AS staged"
     scored = spark.range(300, numPartitions=3).selectExpr(f"int({label}) AS isfraud", staged)
     expected = measure(scored.selectExpr("isfraud", "posexplode(staged) AS (stage, fraud_probability)"), ["stage"])
-    assert [tuple(row) for row in sorted(measure_stages(scored, 300).collect())] == [
-        pytest.approx((row.stage, row.average_precision, row.log_loss), rel=1e-13) for row in sorted(expected.collect())
+    assert [list(row) for row in sorted(measure_stages(scored, 300).collect())] == [
+        [None if value is None else pytest.approx(value, rel=1e-13) for value in row]
+        for row in sorted(expected.select("stage", "average_precision", "log_loss").collect())
     ]
 
 
